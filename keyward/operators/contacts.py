@@ -1,0 +1,107 @@
+"""How users are connected through the files they share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyward.functions import keys
+from keyward.operators.components import connected_components
+from keyward.operators.history import uses_of_others_uploads
+from keyward.operators.keyed import aggregate_by, lookup
+from keyward.sources.workspace import materialize
+
+
+def collaboration_groups(allowed: DataFrame) -> DataFrame:
+    """Each uploader with the group of all who are linked to them by chains of writing the same files.
+
+    Every writer of a file is linked to the file's first writer by id, and not to all the others. That gives
+    the same groups from one link per writer.
+    """
+    uploads = allowed.where((F.col("action") == "write") & keys.is_file())
+    writers = uploads.select("object_key", "identity_id").distinct()
+    anchors = aggregate_by(writers, "object_key", F.min("identity_id").alias("anchor_id"))
+    links = materialize(
+        lookup(writers, anchors, "object_key")
+        .groupBy("identity_id", "anchor_id")
+        .agg(F.count_if(F.col("identity_id") == F.col("anchor_id")).alias("n_anchored")),
+        "links",
+    )
+    components = connected_components(links.select("identity_id", "anchor_id"))
+    members = materialize(
+        links.groupBy("identity_id")
+        .agg(F.sum("n_anchored").alias("n_anchored"))
+        .join(components.withColumnRenamed("node", "identity_id"), "identity_id", "left")
+        .withColumn("component", F.coalesce("component", "identity_id")),
+        "members",
+    )
+    groups = members.groupBy("component").agg(
+        F.min("identity_id").alias("group_id"),
+        F.count("*").alias("n_members"),
+        F.sum("n_anchored").alias("n_keys"),
+    )
+    return lookup(members, groups, "component").select("identity_id", "group_id", "n_members", "n_keys")
+
+
+def trace_exposure(allowed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Everyone whom the uploads of `sources`, a table of distinct `identity_id`, reached at any remove.
+
+    Reading a version exposes the reader if its writer was already exposed when writing it. Each identity
+    comes with the first read that exposed it, that version's writer and the number of `hops` from a source.
+
+    The log is first reduced to one contact per read of someone else's upload. Each pass then follows the
+    contacts of those whose exposure has just changed, so there are about as many passes as hops.
+    """
+    contacts = materialize(
+        uses_of_others_uploads(allowed.where(keys.is_file()))
+        .where(F.col("action") == "read")
+        .select(
+            "identity_id",
+            F.struct("ts", "request_id").alias("read"),
+            "object_key",
+            F.col("previous.identity_id").alias("source_id"),
+            F.struct("previous.ts", "previous.request_id").alias("written"),
+        ),
+        "contacts",
+    )
+    from_the_start = F.struct(
+        F.lit(None).cast(contacts.schema["read"].dataType).alias("read"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("source_id"),
+        F.lit(None).cast("string").alias("object_key"),
+    )
+    exposed = sources.select("identity_id", from_the_start.alias("exposure"), F.lit(True).alias("is_news"))
+    while not exposed.where("is_news").isEmpty():
+        exposed = materialize(_spread(exposed, contacts), "exposed")
+    return exposed.select(
+        "identity_id",
+        "exposure.hops",
+        "exposure.source_id",
+        "exposure.read.request_id",
+        F.col("exposure.read.ts").alias("exposed_at"),
+        "exposure.object_key",
+    )
+
+
+def _spread(exposed: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The exposures after one more hop, with `is_news` set on those that changed."""
+    since = F.col("exposure.read")
+    carriers = exposed.where("is_news").select(F.col("identity_id").alias("source_id"), "exposure")
+    offer = F.struct("read", (F.col("exposure.hops") + 1).alias("hops"), "source_id", "object_key")
+    offers = (
+        lookup(contacts, carriers, "source_id", "inner")
+        .where(since.isNull() | (since < F.col("written")))
+        .select("identity_id", offer.alias("offer"))
+    )
+    candidates = aggregate_by(
+        exposed.unionByName(offers, allowMissingColumns=True),
+        "identity_id",
+        F.min("exposure").alias("held"),
+        F.min("offer").alias("offer"),
+    )
+    # An offer of the very same read wins too: its source's hops may have changed since.
+    takes_offer = F.col("held").isNull() | (F.col("offer.read") <= F.col("held.read"))
+    exposure = F.when(takes_offer, F.col("offer")).otherwise(F.col("held"))
+    return candidates.select(
+        "identity_id", exposure.alias("exposure"), (~exposure.eqNullSafe(F.col("held"))).alias("is_news")
+    )
