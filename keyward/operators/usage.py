@@ -22,7 +22,8 @@ _SKETCH_PRECISION = 15
 _PERCENTILE_ACCURACY = 10_000
 
 
-def _log_end(requests: DataFrame) -> Column:
+def log_end(requests: DataFrame) -> Column:
+    """The time of the log's last request, as a scalar subquery."""
     return requests.agg(F.max("ts")).scalar()
 
 
@@ -85,7 +86,7 @@ def cold_objects(
     age = F.col("now") - F.col("modified_at")
     old = (
         objects.where(keys.is_file())
-        .withColumn("now", _log_end(requests))
+        .withColumn("now", log_end(requests))
         .where(age >= times.duration(timedelta(days=min_age_days)))
         .select("object_key", "size_bytes", F.extract(F.lit("DAY"), age).alias("age_days"))
     )
@@ -101,7 +102,7 @@ def dormant_identities(
     granted, ts = F.col("granted"), F.col("ts")
     activity = (
         flag_granted(requests, policy)
-        .withColumn("is_recent", ts > _log_end(requests) - times.duration(timedelta(days=idle_days)))
+        .withColumn("is_recent", ts > log_end(requests) - times.duration(timedelta(days=idle_days)))
         .groupBy("identity_id")
         .agg(
             F.bool_or(granted & F.col("is_recent")).alias("is_active"),

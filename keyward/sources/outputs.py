@@ -10,12 +10,16 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyward.sources.workspace import fresh_folder
 
+Model = TypeVar("Model")
+
 _PART_FOLDER = re.compile(r"part=(\d+)-[0-9a-f]+")
 
 
@@ -89,6 +93,12 @@ class Outputs:
         """Publish the rows as the named table, and return them as stored."""
         return publish(rows, self.path(name), partition_by)
 
+    def save_model(self, name: str, model: Model) -> Model:
+        """Save an MLlib model in a new, dated folder under the given name, and return it as loaded from there."""
+        path = f"{self.path(name)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        model.save(path)
+        return type(model).load(path)
+
     def parted(self, name: str) -> PartedTable:
         """The named table, for a job that numbers the parts itself."""
         return PartedTable(self._spark, self.path(name))
