@@ -24,8 +24,8 @@ from keyward.operators.keyed import flag_members, lookup
 from keyward.policy import ACTIONS, Policy
 from keyward.sources.workspace import materialize
 
-# A team works in a folder if it changed something there, or if its members came on this many days in all.
-_MIN_MEMBER_DAYS = 2
+# Evidence that a team works in a folder: a point per member, day and action, and one if it changed anything.
+_MIN_EVIDENCE = 2
 # Folders are opened in tiers of users per object; this many tiers make a factor of two.
 _TIERS_PER_DOUBLING = 8
 
@@ -68,27 +68,31 @@ def summarize_folders(objects: DataFrame, policy: Policy) -> DataFrame:
 
 
 def propose(use: DataFrame, folders: DataFrame, coverage: float) -> Proposal:
-    """Teams and grants under which at least the share `coverage` of the summarized requests succeeds."""
+    """Teams and grants under which at least the share `coverage` of the summarized requests succeeds.
+
+    A team grant that hangs on a single day says little about coming weeks. Its requests therefore count as
+    demand for open folders too, just as if they had been new when the grants were made.
+    """
     if not 0 <= coverage <= 1:
         raise ValueError(f"the coverage must lie between 0 and 1: {coverage}")
     shared = use.where(~F.col("is_own"))
     members = find_teams(shared)
     by_team = lookup(shared, members, "identity_id")
-    to_teams = materialize(_team_grants(by_team), "team-grants")
-    unserved = lookup(by_team, to_teams, ["team", "folder", "action"], "left_anti")
+    evidence = F.sum("n_days") + F.bool_or(F.col("action") != "read").cast("int")
+    workplaces = materialize(
+        by_team.groupBy("team", *_PLACE).agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE),
+        "workplaces",
+    )
+    actions = by_team.select("team", "rule_id", "action").distinct()
+    to_teams = lookup(workplaces.drop("evidence"), actions, ["team", "rule_id"])
+
+    established = workplaces.where(F.col("evidence") > _MIN_EVIDENCE)
     n_expendable = (1 - coverage) * use.agg(total("n_requests")).first()[0]
-    to_everyone = _open_grants(unserved, folders, n_expendable)
+    to_everyone = _open_grants(lookup(by_team, established, ["team", "folder"], "left_anti"), folders, n_expendable)
     still_needed = lookup(to_teams, to_everyone, ["folder", "action"], "left_anti")
     return Proposal(members, still_needed.unionByName(to_everyone, allowMissingColumns=True))
 
 
-def _team_grants(by_team: DataFrame) -> DataFrame:
-    works_here = F.bool_or(F.col("action") != "read") | (F.sum("n_days") >= _MIN_MEMBER_DAYS)
-    workplaces = by_team.groupBy("team", *_PLACE).agg(works_here.alias("works_here")).where("works_here")
-    actions = by_team.select("team", "rule_id", "action").distinct()
-    return lookup(workplaces.drop("works_here"), actions, ["team", "rule_id"])
-
-
 def _open_grants(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
     """Grants to everyone that serve all but `n_expendable` of the requests, and expose few objects for it."""
     demand = unserved.groupBy(*_PLACE, "action").agg(

@@ -1,8 +1,9 @@
 """Ranking allowed requests by how out of character they are.
 
 A visit is one user working in one folder on one day. The chance of a visit is estimated from the user's own
-visits on other days. Where those say little, it falls back on the visits of the user's team, and then on
-everybody's. Leaving out the day itself keeps a spree from making itself look normal.
+visits on other days, falling back on the visits of the user's team, and then on everybody's. The fallback
+weighs more for those who often open new folders (Witten-Bell smoothing), so roaming is not held against an
+account that always roams. Leaving out the day itself keeps a spree from making itself look normal.
 """
 
 from __future__ import annotations
@@ -16,9 +17,6 @@ from keyward.operators.keyed import lookup
 from keyward.operators.ordered import numbered
 from keyward.sources.workspace import materialize
 
-# At each level, the fallback estimate weighs as much as this many observed visits.
-_PRIOR_VISITS = 8
-
 
 def score_unusual_access(allowed: DataFrame) -> DataFrame:
     """Each allowed request once, with its `surprise` in bits and its `rank`, 1 being the most unusual.
@@ -43,29 +41,57 @@ def score_unusual_access(allowed: DataFrame) -> DataFrame:
 
 def _score_visits(visits: DataFrame, teams: DataFrame) -> DataFrame:
     """Each visit with `own_visits`, `team_visits` and `surprise`."""
-    habits = lookup(visits.groupBy("identity_id", "folder").agg(F.count("*").alias("user_here")), teams, "identity_id")
-    habits = materialize(habits, "habits")
-    totals = {"user": ["identity_id"], "team_here": ["team", "folder"], "team_all": ["team"], "all_here": ["folder"]}
-    counted = habits.withColumn("all", habits.agg(F.sum("user_here")).scalar())
-    for name, group in totals.items():
-        counted = lookup(counted, habits.groupBy(*group).agg(F.sum("user_here").alias(name)), group)
-
-    def of_others(everyone: str, user: str) -> Column:
-        return F.coalesce(F.col(everyone) - F.col(user), F.lit(0))
-
-    def estimate(here: Column, anywhere: Column, fallback: Column) -> Column:
-        return (here + _PRIOR_VISITS * fallback) / (anywhere + _PRIOR_VISITS)
-
-    own_visits, team_visits = F.col("user_here") - 1, of_others("team_here", "user_here")
-    by_anyone = (of_others("all_here", "user_here") + 1) / (of_others("all", "user") + 2)
-    by_team = estimate(team_visits, of_others("team_all", "user"), by_anyone)
-    by_user = estimate(own_visits, F.col("user") - F.col("user_today"), by_team)
-    days = visits.groupBy("identity_id", "day").agg(F.count("*").alias("user_today"))
-    return lookup(lookup(visits, days, ["identity_id", "day"]), counted, ["identity_id", "folder"]).select(
-        "identity_id",
-        "day",
-        "folder",
-        own_visits.alias("own_visits"),
-        team_visits.alias("team_visits"),
-        (-F.log2(by_user)).alias("surprise"),
+    habits = materialize(_with_fallback(_count_habits(visits, teams)), "habits")
+    informed = lookup(visits, habits, ["identity_id", "folder"])
+    days = informed.groupBy("identity_id", "day").agg(
+        F.count("*").alias("day_visits"), F.count_if(F.col("visits") == 1).alias("day_folders")
+    )
+    own_visits = F.col("visits") - 1
+    chance = _smoothed(own_visits, _less("user_visits", "day_visits"), _less("user_folders", "day_folders"), "fallback")
+    return lookup(informed, days, ["identity_id", "day"]).select(
+        "identity_id", "day", "folder", own_visits.alias("own_visits"), "team_visits", (-F.log2(chance)).alias("surprise")
+    )
+
+
+def _count_habits(visits: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per user and folder: the user's `visits` and `team`, and the visits of that team and of everybody."""
+    per_user = visits.groupBy("identity_id", "folder").agg(F.count("*").alias("visits"))
+    habits = lookup(per_user, teams, "identity_id")
+    per_team = habits.groupBy("team", "folder").agg(F.sum("visits").alias("visits_of_team"))
+    per_folder = visits.groupBy("folder").agg(F.count("*").alias("visits_of_all"))
+    return materialize(lookup(lookup(habits, per_team, ["team", "folder"]), per_folder, "folder"), "counts")
+
+
+def _with_fallback(habits: DataFrame) -> DataFrame:
+    """Add each user's totals, and the `fallback` chance of the folder going by everyone but that user."""
+    only_member = F.col("visits") == F.col("visits_of_team")
+    users = habits.groupBy("identity_id").agg(
+        F.sum("visits").alias("user_visits"),
+        F.count("*").alias("user_folders"),
+        F.count_if(only_member).alias("folders_of_user_alone"),
     )
+    teams = habits.groupBy("team").agg(
+        F.sum("visits").alias("all_team_visits"), F.count_distinct("folder").alias("team_folders")
+    )
+    team_visits = _less("visits_of_team", "visits")
+    by_anyone = (_less("visits_of_all", "visits") + 1) / (_less("all_visits", "user_visits") + 2)
+    by_team = _smoothed(
+        team_visits, _less("all_team_visits", "user_visits"), _less("team_folders", "folders_of_user_alone"), "by_anyone"
+    )
+    return (
+        lookup(lookup(habits, users, "identity_id"), teams, "team")
+        .withColumn("all_visits", habits.agg(F.sum("visits")).scalar())
+        .withColumn("by_anyone", by_anyone)
+        .withColumns({"team_visits": team_visits, "fallback": by_team})
+        .select("identity_id", "folder", "visits", "user_visits", "user_folders", "team_visits", "fallback")
+    )
+
+
+def _less(whole: str, part: str) -> Column:
+    """A count without its left-out part; 0 for the team of a user who has none."""
+    return F.coalesce(F.col(whole) - F.col(part), F.lit(0))
+
+
+def _smoothed(n_here: Column, n_anywhere: Column, n_folders: Column, fallback: str) -> Column:
+    """The chance of a folder, given visits to `n_folders` different ones."""
+    return (n_here + (n_folders + 1) * F.col(fallback)) / (n_anywhere + n_folders + 1)

@@ -168,23 +168,21 @@ def approx_hot_keys(requests: DataFrame, share: float) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1: {share}")
-    n_tracked, n_reported = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    n_tracked = F.lit(math.ceil(16 / share))
     n_mergers = math.isqrt(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     merged = (
         requests.where(F.col("object_key").isNotNull())
         .select("object_key", (F.spark_partition_id() % n_mergers).alias("merger"))
         .groupBy("merger")
         .agg(
-            F.call_function("approx_top_k_accumulate", "object_key", n_tracked).alias("sketch"),
+            F.call_function("approx_top_k", "object_key", n_tracked, n_tracked).alias("frequent"),
             F.count("*").alias("n_rows"),
         )
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", n_tracked).alias("sketch"),
-            F.sum("n_rows").alias("total_rows"),
-        )
     )
     return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", n_reported)), "total_rows")
-        .toDF("object_key", "approx_rows", "total_rows")
+        merged.select("frequent", F.sum("n_rows").over(Window.partitionBy()).alias("total_rows"))
+        .select(F.inline("frequent").alias("object_key", "n_rows"), "total_rows")
+        .groupBy("object_key")
+        .agg(F.sum("n_rows").alias("approx_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))
     )

@@ -27,10 +27,10 @@ def nightly_store_run(
     Only the first night copies the requests already loaded in `data_dir` and applies them to the listing.
     Later nights write just their own requests.
     """
-    if night < 1:
-        raise ValueError(f"nights are counted from 1: {night}")
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    policy = inputs.policy
+    policy, reports = inputs.policy, outputs.parted("report")
+    if not 1 <= night <= len(reports.numbers) + 1:
+        raise ValueError(f"night {len(reports.numbers) + 1} is the next to run, not night {night}")
     requests, entries = outputs.parted("requests"), inventory_entries(spark, outputs.path("inventory_entries"))
 
     def latest(changes: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def nightly_store_run(
     decisions = outputs.parted("decisions").add(night, decided.select(*access.DECISION_COLUMNS, "size_bytes"))
     entries.upsert(night, latest(inventory.change_entries(access.attempted_changes(decisions.where("allowed")))))
     snapshot = outputs.parted("inventory").add(night, inventory.stored_objects(entries.read(through=night)))
-    return outputs.parted("report").add(night, _area_report(decisions, snapshot, policy))
+    return reports.add(night, _area_report(decisions, snapshot, policy))
 
 
 def _unseen_requests(accepted: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -80,8 +80,10 @@ class FolderStore:
             with self._files.open_input_file(self._path(key)) as file:
                 file.seek(0 if last is None else max(0, file.size() - last))
                 return file.read()
-        except (FileNotFoundError, NotADirectoryError):
-            return None
+        except OSError:
+            if self.describe(key) is None:
+                return None
+            raise
 
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:

@@ -42,7 +42,7 @@ class PartedTable:
 
     def add(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write part `number` unless it is already finished, and return its stored rows."""
-        self._schema = rows.schema
+        self._schema = self._schema or rows.schema
         if number not in self._folders:
             folder = f"{self._path}/part={number:08d}-{uuid.uuid4().hex[:12]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

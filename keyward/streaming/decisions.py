@@ -69,7 +69,14 @@ class HourlyDecisions(TimelyTable):
             .select(F.col("window.start").alias("arrival_hour"), "hour_start", "rule_id", *self._FIGURES)
         )
         table = self._table()
-        self._each_batch(counts, lambda updated, batch_no: table.upsert(batch_no, updated), mode="update")
+
+        def store(updated: DataFrame, batch_no: int) -> None:
+            if batch_no in table.batches:
+                # The rows are stored already, but Spark saves its state only by running through them.
+                updated.write.format("noop").mode("append").save()
+            table.upsert(batch_no, updated)
+
+        self._each_batch(counts, store, mode="update")
         return self
 
     def read(self) -> DataFrame:

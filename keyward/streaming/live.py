@@ -41,10 +41,14 @@ class LiveTable(ABC):
             while not all([query.awaitTermination(1) for query in self.queries]):
                 continue
         finally:
-            for query in self.queries:
-                query.stop()
+            self.stop()
         return self.read()
 
+    def stop(self) -> None:
+        """Stop the queries. A batch that is cut short is done again by the next start."""
+        for query in self.queries:
+            query.stop()
+
     def _append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to the named Parquet table. Spark's file sink shows each batch exactly once."""
         self._start(name, rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"))

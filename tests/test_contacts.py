@@ -1,0 +1,79 @@
+"""Collaboration groups and exposure tracing, against a replay of the log in plain Python."""
+
+import random
+
+import pytest
+
+from keyward.operators.components import connected_components
+from keyward.plans.security import collaboration_groups, trace_abusive_uploads
+from tests import awkward, brute_force
+from tests.helpers import at, bag, directory, read_tables, request, session_settings, write_tables
+
+each_job = pytest.mark.parametrize(
+    ("job", "by_hand"),
+    [(collaboration_groups, brute_force.collaboration_groups), (trace_abusive_uploads, brute_force.exposures)],
+)
+
+
+def write_log(folder, events, abusive):
+    """Tables for `(identity_id, action, file name)` events that are a minute apart."""
+    requests = [request(minute, minute, who, action, f"open/{name}") for minute, (who, action, name) in enumerate(events)]
+    identities = directory(*{who for who, _, _ in events}, abusive=abusive)
+    return write_tables(folder, access_rules=awkward.RULES, identities=identities, requests=requests)
+
+
+@each_job
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_matches_a_replay(spark, request, tables, job, by_hand):
+    data_dir = request.getfixturevalue(tables)
+    assert bag(job(spark, data_dir)) == bag(by_hand(read_tables(data_dir)))
+
+
+@each_job
+@pytest.mark.usefixtures("as_at_scale")
+def test_matches_a_replay_on_a_sparse_log_with_hot_groups_split(spark, tmp_path, job, by_hand):
+    draw = random.Random(3)
+    users = [draw.randrange(60) for _ in range(500)]
+    actions = ["read"] * 5 + ["write", "write", "delete"]
+    events = [(f"u{user}", draw.choice(actions), user + draw.randrange(3)) for user in users]
+    data_dir = write_log(tmp_path, events, abusive=["u5", "u20", "u35", "u50"])
+    assert bag(job(spark, data_dir)) == bag(by_hand(read_tables(data_dir)))
+
+
+def test_a_longer_but_earlier_chain_sets_the_hops_of_everyone_downstream(spark, tmp_path):
+    events = [
+        ("bad", "write", "f0"),
+        ("a", "read", "f0"),
+        ("a", "write", "f1"),
+        ("b", "read", "f1"),
+        ("b", "write", "f2"),
+        ("c", "write", "clean"),
+        ("c", "read", "f2"),
+        ("c", "read", "f0"),
+        ("c", "write", "f3"),
+        ("d", "read", "f3"),
+        ("safe", "read", "clean"),
+        ("safe", "write", "f3"),
+        ("also safe", "read", "f3"),
+        ("bad", "delete", "f0"),
+        ("also safe", "read", "f0"),
+    ]
+    assert bag(trace_abusive_uploads(spark, write_log(tmp_path, events, abusive=["bad"]))) == bag(
+        [
+            ("bad", 0, None, None, None, None),
+            ("a", 1, "bad", 1, at(1), "open/f0"),
+            ("b", 2, "a", 3, at(3), "open/f1"),
+            ("c", 3, "b", 6, at(6), "open/f2"),
+            ("d", 4, "c", 9, at(9), "open/f3"),
+        ]
+    )
+
+
+@pytest.mark.parametrize("remainder_edges", [0, 30])
+def test_components_of_a_long_chain_and_a_hub(spark, remainder_edges):
+    chain, hub = [(node, node + 1) for node in range(300)], [(1000, node) for node in range(1001, 1200)]
+    links = spark.createDataFrame([*chain, *hub, (5000, 5001), (5001, 5000), (7000, 7000)], "a bigint, b bigint")
+    with session_settings(spark, {"spark.keyward.remainderEdges": str(remainder_edges)}):
+        found = brute_force.grouped(connected_components(links).collect(), lambda row: row.component)
+    components = sorted(sorted(row.node for row in rows) for rows in found.values())
+    assert components == [list(range(301)), list(range(1000, 1200)), [5000, 5001]]
