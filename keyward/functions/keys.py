@@ -33,8 +33,9 @@ def is_file(key: Text = "object_key") -> Column:
 
 def has_dot_segment(key: Text = "object_key") -> Column:
     """Whether some segment is exactly `.` or `..`."""
-    enclosed = F.concat(F.lit("/"), key, F.lit("/"))
-    return enclosed.contains("/./") | enclosed.contains("/../")
+    text = _column(key)
+    # The plain tests spare nearly all keys the regular expression.
+    return (text.contains("/.") | text.startswith(".")) & text.rlike(r"(\A|/)\.\.?(/|\z)")
 
 
 def starts_with_any(prefixes: Iterable[str], key: Text = "object_key") -> Column:

@@ -33,7 +33,10 @@ _PLACE = ("rule_id", "folder", "recursive")
 
 
 class Proposal(NamedTuple):
-    """Each identity's `team`, and grants of an `action` on a `folder` to a team or, if null, to everyone."""
+    """Each identity's `team`, and one grant of `actions` per audience and `folder`.
+
+    The `audience` is a `team` or `everyone`. `n_members` and `n_objects` say how much a grant concerns.
+    """
 
     members: DataFrame
     grants: DataFrame
@@ -67,7 +70,7 @@ def summarize_folders(objects: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def propose(use: DataFrame, folders: DataFrame, coverage: float) -> Proposal:
+def propose(use: DataFrame, folders: DataFrame, identities: DataFrame, coverage: float) -> Proposal:
     """Teams and grants under which at least the share `coverage` of the summarized requests succeeds.
 
     A team grant that hangs on a single day says little about coming weeks. Its requests therefore count as
@@ -90,7 +93,8 @@ def propose(use: DataFrame, folders: DataFrame, coverage: float) -> Proposal:
     n_expendable = (1 - coverage) * use.agg(total("n_requests")).first()[0]
     to_everyone = _open_grants(lookup(by_team, established, ["team", "folder"], "left_anti"), folders, n_expendable)
     still_needed = lookup(to_teams, to_everyone, ["folder", "action"], "left_anti")
-    return Proposal(members, still_needed.unionByName(to_everyone, allowMissingColumns=True))
+    rights = still_needed.unionByName(to_everyone, allowMissingColumns=True)
+    return Proposal(members, _as_grants(rights, members, folders, identities))
 
 
 def _open_grants(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
@@ -113,11 +117,11 @@ def _open_grants(unserved: DataFrame, folders: DataFrame, n_expendable: float) -
     return candidates.limit(0).select(*_PLACE, "action")
 
 
-def describe(proposal: Proposal, folders: DataFrame, identities: DataFrame) -> DataFrame:
-    """One row per audience and folder: its `actions`, and how many members and objects it concerns."""
+def _as_grants(rights: DataFrame, members: DataFrame, folders: DataFrame, identities: DataFrame) -> DataFrame:
+    """Single actions on folders, for a team or, if that is null, for everyone, gathered into grants."""
     team = F.col("team")
-    sizes = proposal.members.groupBy("team").agg(F.count("*").alias("n_members"))
-    grants = proposal.grants.groupBy("team", *_PLACE).agg(
+    sizes = members.groupBy("team").agg(F.count("*").alias("n_members"))
+    grants = rights.groupBy("team", *_PLACE).agg(
         F.array_intersect(F.lit(list(ACTIONS)), F.collect_set("action")).alias("actions")
     )
     return lookup(lookup(grants, sizes, "team"), folders.select("folder", "n_objects"), "folder").select(
@@ -137,7 +141,7 @@ def evaluate(
 
     What is granted is measured in pairs of an identity and an object, apart from owners' own rights.
     """
-    grants = proposal.grants
+    grants = proposal.grants.withColumn("action", F.explode("actions"))
     flagged = lookup(use, proposal.members, "identity_id")
     flagged = flag_members(flagged, grants.select("team", "folder", "action"), "to_team")
     flagged = flag_members(flagged, grants.where(F.col("team").isNull()).select("folder", "action"), "to_everyone")
@@ -150,9 +154,7 @@ def evaluate(
         .where(policy.grants_everyone(F.col("action")))
         .select("action", (n_objects * _n_known(identities)).alias("pairs_before"))
     )
-    after = describe(proposal, folders, identities).select(
-        F.explode("actions").alias("action"), (n_objects * F.col("n_members")).alias("pairs_after")
-    )
+    after = grants.select("action", (n_objects * F.col("n_members")).alias("pairs_after"))
     figures = ("n_requests", "n_kept", "pairs_before", "pairs_after")
     return (
         requests.unionByName(before, allowMissingColumns=True)

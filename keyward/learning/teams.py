@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
-from keyward.operators.keyed import latest_per_key, lookup
+from keyward.operators.keyed import lookup
 from keyward.sources.workspace import materialize
 
 # Outside personal folders, work is told apart down to this many levels, the root included.
@@ -20,7 +20,6 @@ FOLDER_LEVELS = 3
 # An upload says more about where someone works than a download does.
 _WRITE_WEIGHT = 4
 _SIZE_DISCOUNT = 0.25
-_REFINEMENTS = 2
 
 
 def working_level() -> Column:
@@ -44,21 +43,16 @@ def involvement() -> Column:
 
 
 def find_teams(work: DataFrame) -> DataFrame:
-    """`(identity_id, team)` from rows of `identity_id`, `folder` and `weight`.
-
-    A team is named after the folder it grew from.
-    """
-    members = _join_best_team(work.withColumn("team", F.col("folder")), "identity_id")
-    for _ in range(_REFINEMENTS):
-        folders = _join_best_team(lookup(work, members, "identity_id"), "folder")
-        members = _join_best_team(lookup(work, folders, "folder"), "identity_id")
-    return members
+    """`(identity_id, team)` from rows of `identity_id`, `folder` and `weight`. A team is an arbitrary number."""
+    # Hashes stand in for the folders, as they are far cheaper to shuffle and compare than paths.
+    ties = work.select("identity_id", F.xxhash64("folder").alias("place"), "weight")
+    users = _join_best_team(ties.withColumn("team", F.col("place")), "identity_id")
+    places = _join_best_team(lookup(ties, users, "identity_id"), "place")
+    return materialize(_join_best_team(lookup(ties, places, "place"), "identity_id"), "teams")
 
 
 def _join_best_team(ballots: DataFrame, voter: str) -> DataFrame:
-    votes = ballots.groupBy(voter, "team").agg(F.sum("weight").alias("votes"))
+    votes = materialize(ballots.groupBy(voter, "team").agg(F.sum("weight").alias("votes")), "votes")
     sizes = votes.groupBy("team").agg(F.sum("votes").alias("size"))
-    scored = lookup(votes, sizes, "team").select(
-        voter, (F.col("votes") / F.col("size") ** _SIZE_DISCOUNT).alias("score"), "team"
-    )
-    return materialize(latest_per_key(scored, voter, ["score", "team"]).drop("score"), "teams")
+    score = F.col("votes") / F.col("size") ** _SIZE_DISCOUNT
+    return lookup(votes, sizes, "team").groupBy(voter).agg(F.max_by("team", F.struct(score, "team")).alias("team"))

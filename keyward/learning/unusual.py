@@ -14,31 +14,42 @@ from pyspark.sql import functions as F
 from keyward.functions import keys
 from keyward.learning.teams import find_teams, involvement, is_own_key, working_folder
 from keyward.operators.keyed import lookup
-from keyward.operators.ordered import numbered
+from keyward.operators.ordered import ordered_groups, sum_before
 from keyward.sources.workspace import materialize
 
+_VISIT = ("identity_id", "day", "folder")
+
 
 def score_unusual_access(allowed: DataFrame) -> DataFrame:
     """Each allowed request once, with its `surprise` in bits and its `rank`, 1 being the most unusual.
 
-    `own_visits` and `team_visits` are the evidence: the caller's visits to that folder on other days, and
-    those of the rest of their team.
+    Requests with equal surprise, such as those of one visit, share a rank. `own_visits` and `team_visits` are
+    the evidence: the caller's visits to that folder on other days, and those of the rest of their team.
     """
     # All users' own folders under a root count as one, so that using one's own is common from the first day.
-    folder = F.when(is_own_key(), F.concat(keys.root(), F.lit("/{entity_id}/"))).otherwise(working_folder())
+    folder = F.when(is_own_key(), keys.root()).otherwise(working_folder())
     columns = ["request_id", "ts", "identity_id", "action", "object_key"]
-    requests = allowed.select(
-        *columns, F.col("ts").cast("date").alias("day"), folder.alias("folder"), is_own_key().alias("is_own")
-    ).distinct()
-    visit = ["identity_id", "day", "folder"]
-    visits = materialize(requests.groupBy(*visit).agg(involvement(), F.bool_or("is_own").alias("is_own")), "visits")
-    scores = _score_visits(visits, find_teams(visits.where(~F.col("is_own"))))
-    scored = materialize(lookup(requests, scores, visit).withColumn("ordinariness", -F.col("surprise")), "scored")
-    return numbered(scored, ["ordinariness", "request_id"], "rank").select(
-        *columns, "folder", "own_visits", "team_visits", "surprise", "rank"
+    requests = (
+        allowed.select(*columns, "owner_id")
+        .distinct()
+        .withColumns({"day": F.col("ts").cast("date"), "folder": F.xxhash64(folder), "is_own": is_own_key()})
+    )
+    visits = materialize(
+        requests.groupBy(*_VISIT, "is_own").agg(involvement(), F.count("*").alias("n_requests")), "visits"
+    )
+    scores = materialize(_score_visits(visits, find_teams(visits.where(~F.col("is_own")))), "scores")
+    return lookup(requests, lookup(scores, _ranks(scores), "surprise"), _VISIT).select(
+        *columns, "own_visits", "team_visits", "surprise", "rank"
     )
 
 
+def _ranks(scores: DataFrame) -> DataFrame:
+    """The `rank` of each `surprise`: one more than the number of requests with a higher one."""
+    levels = scores.groupBy((-F.col("surprise")).alias("falling")).agg(F.sum("n_requests").alias("n_requests"))
+    counted = ordered_groups(levels, [], ["falling"]).scan(n_above=sum_before(F.col("n_requests"))).rows()
+    return counted.select((-F.col("falling")).alias("surprise"), (F.col("n_above") + 1).alias("rank"))
+
+
 def _score_visits(visits: DataFrame, teams: DataFrame) -> DataFrame:
     """Each visit with `own_visits`, `team_visits` and `surprise`."""
     habits = materialize(_with_fallback(_count_habits(visits, teams)), "habits")
@@ -49,7 +60,7 @@ def _score_visits(visits: DataFrame, teams: DataFrame) -> DataFrame:
     own_visits = F.col("visits") - 1
     chance = _smoothed(own_visits, _less("user_visits", "day_visits"), _less("user_folders", "day_folders"), "fallback")
     return lookup(informed, days, ["identity_id", "day"]).select(
-        "identity_id", "day", "folder", own_visits.alias("own_visits"), "team_visits", (-F.log2(chance)).alias("surprise")
+        *_VISIT, "n_requests", own_visits.alias("own_visits"), "team_visits", (-F.log2(chance)).alias("surprise")
     )
 
 

@@ -27,8 +27,7 @@ def classify_keys(rows: DataFrame, policy: Policy) -> DataFrame:
 
 def permitted_objects(objects: DataFrame, policy: Policy, caller: str | None, action: str) -> DataFrame:
     """The rows on whose key the caller, taken as signed in, may take the action. A guest (None) gets none."""
-    candidates = objects.where(keys.starts_with_any(policy.prefixes(caller, action)))
-    return with_rule(candidates, policy).where(policy.permits(F.lit(caller), action)).select(objects.columns)
+    return objects.where(policy.permits_caller(caller, action, F.col("object_key")))
 
 
 def effective_grants(objects: DataFrame, policy: Policy) -> DataFrame:
@@ -61,7 +60,7 @@ def flag_granted(requests: DataFrame, policy: Policy) -> DataFrame:
 
     Reports per identity aggregate this first and consult the directory afterwards, on far fewer rows.
     """
-    granted = policy.permits(F.col("identity_id"), F.col("action"))
+    granted = policy.permits(F.col("identity_id"), F.col("action"), F.col("object_key"))
     return with_rule(requests, policy).withColumn("granted", granted)
 
 

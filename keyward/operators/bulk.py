@@ -1,10 +1,11 @@
-"""Changes to whole folders of an inventory: moving, deleting and purging. No stored file is touched."""
+"""Changes to whole folders of an inventory: copying, moving, deleting and purging. No stored file is touched."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
@@ -16,6 +17,9 @@ from keyward.operators.folders import with_each_folder
 from keyward.operators.identities import flag_known_owner
 from keyward.operators.keyed import aggregate_by, flag_members, lookup
 from keyward.policy import Policy
+from keyward.sources.workspace import materialize
+
+_OUTCOME_COLUMNS = ("object_key", "target_key", "outcome", "size_bytes")
 
 
 class Relocation(NamedTuple):
@@ -25,6 +29,19 @@ class Relocation(NamedTuple):
     inventory: DataFrame
 
 
+def copy_folders(
+    objects: DataFrame, policy: Policy, locations: Locations, caller: str | None, source: str, destination: str
+) -> Relocation:
+    """Copy the folder `source` to `destination` within each of the caller's locations.
+
+    An object is `denied` unless the caller may read it and write its `target_key`, `blocked` if that key is
+    taken, and otherwise `copied`, with its size, time and content tag.
+    """
+    judged = _judge_targets(objects, policy, locations, caller, source, destination, ["read"], "copied")
+    copies = judged.where(F.col("outcome") == "copied").withColumn("object_key", F.col("target_key"))
+    return Relocation(judged.select(*_OUTCOME_COLUMNS), objects.unionByName(copies.select(objects.columns)))
+
+
 def move_folders(
     objects: DataFrame, policy: Policy, locations: Locations, caller: str | None, source: str, destination: str
 ) -> Relocation:
@@ -33,33 +50,38 @@ def move_folders(
     An object is `denied` unless the caller may read and delete it and write its `target_key`, `blocked` if
     that key is taken, and otherwise `moved`. Objects outside the two folders pass through without a shuffle.
     """
-    prefixes = locations.prefixes(caller)
-    in_source = keys.starts_with_any(prefix + require_folder(source) for prefix in prefixes)
-    in_destination = keys.starts_with_any(prefix + require_folder(destination) for prefix in prefixes)
+    judged = _judge_targets(objects, policy, locations, caller, source, destination, ["read", "delete"], "moved")
+    final_key = F.when(F.col("outcome") == "moved", F.col("target_key")).otherwise(F.col("object_key"))
+    rekeyed = judged.withColumn("object_key", final_key).select(objects.columns)
+    untouched = objects.where(~_is_in(source, locations, caller))
+    return Relocation(judged.select(*_OUTCOME_COLUMNS), untouched.unionByName(rekeyed))
+
+
+def _is_in(folder: str, locations: Locations, caller: str | None) -> Column:
+    return keys.starts_with_any(prefix + require_folder(folder) for prefix in locations.prefixes(caller))
+
+
+def _judge_targets(
+    objects: DataFrame,
+    policy: Policy,
+    locations: Locations,
+    caller: str | None,
+    source: str,
+    destination: str,
+    actions_on_source: Sequence[str],
+    success: str,
+) -> DataFrame:
+    """The objects in the source folders, each with its `target_key` and `outcome`."""
     is_personal = keys.starts_with_any(locations.root_folders(per_identity=True))
     location = keys.folder_at(F.when(is_personal, 2).otherwise(1))
     target_key = F.concat(location, F.lit(destination), keys.below(F.concat(location, F.lit(source))))
-
-    may_take = policy.permits(F.lit(caller), "read") & policy.permits(F.lit(caller), "delete")
-    candidates = with_rule(objects.where(in_source), policy).select(
-        *objects.columns, target_key.alias("target_key"), may_take.alias("may_take")
-    )
-    taken = objects.where(in_destination).select(F.col("object_key").alias("target_key"))
-    outcome = (
-        F.when(~(F.col("may_take") & policy.permits(F.lit(caller), "write")), "denied")
-        .when(F.col("is_taken"), "blocked")
-        .otherwise("moved")
-    )
-    judged = with_rule(flag_members(candidates, taken, "is_taken"), policy, "target_key").withColumn(
-        "outcome", outcome
-    )
-
-    final_key = F.when(F.col("outcome") == "moved", F.col("target_key")).otherwise(F.col("object_key"))
-    rekeyed = judged.withColumn("object_key", final_key).select(objects.columns)
-    return Relocation(
-        judged.select("object_key", "target_key", "outcome", "size_bytes"),
-        objects.where(~in_source).unionByName(rekeyed),
-    )
+    candidates = objects.where(_is_in(source, locations, caller)).withColumn("target_key", target_key)
+    taken = objects.where(_is_in(destination, locations, caller)).select(F.col("object_key").alias("target_key"))
+    is_permitted = policy.permits_caller(caller, "write", F.col("target_key"))
+    for action in actions_on_source:
+        is_permitted &= policy.permits_caller(caller, action, F.col("object_key"))
+    outcome = F.when(~is_permitted, "denied").when(F.col("is_taken"), "blocked").otherwise(success)
+    return flag_members(candidates, taken, "is_taken").withColumn("outcome", outcome)
 
 
 def objects_in_deleted_folders(objects: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -72,7 +94,7 @@ def objects_in_deleted_folders(objects: DataFrame, allowed: DataFrame) -> DataFr
     )
     candidates = with_each_folder(objects.where(~keys.has_dot_segment()))
     covered = aggregate_by(
-        lookup(candidates, first_per_folder, "folder", "inner"),
+        lookup(candidates, materialize(first_per_folder, "deleted-folders"), "folder", "inner"),
         ["object_key", "size_bytes"],
         F.min("deletion").alias("deletion"),
     )

@@ -11,6 +11,9 @@ from keyward.operators.history import uses_of_others_uploads
 from keyward.operators.keyed import aggregate_by, lookup
 from keyward.sources.workspace import materialize
 
+# Up to this many newly exposed identities are broadcast, so that a pass does not shuffle the contacts.
+_MAX_BROADCAST_CARRIERS = 500_000
+
 
 def collaboration_groups(allowed: DataFrame) -> DataFrame:
     """Each uploader with the group of all who are linked to them by chains of writing the same files.
@@ -71,8 +74,8 @@ def trace_exposure(allowed: DataFrame, sources: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("object_key"),
     )
     exposed = sources.select("identity_id", from_the_start.alias("exposure"), F.lit(True).alias("is_news"))
-    while not exposed.where("is_news").isEmpty():
-        exposed = materialize(_spread(exposed, contacts), "exposed")
+    while n_carriers := exposed.where("is_news").count():
+        exposed = materialize(_spread(exposed, contacts, n_carriers), "exposed")
     return exposed.select(
         "identity_id",
         "exposure.hops",
@@ -83,11 +86,15 @@ def trace_exposure(allowed: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _spread(exposed: DataFrame, contacts: DataFrame) -> DataFrame:
+def _spread(exposed: DataFrame, contacts: DataFrame, n_carriers: int) -> DataFrame:
     """The exposures after one more hop, with `is_news` set on those that changed."""
-    since = F.col("exposure.read")
-    carriers = exposed.where("is_news").select(F.col("identity_id").alias("source_id"), "exposure")
-    offer = F.struct("read", (F.col("exposure.hops") + 1).alias("hops"), "source_id", "object_key")
+    since = F.col("since")
+    carriers = exposed.where("is_news").select(
+        F.col("identity_id").alias("source_id"), F.col("exposure.read").alias("since"), "exposure.hops"
+    )
+    if n_carriers <= _MAX_BROADCAST_CARRIERS:
+        carriers = F.broadcast(carriers)
+    offer = F.struct("read", (F.col("hops") + 1).alias("hops"), "source_id", "object_key")
     offers = (
         lookup(contacts, carriers, "source_id", "inner")
         .where(since.isNull() | (since < F.col("written")))

@@ -6,6 +6,8 @@ which turns it into a grouping or an equi-join whose cost follows the total leng
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +22,23 @@ from keyward.policy import Policy
 
 
 def with_each_folder(rows: DataFrame, key: str = "object_key") -> DataFrame:
-    """Repeat each row for every `folder` that its key starts with. A marker counts as lying in itself."""
+    """Repeat each row for every `folder` that its key starts with, and add its `name` in that folder's listing.
+
+    The name ends in a slash if it is a subfolder's. A marker also lies in itself, under an empty name.
+    """
+    level, segment = F.col("_level"), F.col("_segment")
+    name = F.when(level < F.col("_depth"), F.concat(segment, F.lit("/"))).otherwise(segment)
     return (
-        rows.where(F.col(key).contains("/"))
-        .withColumn("_level", F.explode(F.sequence(F.lit(1), keys.depth(key))))
-        .withColumn("folder", keys.folder_at(F.col("_level"), key))
-        .drop("_level")
+        rows.withColumn("_depth", keys.depth(key))
+        .select("*", F.posexplode(F.split(key, "/")).alias("_level", "_segment"))
+        .where(level > 0)
+        .select(*rows.columns, keys.folder_at(level, key).alias("folder"), name.alias("name"))
     )
 
 
 def folder_index(objects: DataFrame) -> DataFrame:
     """Every folder with its parent, its depth, totals over all below it and counts of its direct children."""
-    name = keys.child_name("folder")
+    name = F.col("name")
     entries = (
         with_each_folder(objects)
         .groupBy("folder", F.when(keys.is_marker(name), name).alias("subfolder"), (name != "").alias("inside"))
@@ -49,16 +56,26 @@ def folder_index(objects: DataFrame) -> DataFrame:
     return folders.select("folder", parent.alias("parent"), depth.alias("depth"), *folders.columns[1:])
 
 
+def folder_growth(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each folder whose count or size, over all that lies below it, differs between two listings."""
+    listings = {"old": old, "new": new}
+    both = reduce(DataFrame.unionByName, (rows.withColumn("listing", F.lit(name)) for name, rows in listings.items()))
+    counts = (F.count_if(F.col("listing") == name).alias(f"{name}_objects") for name in listings)
+    sizes = (total(F.when(F.col("listing") == name, F.col("size_bytes"))).alias(f"{name}_bytes") for name in listings)
+    return (
+        with_each_folder(both)
+        .where(F.col("name") != "")
+        .groupBy("folder")
+        .agg(*counts, *sizes)
+        .where((F.col("old_objects") != F.col("new_objects")) | (F.col("old_bytes") != F.col("new_bytes")))
+    )
+
+
 def listing_pages(objects: DataFrame, page_size: int) -> DataFrame:
     """Every folder's children in byte order, cut into pages: each page's first and last name and size."""
     if page_size < 1:
         raise ValueError(f"a page must hold at least one entry: {page_size}")
-    children = (
-        with_each_folder(objects)
-        .select("folder", keys.child_name("folder").alias("name"))
-        .where(F.col("name") != "")
-        .distinct()
-    )
+    children = with_each_folder(objects).select("folder", "name").where(F.col("name") != "").distinct()
     in_order = ordered_groups(children, ["folder"], ["name"]).scan(
         n_before=sum_before(F.lit(1)), next_name=first_after(F.col("name"))
     )

@@ -161,16 +161,19 @@ def _find_cuts(positions: DataFrame) -> list[Row]:
     one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
     max_cuts = max(1024, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Sampling by hash lets Spark push the filter below the joins and deduplication that made the rows.
-    sample = positions.where(F.xxhash64(*positions.columns) % one_in == 0).persist()
+    draw = F.xxhash64(*positions.columns)
+    sample = positions.where(draw % one_in == 0).persist()
     try:
         n_sampled = sample.count()
         spacing = max(slice_rows // one_in, n_sampled // max_cuts + 1)
         if n_sampled < spacing:
             return []
+        thinning = max(1, spacing // _SAMPLES_PER_SLICE)
         rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*positions.columns))
         cuts = (
-            sample.withColumn("_rank", rank)
-            .where(F.col("_rank") % spacing == 0)
+            sample.where(draw % (one_in * thinning) == 0)
+            .withColumn("_rank", rank)
+            .where(F.col("_rank") % (spacing // thinning) == 0)
             .select(_GROUP, "_rank", F.to_json(F.struct(*positions.columns), _JSON_OPTIONS).alias("json"))
         )
         return sorted(cuts.collect(), key=operator.itemgetter(_GROUP, "_rank"))

@@ -1,4 +1,4 @@
-"""Signs of misuse in the access log and the login log. Repeated rows count once throughout."""
+"""Signs of misuse in the access log. Repeated rows count once throughout."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys, times
-from keyward.functions.accounts import address
 from keyward.operators.access import authorize_requests, flag_granted
-from keyward.operators.identities import attribute_auth_events, only_known
-from keyward.operators.ordered import last_before, ordered_groups, sum_before
+from keyward.operators.identities import only_known
+from keyward.operators.ordered import ordered_groups, sum_before
 from keyward.policy import Policy
 
 
@@ -51,61 +50,6 @@ def path_traversal_attempts(requests: DataFrame, identities: DataFrame, policy:
     )
 
 
-def requests_outside_session(requests: DataFrame, auth_events: DataFrame, identities: DataFrame) -> DataFrame:
-    """Requests of known identities made before any sign-in (`no_sign_in`) or after a sign-out (`signed_out`).
-
-    Both logs are merged into one timeline per identity, login events first at equal times, so no request is
-    joined to more than its own last event.
-    """
-    logins = (
-        attribute_auth_events(auth_events.where(F.col("kind").isin("sign_in", "sign_out")), identities)
-        .where(F.col("identity_id").isNotNull())
-        .drop("address")
-    )
-    made = only_known(requests, identities).select("identity_id", "ts", "request_id").distinct()
-    timeline = ordered_groups(
-        made.unionByName(logins, allowMissingColumns=True), ["identity_id"], ["ts", "request_id", "auth_id"]
-    ).scan(login=last_before(F.when(F.col("kind").isNotNull(), F.struct("kind", "auth_id", "ts"))))
-    return (
-        timeline.rows()
-        .where(F.col("request_id").isNotNull() & ~F.col("login.kind").eqNullSafe("sign_in"))
-        .select(
-            "request_id",
-            "identity_id",
-            "ts",
-            F.when(F.col("login").isNull(), "no_sign_in").otherwise("signed_out").alias("cause"),
-            F.col("login.auth_id").alias("auth_id"),
-            F.col("login.ts").alias("signed_out_at"),
-        )
-    )
-
-
-def sign_ins_after_failures(auth_events: DataFrame, min_failures: int) -> DataFrame:
-    """Successful sign-ins that end a run of at least `min_failures` failed attempts on their address."""
-    succeeded = F.col("succeeded")
-    attempts = (
-        auth_events.where(F.col("kind").isin("sign_in", "sign_in_failed"))
-        .withColumns({"address": address(F.col("email")), "succeeded": F.col("kind") == "sign_in"})
-        .where(F.col("address").isNotNull())
-        .select("address", "ts", "auth_id", "succeeded")
-        .distinct()
-    )
-    # A run is a success together with the failures that lead up to it.
-    runs = ordered_groups(attempts, ["address"], ["ts", "auth_id"]).scan(run=sum_before(succeeded.cast("int")))
-    return (
-        runs.rows()
-        .groupBy("address", "run")
-        .agg(
-            F.max(F.when(succeeded, F.col("auth_id"))).alias("auth_id"),
-            F.max("ts").alias("ts"),
-            F.count_if(~succeeded).alias("n_failures"),
-            F.min(F.when(~succeeded, F.col("ts"))).alias("first_failure_at"),
-        )
-        .where(F.col("auth_id").isNotNull() & (F.col("n_failures") >= min_failures))
-        .select("auth_id", "address", "ts", "n_failures", "first_failure_at")
-    )
-
-
 def denial_bursts(decided: DataFrame, threshold: int, period: timedelta) -> DataFrame:
     """Callers, known or not, with at least `threshold` denied requests within one `period`, ends included.
 

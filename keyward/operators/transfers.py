@@ -6,13 +6,11 @@ scanned, so their bytes never pass through a shuffle.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys, times
-from keyward.operators.access import authorize_requests, permitted_objects
+from keyward.operators.access import authorize_requests
 from keyward.operators.keyed import lookup
 from keyward.policy import Policy
 
@@ -60,32 +58,22 @@ def serve_downloads(requests: DataFrame, bodies: DataFrame, identities: DataFram
     )
 
 
-class Upload(NamedTuple):
-    """The result of uploading a batch of files."""
-
-    stored: DataFrame
-    inventory: DataFrame
-    outcomes: DataFrame
-
-
-def upload_files(
-    bodies: DataFrame, objects: DataFrame, policy: Policy, caller: str | None, uploaded_at: times.Moment
-) -> Upload:
-    """Upload every body as `caller`.
-
-    Gives the bodies to be `stored`, the `inventory` with those upserted, and the `outcomes`, one per body:
-    `denied`, `replaced` or `created`. A new version has no content tag until the store lists it.
-    """
-    stored = permitted_objects(bodies, policy, caller, "write")
-    sizes = stored.select("object_key", F.octet_length("body").cast("bigint").alias("size_bytes"))
-    inventory = lookup(objects, sizes, "object_key", "left_anti").unionByName(
-        sizes.withColumn("modified_at", times.moment(uploaded_at)), allowMissingColumns=True
-    )
-    accepted = lookup(sizes, _listed_sizes(objects), "object_key").select(
+def upload_outcomes(bodies: DataFrame, objects: DataFrame, policy: Policy, caller: str | None) -> DataFrame:
+    """What uploading each body as `caller` comes to: `denied`, `replaced` or `created`, with the sizes."""
+    may_write = policy.permits_caller(caller, "write", F.col("object_key"))
+    accepted = lookup(checksums(bodies.where(may_write)), _listed_sizes(objects), "object_key").select(
         "object_key",
         F.when(F.col("listed"), "replaced").otherwise("created").alias("outcome"),
-        "size_bytes",
+        F.col("body_bytes").alias("size_bytes"),
         F.col("listed_bytes").alias("previous_size_bytes"),
     )
-    outcomes = lookup(bodies.select("object_key"), accepted, "object_key").fillna({"outcome": "denied"})
-    return Upload(stored, inventory, outcomes)
+    denied = bodies.where(~may_write).select("object_key", F.lit("denied").alias("outcome"))
+    return accepted.unionByName(denied, allowMissingColumns=True)
+
+
+def inventory_after_upload(objects: DataFrame, outcomes: DataFrame, uploaded_at: times.Moment) -> DataFrame:
+    """The listing with the accepted uploads upserted. They have no content tag until the store lists them."""
+    uploads = outcomes.where(F.col("outcome") != "denied").select(
+        "object_key", "size_bytes", times.moment(uploaded_at).alias("modified_at")
+    )
+    return lookup(objects, uploads, "object_key", "left_anti").unionByName(uploads, allowMissingColumns=True)

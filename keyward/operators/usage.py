@@ -58,6 +58,22 @@ def usage_by_file_type(objects: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def duplicate_content(objects: DataFrame, policy: Policy) -> DataFrame:
+    """Each non-empty content, by tag and size, that is stored more than once, and what the extra copies take."""
+    copies = objects.where(keys.is_file() & F.col("content_tag").isNotNull() & (F.col("size_bytes") > 0))
+    return (
+        with_rule(copies, policy)
+        .groupBy("content_tag", "size_bytes")
+        .agg(
+            F.count("*").alias("n_copies"),
+            F.count_distinct("owner_id").alias("n_owners"),
+            F.min("object_key").alias("first_key"),
+        )
+        .where(F.col("n_copies") > 1)
+        .withColumn("redundant_bytes", (F.col("n_copies") - 1) * F.col("size_bytes"))
+    )
+
+
 def top_downloads(allowed: DataFrame, places: int) -> DataFrame:
     """The files with the most readers, then the most reads, in each rule and week from Monday."""
     day = F.col("ts").cast("date")

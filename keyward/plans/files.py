@@ -64,15 +64,15 @@ def upload_files(
 ) -> DataFrame:
     """Upload `object_bodies` as one caller, keeping only what the policy lets them write.
 
-    Publishes `object_bodies` and then `inventory`, so that nothing is listed before it is stored. The bodies
-    go into a table and not a folder tree, which could not hold a file beside a folder of the same name.
+    Publishes `object_bodies`, `outcomes` and last `inventory`, so that nothing is listed before it is stored.
+    The bodies go into a table and not a folder tree, which could not hold a file beside a folder of its name.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    when = uploaded_at or datetime.now(timezone.utc)
-    upload = transfers.upload_files(inputs.bodies, inputs.objects, inputs.policy, caller, when)
-    outputs.publish("object_bodies", upload.stored)
-    outputs.publish("inventory", upload.inventory)
-    return upload.outcomes
+    bodies, objects, when = inputs.bodies, inputs.objects, uploaded_at or datetime.now(timezone.utc)
+    outputs.publish("object_bodies", access.permitted_objects(bodies, inputs.policy, caller, "write"))
+    outcomes = outputs.publish("outcomes", transfers.upload_outcomes(bodies, objects, inputs.policy, caller))
+    outputs.publish("inventory", transfers.inventory_after_upload(objects, outcomes, when))
+    return outcomes
 
 
 def export_owner_files(

@@ -59,6 +59,24 @@ def daily_inventory_merge(
     return stored.ledger()
 
 
+def copy_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    caller: str | None = DEFAULT_CALLER,
+    source: str = "photos/",
+    destination: str = "archive/photos/",
+) -> DataFrame:
+    """Copy a folder in each of one caller's locations. Unlike a move, this needs no right to delete.
+
+    Publishes `inventory`, with the copies added. Nothing is overwritten.
+    """
+    inputs = Inputs(spark, data_dir)
+    copy = bulk.copy_folders(inputs.objects, inputs.policy, inputs.locations, caller, source, destination)
+    Outputs(spark, output_dir).publish("inventory", copy.inventory)
+    return copy.outcomes
+
+
 def move_folders(
     spark: SparkSession,
     data_dir: str,

@@ -96,11 +96,12 @@ def propose_least_privilege_policy(
     of those days' requests would still succeed, and how much less is granted.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    held_out = F.col("ts") > log_end(inputs.requests) - times.duration(timedelta(days=held_out_days))
-    use = materialize(least_privilege.summarize_use(inputs.allowed.withColumn("held_out", held_out), "held_out"), "use")
+    is_held_out = F.col("ts") > log_end(inputs.requests) - times.duration(timedelta(days=held_out_days))
+    allowed = inputs.allowed.withColumn("held_out", is_held_out)
+    use = materialize(least_privilege.summarize_use(allowed, "held_out"), "use")
     folders = materialize(least_privilege.summarize_folders(inputs.objects, inputs.policy), "folders")
-    members, grants = least_privilege.propose(use.where(~F.col("held_out")), folders, coverage)
+    members, grants = least_privilege.propose(use.where(~F.col("held_out")), folders, inputs.identities, coverage)
     proposal = least_privilege.Proposal(outputs.publish("members", members), outputs.publish("grants", grants))
     quality = least_privilege.evaluate(proposal, use.where("held_out"), folders, inputs.identities, inputs.policy)
     outputs.publish("quality", quality)
-    return least_privilege.describe(proposal, folders, inputs.identities)
+    return proposal.grants

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.operators import contacts, history, inventory, security
+from keyward.operators import contacts, history, inventory, logins, security
 from keyward.operators.identities import abusive_identities
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
@@ -26,15 +26,21 @@ def path_traversal_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return security.path_traversal_attempts(inputs.requests, inputs.identities, inputs.policy)
 
 
+def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each sign-in's session ended and what was done in it, to follow up a suspicious sign-in."""
+    inputs = Inputs(spark, data_dir)
+    return logins.login_sessions(inputs.decided, inputs.table("auth_events"), inputs.identities)
+
+
 def requests_outside_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find requests made in a user's name before any sign-in or after a sign-out."""
     inputs = Inputs(spark, data_dir)
-    return security.requests_outside_session(inputs.requests, inputs.table("auth_events"), inputs.identities)
+    return logins.requests_outside_session(inputs.requests, inputs.table("auth_events"), inputs.identities)
 
 
 def sign_ins_after_failures(spark: SparkSession, data_dir: str, min_failures: int = 5) -> DataFrame:
     """Flag successful sign-ins that end a run of failed attempts, as a guessed password would."""
-    return security.sign_ins_after_failures(Inputs(spark, data_dir).table("auth_events"), min_failures)
+    return logins.sign_ins_after_failures(Inputs(spark, data_dir).table("auth_events"), min_failures)
 
 
 def denial_bursts(spark: SparkSession, data_dir: str, threshold: int = 10, minutes: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keyward.functions.times import Moment
-from keyward.operators import history, usage
+from keyward.operators import folders, history, usage
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
 
@@ -18,6 +18,18 @@ def usage_by_file_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_by_file_type(inputs.objects, inputs.policy)
 
 
+def duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find content that is stored several times, and the bytes that keeping one copy would free."""
+    inputs = Inputs(spark, data_dir)
+    return usage.duplicate_content(inputs.objects, inputs.policy)
+
+
+def folder_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which folders, at every depth, grew or shrank between `objects` and `objects_relisted`."""
+    inputs = Inputs(spark, data_dir)
+    return folders.folder_growth(inputs.objects, inputs.table("objects_relisted"))
+
+
 def top_downloads(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank the files with the most readers in each area and week."""
     return usage.top_downloads(Inputs(spark, data_dir).allowed, places)

@@ -61,12 +61,17 @@ class Rule:
         """All that the rule grants to anyone. Grants add up, so this is what an owner may do."""
         return frozenset((*self.authenticated_actions, *self.owner_actions))
 
+    def fits(self, key: Column) -> Column:
+        """Whether the key starts as this rule demands."""
+        in_root = key.startswith(f"{self.root}/")
+        owner_starts_at = len(self.root) + 2
+        return in_root & (F.locate("/", key, owner_starts_at) > owner_starts_at) if self.owner_scoped else in_root
+
 
 class Policy:
-    """A set of rules with distinct roots. Whatever no rule grants is denied, and guests get nothing.
+    """A set of rules with distinct roots.
 
-    `rule_id` and `owner_id` classify a key. The predicates read the columns of those two names, which
-    `keyward.operators.access.with_rule` adds. They are never null.
+    Whatever no rule grants is denied. Guests get nothing, and a key with a dot segment has no rule.
     """
 
     def __init__(self, rules: Iterable[Rule]):
@@ -80,35 +85,35 @@ class Policy:
         return F.expr(f"CAST(array({ids}) AS ARRAY<BIGINT>)")
 
     def rule_id(self, key: Column) -> Column:
-        """The rule that governs the key; null if none does, as for any key with a dot segment."""
-        has_owner = keys.has_owner_segment(key)
+        """The rule that governs the key; null if none does."""
         matched = F.when(keys.has_dot_segment(key), None)
         for rule in self.rules:
-            fits = key.startswith(f"{rule.root}/")
-            matched = matched.when(fits & has_owner if rule.owner_scoped else fits, rule.rule_id)
+            matched = matched.when(rule.fits(key), rule.rule_id)
         return matched.cast("bigint")
 
     def owner_id(self, key: Column) -> Column:
         """The owner named in a key under an owner-scoped rule, whether or not that identity exists."""
-        scoped_roots = [rule.root for rule in self.rules if rule.owner_scoped]
-        return F.when(keys.root(key).isin(scoped_roots) & ~keys.has_dot_segment(key), keys.owner_segment(key))
-
-    def grants_everyone(self, action: Column | str) -> Column:
-        """Whether the row's rule grants the action to everyone who is signed in."""
-        return _rule_among(self._granting(action, lambda rule: rule.authenticated_actions))
-
-    def grants_owner(self, action: Column | str) -> Column:
-        """Whether the row's rule grants the action to the key's owner as such."""
-        return _rule_among(self._granting(action, lambda rule: rule.owner_actions))
+        is_scoped = keys.starts_with_any((f"{rule.root}/" for rule in self.rules if rule.owner_scoped), key)
+        return F.when(is_scoped & ~keys.has_dot_segment(key), keys.owner_segment(key))
 
-    def permits(self, caller: Column | str, action: Column | str) -> Column:
-        """Whether the caller, taken as signed in, may take the action on the row's key."""
-        as_owner = self._granting(action, lambda rule: rule.actions)
-        as_anyone = self._granting(action, lambda rule: rule.authenticated_actions)
-        return _rule_among(F.when(F.col("owner_id") == caller, as_owner).otherwise(as_anyone))
+    def permits(self, caller: Column, action: Column, key: Column) -> Column:
+        """Whether each row's caller, taken as a known identity, may take its action on its key. Never null."""
+        granted = F.when(keys.has_dot_segment(key), False)
+        for rule in self.rules:
+            if rule.authenticated_actions:
+                granted = granted.when(rule.fits(key) & action.isin(sorted(rule.authenticated_actions)), True)
+            if rule.owner_actions:
+                is_owner = key.startswith(F.concat(F.lit(f"{rule.root}/"), caller, F.lit("/")))
+                to_owner = action.isin(sorted(rule.owner_actions)) & is_owner
+                granted = granted.when(key.startswith(f"{rule.root}/"), to_owner)
+        return F.coalesce(granted, F.lit(False))
+
+    def permits_caller(self, caller: str | None, action: str, key: Column) -> Column:
+        """`permits` for one caller and action, in a form that Parquet scans can skip data by."""
+        return keys.starts_with_any(self.prefixes(caller, action), key) & self.rule_id(key).isNotNull()
 
     def prefixes(self, caller: str | None, action: str) -> list[str]:
-        """Folders outside of which the caller can never take the action. A guest (None) has none."""
+        """The folders in which the caller may take the action on any key with a rule. A guest (None) has none."""
         if action not in ACTIONS:
             raise ValueError(f"the action must be one of {', '.join(ACTIONS)}: {action!r}")
         if caller is None:
@@ -120,6 +125,14 @@ class Policy:
             if action in rule.actions
         ]
 
+    def grants_everyone(self, action: Column | str) -> Column:
+        """Whether the rule in the row's `rule_id` grants the action to everyone signed in. Never null."""
+        return _rule_among(self._granting(action, lambda rule: rule.authenticated_actions))
+
+    def grants_owner(self, action: Column | str) -> Column:
+        """Whether the rule in the row's `rule_id` grants the action to a key's owner as such. Never null."""
+        return _rule_among(self._granting(action, lambda rule: rule.owner_actions))
+
     def _granting(self, action: Column | str, granted: Callable[[Rule], Collection[str]]) -> Column:
         """The ids of the rules whose `granted` actions include the action."""
         if isinstance(action, str):

@@ -25,5 +25,5 @@ SLICE_ROWS = Setting("spark.keyward.sliceRows", 100_000)
 # A graph that distributed passes have shrunk to this many edges is finished within one task.
 REMAINDER_EDGES = Setting("spark.keyward.remainderEdges", 100_000)
 
-# A live table is rewritten in merged form after this many batches.
-BATCHES_PER_COMPACTION = Setting("spark.keyward.batchesPerCompaction", 32)
+# A live table merges this many of its parts into one.
+PARTS_PER_COMPACTION = Setting("spark.keyward.partsPerCompaction", 32)

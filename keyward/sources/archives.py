@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyward.operators.keyed import lookup
+from keyward.operators.keyed import flag_members, lookup
 from keyward.sources.folder_store import FolderStore
 from keyward.sources.workspace import materialize
 
@@ -29,16 +29,18 @@ VOLUME_BYTES = 256 << 20
 # What a file adds to a volume beyond its bytes. This also bounds the number of files in a volume.
 _BYTES_PER_FILE = 4 << 10
 
+# The kinds of item, in the order in which a volume's writer needs them.
+_FINGERPRINT, _FILE, _MANIFEST_LINE = range(3)
+
 
 class _Item(NamedTuple):
-    """A file or a manifest line on its way into a volume."""
+    """A volume's fingerprint, a file or a manifest line, on its way into that volume."""
 
     owner_id: str
     volume_no: int
     n_volumes: int
-    fingerprint: str
-    is_manifest_line: bool
-    object_key: str
+    kind: int
+    object_key: str | None
     content: bytes
 
 
@@ -59,6 +61,7 @@ def write_archives(
     Each volume ends in a fingerprint of its owner's files. A volume that is already there with the right
     fingerprint is kept, so a rerun writes only what is missing or out of date.
     """
+    files = files.where(F.col("owner_id").isNotNull())
     n_bytes = F.sum(F.octet_length("body"))
     totals = files.groupBy("owner_id").agg(
         F.count("*").alias("n_files"),
@@ -66,37 +69,53 @@ def write_archives(
         F.ceil((n_bytes + F.count("*") * _BYTES_PER_FILE) / volume_bytes).alias("n_volumes"),
         F.bit_xor(F.xxhash64("object_key", "body")).alias("contents"),
     )
-    owners = materialize(totals.join(recipients, "owner_id", "left_semi"), "owners")
-    manifest_line = F.concat(F.sha2("body", 256), F.lit(" "), "object_key", F.lit("\n")).cast("binary")
-    file_and_line = F.array(
-        F.struct(F.pmod(F.xxhash64("object_key"), "n_volumes") + 1, F.lit(False), F.col("body").alias("col3")),
-        F.struct(F.lit(1), F.lit(True), manifest_line),
-    )
-    items = lookup(files, owners, "owner_id", "inner").select(
+    owners = materialize(flag_members(totals, recipients, "is_recipient"), "owners")
+    fingerprints = owners.where("is_recipient").select(
         "owner_id",
+        F.explode(F.sequence(F.lit(1), "n_volumes")).alias("volume_no"),
         "n_volumes",
-        F.format_string("%016x/%d", "contents", "n_volumes").alias("fingerprint"),
-        "object_key",
-        F.inline(file_and_line).alias("volume_no", "is_manifest_line", "content"),
+        F.lit(_FINGERPRINT).alias("kind"),
+        F.format_string("%016x/%d", "contents", "n_volumes").cast("binary").alias("content"),
     )
     store.make_root()
     digests = (
-        items.repartition("owner_id", "volume_no")
-        .sortWithinPartitions("owner_id", "volume_no", "is_manifest_line", "object_key")
+        _files_and_manifest_lines(files, owners)
+        .unionByName(fingerprints, allowMissingColumns=True)
+        .repartition("owner_id", "volume_no")
+        .sortWithinPartitions("owner_id", "volume_no", "kind", "object_key")
         .mapInArrow(partial(_write_volumes, store), "owner_id STRING, manifest_sha256 STRING")
     )
     return owners.select("owner_id", "n_files", "n_bytes").join(materialize(digests, "digests"), "owner_id")
 
 
+def _files_and_manifest_lines(files: DataFrame, owners: DataFrame) -> DataFrame:
+    """Two items per file: its body for one of its owner's volumes, and its manifest line for the first."""
+    # Only the few large owners are looked up. Spark can broadcast those, so that bodies are shuffled just once.
+    large = materialize(owners.where(F.col("n_volumes") > 1).select("owner_id", "n_volumes"), "large-owners")
+    is_file = F.col("kind") == _FILE
+    manifest_line = F.concat(F.sha2("body", 256), F.lit(" "), "object_key", F.lit("\n")).cast("binary")
+    return (
+        lookup(files, large, "owner_id")
+        .fillna({"n_volumes": 1})
+        .withColumn("kind", F.explode(F.lit([_FILE, _MANIFEST_LINE])))
+        .withColumn("volume_no", F.when(is_file, F.pmod(F.xxhash64("object_key"), "n_volumes") + 1).otherwise(1))
+        .withColumn("content", F.when(is_file, F.col("body")).otherwise(manifest_line))
+        .select(*_Item._fields)
+    )
+
+
 def _write_volumes(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each volume that has a fingerprint, which only recipients' volumes have, and digest its manifest."""
     items = (_Item(**row) for batch in batches for row in batch.to_pylist())
     digests = []
-    for (owner_id, volume_no, n_volumes, fingerprint), volume in itertools.groupby(items, lambda item: item[:4]):
-        name, ending = volume_name(owner_id, volume_no, n_volumes), fingerprint.encode()
-        digest = hashlib.sha256()
-        is_done = store.read(name, last=len(ending)) == ending
-        for item in volume if is_done else _zipped(volume, store, name, ending):
-            if item.is_manifest_line:
+    for (owner_id, volume_no, n_volumes), volume in itertools.groupby(items, lambda item: item[:3]):
+        first = next(volume)
+        if first.kind != _FINGERPRINT:
+            continue
+        name, fingerprint, digest = volume_name(owner_id, volume_no, n_volumes), first.content, hashlib.sha256()
+        is_done = store.read(name, last=len(fingerprint)) == fingerprint
+        for item in volume if is_done else _zipped(volume, store, name, fingerprint):
+            if item.kind == _MANIFEST_LINE:
                 digest.update(item.content)
         if volume_no == 1:
             digests.append({"owner_id": owner_id, "manifest_sha256": digest.hexdigest()})
@@ -108,14 +127,14 @@ def _zipped(items: Iterable[_Item], store: FolderStore, name: str, comment: byte
     """Pass the items on while writing them to one ZIP file."""
     with store.create(name) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.comment = comment
-        for is_manifest, run in itertools.groupby(items, lambda item: item.is_manifest_line):
-            if is_manifest:
-                with archive.open(MANIFEST_NAME, "w", force_zip64=True) as manifest:
-                    for line in run:
-                        manifest.write(line.content)
-                        yield line
-            else:
+        for kind, run in itertools.groupby(items, lambda item: item.kind):
+            if kind == _FILE:
                 for file in run:
                     # ZIP readers cut a name at its first NUL. The manifest has the exact key.
                     archive.writestr(file.object_key.replace("\0", "%00"), file.content)
                     yield file
+            else:
+                with archive.open(MANIFEST_NAME, "w", force_zip64=True) as manifest:
+                    for line in run:
+                        manifest.write(line.content)
+                        yield line

@@ -45,28 +45,32 @@ def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each `raw_line`, and the `cause` for refusing it, null for a good line."""
 
-    def is_mistyped(name: str) -> Column:
-        return ~F.coalesce(F.schema_of_variant(f"json_{name}").isin(FIELDS[name], "VOID"), F.lit(True))
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get("sealed", f"$[0].{name}", kind)
 
     # The parser stops at the end of the first value. Inside an array that closes with the line's own digest,
     # text after the object either breaks the array or pushes the digest out of second place.
-    seal = F.md5("raw_line")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(',"'), seal, F.lit('"]')))
-    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & (F.try_variant_get("sealed", "$[1]", "string") == seal)
-    values = {name: F.when(~is_mistyped(name), F.col(f"json_{name}").try_cast(kind)) for name, kind in FIELDS.items()}
+    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(',"'), "seal", F.lit('"]')))
+    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & (F.try_variant_get("sealed", "$[1]", "string") == F.col("seal"))
+    mistyped = {
+        f"mistyped_{name}": ~F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit("VOID")).isin(kind, "VOID")
+        for name, kind in FIELDS.items()
+    }
+    values = {name: F.when(~F.col(f"mistyped_{name}"), field(name, kind)) for name, kind in FIELDS.items()}
     values["ts"] = F.regexp_extract(values["ts"], _UTC_TIME, 1).try_cast("timestamp_ntz")
     cause = (
         F.when(~F.coalesce(is_one_object, F.lit(False)), "not_a_json_object")
         .when(F.col("request_id").isNull(), "bad_request_id")
         .when(F.col("ts").isNull(), "bad_ts")
-        .when(is_mistyped("identity_id"), "bad_identity_id")
-        .when(is_mistyped("action"), "bad_action")
-        .when(is_mistyped("object_key"), "bad_object_key")
-        .when(is_mistyped("size_bytes") | (F.col("size_bytes") < 0), "bad_size_bytes")
+        .when(F.col("mistyped_identity_id"), "bad_identity_id")
+        .when(F.col("mistyped_action"), "bad_action")
+        .when(F.col("mistyped_object_key"), "bad_object_key")
+        .when(F.col("mistyped_size_bytes") | (F.col("size_bytes") < 0), "bad_size_bytes")
     )
     return (
-        lines.withColumn("sealed", sealed)
-        .withColumns({f"json_{name}": F.try_variant_get("sealed", f"$[0].{name}", "variant") for name in FIELDS})
+        lines.withColumn("seal", F.md5("raw_line"))
+        .withColumn("sealed", sealed)
+        .withColumns(mistyped)
         .withColumns(values)
         .select(*lines.columns, *FIELDS, cause.alias("cause"))
     )

@@ -2,59 +2,68 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.operators.keyed import latest_per_key
-from keyward.settings import BATCHES_PER_COMPACTION
+from keyward.settings import PARTS_PER_COMPACTION
 from keyward.sources.outputs import PartedTable
 
+# Single batches, and three tiers of merged parts above them.
+_TIERS = 4
+
 
 class UpsertTable:
     """Numbered batches of rows. Per key, the last row by `order` counts, and then that of the later batch.
 
-    A batch is written beside the others and merged when the table is read. Every so many batches the merged
-    table is stored, so a read never opens more than that many. A deletion is a row like any other, marked by
-    a column of the caller's: it has to stay, to keep an older row that arrives later from reviving its key.
+    A batch is written beside the others and merged when the table is read. Every so many batches are compacted
+    into one part, and every so many such parts again. So a read opens few folders, and a row is rewritten only
+    a few times in its life.
+
+    A deletion is a row like any other, marked by a column of the caller's. It has to stay, to keep an older
+    row that arrives later from reviving its key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
-        stored_schema = f"{schema}, batch_no BIGINT"
-        self._batches = PartedTable(spark, f"{path}/batches", stored_schema)
-        self._compacted = PartedTable(spark, f"{path}/compacted", stored_schema)
+        self._tiers = [PartedTable(spark, f"{path}/tier-{no}", f"{schema}, batch_no BIGINT") for no in range(_TIERS)]
         self._keys = keys
         self._order = [*order, "batch_no"]
-        self._batches_per_compaction = BATCHES_PER_COMPACTION.of(spark)
+        self._parts_per_compaction = PARTS_PER_COMPACTION.of(spark)
 
     @property
     def batches(self) -> list[int]:
         """The numbers of the batches that are in the table, ascending."""
-        return self._batches.numbers
+        return self._tiers[0].numbers
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch, all at once. Numbers must ascend; repeating one changes nothing."""
         if batch_no not in self.batches and batch_no < max(self.batches, default=0):
             raise ValueError(f"batch {batch_no} comes after batch {self.batches[-1]}")
-        self._batches.add(batch_no, rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-        if len(self._parts_through(batch_no)[1]) >= self._batches_per_compaction:
-            self._compacted.add(batch_no, self._merged(batch_no, F.lit(True)))
+        self._tiers[0].add(batch_no, rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        newest = self.batches[-1]
+        for tier, next_tier in itertools.pairwise(self._tiers):
+            numbers = self._parts_through(newest)[tier]
+            if len(numbers) >= self._parts_per_compaction:
+                next_tier.add(numbers[-1], latest_per_key(tier.read(numbers), self._keys, self._order))
 
     def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
         """The last row of each key as of batch `through`, by default the newest.
 
         `where` is applied before merging, so it must stay true for a key's later rows once it has been true.
         """
-        last = max(self.batches, default=0) if through is None else through
-        return self._merged(last, F.lit(True) if where is None else where).drop("batch_no")
-
-    def _parts_through(self, last: int) -> tuple[list[int], list[int]]:
-        """The newest compaction up to batch `last`, if any, and the batches that follow it."""
-        compacted = [number for number in self._compacted.numbers if number <= last][-1:]
-        return compacted, [number for number in self.batches if max(compacted, default=-1) < number <= last]
-
-    def _merged(self, last: int, where: Column) -> DataFrame:
-        compacted, batches = self._parts_through(last)
-        rows = self._compacted.read(compacted).unionByName(self._batches.read(batches))
-        return latest_per_key(rows.where(where), self._keys, self._order)
+        parts = self._parts_through(max(self.batches, default=0) if through is None else through)
+        frames = [tier.read(numbers) for tier, numbers in parts.items() if numbers] or [self._tiers[0].read([])]
+        rows = reduce(DataFrame.unionByName, frames)
+        return latest_per_key(rows if where is None else rows.where(where), self._keys, self._order).drop("batch_no")
+
+    def _parts_through(self, last: int) -> dict[PartedTable, list[int]]:
+        """The fewest parts that hold the batches up to `last`. A compacted part has its last batch's number."""
+        parts, covered = {}, -1
+        for tier in reversed(self._tiers):
+            parts[tier] = [number for number in tier.numbers if covered < number <= last]
+            covered = max(parts[tier], default=covered)
+        return parts

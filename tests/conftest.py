@@ -30,7 +30,7 @@ def as_at_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.keyward.sliceRows": "3",
         "spark.keyward.remainderEdges": "0",
-        "spark.keyward.batchesPerCompaction": "3",
+        "spark.keyward.partsPerCompaction": "3",
     }
     with session_settings(spark, settings):
         yield

@@ -166,9 +166,8 @@ def test_stray_requests_rank_as_the_most_unusual(spark, office_dir):
 def test_every_allowed_request_gets_one_score_and_rank(spark, awkward_dir, awkward_tables):
     ranked = sorted(learning.score_unusual_access(spark, awkward_dir).collect(), key=lambda row: row.rank)
     assert sorted(row.request_id for row in ranked) == sorted(row.request_id for row in brute_force.allowed(awkward_tables))
-    assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))
     surprises = [row.surprise for row in ranked]
-    assert surprises == sorted(surprises, reverse=True)
+    assert all(row.rank == 1 + sum(other > row.surprise for other in surprises) for row in ranked)
     assert all(map(math.isfinite, surprises))
 
 

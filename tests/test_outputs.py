@@ -142,6 +142,14 @@ def test_only_moved_objects_change_their_key(spark, awkward_dir, awkward_tables,
     assert bag(published(spark, output_dir, "inventory")) == bag(expected)
 
 
+def test_copies_are_added_beside_their_originals(spark, awkward_dir, awkward_tables, output_dir):
+    outcomes = inventory.copy_folders(spark, awkward_dir, output_dir).collect()
+    copied = {row.object_key: row.target_key for row in outcomes if row.outcome == "copied"}
+    copies = [(copied[key], *values) for key, *values in awkward_tables["objects"] if key in copied]
+    assert copies
+    assert bag(published(spark, output_dir, "inventory")) == bag(awkward_tables["objects"] + copies)
+
+
 def test_deleted_folders_leave_the_inventory(spark, awkward_dir, awkward_tables, output_dir):
     removed = {row.object_key for row in inventory.delete_folders(spark, awkward_dir, output_dir).collect()}
     remaining = (row for row in awkward_tables["objects"] if row.object_key not in removed)
