@@ -20,6 +20,7 @@ FOLDER_LEVELS = 3
 # An upload says more about where someone works than a download does.
 _WRITE_WEIGHT = 4
 _SIZE_DISCOUNT = 0.25
+_REFINEMENTS = 2
 
 
 def working_level() -> Column:
@@ -47,8 +48,10 @@ def find_teams(work: DataFrame) -> DataFrame:
     # Hashes stand in for the folders, as they are far cheaper to shuffle and compare than paths.
     ties = work.select("identity_id", F.xxhash64("folder").alias("place"), "weight")
     users = _join_best_team(ties.withColumn("team", F.col("place")), "identity_id")
-    places = _join_best_team(lookup(ties, users, "identity_id"), "place")
-    return materialize(_join_best_team(lookup(ties, places, "place"), "identity_id"), "teams")
+    for _ in range(_REFINEMENTS):
+        places = _join_best_team(lookup(ties, users, "identity_id"), "place")
+        users = _join_best_team(lookup(ties, places, "place"), "identity_id")
+    return materialize(users, "teams")
 
 
 def _join_best_team(ballots: DataFrame, voter: str) -> DataFrame:

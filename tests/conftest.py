@@ -17,6 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone whose clocks change during the logs, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Any join that Spark would have to run as a product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
