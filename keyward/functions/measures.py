@@ -1,4 +1,4 @@
-"""Aggregates that many reports share."""
+"""Figures that many reports share."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def reproducible(estimate: Column) -> Column:
+    """An estimate to nine decimals. Further digits depend on the order in which tasks happened to finish."""
+    return F.round(estimate, 9)
+
+
 def count_and_size() -> list[Column]:
     """`n_objects` and `size_bytes` of a group of objects."""
     return [F.count("*").alias("n_objects"), total("size_bytes").alias("size_bytes")]

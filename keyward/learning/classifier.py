@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyward.functions.measures import reproducible
+
 
 def fit_classifier(examples: DataFrame, n_features: int, penalty: float) -> LogisticRegressionModel:
     """Fit to rows of `features`, a `label` of 0 or 1 and a `weight`, with an L2 `penalty`.
@@ -27,4 +29,4 @@ def fit_classifier(examples: DataFrame, n_features: int, penalty: float) -> Logi
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
     """Replace `features` by the model's probability of label 1, under the given name."""
     scored = model.transform(rows.withColumn("features", array_to_vector("features")))
-    return scored.select(*rows.drop("features").columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.drop("features").columns, reproducible(vector_to_array("probability")[1]).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyward.functions import times
-from keyward.functions.measures import total
+from keyward.functions.measures import reproducible, total
 from keyward.operators.access import with_rule
 from keyward.policy import Policy
 
@@ -36,7 +36,7 @@ def forecast_request_load(requests: DataFrame, policy: Policy, cutoff: datetime)
         .withColumn("hour_start", hour_start)
         .repartition("rule_id")
         .withColumn("smooth", _smooth_load())
-        .withColumn("forecast", _blended_load(n_weeks) * _trend_factor(n_weeks))
+        .withColumn("forecast", reproducible(_blended_load(n_weeks) * _trend_factor(n_weeks)))
         .select("rule_id", "hour_start", "actual", "week_before", "forecast")
     )
 

@@ -86,9 +86,8 @@ def _with_fallback(habits: DataFrame) -> DataFrame:
     )
     team_visits = _less("visits_of_team", "visits")
     by_anyone = (_less("visits_of_all", "visits") + 1) / (_less("all_visits", "user_visits") + 2)
-    by_team = _smoothed(
-        team_visits, _less("all_team_visits", "user_visits"), _less("team_folders", "folders_of_user_alone"), "by_anyone"
-    )
+    team_folders = _less("team_folders", "folders_of_user_alone")
+    by_team = _smoothed(team_visits, _less("all_team_visits", "user_visits"), team_folders, "by_anyone")
     return (
         lookup(lookup(habits, users, "identity_id"), teams, "team")
         .withColumn("all_visits", habits.agg(F.sum("visits")).scalar())

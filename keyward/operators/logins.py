@@ -53,7 +53,8 @@ def requests_outside_session(requests: DataFrame, auth_events: DataFrame, identi
 
 def login_sessions(decided: DataFrame, auth_events: DataFrame, identities: DataFrame) -> DataFrame:
     """Each sign-in of a known identity, with when and how its session ended and what was done during it."""
-    made = decided.where("is_authenticated").select("identity_id", "ts", "request_id", "action", "allowed", "size_bytes")
+    columns = ["identity_id", "ts", "request_id", "action", "allowed", "size_bytes"]
+    made = decided.where("is_authenticated").select(columns)
     return (
         _timeline(made, auth_events, identities)
         .scan(opening=last_before(_login()), ending=first_after(_login()))
@@ -67,7 +68,11 @@ def login_sessions(decided: DataFrame, auth_events: DataFrame, identities: DataF
             F.col("ending.ts").alias("ended_at"),
             F.col("ending.kind").alias("ended_by"),
         )
-        .agg(F.count("request_id").alias("n_requests"), F.count_if(~F.col("allowed")).alias("n_denied"), bytes_written())
+        .agg(
+            F.count("request_id").alias("n_requests"),
+            F.count_if(~F.col("allowed")).alias("n_denied"),
+            bytes_written(),
+        )
     )
 
 

@@ -35,7 +35,7 @@ class FolderStore:
     """The files below one root on a mounted disk, HDFS or a cloud store."""
 
     def __init__(self, file_system: fs.FileSystem, root: str):
-        self._files = file_system
+        self.file_system = file_system
         self._root = root.rstrip("/")
 
     @classmethod
@@ -48,36 +48,36 @@ class FolderStore:
 
     def exists(self) -> bool:
         """Whether the root is a folder."""
-        return self._files.get_file_info(self._root).type == fs.FileType.Directory
+        return self.file_system.get_file_info(self._root).type == fs.FileType.Directory
 
     def make_root(self) -> None:
         """Create the root if it is missing, so that a store without files can be told from a wrong path."""
-        self._files.create_dir(self._root)
+        self.file_system.create_dir(self._root)
 
     def list(self, folder: str) -> Iterator[Entry]:
         """The direct children of a folder, which is empty or ends in a slash; none if it is missing.
 
         A disk is read as a stream of names only, so that a folder of any width fits in memory.
         """
-        if isinstance(self._files, fs.LocalFileSystem):
-            with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self._path(folder)) as children:
+        if isinstance(self.file_system, fs.LocalFileSystem):
+            with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self.path(folder)) as children:
                 for child in children:
                     if not child.is_symlink():
                         yield Entry(folder + child.name + ("/" if child.is_dir() else ""))
         else:
-            for info in self._files.get_file_info(fs.FileSelector(self._path(folder), allow_not_found=True)):
+            for info in self.file_system.get_file_info(fs.FileSelector(self.path(folder), allow_not_found=True)):
                 key = folder + info.base_name
                 yield _file_entry(key, info) if info.is_file else Entry(f"{key}/")
 
     def describe(self, key: str) -> Entry | None:
         """A file's size and time, or None if there is no such file."""
-        info = self._files.get_file_info(self._path(key))
+        info = self.file_system.get_file_info(self.path(key))
         return _file_entry(key, info) if info.is_file else None
 
     def read(self, key: str, last: int | None = None) -> bytes | None:
         """A file's bytes, or only the `last` so many; None if there is no such file."""
         try:
-            with self._files.open_input_file(self._path(key)) as file:
+            with self.file_system.open_input_file(self.path(key)) as file:
                 file.seek(0 if last is None else max(0, file.size() - last))
                 return file.read()
         except OSError:
@@ -88,20 +88,21 @@ class FolderStore:
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears under its key only when whole, so a task may die or run twice."""
-        path = self._path(key)
+        path = self.path(key)
         folder = path.rpartition("/")[0]
-        self._files.create_dir(folder)
+        self.file_system.create_dir(folder)
         partial = f"{folder}/.{uuid.uuid4().hex}.partial"
         try:
-            with self._files.open_output_stream(partial, buffer_size=1 << 16) as stream:
+            with self.file_system.open_output_stream(partial, buffer_size=1 << 16) as stream:
                 yield stream
-            self._files.move(partial, path)
+            self.file_system.move(partial, path)
         except BaseException:
             with suppress(OSError):
-                self._files.delete_file(partial)
+                self.file_system.delete_file(partial)
             raise
 
-    def _path(self, key: str) -> str:
+    def path(self, key: str) -> str:
+        """Where the key lies in the file system."""
         if ".." in key.split("/"):
             raise ValueError(f"a key with a .. segment cannot be a path: {key!r}")
         return f"{self._root}/{key}"

@@ -51,7 +51,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. Inside an array that closes with the line's own digest,
     # text after the object either breaks the array or pushes the digest out of second place.
     sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(',"'), "seal", F.lit('"]')))
-    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & (F.try_variant_get("sealed", "$[1]", "string") == F.col("seal"))
+    is_one_value = F.try_variant_get("sealed", "$[1]", "string") == F.col("seal")
+    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & is_one_value
     mistyped = {
         f"mistyped_{name}": ~F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit("VOID")).isin(kind, "VOID")
         for name, kind in FIELDS.items()

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import times
-from keyward.functions.measures import bytes_written
-from keyward.operators.access import DECISION_COLUMNS, authorize_requests
+from keyward.functions.measures import total
+from keyward.operators.access import DECISION_COLUMNS, authorize_requests, flag_authenticated, flag_granted
 from keyward.policy import Policy
 from keyward.sources.upserts import UpsertTable
 from keyward.streaming.live import LiveTable, TimelyTable
 
+_FIGURES = ("n_allowed", "n_denied", "n_guests", "bytes_written")
+
 
 class DecisionTrail(LiveTable):
     """Every delivered row with its decision. It keeps no state, so late and repeated rows are like any other."""
@@ -35,55 +37,64 @@ class DecisionTrail(LiveTable):
 class HourlyDecisions(TimelyTable):
     """Allowed, denied and guest requests and uploaded bytes per clock hour and rule.
 
-    The watermark follows `received_at`, the collector's clock, so a caller whose clock runs ahead cannot push
-    it past other people's requests. Counts are kept per hour of arrival, which lets Spark drop their state
-    as that clock advances, and `read` adds them up. Hours show while they are still filling.
+    Spark's state store drops repeated rows. Each batch then stores its own counts and `read` adds them up, so
+    an hour shows while it is still filling. The watermark that bounds the state follows `received_at`, the
+    collector's clock, which a caller whose own clock runs ahead cannot push past other people's requests.
     """
 
-    _FIGURES = ("n_allowed", "n_denied", "n_guests", "bytes_written")
-
     def start(self, requests: DataFrame, identities: DataFrame, policy: Policy, disorder: str = "1 hour") -> Self:
         """Follow a stream of requests that is in `received_at` order to within `disorder`."""
-        allowed = F.col("allowed")
-        counts = (
-            authorize_requests(self._divert_late(requests), identities, policy)
-            .select(
-                "request_id",
-                times.instant(F.col("received_at")).alias("arrival"),
-                times.clock_floor(F.col("ts"), 60).alias("hour_start"),
-                F.col("identity_id").isNull().alias("by_guest"),
-                "rule_id",
-                "allowed",
-                "action",
-                "size_bytes",
-            )
-            .withWatermark("arrival", disorder)
-            .dropDuplicates(["request_id", "arrival"])
-            .groupBy(F.window("arrival", "1 hour"), "hour_start", "rule_id")
-            .agg(
-                F.count_if(allowed).alias("n_allowed"),
-                F.count_if(~allowed).alias("n_denied"),
-                F.count_if("by_guest").alias("n_guests"),
-                bytes_written(),
-            )
-            .select(F.col("window.start").alias("arrival_hour"), "hour_start", "rule_id", *self._FIGURES)
-        )
         table = self._table()
 
-        def store(updated: DataFrame, batch_no: int) -> None:
+        def count(batch: DataFrame, batch_no: int) -> None:
             if batch_no in table.batches:
-                # The rows are stored already, but Spark saves its state only by running through them.
-                updated.write.format("noop").mode("append").save()
-            table.upsert(batch_no, updated)
-
-        self._each_batch(counts, store, mode="update")
+                # The counts are stored already, but Spark saves its state only by running through the rows.
+                batch.write.format("noop").mode("append").save()
+            counts = hourly_counts(batch, identities, policy)
+            table.upsert(batch_no, counts.withColumn("counted_in", F.lit(batch_no).cast("bigint")))
+
+        first_deliveries = (
+            self._divert_late(requests)
+            .withColumn("arrival", times.instant(F.col("received_at")))
+            .withWatermark("arrival", disorder)
+            .dropDuplicates(["request_id", "arrival"])
+        )
+        self._each_batch(first_deliveries, count)
         return self
 
     def read(self) -> DataFrame:
-        totals = (F.sum(figure).alias(figure) for figure in self._FIGURES)
+        totals = (F.sum(figure).alias(figure) for figure in _FIGURES)
         return self._table().read().groupBy("hour_start", "rule_id").agg(*totals)
 
     def _table(self) -> UpsertTable:
-        figures = ", ".join(f"{figure} BIGINT" for figure in self._FIGURES)
-        schema = f"arrival_hour TIMESTAMP, hour_start TIMESTAMP_NTZ, rule_id BIGINT, {figures}"
-        return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["arrival_hour", "hour_start", "rule_id"])
+        figures = ", ".join(f"{figure} BIGINT" for figure in _FIGURES)
+        schema = f"hour_start TIMESTAMP_NTZ, rule_id BIGINT, {figures}, counted_in BIGINT"
+        return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["hour_start", "rule_id", "counted_in"])
+
+
+def hourly_counts(requests: DataFrame, identities: DataFrame, policy: Policy) -> DataFrame:
+    """The counts for a table of distinct requests.
+
+    They are totalled per caller before the directory is consulted. Stateful queries run without adaptive
+    execution, which would otherwise split that join for a busy account.
+    """
+    granted, n_requests = F.col("granted"), F.col("n_requests")
+    per_caller = (
+        flag_granted(requests, policy)
+        .groupBy(times.clock_floor(F.col("ts"), 60).alias("hour_start"), "rule_id", "identity_id", granted)
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.sum(F.when(F.col("action") == "write", F.col("size_bytes"))).alias("n_bytes"),
+        )
+    )
+    allowed = F.col("is_authenticated") & granted
+    return (
+        flag_authenticated(per_caller, identities)
+        .groupBy("hour_start", "rule_id")
+        .agg(
+            total(F.when(allowed, n_requests)).alias("n_allowed"),
+            total(F.when(~allowed, n_requests)).alias("n_denied"),
+            total(F.when(F.col("identity_id").isNull(), n_requests)).alias("n_guests"),
+            total(F.when(allowed, F.col("n_bytes"))).alias("bytes_written"),
+        )
+    )

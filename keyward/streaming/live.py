@@ -36,12 +36,18 @@ class LiveTable(ABC):
         """The table after its last whole batch. Any session may call this, also while the queries run."""
 
     def finish(self) -> DataFrame:
-        """Wait for the queries to end and return the table. If one fails, the others are stopped."""
+        """Wait for the queries to end and return the table. If one fails, the others are stopped.
+
+        Raises RuntimeError if a watermark dropped rows, as it does when files come too far out of order.
+        """
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 continue
         finally:
             self.stop()
+        states = (state for query in self.queries for batch in query.recentProgress for state in batch.stateOperators)
+        if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            raise RuntimeError(f"{n_dropped} rows came too far out of order and are missing from {self.folder}")
         return self.read()
 
     def stop(self) -> None:

@@ -32,6 +32,15 @@ def rule_and_owner(tables, key):
     return None, None
 
 
+def rule_id(tables, key):
+    rule, _ = rule_and_owner(tables, key)
+    return rule and rule.rule_id
+
+
+def hour_of(row):
+    return row.ts.replace(minute=0, second=0, microsecond=0)
+
+
 def decided_rows(tables):
     """Every row of the log with its decision, in order of time."""
     users, decisions = known(tables), []
@@ -97,7 +106,7 @@ def records(tables):
 
 def hourly_decisions(tables):
     timely = itertools.filterfalse(is_late, decided(tables))
-    hours = grouped(timely, lambda row: (row.ts.replace(minute=0, second=0, microsecond=0), row.rule_id))
+    hours = grouped(timely, lambda row: (hour_of(row), row.rule_id))
     for key, rows in hours.items():
         n_allowed, n_guests = sum(row.allowed for row in rows), sum(row.identity_id is None for row in rows)
         yield *key, n_allowed, len(rows) - n_allowed, n_guests, bytes_written(rows)

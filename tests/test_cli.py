@@ -16,7 +16,8 @@ def test_a_job_publishes_its_tables_and_its_result(spark, awkward_dir, output_di
 
 def test_options_reach_the_job_with_their_types(spark, awkward_dir, output_dir):
     main(["approx_size_percentiles", "--data-dir", awkward_dir, "--output-dir", output_dir, "--percents", "10", "75"])
-    assert bag(published(spark, output_dir, "result")) == bag(usage.approx_size_percentiles(spark, awkward_dir, [10, 75]))
+    expected = usage.approx_size_percentiles(spark, awkward_dir, [10, 75])
+    assert bag(published(spark, output_dir, "result")) == bag(expected)
 
 
 def test_the_help_lists_every_job(capsys):

@@ -17,7 +17,7 @@ each_job = pytest.mark.parametrize(
 
 def write_log(folder, events, abusive):
     """Tables for `(identity_id, action, file name)` events that are a minute apart."""
-    requests = [request(minute, minute, who, action, f"open/{name}") for minute, (who, action, name) in enumerate(events)]
+    requests = [request(n, n, who, action, f"open/{name}") for n, (who, action, name) in enumerate(events)]
     identities = directory(*{who for who, _, _ in events}, abusive=abusive)
     return write_tables(folder, access_rules=awkward.RULES, identities=identities, requests=requests)
 

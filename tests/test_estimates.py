@@ -1,6 +1,5 @@
 """Sketched figures stay within their stated bounds of the exact ones."""
 
-import bisect
 from collections import Counter
 from datetime import timedelta
 
@@ -39,7 +38,8 @@ def test_weekly_distinct_counts(spark, data_dir):
     tables, estimates = read_tables(data_dir), approx_active_identities(spark, data_dir).collect()
     dates = [row.ts.date() for row in tables["requests"]]
     days = [min(dates) + timedelta(days=n) for n in range((max(dates) - min(dates)).days + 1)] if dates else []
-    assert sorted(row[:2] for row in estimates) == [(rule.rule_id, day) for rule in tables["access_rules"] for day in days]
+    calendar = [(rule.rule_id, day) for rule in tables["access_rules"] for day in days]
+    assert sorted(row[:2] for row in estimates) == calendar
     assert_distinct_counts_are_close(estimates, tables, days=7)
 
 
@@ -53,12 +53,12 @@ def test_stored_sketches_answer_other_ranges_without_the_log(spark, sample_dir,
 def test_size_percentiles(spark, data_dir):
     tables = read_tables(data_dir)
     files = (row for row in brute_force.on_files(tables["objects"]) if row.size_bytes is not None)
-    groups = brute_force.grouped(files, lambda row: (brute_force.rule_and_owner(tables, row.object_key)[0] or [None])[0])
+    groups = brute_force.grouped(files, lambda row: brute_force.rule_id(tables, row.object_key))
     estimates = approx_size_percentiles(spark, data_dir).collect()
     assert Counter(row[:2] for row in estimates) == Counter((rule, pct) for rule in groups for pct in (50, 90, 99))
     for row in estimates:
         sizes = sorted(file.size_bytes for file in groups[row.rule_id])
-        places = range(bisect.bisect_left(sizes, row.approx_size_bytes), bisect.bisect_right(sizes, row.approx_size_bytes))
+        places = [place for place, size in enumerate(sizes) if size == row.approx_size_bytes]
         assert row.n_files == len(sizes)
         assert any(abs(place + 1 - len(sizes) * row.pct / 100) <= 1 + 0.002 * len(sizes) for place in places)
 

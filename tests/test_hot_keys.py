@@ -48,15 +48,15 @@ def scanned_by_hand(rows):
     ("position_type", "position"),
     [
         ("timestamp_ntz", lambda number: LOG_START + timedelta(days=6, hours=2, microseconds=number - 200)),
-        ("string", lambda number: f"""{'😀ｚé"\\'[number % 5]}{number}"""),
+        ("string", lambda number: '😀ｚé"\\'[number % 5] + str(number)),
     ],
 )
 def test_scans_are_exact_wherever_the_cuts_fall(spark, slice_rows, position_type, position):
     draw = random.Random(slice_rows)
-    rows = [("hot", None, 5), (None, None, None)] + [
-        (draw.choice(["hot", "hot", None, "warm", f"cold-{number}"]), position(number), draw.choice([None] * 9 + [-number]))
-        for number in range(400)
-    ]
+    rows = [("hot", None, 5), (None, None, None)]
+    for number in range(400):
+        key = draw.choice(["hot", "hot", None, "warm", f"cold-{number}"])
+        rows.append((key, position(number), draw.choice([None] * 9 + [-number])))
     table = spark.createDataFrame(rows, f"key string, position {position_type}, value bigint")
     with session_settings(spark, {"spark.keyward.sliceRows": str(slice_rows)}):
         assert bag(scan_all(ordered_groups(table, ["key"], ["position"]))) == bag(scanned_by_hand(rows))

@@ -83,7 +83,7 @@ def test_read_predictions_beat_a_constant_and_ignore_the_future(spark, sample, s
 
 def test_the_forecast_beats_last_week_and_ignores_the_future(spark, sample, sample_dir, past_only_dir, output_dir):
     forecast = learning.forecast_request_load(spark, sample_dir, output_dir).collect()
-    loads = Counter((row.rule_id, row.ts.replace(minute=0, second=0, microsecond=0)) for row in brute_force.decided(sample))
+    loads = Counter((row.rule_id, brute_force.hour_of(row)) for row in brute_force.decided(sample))
     hours = [(rule.rule_id, CUTOFF + timedelta(hours=n)) for rule in sample["access_rules"] for n in range(168)]
     assert bag(row[:4] for row in forecast) == bag(
         (rule_id, hour, loads[rule_id, hour], loads[rule_id, hour - WEEK]) for rule_id, hour in hours
@@ -99,13 +99,14 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, sample, samp
 def test_the_forecast_keeps_a_peak_that_comes_every_week(spark, tmp_path):
     hours = [*range(3 * 168), *[30, 30 + 168, 30 + 2 * 168] * 20]
     requests = [request(number, 60 * hour, None, "read", "open/a") for number, hour in enumerate(hours)]
-    forecast = learning.forecast_request_load(spark, write_tables(tmp_path, access_rules=awkward.RULES, requests=requests))
+    data_dir = write_tables(tmp_path, access_rules=awkward.RULES, requests=requests)
+    forecast = learning.forecast_request_load(spark, data_dir)
     assert all(row.forecast == pytest.approx(row.week_before) for row in forecast.collect())
 
 
 def assert_roles_are_settled(spark, data_dir, output_dir):
-    profiles, n_requests = {}, {}
-    for user, rows in brute_force.grouped(brute_force.allowed(read_tables(data_dir)), lambda row: row.identity_id).items():
+    allowed, profiles, n_requests = brute_force.allowed(read_tables(data_dir)), {}, {}
+    for user, rows in brute_force.grouped(allowed, lambda row: row.identity_id).items():
         kinds = Counter(f"{'own' if row.owner_id == user else 'other'}_{row.action}" for row in rows)
         profiles[user], n_requests[user] = tuple(kinds[share] / len(rows) for share in SHARES), len(rows)
     members = learning.cluster_identity_roles(spark, data_dir, output_dir).collect()
@@ -140,7 +141,11 @@ def office_dir(tmp_path_factory):
     """Six teams of five, each with three folders, a handbook that all read, and three stray requests."""
     draw = random.Random(5)
     users = [f"{team}-{member}" for team in range(6) for member in range(5)]
-    made = [(9, "0-0", "read", "open/work/3-a/0"), (9, "0-0", "read", "open/work/3-a/1"), (25, "4-1", "read", "pub/2-2/cv")]
+    made = [
+        (9, "0-0", "read", "open/work/3-a/0"),
+        (9, "0-0", "read", "open/work/3-a/1"),
+        (25, "4-1", "read", "pub/2-2/cv"),
+    ]
     for day in range(28):
         for user in draw.sample(users, 20):
             work = f"open/work/{user[0]}-{draw.choice('abc')}/{draw.randrange(10)}"
@@ -165,7 +170,7 @@ def test_stray_requests_rank_as_the_most_unusual(spark, office_dir):
 @pytest.mark.usefixtures("as_at_scale")
 def test_every_allowed_request_gets_one_score_and_rank(spark, awkward_dir, awkward_tables):
     ranked = sorted(learning.score_unusual_access(spark, awkward_dir).collect(), key=lambda row: row.rank)
-    assert sorted(row.request_id for row in ranked) == sorted(row.request_id for row in brute_force.allowed(awkward_tables))
+    assert bag(row[:5] for row in ranked) == bag(row[:5] for row in brute_force.allowed(awkward_tables))
     surprises = [row.surprise for row in ranked]
     assert all(row.rank == 1 + sum(other > row.surprise for other in surprises) for row in ranked)
     assert all(map(math.isfinite, surprises))
@@ -184,7 +189,8 @@ def test_a_proposal_finds_the_teams_and_keeps_their_work_going(spark, office_dir
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_a_proposal_grants_nothing_new_and_reports_its_true_coverage(spark, request, tables, output_dir):
     data_dir = request.getfixturevalue(tables)
-    tables, grants = read_tables(data_dir), learning.propose_least_privilege_policy(spark, data_dir, output_dir).collect()
+    tables = read_tables(data_dir)
+    grants = learning.propose_least_privilege_policy(spark, data_dir, output_dir).collect()
     for grant in grants:
         assert set(grant.actions) <= set(brute_force.rule_and_owner(tables, grant.folder)[0].authenticated_actions)
     team_of = dict(published(spark, output_dir, "members").collect())

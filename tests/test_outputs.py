@@ -80,7 +80,8 @@ def test_a_cluster_gets_no_local_temporary_folder(master):
 def test_the_audit_publishes_each_decision_once(spark, awkward_dir, awkward_tables, output_dir):
     summary = access.access_audit(spark, awkward_dir, output_dir)
     decisions = published(spark, output_dir, "decisions").select("request_id", "rule_id", "reason")
-    assert bag(decisions) == bag((row.request_id, row.rule_id, row.reason) for row in brute_force.decided(awkward_tables))
+    expected = ((row.request_id, row.rule_id, row.reason) for row in brute_force.decided(awkward_tables))
+    assert bag(decisions) == bag(expected)
     assert bag(published(spark, output_dir, "summary")) == bag(summary)
 
 
@@ -162,7 +163,8 @@ def test_a_purge_takes_only_its_keys_and_leaves_nothing_to_purge(spark, awkward_
     remaining = {name: published(spark, tmp_path, name).collect() for name in ("objects", "object_bodies")}
     for name, rows in remaining.items():
         assert bag(rows) == bag(row for row in awkward_tables[name] if row.object_key not in purged)
-    assert inventory.purge_unknown_owners(spark, write_tables(tmp_path / "next", **awkward_tables | remaining)).isEmpty()
+    purged_dir = write_tables(tmp_path / "purged", **awkward_tables | remaining)
+    assert inventory.purge_unknown_owners(spark, purged_dir).isEmpty()
 
 
 def test_an_upload_stores_and_lists_the_permitted_bodies_only(spark, awkward_dir, awkward_tables, output_dir):
@@ -177,7 +179,7 @@ def test_an_upload_stores_and_lists_the_permitted_bodies_only(spark, awkward_dir
     )
 
 
-def test_a_rollback_publishes_the_inventory_without_the_abusive_requests(spark, awkward_dir, awkward_tables, output_dir):
+def test_a_rollback_publishes_the_clean_inventory(spark, awkward_dir, awkward_tables, output_dir):
     security.rollback_abusive_changes(spark, awkward_dir, output_dir)
     others = [row for row in awkward_tables["requests"] if row.identity_id != "id-2"]
     clean = brute_force.inventory(awkward_tables | {"requests": others})

@@ -110,6 +110,13 @@ def test_hourly_counts(spark, run_with_a_stop, awkward_tables, output_dir):
     assert bag(HourlyDecisions(spark, output_dir).late_requests()) == late_rows(awkward_tables)
 
 
+def test_hourly_counts_do_not_pass_over_files_that_come_out_of_order(run, inbox):
+    for minutes in (600, 610, 0):
+        inbox.deliver([request(minutes, minutes, "id-1", "read", "open/a")])
+    with pytest.raises(RuntimeError, match="1 rows came too far out of order"):
+        run(streams.stream_hourly_decisions)
+
+
 def test_mass_delete_alerts_in_any_order(spark, run_with_a_stop, awkward_tables, output_dir):
     expected = bag(brute_force.mass_deletes(awkward_tables))
     assert expected
