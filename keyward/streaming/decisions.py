@@ -50,12 +50,13 @@ class HourlyDecisions(TimelyTable):
             if batch_no in table.batches:
                 # The counts are stored already, but Spark saves its state only by running through the rows.
                 batch.write.format("noop").mode("append").save()
-            counts = hourly_counts(batch, identities, policy)
+            counts = _hourly_counts(batch, identities)
             table.upsert(batch_no, counts.withColumn("counted_in", F.lit(batch_no).cast("bigint")))
 
         first_deliveries = (
-            self._divert_late(requests)
+            flag_granted(self._divert_late(requests), policy)
             .withColumn("arrival", times.instant(F.col("received_at")))
+            .drop("object_key", "owner_id", "received_at")
             .withWatermark("arrival", disorder)
             .dropDuplicates(["request_id", "arrival"])
         )
@@ -72,20 +73,17 @@ class HourlyDecisions(TimelyTable):
         return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["hour_start", "rule_id", "counted_in"])
 
 
-def hourly_counts(requests: DataFrame, identities: DataFrame, policy: Policy) -> DataFrame:
-    """The counts for a table of distinct requests.
+def _hourly_counts(flagged: DataFrame, identities: DataFrame) -> DataFrame:
+    """The counts for distinct requests that have been through `flag_granted`.
 
     They are totalled per caller before the directory is consulted. Stateful queries run without adaptive
     execution, which would otherwise split that join for a busy account.
     """
     granted, n_requests = F.col("granted"), F.col("n_requests")
-    per_caller = (
-        flag_granted(requests, policy)
-        .groupBy(times.clock_floor(F.col("ts"), 60).alias("hour_start"), "rule_id", "identity_id", granted)
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.sum(F.when(F.col("action") == "write", F.col("size_bytes"))).alias("n_bytes"),
-        )
+    hour_start = times.clock_floor(F.col("ts"), 60).alias("hour_start")
+    per_caller = flagged.groupBy(hour_start, "rule_id", "identity_id", granted).agg(
+        F.count("*").alias("n_requests"),
+        F.sum(F.when(F.col("action") == "write", F.col("size_bytes"))).alias("n_bytes"),
     )
     allowed = F.col("is_authenticated") & granted
     return (
