@@ -88,7 +88,7 @@ def file_name(key: Text = "object_key") -> Column:
 def extension(key: Text = "object_key") -> Column:
     """The lower-cased text after the file name's last dot; empty for `notes` and for `.profile`."""
     name = file_name(key)
-    return F.when(F.locate(".", name, 2) > 0, F.lower(F.substring_index(name, ".", -1))).otherwise("")
+    return F.when(F.locate(".", name, 2) == 0, "").otherwise(F.lower(F.substring_index(name, ".", -1)))
 
 
 def lower_ascii(text: Text) -> Column:

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be set when a session starts.
+AT_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Micro-batches and graph passes generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -23,11 +31,10 @@ RECOMMENDED = {
 
 
 def build_session(name: str = "keyward", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and those given to `spark-submit` win over the recommended."""
-    conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` win over all of the above, and `spark-submit` over `RECOMMENDED`."""
+    spark = SparkSession.builder.appName(name).config(map={**AT_STARTUP, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
-        if not chosen.contains(key):
+        if not chosen.contains(key) and key not in (settings or {}):
             spark.conf.set(key, value)
     return spark

@@ -82,18 +82,13 @@ def sift_lines(lines: DataFrame) -> SiftedLog:
     parsed = materialize(parse_lines(lines), "parsed-lines")
     good = parsed.where(F.col("cause").isNull())
     values = F.struct(*FIELDS)
-    requests = good.groupBy("request_id").agg(
-        F.min(values).alias("values"),
-        (F.min(values) == F.max(values)).alias("lines_agree"),
-        F.count("*").alias("n_lines"),
-    )
-    conflicting = lookup(good, requests.where(~F.col("lines_agree")), "request_id", "left_semi")
-    quarantined = parsed.where(F.col("cause").isNotNull()).unionByName(
-        conflicting.withColumn("cause", F.lit("conflict"))
-    )
-    return SiftedLog(
-        requests.where("lines_agree").select("values.*", "n_lines"), quarantined.select(*lines.columns, "cause")
-    )
+    agreement = good.groupBy("request_id").agg((F.min(values) == F.max(values)).alias("lines_agree"))
+    # Once written, the few conflicts are known to be few, and the lines need no shuffle to be matched to them.
+    conflicts = materialize(agreement.where(~F.col("lines_agree")), "conflicts")
+    accepted = lookup(good, conflicts, "request_id", "left_anti").groupBy(*FIELDS).agg(F.count("*").alias("n_lines"))
+    conflicting = lookup(good, conflicts, "request_id", "left_semi").withColumn("cause", F.lit("conflict"))
+    quarantined = parsed.where(F.col("cause").isNotNull()).unionByName(conflicting)
+    return SiftedLog(accepted, quarantined.select(*lines.columns, "cause"))
 
 
 def by_log_date(requests: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ import pytest
 
 from keyward.session import build_session
 from tests import awkward
-from tests.helpers import session_settings, write_tables
+from tests.helpers import AS_AT_SCALE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         # A zone whose clocks change during the logs, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -27,14 +29,7 @@ def spark():
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Make small tables take the paths of large ones: shuffle joins, sliced groups, every graph pass."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.keyward.sliceRows": "3",
-        "spark.keyward.remainderEdges": "0",
-        "spark.keyward.partsPerCompaction": "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_AT_SCALE):
         yield
 
 

@@ -58,6 +58,14 @@ ROW_TYPES = {name: namedtuple(name, columns) for name, columns in COLUMNS.items(
 
 LOG_START = datetime(2025, 3, 3)
 
+# These make small tables take the paths of large ones: shuffle joins, sliced groups, every graph pass.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.keyward.sliceRows": "3",
+    "spark.keyward.remainderEdges": "0",
+    "spark.keyward.partsPerCompaction": "3",
+}
+
 
 def at(minutes):
     """The time so many minutes into the log."""

@@ -1,26 +1,39 @@
 """Every job that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keyward.plans import sql
 from keyward.plans.catalog import JOBS
-from tests.helpers import assert_matches_sql, run_sql
+from tests.helpers import AS_AT_SCALE, bag, run_sql, session_settings
 
 every_stated_job = pytest.mark.parametrize("job", sql.stated_jobs())
 
 
-@every_stated_job
-def test_on_realistic_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sql.statement(job), sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def results(request, spark):
+    """A folder of tables, and each job's columns and rows. Small jobs mostly wait, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def run(job):
+        result = JOBS[job](spark, data_dir)
+        return result.columns, bag(result)
+
+    with session_settings(spark, AS_AT_SCALE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(5) as pool:
+        return data_dir, {job: pool.submit(run, job) for job in sql.stated_jobs()}
 
 
 @every_stated_job
-@pytest.mark.usefixtures("as_at_scale")
-def test_on_awkward_tables_with_hot_groups_split(spark, awkward_dir, job):
-    assert run_sql(sql.statement(job), awkward_dir)[1], "the tables must give the job something to find"
-    assert_matches_sql(JOBS[job](spark, awkward_dir), sql.statement(job), awkward_dir)
+def test_a_job_matches_its_statement(results, job):
+    data_dir, futures = results
+    columns, rows = futures[job].result()
+    expected_columns, expected_rows = run_sql(sql.statement(job), data_dir)
+    assert columns == expected_columns
+    assert rows == bag(expected_rows)
 
 
 @every_stated_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), sql.statement(job), empty_dir)
+def test_the_awkward_tables_give_a_job_something_to_find(awkward_dir, job):
+    _, rows = run_sql(sql.statement(job), awkward_dir)
+    assert rows

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import zipfile
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 
 from keyward.plans import files
 from keyward.sources import archives, object_store
@@ -141,6 +143,24 @@ def test_each_archive_holds_its_owners_files_and_manifest(
     assert (len(list(Path(output_dir, "archives").iterdir())) > len(report)) == is_split
 
 
+def test_tasks_that_die_halfway_leave_whole_archives(spark, awkward_dir, awkward_tables, output_dir, monkeypatch):
+    class DyingStore(FolderStore):
+        n_created = 0
+
+        @contextmanager
+        def create(self, key):
+            with super().create(key) as file:
+                yield file
+                self.n_created += 1
+                if self.n_created == 2 and TaskContext.get().attemptNumber() == 0:
+                    Path(output_dir, "a task died").touch()
+                    raise ConnectionError
+
+    monkeypatch.setattr(files, "FolderStore", DyingStore)
+    assert_archives_hold(awkward_tables, files.export_owner_files(spark, awkward_dir, output_dir).collect(), output_dir)
+    assert Path(output_dir, "a task died").exists()
+
+
 def test_a_rerun_writes_only_missing_and_outdated_archives(spark, awkward_dir, awkward_tables, output_dir):
     files.export_owner_files(spark, awkward_dir, output_dir)
     missing, outdated, *intact = sorted(Path(output_dir, "archives").iterdir())

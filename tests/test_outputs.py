@@ -13,7 +13,7 @@ from keyward.sources.tables import load_policy
 from keyward.sources.upserts import UpsertTable
 from keyward.sources.workspace import materialize, shared_folder
 from tests import brute_force
-from tests.helpers import LOG_START, bag, final_plan, published, write_tables
+from tests.helpers import LOG_START, bag, final_plan, published, session_settings, write_tables
 
 
 def test_a_rerun_replaces_a_table_and_removes_nothing(spark, tmp_path):
@@ -56,6 +56,17 @@ def test_upserts_merge_by_order_across_compactions(spark, output_dir):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_compaction_keeps_reads_short_and_rewrites_rows_rarely(spark, output_dir):
+    with session_settings(spark, {"spark.keyward.partsPerCompaction": "2"}):
+        table = UpsertTable(spark, output_dir, "id BIGINT", ["id"])
+    for number in range(11):
+        table.upsert(number, spark.range(number, number + 1, numPartitions=1))
+    assert bag(table.read()) == bag(spark.range(11))
+    assert bag(table.read(through=6)) == bag(spark.range(7))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert spark.read.option("recursiveFileLookup", True).parquet(output_dir).where("id = 0").count() == 4
+
+
 def test_a_batch_number_cannot_go_back(spark, output_dir):
     table = UpsertTable(spark, output_dir, "id BIGINT", ["id"])
     table.upsert(2, spark.range(1))
