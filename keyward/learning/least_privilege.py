@@ -99,16 +99,15 @@ def propose(use: DataFrame, folders: DataFrame, identities: DataFrame, coverage:
 
 def _open_grants(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
     """Grants to everyone that serve all but `n_expendable` of the requests, and expose few objects for it."""
-    demand = unserved.groupBy(*_PLACE, "action").agg(
-        F.count("*").alias("n_users"), F.sum("n_requests").alias("n_requests")
+    # Whoever changed a folder has it through their team, so one such user is no reason to let everyone do so.
+    demand = (
+        unserved.groupBy(*_PLACE, "action")
+        .agg(F.count("*").alias("n_users"), F.sum("n_requests").alias("n_requests"))
+        .where((F.col("action") == "read") | (F.col("n_users") > 1))
     )
     users_per_object = F.col("n_users") / (F.coalesce("n_objects", F.lit(0)) + 1)
-    candidates = materialize(
-        lookup(demand, folders.select("folder", "n_objects"), "folder").withColumn(
-            "tier", F.floor(F.log2(users_per_object) * _TIERS_PER_DOUBLING)
-        ),
-        "open-grants",
-    )
+    sized = lookup(demand, folders.select("folder", "n_objects"), "folder")
+    candidates = materialize(sized.withColumn("tier", F.floor(F.log2(users_per_object) * _TIERS_PER_DOUBLING)), "tiers")
     # Tiers are logarithmic, so there are a few hundred at most.
     for tier, n_requests in sorted(candidates.groupBy("tier").agg(F.sum("n_requests")).collect()):
         n_expendable -= n_requests

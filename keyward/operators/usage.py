@@ -19,7 +19,7 @@ from keyward.policy import Policy
 # HyperLogLog sketches with 2^15 registers take at most 32 KB and have a standard error near 0.6 percent.
 _SKETCH_PRECISION = 15
 # The rank of an estimated percentile is off by at most one in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 
 
 def log_end(requests: DataFrame) -> Column:
@@ -195,8 +195,9 @@ def approx_hot_keys(requests: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
+    # What is gathered here is bounded by the number of mergers times the size of a sketch.
     return (
-        merged.select("frequent", F.sum("n_rows").over(Window.partitionBy()).alias("total_rows"))
+        merged.agg(F.flatten(F.collect_list("frequent")).alias("frequent"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline("frequent").alias("object_key", "n_rows"), "total_rows")
         .groupBy("object_key")
         .agg(F.sum("n_rows").alias("approx_rows"), F.max("total_rows").alias("total_rows"))

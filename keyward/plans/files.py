@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyward.functions import keys
 from keyward.functions.times import Moment
@@ -15,6 +14,7 @@ from keyward.plans.inputs import DEFAULT_CALLER, Inputs
 from keyward.sources import archives, object_store
 from keyward.sources.folder_store import FolderStore
 from keyward.sources.outputs import Outputs
+from keyward.sources.workspace import intermediates
 
 
 def scan_objects(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,8 +22,9 @@ def scan_objects(spark: SparkSession, store_dir: str, output_dir: str | None = N
 
     Publishes `inventory`.
     """
-    listing = object_store.scan_objects(spark, FolderStore.at(spark, store_dir))
-    return Outputs(spark, output_dir).publish("inventory", listing)
+    with intermediates(spark):
+        listing = object_store.scan_objects(spark, FolderStore.at(spark, store_dir))
+        return Outputs(spark, output_dir).publish("inventory", listing)
 
 
 def read_objects(
@@ -39,9 +40,10 @@ def read_objects(
     listed, and no denied file is opened.
     """
     policy, store = Inputs(spark, data_dir).policy, FolderStore.at(spark, store_dir)
-    listing = object_store.scan_objects(spark, store, policy.prefixes(caller, "read"))
-    fetched = object_store.fetch_bodies(access.permitted_objects(listing, policy, caller, "read"), store)
-    bodies = Outputs(spark, output_dir).publish("bodies", fetched)
+    with intermediates(spark):
+        listing = object_store.scan_objects(spark, store, policy.prefixes(caller, "read"))
+        fetched = object_store.fetch_bodies(access.permitted_objects(listing, policy, caller, "read"), store)
+        bodies = Outputs(spark, output_dir).publish("bodies", fetched)
     return transfers.checksums(bodies).withColumnRenamed("body_bytes", "size_bytes")
 
 
@@ -80,12 +82,14 @@ def export_owner_files(
 ) -> DataFrame:
     """Give each known user a ZIP archive of their own files, with a manifest of checksums.
 
-    Writes to `archives`. A rerun on the same `output_dir` completes those that are missing.
+    Writes to `archives` and publishes `receipts`. A rerun on the same `output_dir` completes missing archives.
     """
-    inputs = Inputs(spark, data_dir)
-    files = inputs.bodies.where(keys.is_file()).withColumn("owner_id", inputs.policy.owner_id(F.col("object_key")))
-    store = FolderStore.at(spark, Outputs(spark, output_dir).path("archives"))
-    return archives.write_archives(files, known_identities(inputs.identities).toDF("owner_id"), store, volume_bytes)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    files = access.with_rule(inputs.bodies.where(keys.is_file()), inputs.policy)
+    recipients = known_identities(inputs.identities).toDF("owner_id")
+    store = FolderStore.at(spark, outputs.path("archives"))
+    with intermediates(spark):
+        return outputs.publish("receipts", archives.write_archives(files, recipients, store, volume_bytes))
 
 
 def verify_bodies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from keyward.functions.times import Moment
 from keyward.operators import access, bulk, history, inventory
 from keyward.plans.inputs import DEFAULT_CALLER, Inputs
 from keyward.sources.outputs import Outputs
+from keyward.sources.workspace import intermediates
 from keyward.streaming.daily_merge import DailyInventory
 
 
@@ -101,7 +102,8 @@ def delete_folders(spark: SparkSession, data_dir: str, output_dir: str | None =
     Publishes `removed`, and `inventory` without those objects.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    removed = outputs.publish("removed", bulk.objects_in_deleted_folders(inputs.objects, inputs.allowed))
+    with intermediates(spark):
+        removed = outputs.publish("removed", bulk.objects_in_deleted_folders(inputs.objects, inputs.allowed))
     outputs.publish("inventory", bulk.without_keys(inputs.objects, removed))
     return removed
 

@@ -14,7 +14,7 @@ from keyward.learning.classifier import with_probability
 from keyward.operators.usage import log_end
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
-from keyward.sources.workspace import materialize
+from keyward.sources.workspace import intermediates, materialize
 
 
 def learn_abusive_identities(
@@ -22,17 +22,16 @@ def learn_abusive_identities(
 ) -> DataFrame:
     """Learn from the verdicts on older accounts what abuse looks like, and score the newer accounts.
 
-    Saves `model` and scores with it as saved. Publishes `quality`, measured on the newer accounts' verdicts,
-    which play no part in any score.
+    Saves `model` and scores with it as saved. Publishes `scores`, and their `quality` as measured on the newer
+    accounts' verdicts, which play no part in any score.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    described = materialize(
-        abuse.describe_identities(inputs.requests, inputs.table("auth_events"), inputs.identities, inputs.policy),
-        "behaviour",
-    )
-    is_newer = F.col("created_at") >= times.moment(created_from)
-    model = outputs.save_model("model", abuse.fit_abuse_model(described.where(~is_newer)))
-    scored = outputs.publish("scores", with_probability(described.where(is_newer), model, "score"))
+    logins, is_newer = inputs.table("auth_events"), F.col("created_at") >= times.moment(created_from)
+    described = abuse.describe_identities(inputs.requests, logins, inputs.identities, inputs.policy)
+    with intermediates(spark):
+        described = materialize(described, "behaviour")
+        model = outputs.save_model("model", abuse.fit_abuse_model(described.where(~is_newer)))
+        scored = outputs.publish("scores", with_probability(described.where(is_newer), model, "score"))
     outputs.publish("quality", abuse.ranking_quality(scored))
     return scored.select("identity_id", "n_denied", "score")
 
@@ -42,14 +41,14 @@ def predict_object_reads(
 ) -> DataFrame:
     """Estimate each file's chance of being read in the week from `cutoff`, to choose what stays in fast storage.
 
-    Saves `model` and predicts with it as saved. Publishes `quality`, the error on that week.
+    Saves `model` and predicts with it as saved. Publishes `predictions` and `quality`, their error on that week.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    files = materialize(
-        reads.weekly_reads(inputs.objects, inputs.allowed, inputs.policy, times.as_datetime(cutoff)), "weekly-reads"
-    )
-    model = outputs.save_model("model", reads.fit_read_model(files, inputs.policy))
-    predicted = reads.predict_reads(files, model, inputs.policy)
+    files = reads.weekly_reads(inputs.objects, inputs.allowed, inputs.policy, times.as_datetime(cutoff))
+    with intermediates(spark):
+        files = materialize(files, "weekly-reads")
+        model = outputs.save_model("model", reads.fit_read_model(files, inputs.policy))
+        predicted = outputs.publish("predictions", reads.predict_reads(files, model, inputs.policy))
     outputs.publish("quality", reads.prediction_error(predicted))
     return predicted.select("object_key", "n_past_reads", "probability")
 
@@ -59,12 +58,13 @@ def cluster_identity_roles(
 ) -> DataFrame:
     """Discover usage roles from what users do with their own keys and with others.
 
-    Publishes `roles`, each role's size and centre.
+    Publishes `members`, and `roles` with each role's size and centre.
     """
-    inputs = Inputs(spark, data_dir)
-    found = roles.find_roles(roles.usage_profiles(inputs.requests, inputs.identities, inputs.policy), n_roles)
-    Outputs(spark, output_dir).publish("roles", found.centres)
-    return found.members
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    with intermediates(spark):
+        found = roles.find_roles(roles.usage_profiles(inputs.requests, inputs.identities, inputs.policy), n_roles)
+        outputs.publish("roles", found.centres)
+        return outputs.publish("members", found.members)
 
 
 def forecast_request_load(
@@ -82,9 +82,14 @@ def forecast_request_load(
     return forecast
 
 
-def score_unusual_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn who normally works in which folders, and rank the allowed requests by how unusual they are."""
-    return unusual.score_unusual_access(Inputs(spark, data_dir).allowed)
+def score_unusual_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn who normally works in which folders, and rank the allowed requests by how unusual they are.
+
+    Publishes `scores`.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    with intermediates(spark):
+        return outputs.publish("scores", unusual.score_unusual_access(inputs.allowed))
 
 
 def propose_least_privilege_policy(
@@ -97,11 +102,12 @@ def propose_least_privilege_policy(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     is_held_out = F.col("ts") > log_end(inputs.requests) - times.duration(timedelta(days=held_out_days))
-    allowed = inputs.allowed.withColumn("held_out", is_held_out)
-    use = materialize(least_privilege.summarize_use(allowed, "held_out"), "use")
-    folders = materialize(least_privilege.summarize_folders(inputs.objects, inputs.policy), "folders")
-    members, grants = least_privilege.propose(use.where(~F.col("held_out")), folders, inputs.identities, coverage)
-    proposal = least_privilege.Proposal(outputs.publish("members", members), outputs.publish("grants", grants))
-    quality = least_privilege.evaluate(proposal, use.where("held_out"), folders, inputs.identities, inputs.policy)
-    outputs.publish("quality", quality)
+    allowed, identities = inputs.allowed.withColumn("held_out", is_held_out), inputs.identities
+    with intermediates(spark):
+        use = materialize(least_privilege.summarize_use(allowed, "held_out"), "use")
+        folders = materialize(least_privilege.summarize_folders(inputs.objects, inputs.policy), "folders")
+        members, grants = least_privilege.propose(use.where(~F.col("held_out")), folders, identities, coverage)
+        proposal = least_privilege.Proposal(outputs.publish("members", members), outputs.publish("grants", grants))
+        quality = least_privilege.evaluate(proposal, use.where("held_out"), folders, identities, inputs.policy)
+        outputs.publish("quality", quality)
     return proposal.grants

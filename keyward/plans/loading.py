@@ -9,6 +9,7 @@ from keyward.operators.identities import validate_directory
 from keyward.plans.inputs import Inputs
 from keyward.sources import request_log
 from keyward.sources.outputs import Outputs
+from keyward.sources.workspace import intermediates
 
 
 def load_identities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,8 @@ def ingest_request_log(spark: SparkSession, log_dir: str, output_dir: str | None
     date. A rerun publishes new versions of both, so it adds no duplicates.
     """
     outputs = Outputs(spark, output_dir)
-    log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
-    outputs.publish("quarantine", log.quarantined)
-    requests = outputs.publish("requests", request_log.by_log_date(log.accepted), partition_by=["log_date"])
+    with intermediates(spark):
+        log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
+        outputs.publish("quarantine", log.quarantined)
+        requests = outputs.publish("requests", request_log.by_log_date(log.accepted), partition_by=["log_date"])
     return requests.drop("log_date")

@@ -12,6 +12,7 @@ from keyward.plans.inputs import Inputs
 from keyward.policy import Policy
 from keyward.sources import request_log
 from keyward.sources.outputs import Outputs
+from keyward.sources.workspace import intermediates
 from keyward.streaming.replicas import inventory_entries
 
 
@@ -40,10 +41,11 @@ def nightly_store_run(
     entries.upsert(0, latest(inventory.entries(inputs.objects, inputs.changes)))
 
     if night not in requests.numbers:
-        log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
-        outputs.parted("quarantine").add(night, log.quarantined)
-        unseen = _unseen_requests(log.accepted, requests.read())
-        requests.add(night, request_log.by_log_date(unseen), partition_by=["log_date"])
+        with intermediates(spark):
+            log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
+            outputs.parted("quarantine").add(night, log.quarantined)
+            unseen = _unseen_requests(log.accepted, requests.read())
+            requests.add(night, request_log.by_log_date(unseen), partition_by=["log_date"])
 
     decided = access.authorize_requests(requests.read([night]), inputs.identities, policy)
     decisions = outputs.parted("decisions").add(night, decided.select(*access.DECISION_COLUMNS, "size_bytes"))

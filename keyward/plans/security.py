@@ -11,7 +11,7 @@ from keyward.operators import contacts, history, inventory, logins, security
 from keyward.operators.identities import abusive_identities
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
-from keyward.sources.workspace import materialize
+from keyward.sources.workspace import intermediates, materialize
 
 
 def cross_owner_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +56,32 @@ def shared_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_abusive_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the repairs that undo what abusive accounts did while keeping everyone else's changes.
 
-    Publishes `inventory` as it is with those repairs made.
+    Publishes `repairs`, and `inventory` as it is with those repairs made.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     undone = inventory.undo_changes(inputs.objects, inputs.changes, abusive_identities(inputs.identities))
-    states = materialize(undone, "clean-states")
-    Outputs(spark, output_dir).publish("inventory", states.where("present").drop("repair", "present"))
-    return states.where(F.col("repair").isNotNull()).drop("present")
+    with intermediates(spark):
+        states = materialize(undone, "clean-states")
+        outputs.publish("inventory", states.where("present").drop("repair", "present"))
+        return outputs.publish("repairs", states.where(F.col("repair").isNotNull()).drop("present"))
 
 
-def trace_abusive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace who was exposed to files of abusive accounts, directly or through other users' later uploads."""
-    inputs = Inputs(spark, data_dir)
-    return contacts.trace_exposure(inputs.allowed, abusive_identities(inputs.identities))
+def trace_abusive_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace who was exposed to files of abusive accounts, directly or through other users' later uploads.
+
+    Publishes `exposed`.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    sources = abusive_identities(inputs.identities)
+    with intermediates(spark):
+        return outputs.publish("exposed", contacts.trace_exposure(inputs.allowed, sources))
+
 
+def collaboration_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group users who are linked by writing the same files, as a basis for splitting up the shared areas.
 
-def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users who are linked by writing the same files, as a basis for splitting up the shared areas."""
-    return contacts.collaboration_groups(Inputs(spark, data_dir).allowed)
+    Publishes `groups`.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    with intermediates(spark):
+        return outputs.publish("groups", contacts.collaboration_groups(inputs.allowed))

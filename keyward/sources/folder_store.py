@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from keyward.sources.outputs import qualified
+from keyward.sources.paths import qualified
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}

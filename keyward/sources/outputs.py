@@ -16,6 +16,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyward.sources.paths import hadoop_path
 from keyward.sources.workspace import fresh_folder
 
 Model = TypeVar("Model")
@@ -61,7 +62,7 @@ class PartedTable:
         return (reader.schema(self._schema) if self._schema else reader).parquet(*folders).drop("part")
 
     def _finished_folders(self) -> dict[int, str]:
-        file_system, markers = _hadoop_path(self._spark, f"{self._path}/part=*/_SUCCESS")
+        file_system, markers = hadoop_path(self._spark, f"{self._path}/part=*/_SUCCESS")
         names = sorted(found.getPath().getParent().getName() for found in file_system.globStatus(markers) or ())
         return {int(part[1]): f"{self._path}/{part[0]}" for part in map(_PART_FOLDER.fullmatch, names) if part}
 
@@ -102,15 +103,3 @@ class Outputs:
     def parted(self, name: str) -> PartedTable:
         """The named table, for a job that numbers the parts itself."""
         return PartedTable(self._spark, self.path(name))
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and authority under which Spark itself would look for it."""
-    file_system, parsed = _hadoop_path(spark, path)
-    return file_system.makeQualified(parsed).toString()
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that Spark uses for the path, and the path in its terms."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

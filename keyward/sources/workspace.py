@@ -5,9 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyward.sources.paths import hadoop_path
+
+_INTERMEDIATES: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,13 +33,37 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/keyward/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the intermediate folders that were made in it, and nothing else.
+
+    What is needed afterwards must have been published by then. Outside such a block intermediates stay.
+    """
+    made: list[str] = []
+    outer = _INTERMEDIATES.set(made)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder that lasts until the end of the enclosing `intermediates` block."""
+    folder = fresh_folder(spark, purpose)
+    _INTERMEDIATES.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """Write the rows to an intermediate folder and read them back.
 
     This cuts lineage like `checkpoint()`, but computes the rows once, lets later steps prune columns and
     tells the optimizer their true size.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, purpose)
+    path = intermediate_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

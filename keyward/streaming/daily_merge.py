@@ -13,7 +13,7 @@ from keyward.operators.inventory import CHANGE_ORDER, change_entries, listing_en
 from keyward.operators.keyed import latest_per_key, lookup
 from keyward.policy import Policy
 from keyward.sources.outputs import PartedTable
-from keyward.sources.workspace import materialize
+from keyward.sources.workspace import intermediates, materialize
 from keyward.streaming.replicas import inventory_entries
 
 _LEDGER = "batch_date DATE, n_changes BIGINT, n_stale BIGINT, n_objects BIGINT, size_bytes BIGINT"
@@ -24,6 +24,7 @@ class DailyInventory:
 
     A step first writes its ledger rows and then its changes, under the same number. Ledger rows count only
     once their changes are there, so a step that was stopped in between is taken up again for the same dates.
+    Step 0 stores the opening listing and, without a date, its totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,13 +53,16 @@ class DailyInventory:
         A backlog is worked off in one pass over its requests, or in steps of `days_per_step` days to limit
         what a stop can cost. `objects` is the opening listing, which only the first run reads.
         """
-        self._ledger.add(0, objects.agg(*count_and_size()).unionByName(self._ledger.read([]), True))
+        if days_per_step is not None and days_per_step < 1:
+            raise ValueError(f"a step must cover at least one day: {days_per_step}")
+        self._ledger.add(0, objects.agg(*count_and_size()))
         self._entries.upsert(0, listing_entries(objects))
         arrivals = requests.withColumn("batch_date", F.col("received_at").cast("date"))
         pending = sorted(_dates(arrivals.where(F.col("batch_date") <= through)) - _dates(self.ledger()))
         changes = change_entries(allowed_requests(attempted_changes(arrivals), identities, policy), "batch_date")
         while pending:
-            merged = self._step(changes, pending[:days_per_step])
+            with intermediates(requests.sparkSession):
+                merged = self._step(changes, pending[:days_per_step])
             pending = [day for day in pending if day not in merged]
 
     def _step(self, changes: DataFrame, days: list[date]) -> list[date]:
@@ -69,7 +73,7 @@ class DailyInventory:
         batch_date = F.col("batch_date")
         arrived = changes.where(batch_date.between(days[0], days[-1]) & batch_date.isin(days))
         arrived = materialize(arrived.distinct(), "arrivals")
-        opening = self._ledger.read([previous]).orderBy(batch_date.desc()).limit(1)
+        opening = self._ledger.read([previous]).orderBy(batch_date.desc()).limit(1).select("n_objects", "size_bytes")
         self._ledger.add(previous + 1, ledger_rows(self._entries.read(), opening, arrived, days))
         self._entries.upsert(previous + 1, latest_per_key(arrived.drop("batch_date"), "object_key", CHANGE_ORDER))
         return days
@@ -98,25 +102,29 @@ def ledger_rows(stored: DataFrame, opening: DataFrame, arrived: DataFrame, days:
     decides = (F.col("request_id") == F.col("last_request_id")) & ~is_stale
     objects_added = F.col("present").cast("int") - F.col("before.present").eqNullSafe(True).cast("int")
     bytes_added = state["size_bytes"] - F.coalesce("before.size_bytes", F.lit(0))
-    effects = lookup(arrived, key_days, ["object_key", "batch_date"]).select(
-        "batch_date",
-        is_stale.alias("is_stale"),
-        F.when(decides, objects_added).alias("n_objects"),
-        F.when(decides, bytes_added).alias("size_bytes"),
-    )
-    quiet_days = opening.select(F.explode(F.lit(days)).alias("batch_date"))
-    per_day = (
-        effects.unionByName(opening.select("n_objects", "size_bytes"), allowMissingColumns=True)
-        .unionByName(quiet_days, allowMissingColumns=True)
+    effects = (
+        lookup(arrived, key_days, ["object_key", "batch_date"])
         .groupBy("batch_date")
         .agg(
-            F.count("is_stale").alias("n_changes"),
-            F.count_if("is_stale").alias("n_stale"),
-            total("n_objects").alias("n_objects"),
-            total("size_bytes").alias("size_bytes"),
+            F.count("*").alias("n_changes"),
+            F.count_if(is_stale).alias("n_stale"),
+            F.sum(F.when(decides, objects_added)).alias("n_objects"),
+            F.sum(F.when(decides, bytes_added)).alias("size_bytes"),
+        )
+    )
+    return _carry_forward(effects.unionByName(opening, allowMissingColumns=True), days)
+
+
+def _carry_forward(effects: DataFrame, days: list[date]) -> DataFrame:
+    """A row for each of the days, with its own counts and the totals of all effects up to it, undated ones too."""
+    day, effect_date = F.col("day"), F.col("batch_date")
+    return (
+        effects.withColumn("day", F.explode(F.lit(days)))
+        .where(effect_date.isNull() | (effect_date <= day))
+        .groupBy(day)
+        .agg(
+            *(total(F.when(effect_date == day, F.col(count))).alias(count) for count in ("n_changes", "n_stale")),
+            *(total(figure).alias(figure) for figure in ("n_objects", "size_bytes")),
         )
+        .withColumnRenamed("day", "batch_date")
     )
-    # One row per day, led by the undated opening totals.
-    so_far = Window.orderBy("batch_date")
-    totals = {figure: F.sum(figure).over(so_far) for figure in ("n_objects", "size_bytes")}
-    return per_day.withColumns(totals).where(F.col("batch_date").isNotNull())

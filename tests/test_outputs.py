@@ -8,10 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from keyward.plans import access, files, governance, inventory, loading, records, security
-from keyward.sources.outputs import PartedTable, publish, read_published
+from keyward.sources.outputs import Outputs, PartedTable, publish, read_published
 from keyward.sources.tables import load_policy
 from keyward.sources.upserts import UpsertTable
-from keyward.sources.workspace import materialize, shared_folder
+from keyward.sources.workspace import intermediates, materialize, shared_folder
 from tests import brute_force
 from tests.helpers import LOG_START, bag, final_plan, published, session_settings, write_tables
 
@@ -79,6 +79,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3), "example").inputFiles())
 
 
+def test_a_block_removes_its_own_intermediates_and_nothing_else(spark):
+    earlier = materialize(spark.range(3), "example")
+    with intermediates(spark):
+        inner = materialize(earlier, "example")
+        kept = Outputs(spark, None).publish("kept", inner)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inner.inputFiles())
+    assert earlier.count() == kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
