@@ -15,10 +15,11 @@ from keyward.operators.keyed import lookup
 from keyward.policy import Policy
 
 
-def checksums(bodies: DataFrame) -> DataFrame:
-    """Each key with its body's length, `body_bytes`, and its `body_sha256` in lower-case hex."""
+def checksums(bodies: DataFrame, *details: str) -> DataFrame:
+    """Each key with the named columns, its body's length, `body_bytes`, and its `body_sha256` in lower-case hex."""
     return bodies.select(
         "object_key",
+        *details,
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )

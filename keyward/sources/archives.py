@@ -1,8 +1,8 @@
 """One ZIP archive per owner, with a manifest that proves it complete.
 
-An owner with more than a volume's worth of data gets a multi-volume archive, written by many tasks. The
-first volume holds the manifest of them all. A SHA-256 can only be computed front to back, so an owner's
-manifest lines, though not their files, stream through one task, in constant memory.
+A manifest has one line per file, in byte order of the keys: the body's SHA-256, a space and the key. An owner
+with more than a volume's worth of data gets a multi-volume archive, written by as many tasks. Each volume then
+holds a share of the files and the next part of the manifest.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.operators.keyed import flag_members, lookup
+from keyward.operators.ordered import ordered_groups, sum_before
+from keyward.operators.transfers import checksums
 from keyward.sources.folder_store import FolderStore
 from keyward.sources.workspace import materialize
 
 MANIFEST_NAME = "MANIFEST.txt"
 VOLUME_BYTES = 256 << 20
 
-# What a file adds to a volume beyond its bytes. This also bounds the number of files in a volume.
-_BYTES_PER_FILE = 4 << 10
+# What a file adds to the work of a volume beyond its bytes. This also bounds the number of files in one.
+_BYTES_PER_FILE = 16 << 10
+_ARCHIVES_PER_READ_TASK = 5_000
+_RECEIPT = "owner_id STRING, n_files BIGINT, n_bytes BIGINT, manifest_sha256 STRING"
 
 # The kinds of item, in the order in which a volume's writer needs them.
 _FINGERPRINT, _FILE, _MANIFEST_LINE = range(3)
@@ -40,14 +44,18 @@ class _Item(NamedTuple):
     volume_no: int
     n_volumes: int
     kind: int
-    object_key: str | None
+    object_key: str
     content: bytes
 
 
 def volume_name(owner_id: str, volume_no: int = 1, n_volumes: int = 1) -> str:
-    """The file name of a volume. It is safe on any file system, and distinct for ids that differ in case."""
-    stem = f"owner-{quote(owner_id, safe='')[:100]}-{hashlib.sha256(owner_id.encode()).hexdigest()[:24]}"
-    return f"{stem}.zip" if volume_no == 1 else f"{stem}.{volume_no}-of-{n_volumes}.zip"
+    """The path of a volume. It is safe on any file system, and distinct for ids that differ in case.
+
+    Archives are dealt over 4,096 folders, since file systems limit or slow down very wide ones.
+    """
+    digest = hashlib.sha256(owner_id.encode()).hexdigest()
+    stem = f"{digest[:3]}/owner-{quote(owner_id, safe='')[:100]}-{digest[:24]}"
+    return f"{stem}.zip" if n_volumes == 1 else f"{stem}.{volume_no}-of-{n_volumes}.zip"
 
 
 def write_archives(
@@ -55,76 +63,76 @@ def write_archives(
 ) -> DataFrame:
     """Archive the `(owner_id, object_key, body)` rows of each `owner_id` in `recipients`.
 
-    Returns each archive's number of files, their bytes and the SHA-256 of its manifest.
+    Returns each archive's number of files, their bytes, and the SHA-256 of its manifest as read back from it.
 
-    A manifest has one line per file in byte order of the keys: the body's SHA-256, a space and the key.
     Each volume ends in a fingerprint of its owner's files. A volume that is already there with the right
     fingerprint is kept, so a rerun writes only what is missing or out of date.
     """
-    files = files.where(F.col("owner_id").isNotNull())
-    n_bytes = F.sum(F.octet_length("body"))
-    totals = files.groupBy("owner_id").agg(
-        F.count("*").alias("n_files"),
-        n_bytes.alias("n_bytes"),
-        F.ceil((n_bytes + F.count("*") * _BYTES_PER_FILE) / volume_bytes).alias("n_volumes"),
-        F.bit_xor(F.xxhash64("object_key", "body")).alias("contents"),
-    )
-    owners = materialize(flag_members(totals, recipients, "is_recipient"), "owners")
-    fingerprints = owners.where("is_recipient").select(
-        "owner_id",
-        F.explode(F.sequence(F.lit(1), "n_volumes")).alias("volume_no"),
-        "n_volumes",
-        F.lit(_FINGERPRINT).alias("kind"),
-        F.format_string("%016x/%d", "contents", "n_volumes").cast("binary").alias("content"),
-    )
+    owned = files.where(F.col("owner_id").isNotNull())
+    hashed = materialize(checksums(owned, "owner_id"), "checksums")
+    owners = materialize(flag_members(_size_up(hashed, volume_bytes), recipients, "is_recipient"), "owners")
+    served = owners.where("is_recipient")
     store.make_root()
-    digests = (
-        _files_and_manifest_lines(files, owners)
-        .unionByName(fingerprints, allowMissingColumns=True)
-        .repartition("owner_id", "volume_no")
+    items = _fingerprints(served).union(_bodies(owned, owners)).union(_manifest_lines(hashed, served))
+    volumes = (
+        items.repartition("owner_id", "volume_no")
         .sortWithinPartitions("owner_id", "volume_no", "kind", "object_key")
-        .mapInArrow(partial(_write_volumes, store), "owner_id STRING, manifest_sha256 STRING")
+        .mapInArrow(partial(_write_volumes, store), "name STRING")
+    )
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, volumes.count() // _ARCHIVES_PER_READ_TASK)
+    return served.repartition(n_tasks, "owner_id").mapInArrow(partial(_issue_receipts, store), _RECEIPT)
+
+
+def _size_up(hashed: DataFrame, volume_bytes: int) -> DataFrame:
+    """Each owner's totals, their number of volumes, and a hash of all their `contents`."""
+    n_files, n_bytes = F.count("*"), F.sum("body_bytes")
+    return hashed.groupBy("owner_id").agg(
+        n_files.alias("n_files"),
+        n_bytes.alias("n_bytes"),
+        F.least(F.ceil((n_bytes + n_files * _BYTES_PER_FILE) / volume_bytes), n_files).alias("n_volumes"),
+        F.bit_xor(F.xxhash64("object_key", "body_sha256")).alias("contents"),
     )
-    return owners.select("owner_id", "n_files", "n_bytes").join(materialize(digests, "digests"), "owner_id")
 
 
-def _files_and_manifest_lines(files: DataFrame, owners: DataFrame) -> DataFrame:
-    """Two items per file: its body for one of its owner's volumes, and its manifest line for the first."""
+def _as_items(rows: DataFrame, kind: int, volume_no: Column, content: Column) -> DataFrame:
+    fields = {"kind": F.lit(kind), "volume_no": volume_no, "content": content.cast("binary")}
+    return rows.withColumns(fields).select(*_Item._fields)
+
+
+def _fingerprints(owners: DataFrame) -> DataFrame:
+    each_volume = F.explode(F.sequence(F.lit(1), "n_volumes"))
+    fingerprint = F.format_string("%016x", "contents")
+    return _as_items(owners.withColumn("object_key", F.lit("")), _FINGERPRINT, each_volume, fingerprint)
+
+
+def _bodies(files: DataFrame, owners: DataFrame) -> DataFrame:
     # Only the few large owners are looked up. Spark can broadcast those, so that bodies are shuffled just once.
     large = materialize(owners.where(F.col("n_volumes") > 1).select("owner_id", "n_volumes"), "large-owners")
-    is_file = F.col("kind") == _FILE
-    manifest_line = F.concat(F.sha2("body", 256), F.lit(" "), "object_key", F.lit("\n")).cast("binary")
-    return (
-        lookup(files, large, "owner_id")
-        .fillna({"n_volumes": 1})
-        .withColumn("kind", F.explode(F.lit([_FILE, _MANIFEST_LINE])))
-        .withColumn("volume_no", F.when(is_file, F.pmod(F.xxhash64("object_key"), "n_volumes") + 1).otherwise(1))
-        .withColumn("content", F.when(is_file, F.col("body")).otherwise(manifest_line))
-        .select(*_Item._fields)
-    )
+    volume_no = F.pmod(F.xxhash64("object_key"), "n_volumes") + 1
+    return _as_items(lookup(files, large, "owner_id").fillna({"n_volumes": 1}), _FILE, volume_no, F.col("body"))
+
+
+def _manifest_lines(hashed: DataFrame, owners: DataFrame) -> DataFrame:
+    lines = ordered_groups(hashed, ["owner_id"], ["object_key"]).scan(n_before=sum_before(F.lit(1))).rows()
+    volume_no = F.call_function("div", F.col("n_before") * F.col("n_volumes"), "n_files") + 1
+    line = F.concat("body_sha256", F.lit(" "), "object_key", F.lit("\n"))
+    return _as_items(lookup(lines, owners, "owner_id", "inner"), _MANIFEST_LINE, volume_no, line)
 
 
 def _write_volumes(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each volume that has a fingerprint, which only recipients' volumes have, and digest its manifest."""
+    """Make sure of each volume that has a fingerprint, as only recipients' volumes do, and give their names."""
     items = (_Item(**row) for batch in batches for row in batch.to_pylist())
-    digests = []
-    for (owner_id, volume_no, n_volumes), volume in itertools.groupby(items, lambda item: item[:3]):
-        first = next(volume)
-        if first.kind != _FINGERPRINT:
-            continue
-        name, fingerprint, digest = volume_name(owner_id, volume_no, n_volumes), first.content, hashlib.sha256()
-        is_done = store.read(name, last=len(fingerprint)) == fingerprint
-        for item in volume if is_done else _zipped(volume, store, name, fingerprint):
-            if item.kind == _MANIFEST_LINE:
-                digest.update(item.content)
-        if volume_no == 1:
-            digests.append({"owner_id": owner_id, "manifest_sha256": digest.hexdigest()})
-    if digests:
-        yield pa.RecordBatch.from_pylist(digests)
-
-
-def _zipped(items: Iterable[_Item], store: FolderStore, name: str, comment: bytes) -> Iterator[_Item]:
-    """Pass the items on while writing them to one ZIP file."""
+    names = []
+    for volume, contents in itertools.groupby(items, lambda item: (item.owner_id, item.volume_no, item.n_volumes)):
+        name, first = volume_name(*volume), next(contents)
+        if first.kind == _FINGERPRINT:
+            names.append(name)
+            if store.read(name, last=len(first.content)) != first.content:
+                _write_zip(store, name, contents, comment=first.content)
+    yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _write_zip(store: FolderStore, name: str, items: Iterable[_Item], comment: bytes) -> None:
     with store.create(name) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.comment = comment
         for kind, run in itertools.groupby(items, lambda item: item.kind):
@@ -132,9 +140,27 @@ def _zipped(items: Iterable[_Item], store: FolderStore, name: str, comment: byte
                 for file in run:
                     # ZIP readers cut a name at its first NUL. The manifest has the exact key.
                     archive.writestr(file.object_key.replace("\0", "%00"), file.content)
-                    yield file
             else:
                 with archive.open(MANIFEST_NAME, "w", force_zip64=True) as manifest:
-                    for line in run:
-                        manifest.write(line.content)
-                        yield line
+                    manifest.writelines(line.content for line in run)
+
+
+def _issue_receipts(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for owners in batches:
+        digests = [_manifest_digest(store, owner["owner_id"], owner["n_volumes"]) for owner in owners.to_pylist()]
+        totals = owners.select(["owner_id", "n_files", "n_bytes"])
+        yield totals.append_column("manifest_sha256", pa.array(digests, pa.string()))
+
+
+def _manifest_digest(store: FolderStore, owner_id: str, n_volumes: int) -> str:
+    """A SHA-256 can only be computed front to back, so this streams the parts in order, in constant memory."""
+    digest = hashlib.sha256()
+    for volume_no in range(1, n_volumes + 1):
+        with (
+            store.open(volume_name(owner_id, volume_no, n_volumes)) as file,
+            zipfile.ZipFile(file) as archive,
+            archive.open(MANIFEST_NAME) as manifest,
+        ):
+            while chunk := manifest.read(1 << 20):
+                digest.update(chunk)
+    return digest.hexdigest()

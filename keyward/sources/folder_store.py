@@ -74,10 +74,14 @@ class FolderStore:
         info = self.file_system.get_file_info(self.path(key))
         return _file_entry(key, info) if info.is_file else None
 
+    def open(self, key: str) -> pa.NativeFile:
+        """A file, for reading at any position."""
+        return self.file_system.open_input_file(self.path(key))
+
     def read(self, key: str, last: int | None = None) -> bytes | None:
         """A file's bytes, or only the `last` so many; None if there is no such file."""
         try:
-            with self.file_system.open_input_file(self.path(key)) as file:
+            with self.open(key) as file:
                 file.seek(0 if last is None else max(0, file.size() - last))
                 return file.read()
         except OSError:

@@ -85,10 +85,10 @@ def test_a_caller_gets_exactly_the_readable_files(spark, awkward_dir, store_dir,
 
 def test_a_denied_file_is_never_opened(spark, awkward_dir, store_dir, monkeypatch):
     class GuardedStore(FolderStore):
-        def read(self, key, last=None):
+        def open(self, key):
             if key in UNREADABLE:
                 raise PermissionError(key)
-            return super().read(key, last)
+            return super().open(key)
 
     monkeypatch.setattr(files, "FolderStore", GuardedStore)
     assert files.read_objects(spark, awkward_dir, store_dir).count() == len(BODIES) - len(UNREADABLE)
@@ -116,11 +116,14 @@ def test_a_file_is_written_whole_and_unchanged_or_not_at_all(spark, tmp_path):
 
 
 def unpack(output_dir, owner_id):
-    """The `(name, bytes)` entries in all volumes of one owner's archive."""
-    stem = archives.volume_name(owner_id).removesuffix("zip")
-    for path in Path(output_dir, "archives").glob(f"{stem}*"):
-        with zipfile.ZipFile(path) as volume:
-            yield from ((name, volume.read(name)) for name in volume.namelist())
+    """The `(key, body)` files in all volumes of one owner's archive, and its manifest."""
+    folder, bodies, manifest = Path(output_dir, "archives"), [], b""
+    n_volumes = len(list(folder.glob(archives.volume_name(owner_id).replace(".zip", ".*"))))
+    for volume_no in range(1, n_volumes + 1):
+        with zipfile.ZipFile(folder / archives.volume_name(owner_id, volume_no, n_volumes)) as volume:
+            bodies += [(name, volume.read(name)) for name in volume.namelist() if name != archives.MANIFEST_NAME]
+            manifest += volume.read(archives.MANIFEST_NAME)
+    return sorted(bodies), manifest
 
 
 def assert_archives_hold(tables, report, output_dir):
@@ -130,17 +133,19 @@ def assert_archives_hold(tables, report, output_dir):
     for row in report:
         own = sorted(by_owner[row.owner_id])
         manifest = "".join(f"{hashlib.sha256(body).hexdigest()} {key}\n" for key, body in own).encode()
-        assert bag(unpack(output_dir, row.owner_id)) == bag([*own, (archives.MANIFEST_NAME, manifest)])
+        assert unpack(output_dir, row.owner_id) == (own, manifest)
         assert row.manifest_sha256 == hashlib.sha256(manifest).hexdigest()
 
 
-@pytest.mark.parametrize(("volume_bytes", "is_split"), [(archives.VOLUME_BYTES, False), (20_000, True)])
+@pytest.mark.parametrize(
+    ("volume_bytes", "is_split"), [(archives.VOLUME_BYTES, False), (200_000, True), (20_000, True), (1, True)]
+)
 def test_each_archive_holds_its_owners_files_and_manifest(
     spark, awkward_dir, awkward_tables, output_dir, volume_bytes, is_split
 ):
     report = files.export_owner_files(spark, awkward_dir, output_dir, volume_bytes).collect()
     assert_archives_hold(awkward_tables, report, output_dir)
-    assert (len(list(Path(output_dir, "archives").iterdir())) > len(report)) == is_split
+    assert (len(list(Path(output_dir, "archives").glob("*/*"))) > len(report)) == is_split
 
 
 def test_tasks_that_die_halfway_leave_whole_archives(spark, awkward_dir, awkward_tables, output_dir, monkeypatch):
@@ -163,7 +168,7 @@ def test_tasks_that_die_halfway_leave_whole_archives(spark, awkward_dir, awkward
 
 def test_a_rerun_writes_only_missing_and_outdated_archives(spark, awkward_dir, awkward_tables, output_dir):
     files.export_owner_files(spark, awkward_dir, output_dir)
-    missing, outdated, *intact = sorted(Path(output_dir, "archives").iterdir())
+    missing, outdated, *intact = sorted(Path(output_dir, "archives").glob("*/*"))
     missing.unlink()
     outdated.write_bytes(intact[0].read_bytes())
     written_at = [path.stat().st_mtime_ns for path in intact]
