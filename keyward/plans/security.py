@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyward.operators import contacts, history, inventory, logins, security
+from keyward.operators import collaboration, exposure, history, inventory, logins, security
 from keyward.operators.identities import abusive_identities
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
@@ -74,7 +74,7 @@ def trace_abusive_uploads(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     sources = abusive_identities(inputs.identities)
     with intermediates(spark):
-        return outputs.publish("exposed", contacts.trace_exposure(inputs.allowed, sources))
+        return outputs.publish("exposed", exposure.trace_exposure(inputs.allowed, sources))
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,4 +84,4 @@ def collaboration_groups(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     with intermediates(spark):
-        return outputs.publish("groups", contacts.collaboration_groups(inputs.allowed))
+        return outputs.publish("groups", collaboration.collaboration_groups(inputs.allowed))

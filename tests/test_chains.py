@@ -5,6 +5,9 @@ import random
 import pytest
 
 from keyward.operators.components import connected_components
+from keyward.operators.exposure import trace_exposure
+from keyward.operators.identities import abusive_identities
+from keyward.plans.inputs import Inputs
 from keyward.plans.security import collaboration_groups, trace_abusive_uploads
 from tests import awkward, brute_force
 from tests.helpers import at, bag, directory, read_tables, request, session_settings, write_tables
@@ -22,6 +25,15 @@ def write_log(folder, events, abusive):
     return write_tables(folder, access_rules=awkward.RULES, identities=identities, requests=requests)
 
 
+def write_log_of_neighbours(folder, n_events, reach):
+    """Tables in which sixty users stand in a row and share files only with those close to them."""
+    draw = random.Random(3)
+    users = [draw.randrange(60) for _ in range(n_events)]
+    actions = ["read"] * 5 + ["write", "write", "delete"]
+    events = [(f"u{user}", draw.choice(actions), user + draw.randrange(reach)) for user in users]
+    return write_log(folder, events, abusive=["u5", "u20", "u35", "u50"])
+
+
 @each_job
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_matches_a_replay(spark, request, tables, job, by_hand):
@@ -32,14 +44,25 @@ def test_matches_a_replay(spark, request, tables, job, by_hand):
 @each_job
 @pytest.mark.usefixtures("as_at_scale")
 def test_matches_a_replay_on_a_sparse_log_with_hot_groups_split(spark, tmp_path, job, by_hand):
-    draw = random.Random(3)
-    users = [draw.randrange(60) for _ in range(500)]
-    actions = ["read"] * 5 + ["write", "write", "delete"]
-    events = [(f"u{user}", draw.choice(actions), user + draw.randrange(3)) for user in users]
-    data_dir = write_log(tmp_path, events, abusive=["u5", "u20", "u35", "u50"])
+    data_dir = write_log_of_neighbours(tmp_path, n_events=500, reach=3)
     assert bag(job(spark, data_dir)) == bag(by_hand(read_tables(data_dir)))
 
 
+@pytest.mark.parametrize("single_hop_passes", [0, 2])
+def test_sweeps_over_several_stretches_of_time_match_a_replay(spark, tmp_path, single_hop_passes):
+    data_dir = write_log_of_neighbours(tmp_path, n_events=2500, reach=5)
+    inputs = Inputs(spark, data_dir)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exposed = trace_exposure(inputs.allowed, abusive_identities(inputs.identities), single_hop_passes)
+    assert bag(exposed) == bag(brute_force.exposures(read_tables(data_dir)))
+
+
+def test_a_chain_of_a_thousand_hops_is_traced_to_its_end(spark, tmp_path):
+    events = [event for n in range(1000) for event in ((f"u{n}", "write", n), (f"u{n + 1}", "read", n))]
+    exposed = trace_abusive_uploads(spark, write_log(tmp_path, events, abusive=["u0"]))
+    assert bag(exposed.select("identity_id", "hops")) == bag((f"u{n}", n) for n in range(1001))
+
+
 def test_a_longer_but_earlier_chain_sets_the_hops_of_everyone_downstream(spark, tmp_path):
     events = [
         ("bad", "write", "f0"),
