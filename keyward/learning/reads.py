@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from keyward.functions import keys, times
 from keyward.learning.classifier import fit_classifier, with_probability
 from keyward.operators.access import with_rule
-from keyward.operators.keyed import lookup
 from keyward.policy import Policy
 
 # Weeks relative to the cutoff, and the column that counts a file's reads in each.
@@ -39,7 +38,7 @@ def weekly_reads(objects: DataFrame, allowed: DataFrame, policy: Policy, cutoff:
         )
     )
     files = with_rule(objects.where(keys.is_file()), policy).where(F.col("rule_id").isNotNull())
-    return lookup(files.select("object_key", "rule_id"), reads, "object_key").fillna(0)
+    return files.select("object_key", "rule_id").join(reads, "object_key", "left").fillna(0)
 
 
 def _features(policy: Policy, week: int) -> list[Column]:

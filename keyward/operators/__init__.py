@@ -1 +1 @@
-"""Operators: functions from DataFrames to a DataFrame. They read no input path and publish nothing."""
+"""Operators: functions from DataFrames to a DataFrame. They are given no paths and publish nothing."""

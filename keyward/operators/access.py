@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,18 @@ def permitted_objects(objects: DataFrame, policy: Policy, caller: str | None, ac
     return objects.where(policy.permits_caller(caller, action, F.col("object_key")))
 
 
+def permitted_actions(objects: DataFrame, policy: Policy, caller: str | None, actions: Sequence[str]) -> DataFrame:
+    """`permitted_objects` for several actions in one scan: each row comes once per permitted `action`."""
+    key = F.col("object_key")
+    prefixes = {prefix for action in actions for prefix in policy.prefixes(caller, action)}
+    permitted = (F.when(policy.permits_caller(caller, action, key), action) for action in dict.fromkeys(actions))
+    return (
+        objects.where(keys.starts_with_any(sorted(prefixes)))
+        .select(F.explode(F.array(*permitted)).alias("action"), "*")
+        .where(F.col("action").isNotNull())
+    )
+
+
 def effective_grants(objects: DataFrame, policy: Policy) -> DataFrame:
     """One `(object_key, audience, grantee_id, action)` row per grant on each object.
 

@@ -23,7 +23,7 @@ from keyward.sources.workspace import materialize
 _MAX_BROADCAST_CARRIERS = 500_000
 
 
-def trace_exposure(allowed: DataFrame, sources: DataFrame, single_hop_passes: int = 24) -> DataFrame:
+def trace_exposure(allowed: DataFrame, sources: DataFrame, single_hop_passes: int = 12) -> DataFrame:
     """Everyone whom the uploads of `sources`, a table of distinct `identity_id`, reached at any remove.
 
     Reading a version exposes the reader if its writer was already exposed when writing it. Each identity

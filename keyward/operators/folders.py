@@ -19,6 +19,7 @@ from keyward.operators.identities import flag_known_owner
 from keyward.operators.keyed import lookup
 from keyward.operators.ordered import first_after, ordered_groups, sum_before
 from keyward.policy import Policy
+from keyward.sources.workspace import materialize
 
 
 def with_each_folder(rows: DataFrame, key: str = "object_key") -> DataFrame:
@@ -127,4 +128,5 @@ def name_collisions(objects: DataFrame) -> DataFrame:
         .agg((F.count_if(level > depth) - 1).alias("n_twins"), F.bool_or(level <= depth).alias("shadows_folder"))
         .where(F.col("n_twins") + F.col("shadows_folder").cast("int") > 0)
     )
-    return lookup(names.where(keys.is_file()), clashes, "folded_key", "inner")
+    # Once written, the few clashes are known to be few, and the files need no shuffle to be matched to them.
+    return lookup(names.where(keys.is_file()), materialize(clashes, "clashes"), "folded_key", "inner")

@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from keyward.settings import SLICE_ROWS
+from keyward.settings import HOT_GROUP_ONE_IN, HOT_GROUP_ROWS
 
 _GROUP = "_group"
 _SLICE = "_slice"
-_SAMPLES_PER_SLICE = 16
+# The smallest hot group is recognized by this many sampled rows, and is cut into this many slices.
+_SAMPLES_PER_HOT_GROUP = 64
+_SLICES_PER_HOT_GROUP = 4
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -151,36 +153,41 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def _find_cuts(positions: DataFrame) -> list[Row]:
-    """Evenly spaced positions within each large group, in ascending order, as `(_group, json)` rows.
+    """Evenly spaced positions within each hot group, in ascending order, as `(_group, json)` rows.
 
-    Slices grow beyond the configured size once there would be far more of them than tasks to run them, so
-    the number of cuts is bounded by the session's settings and not by the data.
+    A slice holds at least a fixed share of all rows. So the number of cuts, and of the sampled rows that are
+    sorted to find them, is bounded by the session's settings and does not grow with the data.
     """
     spark = positions.sparkSession
-    slice_rows = SLICE_ROWS.of(spark)
-    one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
-    max_cuts = max(1024, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    min_rows = HOT_GROUP_ROWS.of(spark)
+    one_in = max(1, min_rows // _SAMPLES_PER_HOT_GROUP)
     # Sampling by hash lets Spark push the filter below the joins and deduplication that made the rows.
     draw = F.xxhash64(*positions.columns)
     sample = positions.where(draw % one_in == 0).persist()
     try:
-        n_sampled = sample.count()
-        spacing = max(slice_rows // one_in, n_sampled // max_cuts + 1)
-        if n_sampled < spacing:
+        n_rows = sample.count() * one_in
+        if n_rows < min_rows:
             return []
-        thinning = max(1, spacing // _SAMPLES_PER_SLICE)
-        rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*positions.columns))
-        cuts = (
-            sample.where(draw % (one_in * thinning) == 0)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % (spacing // thinning) == 0)
-            .select(_GROUP, "_rank", F.to_json(F.struct(*positions.columns), _JSON_OPTIONS).alias("json"))
-        )
-        return sorted(cuts.collect(), key=operator.itemgetter(_GROUP, "_rank"))
+        hot_rows = max(min_rows, n_rows // HOT_GROUP_ONE_IN.of(spark))
+        one_in *= max(1, hot_rows // (one_in * _SAMPLES_PER_HOT_GROUP))
+        return _every_few(sample.where(draw % one_in == 0), min_group_size=hot_rows // one_in)
     finally:
         sample.unpersist()
 
 
+def _every_few(sample: DataFrame, min_group_size: int) -> list[Row]:
+    group = Window.partitionBy(_GROUP)
+    spacing = max(1, min_group_size // _SLICES_PER_HOT_GROUP)
+    ranked = sample.select(
+        _GROUP,
+        F.count("*").over(group).alias("size"),
+        F.row_number().over(group.orderBy(*sample.columns)).alias("rank"),
+        F.to_json(F.struct(*sample.columns), _JSON_OPTIONS).alias("json"),
+    )
+    cuts = ranked.where((F.col("size") >= min_group_size) & (F.col("rank") % spacing == 0))
+    return sorted(cuts.collect(), key=operator.itemgetter(_GROUP, "rank"))
+
+
 def _cuts_passed(cuts: list[Row], position_type: StructType) -> Column:
     """How many cuts lie before the row's position, found by binary search."""
     as_json = f"[{','.join(cut['json'] for cut in cuts)}]"

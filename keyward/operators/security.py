@@ -56,29 +56,27 @@ def denial_bursts(decided: DataFrame, threshold: int, period: timedelta) -> Data
     A denial raises its caller's level when it is made and lowers it again just after the period. The level
     is then a running sum, whose cost does not depend on how many denials fall into one period.
     """
-    ts, step, level = F.col("ts"), F.col("step"), F.col("level")
-    denials = (
+    ts, expires, level = F.col("ts"), F.col("expires"), F.col("level")
+    steps = (
         decided.where(~F.col("allowed") & F.col("identity_id").isNotNull())
-        .groupBy("identity_id", "ts")
-        .agg(F.count_distinct("request_id").alias("n_denied"))
+        .select("identity_id", "ts", "request_id")
+        .distinct()
+        .withColumn("expires", F.explode(F.lit([False, True])))
+        .withColumn("ts", F.when(expires, ts + times.duration(period)).otherwise(ts))
     )
-    expires = F.col("expires")
-    steps = denials.withColumn("expires", F.explode(F.lit([False, True]))).select(
-        "identity_id",
-        F.when(expires, ts + times.duration(period)).otherwise(ts).alias("ts"),
-        "expires",
-        F.when(expires, -F.col("n_denied")).otherwise(F.col("n_denied")).alias("step"),
+    levels = ordered_groups(steps, ["identity_id"], ["ts", "expires", "request_id"]).scan(
+        level_before=sum_before(F.when(expires, -1).otherwise(1))
     )
-    levels = ordered_groups(steps, ["identity_id"], ["ts", "expires"]).scan(level=sum_before(step)).rows()
     return (
-        levels.where(~expires)
-        .withColumn("level", level + step)
+        levels.rows()
+        .where(~expires)
+        .withColumn("level", F.col("level_before") + 1)
         .groupBy("identity_id")
         .agg(
             F.max(level).alias("peak_denials"),
             F.min_by(ts, F.struct(-level, ts)).alias("peak_at"),
             F.min(F.when(level >= threshold, ts)).alias("first_alert_at"),
-            F.sum(step).alias("n_denied"),
+            F.count("*").alias("n_denied"),
         )
         .where(F.col("peak_denials") >= threshold)
     )

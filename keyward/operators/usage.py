@@ -13,8 +13,8 @@ from keyward.functions import keys, times
 from keyward.functions.measures import count_and_size, total
 from keyward.operators.access import allowed_requests, flag_granted, with_rule
 from keyward.operators.identities import known_identities
-from keyward.operators.keyed import lookup
 from keyward.policy import Policy
+from keyward.settings import SHUFFLE_PARTITIONS
 
 # HyperLogLog sketches with 2^15 registers take at most 32 KB and have a standard error near 0.6 percent.
 _SKETCH_PRECISION = 15
@@ -107,7 +107,7 @@ def cold_objects(
         .select("object_key", "size_bytes", F.extract(F.lit("DAY"), age).alias("age_days"))
     )
     used = allowed_requests(requests, identities, policy).select("object_key").distinct()
-    cold = with_rule(lookup(old, used, "object_key", "left_anti"), policy)
+    cold = with_rule(old.join(used, "object_key", "left_anti"), policy)
     return cold.select("object_key", "rule_id", "owner_id", "size_bytes", "age_days")
 
 
@@ -185,7 +185,7 @@ def approx_hot_keys(requests: DataFrame, share: float) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1: {share}")
     n_tracked = F.lit(math.ceil(16 / share))
-    n_mergers = math.isqrt(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_mergers = math.isqrt(SHUFFLE_PARTITIONS.of(requests.sparkSession))
     merged = (
         requests.where(F.col("object_key").isNotNull())
         .select("object_key", (F.spark_partition_id() % n_mergers).alias("merger"))

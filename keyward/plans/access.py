@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyward.operators import access
 from keyward.plans.inputs import DEFAULT_CALLER, Inputs
@@ -36,12 +34,7 @@ def permitted_objects(
 ) -> DataFrame:
     """List, for each action, the objects on which one caller may take it."""
     inputs = Inputs(spark, data_dir)
-    objects = inputs.objects.drop("content_tag")
-    per_action = (
-        access.permitted_objects(objects, inputs.policy, caller, action).select(F.lit(action).alias("action"), "*")
-        for action in actions
-    )
-    return reduce(DataFrame.unionByName, per_action)
+    return access.permitted_actions(inputs.objects.drop("content_tag"), inputs.policy, caller, actions)
 
 
 def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:

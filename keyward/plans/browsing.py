@@ -53,9 +53,9 @@ def search_objects(
 def folder_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precompute the folder tree with recursive sizes and child counts, so any folder shows at once.
 
-    Publishes `folder_index`.
+    Publishes `folder_index`. Its files are sorted, so that looking up one folder skips most of each.
     """
-    index = folders.folder_index(Inputs(spark, data_dir).objects)
+    index = folders.folder_index(Inputs(spark, data_dir).objects).sortWithinPartitions("folder")
     return Outputs(spark, output_dir).publish("folder_index", index)
 
 

@@ -12,15 +12,21 @@ class Setting:
     """An integer that `spark.conf.set` or `--conf` can override."""
 
     name: str
-    default: int
+    default: int | Setting
 
     def of(self, spark: SparkSession) -> int:
         """The value in this session."""
-        return int(spark.conf.get(self.name, str(self.default)))
+        default = self.default.of(spark) if isinstance(self.default, Setting) else self.default
+        return int(spark.conf.get(self.name, str(default)))
 
 
-# Ordered work on a group with more rows than this is spread over several tasks.
-SLICE_ROWS = Setting("spark.keyward.sliceRows", 100_000)
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+# Ordered work on a group is spread over several tasks if the group has at least this many rows...
+HOT_GROUP_ROWS = Setting("spark.keyward.hotGroupRows", 50_000)
+
+# ...and at least one in this many of all rows, which by default is more than one task's fair share.
+HOT_GROUP_ONE_IN = Setting("spark.keyward.hotGroupOneIn", SHUFFLE_PARTITIONS)
 
 # A graph that distributed passes have shrunk to this many edges is finished within one task.
 REMAINDER_EDGES = Setting("spark.keyward.remainderEdges", 100_000)

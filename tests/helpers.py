@@ -61,7 +61,8 @@ LOG_START = datetime(2025, 3, 3)
 # These make small tables take the paths of large ones: shuffle joins, sliced groups, every graph pass.
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.keyward.sliceRows": "3",
+    "spark.keyward.hotGroupRows": "8",
+    "spark.keyward.hotGroupOneIn": "1000",
     "spark.keyward.remainderEdges": "0",
     "spark.keyward.partsPerCompaction": "3",
 }
@@ -72,7 +73,7 @@ def at(minutes):
     return LOG_START + timedelta(minutes=minutes)
 
 
-def request(request_id, minutes, identity_id, action, key, size=None, delay=0):
+def logged(request_id, minutes, identity_id, action, key, size=None, delay=0):
     """A row of the access log that arrived `delay` minutes after it was made."""
     return ROW_TYPES["requests"](request_id, at(minutes), identity_id, action, key, size, at(minutes + delay))
 

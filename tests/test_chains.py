@@ -10,7 +10,7 @@ from keyward.operators.identities import abusive_identities
 from keyward.plans.inputs import Inputs
 from keyward.plans.security import collaboration_groups, trace_abusive_uploads
 from tests import awkward, brute_force
-from tests.helpers import at, bag, directory, read_tables, request, session_settings, write_tables
+from tests.helpers import at, bag, directory, logged, read_tables, session_settings, write_tables
 
 each_job = pytest.mark.parametrize(
     ("job", "by_hand"),
@@ -20,7 +20,7 @@ each_job = pytest.mark.parametrize(
 
 def write_log(folder, events, abusive):
     """Tables for `(identity_id, action, file name)` events that are a minute apart."""
-    requests = [request(n, n, who, action, f"open/{name}") for n, (who, action, name) in enumerate(events)]
+    requests = [logged(n, n, who, action, f"open/{name}") for n, (who, action, name) in enumerate(events)]
     identities = directory(*{who for who, _, _ in events}, abusive=abusive)
     return write_tables(folder, access_rules=awkward.RULES, identities=identities, requests=requests)
 

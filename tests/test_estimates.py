@@ -8,7 +8,7 @@ import pytest
 from keyward.operators.usage import trailing_distinct_counts
 from keyward.plans.usage import approx_active_identities, approx_hot_keys, approx_size_percentiles
 from tests import brute_force
-from tests.helpers import published, read_tables, request, write_tables
+from tests.helpers import logged, published, read_tables, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -71,5 +71,5 @@ def test_hot_keys_among_more_keys_than_the_sketch_holds(spark, tmp_path):
     def key(number):
         return "just hot" if number % 500 == 0 else "just not" if number % 1020 == 1 else f"rare-{number}"
 
-    requests = [request(number, 0, None, None, key(number)) for number in range(100_000)]
+    requests = [logged(number, 0, None, None, key(number)) for number in range(100_000)]
     assert_hot_keys_are_found(spark, write_tables(tmp_path, requests=requests))

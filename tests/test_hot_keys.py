@@ -43,7 +43,7 @@ def scanned_by_hand(rows):
             yield *row, sum(earlier), earlier[-1] if earlier else None, later[0] if later else None
 
 
-@pytest.mark.parametrize("slice_rows", [1, 7, 64, 100_000])
+@pytest.mark.parametrize("hot_rows", [1, 28, 130, 100_000])
 @pytest.mark.parametrize(
     ("position_type", "position"),
     [
@@ -51,14 +51,14 @@ def scanned_by_hand(rows):
         ("string", lambda number: '😀ｚé"\\'[number % 5] + str(number)),
     ],
 )
-def test_scans_are_exact_wherever_the_cuts_fall(spark, slice_rows, position_type, position):
-    draw = random.Random(slice_rows)
+def test_scans_are_exact_wherever_the_cuts_fall(spark, hot_rows, position_type, position):
+    draw = random.Random(hot_rows)
     rows = [("hot", None, 5), (None, None, None)]
     for number in range(400):
         key = draw.choice(["hot", "hot", None, "warm", f"cold-{number}"])
         rows.append((key, position(number), draw.choice([None] * 9 + [-number])))
     table = spark.createDataFrame(rows, f"key string, position {position_type}, value bigint")
-    with session_settings(spark, {"spark.keyward.sliceRows": str(slice_rows)}):
+    with session_settings(spark, {"spark.keyward.hotGroupRows": str(hot_rows), "spark.keyward.hotGroupOneIn": "999"}):
         assert bag(scan_all(ordered_groups(table, ["key"], ["position"]))) == bag(scanned_by_hand(rows))
 
 
@@ -71,16 +71,22 @@ def test_scans_are_exact_in_slices_too_long_for_the_window_buffer(spark):
 
 def test_no_task_scans_much_of_a_hot_group(spark):
     rows = with_hot_key(spark, 90_000).withColumn("value", F.lit(1))
-    with session_settings(spark, EAGER_SKEW_HANDLING | {"spark.keyward.sliceRows": "1000"}):
+    with session_settings(spark, EAGER_SKEW_HANDLING | {"spark.keyward.hotGroupRows": "1000"}):
         scanned = scan_all(ordered_groups(rows, ["key"], ["id"])).withColumn("task", F.spark_partition_id())
         hot = [row for row in scanned.collect() if row.key == 0]
     assert sorted(row.sum for row in hot) == list(range(30_000))
     assert max(map(len, grouped(hot, lambda row: row.task).values())) < 6_000
 
 
+def test_groups_within_a_fair_share_are_left_whole(spark):
+    rows = spark.range(20_000).withColumns({"key": F.col("id") % 20, "value": F.lit(1)})
+    with session_settings(spark, {"spark.keyward.hotGroupRows": "100"}):
+        assert "Join" not in final_plan(scan_all(ordered_groups(rows, ["key"], ["id"])))
+
+
 def test_numbering_spreads_a_whole_table(spark):
     rows = spark.range(5_000).withColumn("falling", -F.col("id"))
-    with session_settings(spark, EAGER_SKEW_HANDLING | {"spark.keyward.sliceRows": "200"}):
+    with session_settings(spark, EAGER_SKEW_HANDLING | {"spark.keyward.hotGroupRows": "200"}):
         result = numbered(rows, ["falling"], "number").withColumn("task", F.spark_partition_id()).collect()
     assert all(row.number == 5_000 - row.id for row in result)
     assert len({row.task for row in result}) > 8

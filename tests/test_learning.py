@@ -12,7 +12,7 @@ import pytest
 from keyward.learning.roles import SHARES
 from keyward.plans import learning
 from tests import awkward, brute_force
-from tests.helpers import bag, directory, published, read_tables, request, write_tables
+from tests.helpers import bag, directory, logged, published, read_tables, write_tables
 
 CUTOFF = datetime(2025, 3, 24)
 WEEK = timedelta(days=7)
@@ -98,7 +98,7 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, sample, samp
 
 def test_the_forecast_keeps_a_peak_that_comes_every_week(spark, tmp_path):
     hours = [*range(3 * 168), *[30, 30 + 168, 30 + 2 * 168] * 20]
-    requests = [request(number, 60 * hour, None, "read", "open/a") for number, hour in enumerate(hours)]
+    requests = [logged(number, 60 * hour, None, "read", "open/a") for number, hour in enumerate(hours)]
     data_dir = write_tables(tmp_path, access_rules=awkward.RULES, requests=requests)
     forecast = learning.forecast_request_load(spark, data_dir)
     assert all(row.forecast == pytest.approx(row.week_before) for row in forecast.collect())
@@ -131,7 +131,7 @@ def test_roles_are_settled(spark, request, tables, output_dir):
 def test_rare_profiles_get_roles_of_their_own(spark, tmp_path, output_dir, n_unlike):
     users = [f"u{number}" for number in range(300)]
     made = [(user, "read") for user in users] + [(users[n], "write") for n in range(n_unlike) for _ in range(200 + n)]
-    requests = [request(number, 0, user, action, "open/a") for number, (user, action) in enumerate(made)]
+    requests = [logged(number, 0, user, action, "open/a") for number, (user, action) in enumerate(made)]
     data_dir = write_tables(tmp_path, access_rules=awkward.RULES, identities=directory(*users), requests=requests)
     assert_roles_are_settled(spark, data_dir, output_dir)
 
@@ -157,7 +157,7 @@ def office_dir(tmp_path_factory):
         access_rules=awkward.RULES,
         identities=directory(*users),
         objects=[*objects, ("view/handbook/index", 1)],
-        requests=[request(number, day * DAY_MINUTES, *rest) for number, (day, *rest) in enumerate(made)],
+        requests=[logged(number, day * DAY_MINUTES, *rest) for number, (day, *rest) in enumerate(made)],
     )
 
 

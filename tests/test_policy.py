@@ -12,7 +12,7 @@ from keyward.operators import access, browsing, records
 from keyward.plans.access import access_audit
 from keyward.plans.inputs import Inputs
 from keyward.sources.tables import MAX_CONFIGURATION_ROWS, load_policy
-from tests.helpers import bag, directory, frame, request, write_tables
+from tests.helpers import bag, directory, frame, logged, write_tables
 
 # The roots of the usual policy, in rule order.
 OPEN = "media-readwritedelete"
@@ -31,7 +31,7 @@ def usual(spark, sample_dir):
 
 def decide(spark, policy, attempts):
     """The decided rows for `(identity_id, action, key)` attempts, in the same order."""
-    requests = frame(spark, "requests", [request(number, 0, *each) for number, each in enumerate(attempts)])
+    requests = frame(spark, "requests", [logged(number, 0, *each) for number, each in enumerate(attempts)])
     decided = access.authorize_requests(requests, frame(spark, "identities", USERS), policy)
     return sorted(decided.collect(), key=lambda row: row.request_id)
 

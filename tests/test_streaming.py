@@ -16,7 +16,7 @@ from keyward.streaming.decisions import HourlyDecisions
 from keyward.streaming.first_reads import UploadFirstReads
 from keyward.streaming.replicas import LiveRecords
 from tests import brute_force
-from tests.helpers import arrow_table, at, bag, request, stopping_after_writes
+from tests.helpers import arrow_table, at, bag, logged, stopping_after_writes
 
 
 class Inbox:
@@ -112,7 +112,7 @@ def test_hourly_counts(spark, run_with_a_stop, awkward_tables, output_dir):
 
 def test_hourly_counts_do_not_pass_over_files_that_come_out_of_order(run, inbox):
     for minutes in (600, 610, 0):
-        inbox.deliver([request(minutes, minutes, "id-1", "read", "open/a")])
+        inbox.deliver([logged(minutes, minutes, "id-1", "read", "open/a")])
     with pytest.raises(RuntimeError, match="1 rows came too far out of order"):
         run(streams.stream_hourly_decisions)
 
@@ -132,22 +132,22 @@ def test_first_reads(spark, run_with_a_stop, awkward_tables, output_dir):
 
 
 def test_a_late_row_joins_two_sessions(run, inbox):
-    inbox.deliver([request(1, 0, "id-1", "write", "open/a", 5), request(2, 60, "id-1", "read", "shut/a")])
+    inbox.deliver([logged(1, 0, "id-1", "write", "open/a", 5), logged(2, 60, "id-1", "read", "shut/a")])
     assert run(streams.stream_activity_sessions).count() == 2
-    inbox.deliver([request(3, 30, "id-1", "read", "open/a", delay=9_000)])
+    inbox.deliver([logged(3, 30, "id-1", "read", "open/a", delay=9_000)])
     assert bag(run(streams.stream_activity_sessions)) == bag([("id-1", at(0), at(60), 3, 1, 5)])
 
 
 def test_a_read_may_arrive_before_its_write_and_be_overtaken(run, inbox):
-    inbox.deliver([request(1, 20, "id-2", "read", "open/a")])
-    inbox.deliver([request(2, 0, "id-1", "write", "open/a", delay=30)])
+    inbox.deliver([logged(1, 20, "id-2", "read", "open/a")])
+    inbox.deliver([logged(2, 0, "id-1", "write", "open/a", delay=30)])
     assert bag(run(streams.stream_upload_first_read)) == bag([(2, "open/a", 1, "id-2", 20 * 60_000_000)])
-    inbox.deliver([request(3, 10, "id-10", "read", "open/a", delay=60)])
+    inbox.deliver([logged(3, 10, "id-10", "read", "open/a", delay=60)])
     assert bag(run(streams.stream_upload_first_read)) == bag([(2, "open/a", 3, "id-10", 10 * 60_000_000)])
 
 
 def test_an_alert_shows_while_the_query_keeps_running(spark, awkward_dir, inbox, output_dir):
-    inputs, deletes = Inputs(spark, awkward_dir), [request(n, n, "id-1", "delete", f"open/{n}") for n in (1, 4, 9)]
+    inputs, deletes = Inputs(spark, awkward_dir), [logged(n, n, "id-1", "delete", f"open/{n}") for n in (1, 4, 9)]
     alerts = MassDeleteAlerts(spark, output_dir, interval="100 milliseconds")
     alerts.start(stream_table(spark, inbox.folder, "requests", 10), inputs.identities, inputs.policy, min_keys=3)
     try:
