@@ -11,6 +11,7 @@ WITH steps AS (
 )
 SELECT owner_id, coalesce(sum(held) FILTER (step = 0), 0)::BIGINT AS opening_bytes,
        sum(growth)::BIGINT AS closing_bytes, greatest(opening_bytes, max(balance))::BIGINT AS peak_bytes,
-       sum(held::HUGEINT * micros) / 3600000000 AS byte_hours
+       -- By way of text, which unlike the direct cast gives the nearest double.
+       sum(held::HUGEINT * micros)::VARCHAR::DOUBLE / 3600000000 AS byte_hours
 FROM balances
 GROUP BY owner_id

@@ -20,6 +20,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress so well that their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
     # An hour or two of request ids is more streaming state than the heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -57,7 +57,8 @@ def mass_deletes(deletes: DataFrame, min_keys: int) -> DataFrame:
     """The alerts in a table of allowed deletes. Repeated rows count once."""
     window = F.window("ts", f"{WINDOW.seconds} seconds", f"{SLIDE.seconds} seconds")
     return (
-        deletes.distinct()
+        deletes.select("request_id", "ts", "identity_id", "object_key")
+        .distinct()
         .withColumn("window", window)
         .groupBy("identity_id", F.col("window.start").alias("window_start"))
         .agg(

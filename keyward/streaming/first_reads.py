@@ -38,8 +38,7 @@ class UploadFirstReads(TimelyTable):
             if span is None:
                 return
             nearby = journal.during(span.widened(horizon, horizon), through=batch_no)
-            is_touched = span.widened(horizon, timedelta(0)).holds("ts")
-            table.upsert(batch_no, first_reads(nearby, horizon).where(is_touched).drop("ts"))
+            table.upsert(batch_no, _first_reads(nearby, horizon).where(F.col("batch_no") == batch_no))
 
         is_transfer = F.col("action").isin("read", "write") & keys.is_file()
         self._each_batch(self._divert_late(requests).where(is_transfer), update)
@@ -53,19 +52,19 @@ class UploadFirstReads(TimelyTable):
         return UpsertTable(self.spark, f"{self.folder}/first_reads", schema, ["request_id"])
 
 
-def first_reads(transfers: DataFrame, horizon: timedelta) -> DataFrame:
-    """The matches in a table of allowed reads and writes, with each write's `ts`. Repeated rows count once.
+def _first_reads(transfers: DataFrame, horizon: timedelta) -> DataFrame:
+    """The matches among journalled reads and writes, each with the `batch_no` that brought its later half.
 
     The match is the key's next read unless the writer made it. In that case it is the first read that follows
     a read by someone else, which is where the writer's own run of reads ends.
     """
     is_read, next_is_other = F.col("is_read"), F.col("next_read.identity_id") != F.col("identity_id")
-    events = transfers.select(
+    events = transfers.groupBy(
         "object_key", "ts", (F.col("action") == "read").alias("is_read"), "request_id", "identity_id"
-    ).distinct()
+    ).agg(F.min("batch_no").alias("batch_no"))
     timeline = (
         ordered_groups(events, ["object_key"], ["ts", "is_read", "request_id"])
-        .scan(next_read=first_after(F.when(is_read, F.struct("ts", "request_id", "identity_id"))))
+        .scan(next_read=first_after(F.when(is_read, F.struct("ts", "request_id", "identity_id", "batch_no"))))
         .scan(next_new_reader=first_after(F.when(is_read & next_is_other, F.col("next_read"))))
     )
     candidate = F.when(next_is_other, F.col("next_read")).otherwise(F.col("next_new_reader"))
@@ -75,10 +74,10 @@ def first_reads(transfers: DataFrame, horizon: timedelta) -> DataFrame:
         .withColumn("match", F.when(candidate["ts"] <= F.col("ts") + times.duration(horizon), candidate))
         .select(
             "request_id",
-            "ts",
             "object_key",
             F.col("match.request_id").alias("read_request_id"),
             F.col("match.identity_id").alias("reader_id"),
             times.micros_between(F.col("ts"), F.col("match.ts")).alias("delay_micros"),
+            F.greatest("batch_no", "match.batch_no").alias("batch_no"),
         )
     )

@@ -37,7 +37,7 @@ class Span(NamedTuple):
 
 
 class Journal:
-    """Batches of events. It knows the span of each, and opens only those that a lookup can concern."""
+    """Events with their `batch_no`. It knows each batch's span, and opens only those that a lookup can concern."""
 
     def __init__(self, spark: SparkSession, path: str, time_column: str):
         self._batches = PartedTable(spark, path)
@@ -48,12 +48,12 @@ class Journal:
         """Store a batch, once, and return its events and their span, which is None if there are none."""
         stored = self._batches.add(batch_no, events.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
         self._measure([number for number in self._batches.numbers if number not in self._spans])
-        return stored.drop("batch_no"), self._spans[batch_no]
+        return stored, self._spans[batch_no]
 
     def during(self, span: Span, through: int) -> DataFrame:
         """The events in the span, from the batches up to number `through`."""
         numbers = [no for no, held in self._spans.items() if no <= through and held and held.overlaps(span)]
-        return self._batches.read(numbers).where(span.holds(self._time_column)).drop("batch_no")
+        return self._batches.read(numbers).where(span.holds(self._time_column))
 
     def _measure(self, numbers: list[int]) -> None:
         """Find the spans of the given batches: the newest or, after a restart, all."""

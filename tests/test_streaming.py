@@ -67,6 +67,10 @@ def in_arrival_order(tables):
     return sorted(tables["requests"], key=lambda row: row.received_at)
 
 
+def in_random_order(tables):
+    return tables["requests"]
+
+
 def late_rows(tables):
     return bag(filter(brute_force.is_late, tables["requests"]))
 
@@ -125,8 +129,9 @@ def test_mass_delete_alerts_in_any_order(spark, run_with_a_stop, awkward_tables,
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_first_reads(spark, run_with_a_stop, awkward_tables, output_dir):
-    table = run_with_a_stop(streams.stream_upload_first_read, in_arrival_order(awkward_tables), n_writes=1)
+@pytest.mark.parametrize("deliveries", [in_arrival_order, in_random_order])
+def test_first_reads(spark, run_with_a_stop, awkward_tables, output_dir, deliveries):
+    table = run_with_a_stop(streams.stream_upload_first_read, deliveries(awkward_tables), n_writes=1)
     assert bag(table) == bag(brute_force.first_reads(awkward_tables))
     assert bag(UploadFirstReads(spark, output_dir).late_requests()) == late_rows(awkward_tables)
 
