@@ -48,7 +48,7 @@ class DailyInventory:
         through: date = date.max,
         days_per_step: int | None = None,
     ) -> None:
-        """Merge every batch up to the date `through` that is not done yet. A merged day is not read again.
+        """Merge every batch up to the date `through` that is not done yet. A day is merged only once.
 
         A backlog is worked off in one pass over its requests, or in steps of `days_per_step` days to limit
         what a stop can cost. `objects` is the opening listing, which only the first run reads.
@@ -74,7 +74,7 @@ class DailyInventory:
         arrived = changes.where(batch_date.between(days[0], days[-1]) & batch_date.isin(days))
         arrived = materialize(arrived.distinct(), "arrivals")
         opening = self._ledger.read([previous]).orderBy(batch_date.desc()).limit(1).select("n_objects", "size_bytes")
-        self._ledger.add(previous + 1, ledger_rows(self._entries.read(), opening, arrived, days))
+        self._ledger.add(previous + 1, _ledger_rows(self._entries.read(), opening, arrived, days))
         self._entries.upsert(previous + 1, latest_per_key(arrived.drop("batch_date"), "object_key", CHANGE_ORDER))
         return days
 
@@ -83,7 +83,7 @@ def _dates(rows: DataFrame) -> set[date]:
     return {row.batch_date for row in rows.select("batch_date").distinct().collect()}
 
 
-def ledger_rows(stored: DataFrame, opening: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame:
+def _ledger_rows(stored: DataFrame, opening: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame:
     """What merging the `arrived` entries day by day into the `stored` ones does to the `opening` totals.
 
     A change is stale if an earlier batch has already brought a later change of its key.
