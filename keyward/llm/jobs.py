@@ -15,6 +15,7 @@ from keyward.llm import (
     quality_rules,
     sharding,
     simhash,
+    toxicity,
 )
 from keyward.llm.tables import in_fold, read_corpus_table, tokenizer_file
 from keyward.sources.outputs import Outputs
@@ -59,6 +60,14 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score each document for toxicity, having learned from the labels of three quarters of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def shuffled_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 8, seed: int = 0
 ) -> DataFrame:
