@@ -14,8 +14,11 @@ def _fold_batch(texts: pd.Series) -> pd.Series:
 def folded(text: Column) -> Column:
     """The text in Unicode NFC, lower-cased with no regard to locale.
 
-    Spark has no normalization function, so text beyond ASCII goes through a Pandas UDF. ASCII text, the
-    usual case, is folded in the JVM and is not sent to Python.
+    Spark has no normalization function, so this is a Pandas UDF. For text that `is_ascii`, `lower` does the same.
     """
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return F.coalesce(F.pandas_udf(_fold_batch, "string")(beyond_ascii), F.lower(text))
+    return F.pandas_udf(_fold_batch, "string")(text)
+
+
+def is_ascii(text: Column) -> Column:
+    """Whether the text has ASCII characters only."""
+    return F.octet_length(text) == F.length(text)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 Text = Column | str
 
+_MAX_PUSHED_PREFIXES = 16
+
 
 def _column(text: Text) -> Column:
     return F.col(text) if isinstance(text, str) else text
@@ -43,6 +45,15 @@ def starts_with_any(prefixes: Iterable[str], key: Text = "object_key") -> Column
     return reduce(operator.or_, (_column(key).startswith(prefix) for prefix in prefixes), F.lit(False))
 
 
+def may_start_with(prefixes: Iterable[str], key: Text = "object_key") -> Column:
+    """Like `starts_with_any`, but many prefixes are shortened until few remain, so other keys may pass too."""
+    shortened = set(prefixes)
+    while len(shortened) > _MAX_PUSHED_PREFIXES:
+        length = max(map(len, shortened)) - 1
+        shortened = {prefix[:length] for prefix in shortened}
+    return starts_with_any(sorted(shortened), key)
+
+
 def root(key: Text = "object_key") -> Column:
     """The first segment."""
     return F.substring_index(key, "/", 1)

@@ -38,7 +38,7 @@ def permitted_actions(objects: DataFrame, policy: Policy, caller: str | None, ac
     prefixes = {prefix for action in actions for prefix in policy.prefixes(caller, action)}
     permitted = (F.when(policy.permits_caller(caller, action, key), action) for action in dict.fromkeys(actions))
     return (
-        objects.where(keys.starts_with_any(sorted(prefixes)))
+        objects.where(keys.may_start_with(prefixes))
         .select(F.explode(F.array(*permitted)).alias("action"), "*")
         .where(F.col("action").isNotNull())
     )

@@ -16,6 +16,7 @@ from keyward.operators.identities import attribute_auth_events, known_identities
 from keyward.operators.keyed import lookup
 from keyward.operators.ordered import numbered
 from keyward.policy import Policy
+from keyward.sources.workspace import materialize
 
 
 def require_folder(prefix: str) -> str:
@@ -97,7 +98,7 @@ def answer_listing_requests(
 ) -> DataFrame:
     """Each request to list a folder, with the folder's child counts and size, or nulls if it is denied.
 
-    Every folder is summarized once, however often it is asked for.
+    Only the folders asked for are summarized, and each of them once.
     """
     asked = requests.where((F.col("action") == "read") & keys.is_marker())
     listings = (
@@ -106,7 +107,9 @@ def answer_listing_requests(
         .distinct()
     )
     figures = ["n_folders", "n_files", "size_bytes"]
-    folders = folder_index(objects.where(~keys.has_dot_segment())).withColumnRenamed("folder", "prefix")
+    # Once written, the folders asked for are known to be few, and the listing needs no shuffle to be matched to them.
+    wanted = materialize(asked.select(F.col("object_key").alias("folder")).distinct(), "asked-folders")
+    folders = folder_index(objects.where(~keys.has_dot_segment()), wanted).withColumnRenamed("folder", "prefix")
     return lookup(listings, folders.select("prefix", *figures), "prefix").withColumns(
         {name: F.when(F.col("allowed"), F.coalesce(name, F.lit(0))) for name in figures}
     )

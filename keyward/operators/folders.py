@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
-from keyward.functions.folding import folded
+from keyward.functions.folding import folded, is_ascii
 from keyward.functions.measures import count_size_and_time, total
 from keyward.operators.access import with_rule
 from keyward.operators.identities import flag_known_owner
@@ -37,11 +37,14 @@ def with_each_folder(rows: DataFrame, key: str = "object_key") -> DataFrame:
     )
 
 
-def folder_index(objects: DataFrame) -> DataFrame:
-    """Every folder with its parent, its depth, totals over all below it and counts of its direct children."""
-    name = F.col("name")
+def folder_index(objects: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Every folder with its parent, its depth, totals over all below it and counts of its direct children.
+
+    `only` may name the folders that are wanted, as distinct values of `folder`.
+    """
+    name, placed = F.col("name"), with_each_folder(objects)
     entries = (
-        with_each_folder(objects)
+        (placed if only is None else lookup(placed, only, "folder", "left_semi"))
         .groupBy("folder", F.when(keys.is_marker(name), name).alias("subfolder"), (name != "").alias("inside"))
         .agg(*count_size_and_time())
     )
@@ -118,7 +121,10 @@ def name_collisions(objects: DataFrame) -> DataFrame:
     `n_twins` counts the other files with the same `folded_key`. `shadows_folder` says that a folder needs
     that name too.
     """
-    names = objects.select("object_key", folded(F.col("object_key")).alias("folded_key"))
+    key = F.col("object_key")
+    # Only the few keys beyond ASCII need Python, and storing them spares them a second trip.
+    beyond_ascii = materialize(objects.where(~is_ascii(key)).select(key, folded(key).alias("folded_key")), "folded")
+    names = beyond_ascii.union(objects.where(is_ascii(key)).select(key, F.lower(key)))
     level, depth = F.col("level"), F.col("depth")
     path_to_level = F.call_function("substring_index", "folded_key", F.lit("/"), level)
     clashes = (

@@ -1,13 +1,16 @@
 """The access policy: which keys each rule governs and what it grants to whom.
 
 A policy is configuration. It is validated once and becomes literal column expressions, so deciding a row
-takes no join, and a filter for one caller reaches the Parquet scan as key prefixes.
+takes no join and the same time however many rules there are. A filter for one caller reaches the Parquet scan
+as key prefixes.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,6 +22,8 @@ from keyward.functions.accounts import require_usable_id
 # The actions a rule can grant. Reading covers listing as well as fetching.
 ACTIONS = ("read", "write", "delete")
 
+_NAMES_PER_BUCKET = 8
+
 
 class PolicyError(ValueError):
     """The rules or locations cannot be applied as they stand."""
@@ -61,11 +66,12 @@ class Rule:
         """All that the rule grants to anyone. Grants add up, so this is what an owner may do."""
         return frozenset((*self.authenticated_actions, *self.owner_actions))
 
-    def fits(self, key: Column) -> Column:
-        """Whether the key starts as this rule demands."""
-        in_root = key.startswith(f"{self.root}/")
-        owner_starts_at = len(self.root) + 2
-        return in_root & (F.locate("/", key, owner_starts_at) > owner_starts_at) if self.owner_scoped else in_root
+    @property
+    def grant_bits(self) -> int:
+        """A bit for each of the `ACTIONS` that everyone signed in may take, and above those the same for the owner."""
+        audiences = self.authenticated_actions, self.owner_actions
+        granted = (action in actions for actions in audiences for action in ACTIONS)
+        return sum(is_granted << bit for bit, is_granted in enumerate(granted))
 
 
 class Policy:
@@ -86,31 +92,23 @@ class Policy:
 
     def rule_id(self, key: Column) -> Column:
         """The rule that governs the key; null if none does."""
-        matched = F.when(keys.has_dot_segment(key), None)
-        for rule in self.rules:
-            matched = matched.when(rule.fits(key), rule.rule_id)
-        return matched.cast("bigint")
+        return self._of_rule(key, lambda rule: rule.rule_id)
 
     def owner_id(self, key: Column) -> Column:
         """The owner named in a key under an owner-scoped rule, whether or not that identity exists."""
-        is_scoped = keys.starts_with_any((f"{rule.root}/" for rule in self.rules if rule.owner_scoped), key)
+        is_scoped = _look_up({rule.root: 1 for rule in self.rules if rule.owner_scoped}, keys.root(key)).isNotNull()
         return F.when(is_scoped & ~keys.has_dot_segment(key), keys.owner_segment(key))
 
     def permits(self, caller: Column, action: Column, key: Column) -> Column:
         """Whether each row's caller, taken as a known identity, may take its action on its key. Never null."""
-        granted = F.when(keys.has_dot_segment(key), False)
-        for rule in self.rules:
-            if rule.authenticated_actions:
-                granted = granted.when(rule.fits(key) & action.isin(sorted(rule.authenticated_actions)), True)
-            if rule.owner_actions:
-                is_owner = key.startswith(F.concat(F.lit(f"{rule.root}/"), caller, F.lit("/")))
-                to_owner = action.isin(sorted(rule.owner_actions)) & is_owner
-                granted = granted.when(key.startswith(f"{rule.root}/"), to_owner)
-        return F.coalesce(granted, F.lit(False))
+        to_everyone = F.coalesce(*(F.when(action == name, 1 << bit) for bit, name in enumerate(ACTIONS)))
+        is_owner = key.startswith(F.concat(keys.root(key), F.lit("/"), caller, F.lit("/")))
+        sufficient = to_everyone * F.when(is_owner, 1 + (1 << len(ACTIONS))).otherwise(1)
+        return F.coalesce(self._of_rule(key, lambda rule: rule.grant_bits).bitwiseAND(sufficient) != 0, F.lit(False))
 
     def permits_caller(self, caller: str | None, action: str, key: Column) -> Column:
         """`permits` for one caller and action, in a form that Parquet scans can skip data by."""
-        return keys.starts_with_any(self.prefixes(caller, action), key) & self.rule_id(key).isNotNull()
+        return keys.may_start_with(self.prefixes(caller, action), key) & self.permits(F.lit(caller), F.lit(action), key)
 
     def prefixes(self, caller: str | None, action: str) -> list[str]:
         """The folders in which the caller may take the action on any key with a rule. A guest (None) has none."""
@@ -133,6 +131,15 @@ class Policy:
         """Whether the rule in the row's `rule_id` grants the action to a key's owner as such. Never null."""
         return _rule_among(self._granting(action, lambda rule: rule.owner_actions))
 
+    def _of_rule(self, key: Column, value: Callable[[Rule], int]) -> Column:
+        """A number for the rule that governs the key, found by the key's root; null if no rule does."""
+        unscoped, scoped = (
+            _look_up({rule.root: value(rule) for rule in self.rules if rule.owner_scoped == kind}, keys.root(key))
+            for kind in (False, True)
+        )
+        is_plain_path = key.contains("/") & ~keys.has_dot_segment(key)
+        return F.when(is_plain_path, F.coalesce(unscoped, F.when(keys.has_owner_segment(key), scoped)))
+
     def _granting(self, action: Column | str, granted: Callable[[Rule], Collection[str]]) -> Column:
         """The ids of the rules whose `granted` actions include the action."""
         if isinstance(action, str):
@@ -140,6 +147,15 @@ class Policy:
         return F.coalesce(*(F.when(action == name, self._granting(name, granted)) for name in ACTIONS))
 
 
+def _look_up(table: Mapping[str, int], name: Column) -> Column:
+    """The table's value for the name, or null. Spark searches a map from its start, so this hashes to a short one."""
+    buckets: list[dict[str, int]] = [{} for _ in range(len(table) // _NAMES_PER_BUCKET + 1)]
+    for text, value in table.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    bucket = (F.crc32(name) % len(buckets)).cast("int") if len(buckets) > 1 else 0
+    return F.from_json(F.lit(json.dumps(buckets)), "ARRAY<MAP<STRING, BIGINT>>")[bucket][name]
+
+
 def _rule_among(rule_ids: Column) -> Column:
     # Naming `rule_id` only once keeps the generated code small when Spark inlines it into a filter.
     return F.coalesce(F.array_contains(rule_ids, F.col("rule_id")), F.lit(False))

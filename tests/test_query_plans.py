@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from keyward import Policy, Rule
+from keyward.operators.access import flag_granted, permitted_objects
 from keyward.plans import access, browsing, inventory, usage
-from tests.helpers import final_plan, session_settings
+from tests.helpers import final_plan, frame, logged, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +52,27 @@ def test_rankings_are_cut_short_before_their_shuffle(spark, awkward_dir, job):
 @pytest.mark.usefixtures("as_at_scale")
 def test_the_directory_is_broadcast_only_when_spark_finds_it_small(spark, awkward_dir):
     assert "Broadcast" not in final_plan(access.authorize_requests(spark, awkward_dir))
+
+
+def test_a_thousand_rules_take_no_more_expressions_than_twenty(spark, awkward_dir):
+    def n_expressions(n_rules):
+        policy = Policy(Rule(n, f"area-{n}", n % 2 == 0, ["read"]) for n in range(n_rules))
+        requests = spark.read.parquet(f"{awkward_dir}/requests.parquet")
+        decided = flag_granted(permitted_objects(requests, policy, "id-1", "read"), policy)
+        return decided._jdf.queryExecution().analyzed().toJSON().count('"class"')
+
+    assert n_expressions(1_000) <= n_expressions(20)
+
+
+def test_each_of_a_thousand_rules_is_found_by_its_root(spark):
+    policy = Policy(Rule(n, f"área-{n}", n % 2 == 0, ["read"] * (n % 3 > 0)) for n in range(1_000))
+    requests = frame(spark, "requests", [logged(n, 0, "id-1", "read", f"área-{n}/id-2/a") for n in range(1_001)])
+    assert sorted(flag_granted(requests, policy).select("request_id", "rule_id", "owner_id", "granted").collect()) == [
+        *((n, n, None if n % 2 else "id-2", n % 3 > 0) for n in range(1_000)),
+        (1_000, None, None, False),
+    ]
+    assert permitted_objects(requests, policy, "id-1", "read").count() == 666
+
+
+def test_names_are_folded_before_their_clashes_are_looked_for(spark, awkward_dir):
+    assert "Python" not in final_plan(browsing.name_collisions(spark, awkward_dir))
