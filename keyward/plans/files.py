@@ -33,18 +33,19 @@ def read_objects(
     store_dir: str,
     output_dir: str | None = None,
     caller: str | None = DEFAULT_CALLER,
+    chunk_bytes: int = object_store.CHUNK_BYTES,
 ) -> DataFrame:
     """Fetch from a store every file that one caller may read, and report each one's length and checksum.
 
-    Publishes `bodies`, each file's content with its key. Folders that are closed to the caller are not even
-    listed, and no denied file is opened.
+    Publishes `bodies`, each file's content in numbered chunks with its key. Folders that are closed to the caller
+    are not even listed, and no denied file is opened.
     """
     policy, store = Inputs(spark, data_dir).policy, FolderStore.at(spark, store_dir)
     with intermediates(spark):
         listing = object_store.scan_objects(spark, store, policy.prefixes(caller, "read"))
-        fetched = object_store.fetch_bodies(access.permitted_objects(listing, policy, caller, "read"), store)
-        bodies = Outputs(spark, output_dir).publish("bodies", fetched)
-    return transfers.checksums(bodies).withColumnRenamed("body_bytes", "size_bytes")
+        permitted = access.permitted_objects(listing, policy, caller, "read")
+        chunks = Outputs(spark, output_dir).publish("bodies", object_store.fetch_bodies(permitted, store, chunk_bytes))
+    return chunks.select("object_key", "size_bytes", "body_sha256").dropna()
 
 
 def serve_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +83,8 @@ def export_owner_files(
 ) -> DataFrame:
     """Give each known user a ZIP archive of their own files, with a manifest of checksums.
 
-    Writes to `archives` and publishes `receipts`. A rerun on the same `output_dir` completes missing archives.
+    Writes a folder per owner to `archives`, with ZIP volumes and an index that names them, and publishes
+    `receipts`. A rerun on the same `output_dir` writes only what is missing or out of date.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     files = access.with_rule(inputs.bodies.where(keys.is_file()), inputs.policy)

@@ -1,8 +1,11 @@
-"""One ZIP archive per owner, with a manifest that proves it complete.
+"""One archive per owner, with a manifest that proves it complete.
 
-A manifest has one line per file, in byte order of the keys: the body's SHA-256, a space and the key. An owner
-with more than a volume's worth of data gets a multi-volume archive, written by as many tasks. Each volume then
-holds a share of the files and the next part of the manifest.
+An archive of any size is a folder with ZIP volumes and an index. Each volume holds a range of the owner's keys and
+a manifest of exactly those: one line per file, in byte order of the keys, with the body's SHA-256, a space and
+the key. The volumes' manifests in order are the owner's manifest. A large owner is written by many tasks.
+
+Volumes lie in a subfolder named after their edition, a fingerprint of all the owner's files. The index is written
+last and names the current volumes; any others are left over from earlier exports.
 """
 
 from __future__ import annotations
@@ -19,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyward.operators.keyed import flag_members, lookup
+from keyward.operators.keyed import lookup
 from keyward.operators.ordered import ordered_groups, sum_before
 from keyward.operators.transfers import checksums
 from keyward.sources.folder_store import FolderStore
 from keyward.sources.workspace import materialize
 
+INDEX_NAME = "INDEX.txt"
 MANIFEST_NAME = "MANIFEST.txt"
 VOLUME_BYTES = 256 << 20
 
@@ -34,28 +38,26 @@ _ARCHIVES_PER_READ_TASK = 5_000
 _RECEIPT = "owner_id STRING, n_files BIGINT, n_bytes BIGINT, manifest_sha256 STRING"
 
 # The kinds of item, in the order in which a volume's writer needs them.
-_FINGERPRINT, _FILE, _MANIFEST_LINE = range(3)
+_EDITION, _FILE, _MANIFEST_LINE = range(3)
 
 
 class _Item(NamedTuple):
-    """A volume's fingerprint, a file or a manifest line, on its way into that volume."""
+    """A volume's edition, a file or a manifest line, on its way into that volume."""
 
     owner_id: str
     volume_no: int
-    n_volumes: int
     kind: int
     object_key: str
     content: bytes
 
 
-def volume_name(owner_id: str, volume_no: int = 1, n_volumes: int = 1) -> str:
-    """The path of a volume. It is safe on any file system, and distinct for ids that differ in case.
+def archive_folder(owner_id: str) -> str:
+    """The folder of an owner's archive. It is safe on any file system, and distinct for ids that differ in case.
 
     Archives are dealt over 4,096 folders, since file systems limit or slow down very wide ones.
     """
     digest = hashlib.sha256(owner_id.encode()).hexdigest()
-    stem = f"{digest[:3]}/owner-{quote(owner_id, safe='')[:100]}-{digest[:24]}"
-    return f"{stem}.zip" if n_volumes == 1 else f"{stem}.{volume_no}-of-{n_volumes}.zip"
+    return f"{digest[:3]}/owner-{quote(owner_id, safe='')[:100]}-{digest[:24]}"
 
 
 def write_archives(
@@ -64,71 +66,73 @@ def write_archives(
     """Archive the `(owner_id, object_key, body)` rows of each `owner_id` in `recipients`.
 
     Returns each archive's number of files, their bytes, and the SHA-256 of its manifest as read back from it.
-
-    Each volume ends in a fingerprint of its owner's files. A volume that is already there with the right
-    fingerprint is kept, so a rerun writes only what is missing or out of date.
+    A volume that is already there and ends in the right edition is kept.
     """
     owned = files.where(F.col("owner_id").isNotNull())
-    hashed = materialize(checksums(owned, "owner_id"), "checksums")
-    owners = materialize(flag_members(_size_up(hashed, volume_bytes), recipients, "is_recipient"), "owners")
-    served = owners.where("is_recipient")
+    placed = materialize(_into_volumes(materialize(checksums(owned, "owner_id"), "checksums"), volume_bytes), "placed")
+    served = materialize(lookup(_size_up(placed), recipients, "owner_id", "left_semi"), "owners")
     store.make_root()
-    items = _fingerprints(served).union(_bodies(owned, owners)).union(_manifest_lines(hashed, served))
+    items = _editions(served).union(_bodies(owned, placed)).union(_manifest_lines(placed))
     volumes = (
         items.repartition("owner_id", "volume_no")
         .sortWithinPartitions("owner_id", "volume_no", "kind", "object_key")
         .mapInArrow(partial(_write_volumes, store), "name STRING")
     )
     n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, volumes.count() // _ARCHIVES_PER_READ_TASK)
-    return served.repartition(n_tasks, "owner_id").mapInArrow(partial(_issue_receipts, store), _RECEIPT)
+    return served.repartition(n_tasks, "owner_id").mapInArrow(partial(_seal_archives, store), _RECEIPT)
+
+
+def _volume_name(edition: str, volume_no: int) -> str:
+    return f"{edition}/volume-{volume_no:06d}.zip"
 
 
-def _size_up(hashed: DataFrame, volume_bytes: int) -> DataFrame:
-    """Each owner's totals, their number of volumes, and a hash of all their `contents`."""
-    n_files, n_bytes = F.count("*"), F.sum("body_bytes")
-    return hashed.groupBy("owner_id").agg(
-        n_files.alias("n_files"),
-        n_bytes.alias("n_bytes"),
-        F.least(F.ceil((n_bytes + n_files * _BYTES_PER_FILE) / volume_bytes), n_files).alias("n_volumes"),
-        F.bit_xor(F.xxhash64("object_key", "body_sha256")).alias("contents"),
+def _into_volumes(hashed: DataFrame, volume_bytes: int) -> DataFrame:
+    """Add each file's `volume_no`. No file weighs more than a volume, so the numbers have no gaps."""
+    weight = F.least(F.col("body_bytes") + _BYTES_PER_FILE, F.lit(volume_bytes))
+    weighed = ordered_groups(hashed, ["owner_id"], ["object_key"]).scan(before=sum_before(weight)).rows()
+    return weighed.withColumn("volume_no", F.expr(f"before DIV {volume_bytes} + 1")).drop("before")
+
+
+def _size_up(placed: DataFrame) -> DataFrame:
+    """Each owner's totals, number of volumes and `edition`."""
+    return placed.groupBy("owner_id").agg(
+        F.count("*").alias("n_files"),
+        F.sum("body_bytes").alias("n_bytes"),
+        F.max("volume_no").alias("n_volumes"),
+        F.format_string("%016x", F.bit_xor(F.xxhash64("object_key", "body_sha256", "volume_no"))).alias("edition"),
     )
 
 
-def _as_items(rows: DataFrame, kind: int, volume_no: Column, content: Column) -> DataFrame:
-    fields = {"kind": F.lit(kind), "volume_no": volume_no, "content": content.cast("binary")}
-    return rows.withColumns(fields).select(*_Item._fields)
+def _as_items(rows: DataFrame, kind: int, content: Column) -> DataFrame:
+    return rows.withColumns({"kind": F.lit(kind), "content": content.cast("binary")}).select(*_Item._fields)
 
 
-def _fingerprints(owners: DataFrame) -> DataFrame:
-    each_volume = F.explode(F.sequence(F.lit(1), "n_volumes"))
-    fingerprint = F.format_string("%016x", "contents")
-    return _as_items(owners.withColumn("object_key", F.lit("")), _FINGERPRINT, each_volume, fingerprint)
+def _editions(owners: DataFrame) -> DataFrame:
+    volumes = owners.withColumn("volume_no", F.explode(F.sequence(F.lit(1), "n_volumes")))
+    return _as_items(volumes.withColumn("object_key", F.lit("")), _EDITION, F.col("edition"))
 
 
-def _bodies(files: DataFrame, owners: DataFrame) -> DataFrame:
-    # Only the few large owners are looked up. Spark can broadcast those, so that bodies are shuffled just once.
-    large = materialize(owners.where(F.col("n_volumes") > 1).select("owner_id", "n_volumes"), "large-owners")
-    volume_no = F.pmod(F.xxhash64("object_key"), "n_volumes") + 1
-    return _as_items(lookup(files, large, "owner_id").fillna({"n_volumes": 1}), _FILE, volume_no, F.col("body"))
+def _bodies(files: DataFrame, placed: DataFrame) -> DataFrame:
+    # Only the files beyond a first volume are looked up. While Spark can broadcast those, bodies are shuffled once.
+    later = materialize(placed.where(F.col("volume_no") > 1).select("object_key", "volume_no"), "later-volumes")
+    return _as_items(lookup(files, later, "object_key").fillna({"volume_no": 1}), _FILE, F.col("body"))
 
 
-def _manifest_lines(hashed: DataFrame, owners: DataFrame) -> DataFrame:
-    lines = ordered_groups(hashed, ["owner_id"], ["object_key"]).scan(n_before=sum_before(F.lit(1))).rows()
-    volume_no = F.call_function("div", F.col("n_before") * F.col("n_volumes"), "n_files") + 1
-    line = F.concat("body_sha256", F.lit(" "), "object_key", F.lit("\n"))
-    return _as_items(lookup(lines, owners, "owner_id", "inner"), _MANIFEST_LINE, volume_no, line)
+def _manifest_lines(placed: DataFrame) -> DataFrame:
+    return _as_items(placed, _MANIFEST_LINE, F.concat("body_sha256", F.lit(" "), "object_key", F.lit("\n")))
 
 
 def _write_volumes(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make sure of each volume that has a fingerprint, as only recipients' volumes do, and give their names."""
+    """Make sure of each volume that has an edition, as only recipients' volumes do, and give their names."""
     items = (_Item(**row) for batch in batches for row in batch.to_pylist())
     names = []
-    for volume, contents in itertools.groupby(items, lambda item: (item.owner_id, item.volume_no, item.n_volumes)):
-        name, first = volume_name(*volume), next(contents)
-        if first.kind == _FINGERPRINT:
-            names.append(name)
-            if store.read(name, last=len(first.content)) != first.content:
-                _write_zip(store, name, contents, comment=first.content)
+    for (owner_id, volume_no), contents in itertools.groupby(items, lambda item: (item.owner_id, item.volume_no)):
+        first = next(contents)
+        if first.kind == _EDITION:
+            names.append(f"{archive_folder(owner_id)}/{_volume_name(first.content.decode(), volume_no)}")
+            comment = b"%s %d" % (first.content, volume_no)
+            if store.read(names[-1], last=len(comment)) != comment:
+                _write_zip(store, names[-1], contents, comment)
     yield pa.record_batch({"name": pa.array(names, pa.string())})
 
 
@@ -145,22 +149,30 @@ def _write_zip(store: FolderStore, name: str, items: Iterable[_Item], comment: b
                     manifest.writelines(line.content for line in run)
 
 
-def _issue_receipts(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seal_archives(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for owners in batches:
-        digests = [_manifest_digest(store, owner["owner_id"], owner["n_volumes"]) for owner in owners.to_pylist()]
+        digests = [_seal(store, **owner) for owner in owners.select(["owner_id", "edition", "n_volumes"]).to_pylist()]
         totals = owners.select(["owner_id", "n_files", "n_bytes"])
         yield totals.append_column("manifest_sha256", pa.array(digests, pa.string()))
 
 
-def _manifest_digest(store: FolderStore, owner_id: str, n_volumes: int) -> str:
-    """A SHA-256 can only be computed front to back, so this streams the parts in order, in constant memory."""
-    digest = hashlib.sha256()
-    for volume_no in range(1, n_volumes + 1):
+def _seal(store: FolderStore, owner_id: str, edition: str, n_volumes: int) -> str:
+    """Read the manifest back from all volumes, then write the index, and give the manifest's digest.
+
+    A SHA-256 can only be computed front to back, so this streams the parts in order, in constant memory.
+    """
+    folder, digest = archive_folder(owner_id), hashlib.sha256()
+    names = [_volume_name(edition, volume_no) for volume_no in range(1, n_volumes + 1)]
+    for name in names:
         with (
-            store.open(volume_name(owner_id, volume_no, n_volumes)) as file,
+            store.open(f"{folder}/{name}") as file,
             zipfile.ZipFile(file) as archive,
             archive.open(MANIFEST_NAME) as manifest,
         ):
             while chunk := manifest.read(1 << 20):
                 digest.update(chunk)
+    index = "".join(f"{name}\n" for name in names).encode()
+    if store.read(f"{folder}/{INDEX_NAME}") != index:
+        with store.create(f"{folder}/{INDEX_NAME}") as stream:
+            stream.write(index)
     return digest.hexdigest()

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from keyward.sources.paging import Pages, pages_for
 from keyward.sources.paths import qualified
 
 # Hadoop's names for file systems that Arrow knows under another.
@@ -32,19 +33,26 @@ class Entry(NamedTuple):
 
 
 class FolderStore:
-    """The files below one root on a mounted disk, HDFS or a cloud store."""
+    """The files below one root on a mounted disk, HDFS or a cloud store.
 
-    def __init__(self, file_system: fs.FileSystem, root: str):
+    Arrow lists a folder all at once. Given `pages`, a store that is not a disk is listed through those instead.
+    Symbolic links are passed over unless `follow_links` is set.
+    """
+
+    def __init__(self, file_system: fs.FileSystem, root: str, pages: Pages | None = None, follow_links: bool = False):
         self.file_system = file_system
         self._root = root.rstrip("/")
+        self._pages = pages
+        self._follow_links = follow_links
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> FolderStore:
+    def at(cls, spark: SparkSession, path: str, follow_links: bool = False) -> FolderStore:
         """The store at a path or URI, understood as Spark would understand it."""
         scheme, rest = qualified(spark, path).split(":", 1)
         if scheme == "file":
-            return cls(fs.LocalFileSystem(), rest)
-        return cls(*fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"))
+            return cls(fs.LocalFileSystem(), rest, follow_links=follow_links)
+        scheme = _ARROW_SCHEMES.get(scheme, scheme)
+        return cls(*fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}"), pages=pages_for(scheme))
 
     def exists(self) -> bool:
         """Whether the root is a folder."""
@@ -57,15 +65,18 @@ class FolderStore:
     def list(self, folder: str) -> Iterator[Entry]:
         """The direct children of a folder, which is empty or ends in a slash; none if it is missing.
 
-        A disk is read as a stream of names only, so that a folder of any width fits in memory.
+        A disk is read as a stream of names and a paged store a page at a time, so any width fits in memory.
         """
+        path = self.path(folder)
         if isinstance(self.file_system, fs.LocalFileSystem):
-            with suppress(FileNotFoundError, NotADirectoryError), os.scandir(self.path(folder)) as children:
+            with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as children:
                 for child in children:
-                    if not child.is_symlink():
+                    if self._follow_links or not child.is_symlink():
                         yield Entry(folder + child.name + ("/" if child.is_dir() else ""))
-        else:
-            for info in self.file_system.get_file_info(fs.FileSelector(self.path(folder), allow_not_found=True)):
+            return
+        selector = fs.FileSelector(path, allow_not_found=True)
+        for page in self._pages(path) if self._pages else [self.file_system.get_file_info(selector)]:
+            for info in page:
                 key = folder + info.base_name
                 yield _file_entry(key, info) if info.is_file else Entry(f"{key}/")
 
@@ -78,17 +89,23 @@ class FolderStore:
         """A file, for reading at any position."""
         return self.file_system.open_input_file(self.path(key))
 
-    def read(self, key: str, last: int | None = None) -> bytes | None:
-        """A file's bytes, or only the `last` so many; None if there is no such file."""
+    def open_if_present(self, key: str) -> pa.NativeFile | None:
+        """Like `open`, but None if there is no such file."""
         try:
-            with self.open(key) as file:
-                file.seek(0 if last is None else max(0, file.size() - last))
-                return file.read()
+            return self.open(key)
         except OSError:
             if self.describe(key) is None:
                 return None
             raise
 
+    def read(self, key: str, last: int | None = None) -> bytes | None:
+        """A small file's bytes, or only the `last` so many of any file; None if there is no such file."""
+        if (file := self.open_if_present(key)) is None:
+            return None
+        with file:
+            file.seek(0 if last is None else max(0, file.size() - last))
+            return file.read()
+
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears under its key only when whole, so a task may die or run twice."""

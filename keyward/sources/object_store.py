@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
@@ -16,8 +18,18 @@ from keyward.sources.workspace import materialize
 
 _LISTING = "object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 _ARROW_LISTING = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
-_BODIES = "object_key STRING, body BINARY"
-_ARROW_BODIES = pa.schema({"object_key": pa.string(), "body": pa.binary()})
+_CHUNKS = "object_key STRING, chunk_no BIGINT, chunk BINARY, size_bytes BIGINT, body_sha256 STRING"
+_ARROW_CHUNKS = pa.schema(
+    {
+        "object_key": pa.string(),
+        "chunk_no": pa.int64(),
+        "chunk": pa.binary(),
+        "size_bytes": pa.int64(),
+        "body_sha256": pa.string(),
+    }
+)
+
+CHUNK_BYTES = 1 << 20
 
 _FIRST_PASS_LOOKUPS = 256
 _BYTES_PER_TASK = 128 << 20
@@ -51,15 +63,24 @@ def scan_objects(
         pending, lookups = handed_back.repartition(min(n_tasks, n_pending), "object_key"), lookups_per_task
 
 
-def fetch_bodies(objects: DataFrame, store: FolderStore) -> DataFrame:
-    """`(object_key, body)` for each file of a listing, with a null body if the store no longer has it."""
-    files = objects.where(keys.is_file())
-    cost = F.sum(F.coalesce("size_bytes", F.lit(0)) + _BYTES_PER_OPENED_FILE)
-    n_tasks = (files.agg(cost).first()[0] or 0) // _BYTES_PER_TASK
-    spread = files.select("object_key").repartition(
-        max(objects.sparkSession.sparkContext.defaultParallelism, n_tasks), "object_key"
-    )
-    return spread.mapInArrow(partial(_fetch_batches, store), _BODIES)
+def fetch_bodies(objects: DataFrame, store: FolderStore, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Each file of a listing as `(object_key, chunk_no, chunk)` rows, numbered from 0, in constant memory.
+
+    A file's last row also has its `size_bytes` and `body_sha256`. An empty file is one empty chunk, and a file
+    that the store no longer has is one row of nulls.
+    """
+    if chunk_bytes < 1:
+        raise ValueError(f"a chunk must hold at least one byte: {chunk_bytes}")
+    files = spread_reads(objects.where(keys.is_file()), F.col("size_bytes"), ["object_key"])
+    return files.mapInArrow(partial(_fetch_batches, store, chunk_bytes), _CHUNKS)
+
+
+def spread_reads(reads: DataFrame, n_bytes: Column, columns: Sequence[str]) -> DataFrame:
+    """The named columns, dealt out over as many tasks as the bytes to be read for the rows call for."""
+    cost = F.sum(F.coalesce(n_bytes, F.lit(0)) + _BYTES_PER_OPENED_FILE)
+    n_tasks = (reads.agg(cost).first()[0] or 0) // _BYTES_PER_TASK
+    n_cores = reads.sparkSession.sparkContext.defaultParallelism
+    return reads.select(*columns).repartition(max(n_cores, n_tasks), *columns)
 
 
 def _list_batches(store: FolderStore, lookups: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +103,24 @@ def _explore(store: FolderStore, assigned: Iterable[str], lookups: int) -> Itera
                     yield entry
 
 
-def _fetch_batches(store: FolderStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bodies = ((key, store.read(key)) for key in _keys(batches))
-    return _batched(bodies, _ARROW_BODIES, lambda row: len(row[0]) + len(row[1] or b""))
+def _fetch_batches(store: FolderStore, chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (row for key in _keys(batches) for row in _fetch(store, key, chunk_bytes))
+    return _batched(chunks, _ARROW_CHUNKS, lambda row: len(row[0]) + len(row[2] or b""))
+
+
+def _fetch(store: FolderStore, key: str, chunk_bytes: int) -> Iterator[tuple]:
+    if (file := store.open_if_present(key)) is None:
+        yield key, None, None, None, None
+        return
+    with file:
+        digest, chunk = hashlib.sha256(), file.read(chunk_bytes)
+        for number in itertools.count():
+            digest.update(chunk)
+            if not (following := file.read(chunk_bytes)):
+                yield key, number, chunk, file.tell(), digest.hexdigest()
+                return
+            yield key, number, chunk, None, None
+            chunk = following
 
 
 def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:

@@ -4,7 +4,7 @@ import hashlib
 import os
 import zipfile
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -14,8 +14,9 @@ from pyspark import TaskContext
 from keyward.plans import files
 from keyward.sources import archives, object_store
 from keyward.sources.folder_store import FolderStore
-from tests import brute_force
-from tests.helpers import bag, frame, published
+from keyward.sources.paging import S3Pages
+from tests import awkward, brute_force
+from tests.helpers import bag, directory, frame, published, write_tables
 
 BODIES = {
     "top": b"no folder",
@@ -50,6 +51,13 @@ def store_dir(tmp_path_factory):
     return str(root)
 
 
+def rejoined(chunks):
+    """The `(key, body)` of each file in a table of chunks."""
+    by_key = brute_force.grouped(sorted(chunks.collect()), lambda row: row.object_key)
+    assert all([row.chunk_no for row in rows] == list(range(len(rows))) for rows in by_key.values())
+    return [(key, b"".join(row.chunk for row in rows)) for key, rows in by_key.items()]
+
+
 def test_a_scan_lists_every_file_and_follows_no_link(spark, store_dir, output_dir):
     expected = bag((*row, datetime(2025, 3, 9, 2, 30, 0, 123456)) for row in SIZES)
     assert bag(files.scan_objects(spark, store_dir, output_dir)) == expected
@@ -64,22 +72,48 @@ def test_work_that_tasks_hand_back_is_neither_lost_nor_doubled(spark, store_dir)
 def test_any_arrow_file_system_can_be_a_store(spark, store_dir):
     store = FolderStore(fs.SubTreeFileSystem(str(Path(store_dir).parent), fs.LocalFileSystem()), Path(store_dir).name)
     listing = object_store.scan_objects(spark, store, ["priv/", "view/", "missing/"])
-    assert bag(object_store.fetch_bodies(listing, store)) == bag(
+    assert bag(rejoined(object_store.fetch_bodies(listing, store))) == bag(
         row for row in BODIES.items() if row[0].startswith(("priv/", "view/"))
     )
 
 
+def test_a_wide_cloud_folder_is_listed_a_page_at_a_time(spark, store_dir):
+    class Client:
+        """Answers like S3 for a folder that holds a subfolder, its own marker and 25 files."""
+
+        n_calls = 0
+
+        def list_objects_v2(self, Bucket, Prefix, Delimiter, MaxKeys, ContinuationToken="0"):
+            self.n_calls += 1
+            names = {"wide/": ["", *map(str, range(25))], "wide/sub/": ["inner"]}[Prefix]
+            start, when = int(ContinuationToken), datetime(2025, 3, 9, tzinfo=timezone.utc)
+            return {
+                "Contents": [{"Key": Prefix + n, "Size": 7, "LastModified": when} for n in names[start:][:MaxKeys]],
+                "CommonPrefixes": [{"Prefix": "wide/sub/"}] * (start == 20),
+                "IsTruncated": start + MaxKeys < len(names),
+                "NextContinuationToken": str(start + MaxKeys),
+            }
+
+    client = Client()
+    store = FolderStore(fs.SubTreeFileSystem(store_dir, fs.LocalFileSystem()), "view/wide", S3Pages(lambda: client, 10))
+    assert (next(store.list("")).object_key, client.n_calls) == ("0", 1)
+    expected = [(key, 7, datetime(2025, 3, 9)) for key in (*map(str, range(25)), "sub/inner")]
+    assert bag(object_store.scan_objects(spark, store)) == bag(expected)
+
+
 def test_a_wrong_path_is_not_taken_for_an_empty_store(spark, tmp_path):
     assert files.scan_objects(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
         files.scan_objects(spark, str(tmp_path / "missing"))
 
 
-def test_a_caller_gets_exactly_the_readable_files(spark, awkward_dir, store_dir, output_dir):
+@pytest.mark.parametrize("chunk_bytes", [object_store.CHUNK_BYTES, 8])
+def test_a_caller_gets_exactly_the_readable_files(spark, awkward_dir, store_dir, output_dir, chunk_bytes):
     readable = [(key, body) for key, body in BODIES.items() if key not in UNREADABLE]
-    report = files.read_objects(spark, awkward_dir, store_dir, output_dir)
+    report = files.read_objects(spark, awkward_dir, store_dir, output_dir, chunk_bytes=chunk_bytes)
     assert bag(report) == bag((key, len(body), hashlib.sha256(body).hexdigest()) for key, body in readable)
-    assert bag(published(spark, output_dir, "bodies")) == bag(readable)
+    assert bag(rejoined(published(spark, output_dir, "bodies"))) == bag(readable)
+    assert published(spark, output_dir, "bodies").where(f"length(chunk) > {chunk_bytes}").isEmpty()
     assert files.read_objects(spark, awkward_dir, store_dir, caller=None).isEmpty()
 
 
@@ -97,7 +131,7 @@ def test_a_denied_file_is_never_opened(spark, awkward_dir, store_dir, monkeypatc
 def test_a_listed_file_that_is_gone_gets_a_null_body(spark, store_dir):
     listing = frame(spark, "objects", [("open/gone", 5), ("top/below-a-file",), ("view/wide",), ("open/", 0)])
     fetched = object_store.fetch_bodies(listing, FolderStore.at(spark, store_dir))
-    assert bag(fetched) == bag([("open/gone", None), ("top/below-a-file", None), ("view/wide", None)])
+    assert bag(fetched) == bag((key, *[None] * 4) for key in ("open/gone", "top/below-a-file", "view/wide"))
 
 
 def test_a_key_cannot_lead_out_of_the_store(spark, store_dir):
@@ -115,15 +149,19 @@ def test_a_file_is_written_whole_and_unchanged_or_not_at_all(spark, tmp_path):
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"whole.gz": b"as it is"}
 
 
+def manifest_of(bodies):
+    return "".join(f"{hashlib.sha256(body).hexdigest()} {key}\n" for key, body in bodies).encode()
+
+
 def unpack(output_dir, owner_id):
-    """The `(key, body)` files in all volumes of one owner's archive, and its manifest."""
-    folder, bodies, manifest = Path(output_dir, "archives"), [], b""
-    n_volumes = len(list(folder.glob(archives.volume_name(owner_id).replace(".zip", ".*"))))
-    for volume_no in range(1, n_volumes + 1):
-        with zipfile.ZipFile(folder / archives.volume_name(owner_id, volume_no, n_volumes)) as volume:
-            bodies += [(name, volume.read(name)) for name in volume.namelist() if name != archives.MANIFEST_NAME]
-            manifest += volume.read(archives.MANIFEST_NAME)
-    return sorted(bodies), manifest
+    """The `(key, body)` files in the volumes that an owner's index names, and their manifests in order."""
+    folder, bodies, manifest = Path(output_dir, "archives", archives.archive_folder(owner_id)), [], b""
+    for volume_name in (folder / archives.INDEX_NAME).read_text().splitlines():
+        with zipfile.ZipFile(folder / volume_name) as volume:
+            held = [(name, volume.read(name)) for name in volume.namelist() if name != archives.MANIFEST_NAME]
+            assert volume.read(archives.MANIFEST_NAME) == manifest_of(held)
+        bodies, manifest = bodies + held, manifest + manifest_of(held)
+    return bodies, manifest
 
 
 def assert_archives_hold(tables, report, output_dir):
@@ -132,7 +170,7 @@ def assert_archives_hold(tables, report, output_dir):
     assert {row.owner_id for row in report} == by_owner.keys() & brute_force.known(tables).keys()
     for row in report:
         own = sorted(by_owner[row.owner_id])
-        manifest = "".join(f"{hashlib.sha256(body).hexdigest()} {key}\n" for key, body in own).encode()
+        manifest = manifest_of(own)
         assert unpack(output_dir, row.owner_id) == (own, manifest)
         assert row.manifest_sha256 == hashlib.sha256(manifest).hexdigest()
 
@@ -145,7 +183,7 @@ def test_each_archive_holds_its_owners_files_and_manifest(
 ):
     report = files.export_owner_files(spark, awkward_dir, output_dir, volume_bytes).collect()
     assert_archives_hold(awkward_tables, report, output_dir)
-    assert (len(list(Path(output_dir, "archives").glob("*/*"))) > len(report)) == is_split
+    assert (len(list(Path(output_dir, "archives").rglob("*.zip"))) > len(report)) == is_split
 
 
 def test_tasks_that_die_halfway_leave_whole_archives(spark, awkward_dir, awkward_tables, output_dir, monkeypatch):
@@ -168,9 +206,27 @@ def test_tasks_that_die_halfway_leave_whole_archives(spark, awkward_dir, awkward
 
 def test_a_rerun_writes_only_missing_and_outdated_archives(spark, awkward_dir, awkward_tables, output_dir):
     files.export_owner_files(spark, awkward_dir, output_dir)
-    missing, outdated, *intact = sorted(Path(output_dir, "archives").glob("*/*"))
+    missing, outdated, *intact = sorted(Path(output_dir, "archives").rglob("*.zip"))
     missing.unlink()
     outdated.write_bytes(intact[0].read_bytes())
     written_at = [path.stat().st_mtime_ns for path in intact]
     assert_archives_hold(awkward_tables, files.export_owner_files(spark, awkward_dir, output_dir).collect(), output_dir)
     assert [path.stat().st_mtime_ns for path in intact] == written_at
+
+
+def test_small_and_large_owners_have_one_layout_and_old_volumes_are_not_current(spark, tmp_path, output_dir):
+    def export(n_large):
+        sizes = {"small": 10, "large": n_large}
+        bodies = [(f"priv/{owner}/{number}", b"x") for owner, size in sizes.items() for number in range(size)]
+        tables = {"access_rules": awkward.RULES, "identities": directory("small", "large"), "object_bodies": bodies}
+        files.export_owner_files(spark, write_tables(tmp_path / str(n_large), **tables), output_dir)
+        return [len(unpack(output_dir, owner)[0]) for owner in ("small", "large")]
+
+    def layout(owner):
+        folder = Path(output_dir, "archives", archives.archive_folder(owner))
+        return sorted(path.name for path in folder.rglob("*.*"))
+
+    assert export(17_000) == [10, 17_000]
+    assert layout("small") == ["INDEX.txt", "volume-000001.zip"]
+    assert layout("large") == ["INDEX.txt", "volume-000001.zip", "volume-000002.zip"]
+    assert export(3) == [10, 3]
