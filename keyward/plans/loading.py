@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyward.operators.identities import validate_directory
 from keyward.plans.inputs import Inputs
-from keyward.sources import request_log
+from keyward.sources import log_files, request_log
 from keyward.sources.outputs import Outputs
 from keyward.sources.workspace import intermediates
 
@@ -33,7 +33,7 @@ def ingest_request_log(spark: SparkSession, log_dir: str, output_dir: str | None
     """
     outputs = Outputs(spark, output_dir)
     with intermediates(spark):
-        log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
+        log = request_log.sift_lines(log_files.read_log_lines(log_files.list_log_files(spark, log_dir)))
         outputs.publish("quarantine", log.quarantined)
         requests = outputs.publish("requests", request_log.by_log_date(log.accepted), partition_by=["log_date"])
     return requests.drop("log_date")

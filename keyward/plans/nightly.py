@@ -10,28 +10,42 @@ from keyward.operators import access, inventory
 from keyward.operators.keyed import latest_per_key
 from keyward.plans.inputs import Inputs
 from keyward.policy import Policy
-from keyward.sources import request_log
+from keyward.sources import log_files, request_log
 from keyward.sources.outputs import Outputs
 from keyward.sources.workspace import intermediates
 from keyward.streaming.replicas import inventory_entries
 
 
 def nightly_store_run(
-    spark: SparkSession, data_dir: str, log_dir: str, output_dir: str | None = None, night: int = 1
+    spark: SparkSession, data_dir: str, log_dir: str, output_dir: str | None = None, night: int | None = None
 ) -> DataFrame:
     """Load one night's log files, decide the new requests, update the inventory and report on each area.
 
-    `output_dir` carries over from night to night, and `night` counts the runs from 1. Each stage adds part
-    number `night` to its table: `quarantine`, `requests`, `decisions`, `inventory` and `report`. A finished
-    part is never written again, so a restart with the same number goes on where the run stopped.
+    `output_dir` carries over from night to night. The files of `log_dir` that no earlier night took, by path,
+    size and time, make the next night; if there are none, the last report is returned. Each stage adds a part
+    with the night's number to its table: `log_files`, `quarantine`, `requests`, `decisions`, `inventory` and
+    `report`. A finished part is never written again, and a night that was stopped is finished first.
 
+    A scheduler may pass the `night` that it expects, counted from 1, and gets an error if that is not the one.
     Only the first night copies the requests already loaded in `data_dir` and applies them to the listing.
-    Later nights write just their own requests.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    policy, reports = inputs.policy, outputs.parted("report")
-    if not 1 <= night <= len(reports.numbers) + 1:
-        raise ValueError(f"night {len(reports.numbers) + 1} is the next to run, not night {night}")
+    policy, taken = inputs.policy, outputs.parted("log_files")
+    with intermediates(spark):
+        files = log_files.list_log_files(spark, log_dir)
+        fresh = files.join(taken.read(), files.columns, "left_anti") if taken.numbers else files
+        last = len(taken.numbers) + (not taken.numbers or not fresh.isEmpty())
+        first = min(last, len(outputs.parted("report").numbers) + 1)
+        if night not in (None, first):
+            raise ValueError(f"with these log files night {first} is the one to run, not night {night}")
+        for number in range(first, (night or last) + 1):
+            report = _run_night(inputs, outputs, policy, number, taken.add(number, fresh))
+    return report
+
+
+def _run_night(inputs: Inputs, outputs: Outputs, policy: Policy, night: int, files: DataFrame) -> DataFrame:
+    """Do the stages of a night that are not done yet, and return its report."""
+    spark = files.sparkSession
     requests, entries = outputs.parted("requests"), inventory_entries(spark, outputs.path("inventory_entries"))
 
     def latest(changes: DataFrame) -> DataFrame:
@@ -41,17 +55,16 @@ def nightly_store_run(
     entries.upsert(0, latest(inventory.entries(inputs.objects, inputs.changes)))
 
     if night not in requests.numbers:
-        with intermediates(spark):
-            log = request_log.sift_lines(request_log.read_log_lines(spark, log_dir))
-            outputs.parted("quarantine").add(night, log.quarantined)
-            unseen = _unseen_requests(log.accepted, requests.read())
-            requests.add(night, request_log.by_log_date(unseen), partition_by=["log_date"])
+        log = request_log.sift_lines(log_files.read_log_lines(files))
+        outputs.parted("quarantine").add(night, log.quarantined)
+        unseen = _unseen_requests(log.accepted, requests.read())
+        requests.add(night, request_log.by_log_date(unseen), partition_by=["log_date"])
 
     decided = access.authorize_requests(requests.read([night]), inputs.identities, policy)
     decisions = outputs.parted("decisions").add(night, decided.select(*access.DECISION_COLUMNS, "size_bytes"))
     entries.upsert(night, latest(inventory.change_entries(access.attempted_changes(decisions.where("allowed")))))
     snapshot = outputs.parted("inventory").add(night, inventory.stored_objects(entries.read(through=night)))
-    return reports.add(night, _area_report(decisions, snapshot, policy))
+    return outputs.parted("report").add(night, _area_report(decisions, snapshot, policy))
 
 
 def _unseen_requests(accepted: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 Spark's JSON reader is too forgiving for an audit trail. It turns a number into text, accepts many forms of
 time and ignores whatever follows the object. Lines are therefore parsed as VARIANT, which keeps each value's
-own type, and checked field by field. All of it runs in the JVM.
+own type, and checked field by field. That parser refuses a repeated name anywhere in a line, so the few lines
+that it refuses although they look whole are cut down to the known fields in Python and parsed again.
 """
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.operators.keyed import lookup
@@ -36,23 +39,20 @@ class SiftedLog(NamedTuple):
     quarantined: DataFrame
 
 
-def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
-    """`(file, raw_line)` for every line of every file below `log_dir`."""
-    lines = spark.read.schema("raw_line STRING").text(log_dir, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file"), "raw_line")
+def parse_lines(lines: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add the typed fields of each `raw_line`, and the `cause` for refusing it, null for a good line.
 
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each `raw_line`, and the `cause` for refusing it, null for a good line."""
+    `text` may give what to parse in place of the line.
+    """
 
     def field(name: str, kind: str) -> Column:
         return F.try_variant_get("sealed", f"$[0].{name}", kind)
 
     # The parser stops at the end of the first value. Inside an array that closes with the line's own digest,
     # text after the object either breaks the array or pushes the digest out of second place.
-    sealed = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(',"'), "seal", F.lit('"]')))
+    sealed = F.try_parse_json(F.concat(F.lit("["), "text", F.lit(',"'), "seal", F.lit('"]')))
     is_one_value = F.try_variant_get("sealed", "$[1]", "string") == F.col("seal")
-    is_one_object = F.col("raw_line").rlike(r"\A\s*\{") & is_one_value
+    is_one_object = F.col("text").rlike(r"\A\s*\{") & is_one_value
     mistyped = {
         f"mistyped_{name}": ~F.coalesce(F.schema_of_variant(field(name, "variant")), F.lit("VOID")).isin(kind, "VOID")
         for name, kind in FIELDS.items()
@@ -69,7 +69,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("mistyped_size_bytes") | (F.col("size_bytes") < 0), "bad_size_bytes")
     )
     return (
-        lines.withColumn("seal", F.md5("raw_line"))
+        lines.withColumn("text", F.col("raw_line") if text is None else text)
+        .withColumn("seal", F.md5("text"))
         .withColumn("sealed", sealed)
         .withColumns(mistyped)
         .withColumns(values)
@@ -79,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def sift_lines(lines: DataFrame) -> SiftedLog:
     """Accept each request whose good lines all agree. Bad lines, and good ones in `conflict`, are set aside."""
-    parsed = materialize(parse_lines(lines), "parsed-lines")
+    parsed = _parse_twice(lines)
     good = parsed.where(F.col("cause").isNull())
     values = F.struct(*FIELDS)
     agreement = good.groupBy("request_id").agg((F.min(values) == F.max(values)).alias("lines_agree"))
@@ -91,6 +92,34 @@ def sift_lines(lines: DataFrame) -> SiftedLog:
     return SiftedLog(accepted, quarantined.select(*lines.columns, "cause"))
 
 
+def _parse_twice(lines: DataFrame) -> DataFrame:
+    """`parse_lines`, stored, with a second try for the lines that may only have repeated the name of another field."""
+    parsed = materialize(parse_lines(lines), "parsed-lines")
+    looks_whole = F.col("raw_line").rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    is_doubtful = ((F.col("cause") == "not_a_json_object") & looks_whole).eqNullSafe(True)
+    doubtful = parsed.where(is_doubtful).select(lines.columns)
+    if doubtful.isEmpty():
+        return parsed
+    retried = parse_lines(doubtful, F.pandas_udf(_known_fields_only, "string")(F.make_valid_utf8("raw_line")))
+    return parsed.where(~is_doubtful).unionByName(materialize(retried, "retried-lines"))
+
+
+def _known_fields_only(lines: pd.Series) -> pd.Series:
+    """Each JSON object with just its `FIELDS`, repeated ones too; null for any other text."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def reduce(line: str) -> str | None:
+        try:
+            pairs = json.loads(line, object_pairs_hook=list, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None
+        return "{" + ",".join(f'"{name}":{json.dumps(value)}' for name, value in pairs if name in FIELDS) + "}"
+
+    return lines.map(reduce)
+
+
 def by_log_date(requests: DataFrame) -> DataFrame:
     """Add `log_date` and lay the rows out for a write split by it, in even files however busy a day was."""
     return requests.withColumn("log_date", F.col("ts").cast("date")).hint("rebalance", "log_date")

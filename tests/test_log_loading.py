@@ -1,5 +1,6 @@
 """Loading raw log files, alone and in the nightly run. The broken lines are made up for the tests."""
 
+import gzip
 import json
 from contextlib import suppress
 from datetime import datetime
@@ -10,6 +11,7 @@ import pytest
 from keyward import PolicyError
 from keyward.plans.loading import ingest_request_log
 from keyward.plans.nightly import nightly_store_run
+from keyward.sources.log_files import list_log_files, read_log_lines
 from keyward.sources.outputs import PartedTable
 from keyward.sources.request_log import parse_lines
 from tests import brute_force
@@ -100,6 +102,44 @@ def test_every_line_is_accepted_or_quarantined_and_a_rerun_adds_nothing(spark, t
     )
 
 
+def test_files_of_any_name_are_loaded_but_not_the_markers_beside_them(spark, tmp_path, output_dir):
+    names = ["a.log", "_b.log", ".c.log", "_old/.d", "e=1/f[*].log", "gz"]
+    files = {name: line(request_id=number).encode() for number, name in enumerate(names)}
+    files |= {"_g.gz": gzip.compress(line(request_id=6).encode()), "h": line(request_id=7).encode("utf-8-sig")}
+    files |= dict.fromkeys(["_SUCCESS", ".a.log.crc", "_temporary/0/part", "i._COPYING_"], b"no log") | {"empty": b""}
+    for name, content in (files | {"../elsewhere": line(request_id=8).encode()}).items():
+        (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / name).write_bytes(content)
+    (tmp_path / "logs" / "link").symlink_to(tmp_path / "elsewhere")
+    accepted = ingest_request_log(spark, str(tmp_path / "logs"), output_dir)
+    assert sorted(row.request_id for row in accepted.collect()) == list(range(9))
+    assert published(spark, output_dir, "quarantine").isEmpty()
+
+
+@pytest.mark.parametrize("part_bytes", [1, 2, 7, 1000])
+def test_a_file_read_in_parts_gives_each_line_once(spark, tmp_path, part_bytes):
+    lines = ["", "a", "é" * 20, "", "", "b\r", "last, without a line feed"]
+    (tmp_path / "log").write_bytes("\n".join(lines).encode())
+    found = read_log_lines(list_log_files(spark, str(tmp_path)), part_bytes)
+    assert bag(found) == bag((f"file:{tmp_path}/log", each) for each in lines)
+
+
+def test_a_repeated_name_matters_only_among_the_known_fields(spark, tmp_path, output_dir):
+    def with_more(request_id, text):
+        return line(request_id=request_id, object_key='é\n"')[:-1] + f", {text}}}"
+
+    good = [with_more(1, '"x": 1, "x": 2'), with_more(2, '"h": {"ts": 1, "ts": [{"a": 1, "a": 2}]}')]
+    bad = {
+        with_more(3, '"request_id": 4'): "not_a_json_object",
+        with_more(5, '"x": NaN, "x": 2'): "not_a_json_object",
+        with_more(6, '"x": 1, "x": 2} {'): "not_a_json_object",
+        with_more(7, '"x": 1, "x": 2, "size_bytes": 1.0'): "bad_size_bytes",
+    }
+    accepted = ingest_request_log(spark, write_log(tmp_path / "logs", log=[*good, *bad]), output_dir)
+    assert bag(accepted.select("request_id", "object_key")) == bag([(1, 'é\n"'), (2, 'é\n"')])
+    assert bag(published(spark, output_dir, "quarantine").drop("file")) == bag(bad.items())
+
+
 def test_odd_requests_come_back_unchanged(spark, tmp_path, awkward_tables):
     requests = awkward_tables["requests"]
     accepted = ingest_request_log(spark, write_log(tmp_path / "logs", all=map(as_line, requests)))
@@ -158,6 +198,22 @@ def test_a_night_cannot_start_before_the_last_one_is_finished(spark, nights, out
         nightly_store_run(spark, data_dir, second, output_dir, night=2)
 
 
+def test_new_files_make_the_next_night_after_a_stopped_one_is_finished(
+    spark, nights, awkward_tables, output_dir, monkeypatch
+):
+    data_dir, first, second = nights
+    with pytest.raises(Stopped), stopping_after_writes(monkeypatch, 2):
+        nightly_store_run(spark, data_dir, first, output_dir)
+    report = bag(nightly_store_run(spark, data_dir, second, output_dir))
+    assert bag(nightly_store_run(spark, data_dir, first, output_dir)) == report
+    assert_both_nights_are_loaded(spark, awkward_tables, output_dir)
+
+    Path(second, "more.jsonl").write_text(line(request_id=9_000))
+    with pytest.raises(ValueError, match="night 3"):
+        nightly_store_run(spark, data_dir, second, output_dir, night=2)
+    assert sum(row.n_new for row in nightly_store_run(spark, data_dir, second, output_dir).collect()) == 1
+
+
 def test_a_night_without_any_data_reports_zeros(spark, empty_dir, tmp_path):
     report = nightly_store_run(spark, empty_dir, write_log(tmp_path / "logs")).collect()
     assert {row[1:] for row in report} == {(0, 0, 0, 0)}
