@@ -12,7 +12,7 @@ from keyward.operators import access, bulk, history, inventory
 from keyward.plans.inputs import DEFAULT_CALLER, Inputs
 from keyward.sources.outputs import Outputs
 from keyward.sources.workspace import intermediates
-from keyward.streaming.daily_merge import DailyInventory
+from keyward.streaming.daily_merge import DAYS_PER_STEP, DailyInventory
 
 
 def apply_object_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,12 +47,12 @@ def daily_inventory_merge(
     data_dir: str,
     output_dir: str | None = None,
     through: date = date.max,
-    days_per_step: int | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Merge each day's arrivals into the stored inventory, and return the ledger of finished days.
 
-    Run again on the same `output_dir`, it takes up the days that are not done. While a day's requests are
-    still arriving, set `through` to the day before.
+    Run again on the same `output_dir`, it reads only the request files that are new. It takes up the days that
+    are not done, and reopens those that have grown.
     """
     inputs = Inputs(spark, data_dir)
     stored = DailyInventory(spark, Outputs(spark, output_dir).folder)

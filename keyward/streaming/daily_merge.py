@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,21 +14,30 @@ from keyward.operators.inventory import CHANGE_ORDER, change_entries, listing_en
 from keyward.operators.keyed import latest_per_key, lookup
 from keyward.policy import Policy
 from keyward.sources.outputs import PartedTable
-from keyward.sources.workspace import intermediates, materialize
-from keyward.streaming.replicas import inventory_entries
+from keyward.streaming.replicas import INVENTORY_ENTRY, inventory_entries
 
-_LEDGER = "batch_date DATE, n_changes BIGINT, n_stale BIGINT, n_objects BIGINT, size_bytes BIGINT"
+DAYS_PER_STEP = 14
+
+_LEDGER = (
+    "batch_date DATE, n_changes BIGINT, n_stale BIGINT, n_objects BIGINT, size_bytes BIGINT, step INT, intake INT"
+)
 
 
 class DailyInventory:
     """The inventory in `folder`. A batch is all requests with one date of `received_at`.
 
+    Each run is an intake: it reads only the request files that are new or have changed, and lays their changes
+    out by date. The days that it brings rows for are then merged in steps. A day that was merged before is
+    reopened, together with the days after it, whose totals depend on it.
+
     A step first writes its ledger rows and then its changes, under the same number. Ledger rows count only
     once their changes are there, so a step that was stopped in between is taken up again for the same dates.
     Step 0 stores the opening listing and, without a date, its totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._files = PartedTable(spark, f"{folder}/request_files", "file BIGINT, batch_date DATE, intake INT")
+        self._arrivals = PartedTable(spark, f"{folder}/arrivals", f"{INVENTORY_ENTRY}, batch_date DATE")
         self._entries = inventory_entries(spark, f"{folder}/inventory")
         self._ledger = PartedTable(spark, f"{folder}/ledger", _LEDGER)
 
@@ -37,7 +47,8 @@ class DailyInventory:
 
     def ledger(self) -> DataFrame:
         """Each finished batch with its changes, how many of them were stale, and the totals after it."""
-        return self._ledger.read(self._entries.batches).where(F.col("batch_date").isNotNull())
+        dated = self._ledger.read(self._entries.batches).where(F.col("batch_date").isNotNull())
+        return latest_per_key(dated, "batch_date", ["step"]).drop("step", "intake")
 
     def catch_up(
         self,
@@ -46,41 +57,76 @@ class DailyInventory:
         identities: DataFrame,
         policy: Policy,
         through: date = date.max,
-        days_per_step: int | None = None,
+        days_per_step: int = DAYS_PER_STEP,
     ) -> None:
-        """Merge every batch up to the date `through` that is not done yet. A day is merged only once.
+        """Merge all that has arrived up to the date `through` and is not merged yet.
 
-        A backlog is worked off in one pass over its requests, or in steps of `days_per_step` days to limit
-        what a stop can cost. `objects` is the opening listing, which only the first run reads.
+        A stop costs at most one step of `days_per_step` days. `requests` must be read straight from files.
+        `objects` is the opening listing, which only the first run reads.
         """
-        if days_per_step is not None and days_per_step < 1:
+        if days_per_step < 1:
             raise ValueError(f"a step must cover at least one day: {days_per_step}")
         self._ledger.add(0, objects.agg(*count_and_size()))
         self._entries.upsert(0, listing_entries(objects))
-        arrivals = requests.withColumn("batch_date", F.col("received_at").cast("date"))
-        pending = sorted(_dates(arrivals.where(F.col("batch_date") <= through)) - _dates(self.ledger()))
-        changes = change_entries(allowed_requests(attempted_changes(arrivals), identities, policy), "batch_date")
-        while pending:
-            with intermediates(requests.sparkSession):
-                merged = self._step(changes, pending[:days_per_step])
-            pending = [day for day in pending if day not in merged]
-
-    def _step(self, changes: DataFrame, days: list[date]) -> list[date]:
-        """Merge the changes of the given days, or of those that a stopped step had begun, and return the days."""
-        previous = self._entries.batches[-1]
-        if previous + 1 in self._ledger.numbers:
-            days = sorted(_dates(self._ledger.read([previous + 1])))
-        batch_date = F.col("batch_date")
-        arrived = changes.where(batch_date.between(days[0], days[-1]) & batch_date.isin(days))
-        arrived = materialize(arrived.distinct(), "arrivals")
-        opening = self._ledger.read([previous]).orderBy(batch_date.desc()).limit(1).select("n_objects", "size_bytes")
-        self._ledger.add(previous + 1, _ledger_rows(self._entries.read(), opening, arrived, days))
-        self._entries.upsert(previous + 1, latest_per_key(arrived.drop("batch_date"), "object_key", CHANGE_ORDER))
-        return days
-
-
-def _dates(rows: DataFrame) -> set[date]:
-    return {row.batch_date for row in rows.select("batch_date").distinct().collect()}
+        self._take_in(requests, identities, policy)
+        merged = self._ledger.read().select("step", "intake", "batch_date").dropna().collect()
+        days_of_step = {step: [] for step in self._ledger.numbers}
+        for row in merged:
+            days_of_step[row.step].append(row.batch_date)
+        self._store_changes(max(days_of_step), days_of_step[max(days_of_step)])
+
+        pending = [day for day in self._outdated_days({day: n for _, n, day in sorted(merged)}) if day <= through]
+        for first in range(0, len(pending), days_per_step):
+            step, days = len(days_of_step), pending[first : first + days_per_step]
+            self._write_ledger(step, days, self._entries_before(days[0], days_of_step))
+            self._store_changes(step, days)
+            days_of_step[step] = days
+
+    def _take_in(self, requests: DataFrame, identities: DataFrame, policy: Policy) -> None:
+        """Note which files are new and what days they hold, and then store their changes by day."""
+        # Spark applies a filter on these columns to its list of files, and opens no others.
+        stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        batch_date = F.col("received_at").cast("date").alias("batch_date")
+
+        def among(files: DataFrame) -> str:
+            stamps = ", ".join(f"{row.file}L" for row in files.select("file").distinct().collect())
+            return f"{stamp} IN ({stamps})" if stamps else "false"
+
+        fresh, intake = requests.where(f"NOT {among(self._files.read())}"), len(self._files.numbers) + 1
+        if not fresh.isEmpty():
+            contents = fresh.select(F.expr(stamp).alias("file"), batch_date, F.lit(intake).alias("intake"))
+            self._files.add(intake, contents.distinct())
+        for unfinished in sorted(set(self._files.numbers) - set(self._arrivals.numbers)):
+            delivered = requests.where(among(self._files.read([unfinished]))).select("*", batch_date)
+            changes = change_entries(allowed_requests(attempted_changes(delivered), identities, policy), "batch_date")
+            self._arrivals.add(unfinished, changes.hint("rebalance", "batch_date"), partition_by=["batch_date"])
+
+    def _outdated_days(self, merged_intake: dict[date, int]) -> list[date]:
+        """The days that were last merged before an intake that brought rows for them or for an earlier day."""
+        newest = sorted(self._files.read().groupBy("batch_date").agg(F.max("intake")).collect())
+        needed = accumulate((intake for _, intake in newest), max)
+        return [day for (day, _), intake in zip(newest, needed) if merged_intake.get(day, 0) < intake]
+
+    def _changes_of(self, days: list[date]) -> DataFrame:
+        return self._arrivals.read().where(F.col("batch_date").isin(days))
+
+    def _entries_before(self, day: date, days_of_step: dict[int, list[date]]) -> DataFrame:
+        """Entries that hold all changes that arrived before the day and none since, for some keys several times."""
+        base = max(takewhile(lambda step: all(done < day for done in days_of_step[step]), sorted(days_of_step)))
+        since = {done for step, days in days_of_step.items() if step > base for done in days if done < day}
+        added = latest_per_key(self._changes_of(sorted(since)).drop("batch_date"), "object_key", CHANGE_ORDER)
+        return self._entries.read(through=base).unionByName(added) if since else self._entries.read(through=base)
+
+    def _write_ledger(self, step: int, days: list[date], stored: DataFrame) -> None:
+        earlier = self._ledger.read().where(F.col("batch_date").isNull() | (F.col("batch_date") < days[0]))
+        opening = earlier.orderBy(F.desc("batch_date"), F.desc("step")).limit(1).select("n_objects", "size_bytes")
+        rows = _ledger_rows(stored, opening, self._changes_of(days).distinct(), days)
+        self._ledger.add(step, rows.withColumns({"step": F.lit(step), "intake": F.lit(self._files.numbers[-1])}))
+
+    def _store_changes(self, step: int, days: list[date]) -> None:
+        if step not in self._entries.batches:
+            changes = self._changes_of(days).drop("batch_date")
+            self._entries.upsert(step, latest_per_key(changes, "object_key", CHANGE_ORDER))
 
 
 def _ledger_rows(stored: DataFrame, opening: DataFrame, arrived: DataFrame, days: list[date]) -> DataFrame:

@@ -16,14 +16,15 @@ from keyward.sources.tables import SCHEMAS
 from keyward.sources.upserts import UpsertTable
 from keyward.streaming.live import LiveTable
 
+INVENTORY_ENTRY = (
+    "object_key STRING, ts TIMESTAMP_NTZ, request_id BIGINT, present BOOLEAN, "
+    "size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+)
+
 
 def inventory_entries(spark: SparkSession, path: str) -> UpsertTable:
     """A stored inventory that takes changes. Batch 0 is the opening listing."""
-    schema = (
-        "object_key STRING, ts TIMESTAMP_NTZ, request_id BIGINT, present BOOLEAN, "
-        "size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-    )
-    return UpsertTable(spark, path, schema, ["object_key"], inventory.CHANGE_ORDER)
+    return UpsertTable(spark, path, INVENTORY_ENTRY, ["object_key"], inventory.CHANGE_ORDER)
 
 
 class LiveInventory(LiveTable):

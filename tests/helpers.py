@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import os
 from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -160,6 +161,28 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_unreadable(paths):
+    """Wipe the rows of Parquet files for a while, but not their footers, so that only a scan that skips them works."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        _rewrite(path, content[:4] + bytes(footer_start - 4) + content[footer_start:])
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            _rewrite(path, content)
+
+
+def _rewrite(path, content):
+    before = path.stat()
+    path.write_bytes(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -3,13 +3,23 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from keyward.plans import sql
 from keyward.plans.inventory import daily_inventory_merge
 from keyward.streaming.daily_merge import DailyInventory
 from tests import brute_force
-from tests.helpers import Stopped, assert_matches_sql, bag, stopping_after_writes
+from tests.helpers import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    logged,
+    rows_unreadable,
+    stopping_after_writes,
+    write_tables,
+)
 
 
 @pytest.mark.usefixtures("as_at_scale")
@@ -27,3 +37,47 @@ def test_stopped_and_repeated_runs_end_like_a_single_one(spark, awkward_dir, awk
     assert sorted(Path(output_dir).rglob("*")) == written
     assert_matches_sql(ledger, sql.statement("daily_inventory_merge"), awkward_dir)
     assert bag(DailyInventory(spark, output_dir).read()) == bag(brute_force.inventory(awkward_tables))
+
+
+@pytest.fixture
+def deliver(tmp_path, awkward_tables):
+    """Add a file of requests to a data folder that starts with none, and return the folder."""
+    data_dir = write_tables(tmp_path / "data", **awkward_tables)
+    requests = Path(data_dir, "requests.parquet")
+    requests.unlink()
+    requests.mkdir()
+
+    def add_file(name, rows):
+        pq.write_table(arrow_table("requests", rows), requests / f"{name}.parquet")
+        return data_dir
+
+    return add_file
+
+
+def test_rows_added_to_merged_days_reach_the_inventory_and_the_ledger(
+    spark, deliver, awkward_dir, awkward_tables, output_dir
+):
+    rows = sorted(awkward_tables["requests"], key=lambda row: row.received_at)
+    stragglers, on_time = rows[300::7], rows[:300] + [row for n, row in enumerate(rows[300:]) if n % 7]
+    for name, part in (("a", on_time[:500]), ("a", on_time[:1000]), ("b", on_time[1000:]), ("c", stragglers)):
+        ledger = daily_inventory_merge(spark, deliver(name, part), output_dir)
+    assert_matches_sql(ledger, sql.statement("daily_inventory_merge"), awkward_dir)
+    assert bag(DailyInventory(spark, output_dir).read()) == bag(brute_force.inventory(awkward_tables))
+
+
+def test_a_run_reads_neither_old_request_files_nor_the_arrivals_of_closed_days(spark, deliver, output_dir):
+    data_dir = deliver("first", [logged(1, 0, "id-1", "write", "open/new", 5)])
+    (before,) = daily_inventory_merge(spark, data_dir, output_dir).collect()
+    history = [*Path(data_dir, "requests.parquet").iterdir(), *Path(output_dir, "arrivals").rglob("*.parquet")]
+    stale_write = logged(3, -1, "id-1", "write", "open/new", 9, delay=1500)
+    deliver("second", [logged(2, 1440, "id-1", "delete", "open/new"), stale_write])
+    with rows_unreadable(history):
+        ledger = daily_inventory_merge(spark, data_dir, output_dir).collect()
+    assert bag(ledger) == bag([before, (date(2025, 3, 4), 2, 1, before.n_objects - 1, before.size_bytes - 5)])
+
+
+def test_a_backlog_is_committed_in_steps_by_default(spark, deliver, output_dir, monkeypatch):
+    data_dir = deliver("all", [logged(day, day * 1440, "id-1", "write", "open/new", day) for day in range(20)])
+    with pytest.raises(Stopped), stopping_after_writes(monkeypatch, 6):
+        daily_inventory_merge(spark, data_dir, output_dir)
+    assert DailyInventory(spark, output_dir).ledger().count() == 14
