@@ -25,13 +25,23 @@ class UpsertTable:
     a few times in its life.
 
     A deletion is a row like any other, marked by a column of the caller's. It has to stay, to keep an older
-    row that arrives later from reviving its key.
+    row that arrives later from reviving its key. Compacted parts are sorted by the column `stored_by`, so that
+    a read with a filter on it skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        stored_by: str | None = None,
+    ):
         self._tiers = [PartedTable(spark, f"{path}/tier-{no}", f"{schema}, batch_no BIGINT") for no in range(_TIERS)]
         self._keys = keys
         self._order = [*order, "batch_no"]
+        self._stored_by = stored_by
         self._parts_per_compaction = PARTS_PER_COMPACTION.of(spark)
 
     @property
@@ -48,7 +58,8 @@ class UpsertTable:
         for tier, next_tier in itertools.pairwise(self._tiers):
             numbers = self._parts_through(newest)[tier]
             if len(numbers) >= self._parts_per_compaction:
-                next_tier.add(numbers[-1], latest_per_key(tier.read(numbers), self._keys, self._order))
+                merged = latest_per_key(tier.read(numbers), self._keys, self._order)
+                next_tier.add(numbers[-1], merged.sortWithinPartitions(self._stored_by) if self._stored_by else merged)
 
     def read(self, through: int | None = None, where: Column | None = None) -> DataFrame:
         """The last row of each key as of batch `through`, by default the newest.

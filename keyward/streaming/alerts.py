@@ -17,6 +17,8 @@ from keyward.streaming.live import TimelyTable
 WINDOW = timedelta(minutes=10)
 SLIDE = timedelta(minutes=5)
 
+_DELETE = ("request_id", "ts", "identity_id", "object_key")
+
 
 class MassDeleteAlerts(TimelyTable):
     """One alert per identity and sliding window with allowed deletes of at least `min_keys` distinct keys.
@@ -31,13 +33,11 @@ class MassDeleteAlerts(TimelyTable):
         journal = Journal(self.spark, f"{self.folder}/journal", "ts")
 
         def update(batch: DataFrame, batch_no: int) -> None:
-            deletes = allowed_requests(batch, identities, policy)
-            _, span = journal.record(batch_no, deletes.select("request_id", "ts", "identity_id", "object_key"))
-            if span is None:
-                return
-            nearby = journal.during(span.widened(WINDOW, WINDOW), through=batch_no)
-            is_touched = span.widened(WINDOW, timedelta(0)).holds("window_start")
-            table.upsert(batch_no, mass_deletes(nearby, min_keys).where(is_touched))
+            deletes = allowed_requests(batch, identities, policy).select(*_DELETE)
+            with journal.recording(batch_no, deletes) as recorded:
+                if recorded:
+                    alerts = mass_deletes(recorded.with_neighbours("identity_id", WINDOW), min_keys)
+                    table.upsert(batch_no, alerts.where(F.col("batch_no") == batch_no))
 
         self._each_batch(self._divert_late(requests).where(F.col("action") == "delete"), update)
         return self
@@ -54,11 +54,11 @@ class MassDeleteAlerts(TimelyTable):
 
 
 def mass_deletes(deletes: DataFrame, min_keys: int) -> DataFrame:
-    """The alerts in a table of allowed deletes. Repeated rows count once."""
+    """The alerts in journalled deletes, each with the last `batch_no` that added to it. Repeated rows count once."""
     window = F.window("ts", f"{WINDOW.seconds} seconds", f"{SLIDE.seconds} seconds")
     return (
-        deletes.select("request_id", "ts", "identity_id", "object_key")
-        .distinct()
+        deletes.groupBy(*_DELETE)
+        .agg(F.min("batch_no").alias("batch_no"))
         .withColumn("window", window)
         .groupBy("identity_id", F.col("window.start").alias("window_start"))
         .agg(
@@ -66,6 +66,7 @@ def mass_deletes(deletes: DataFrame, min_keys: int) -> DataFrame:
             F.count("*").alias("n_deletes"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
+            F.max("batch_no").alias("batch_no"),
         )
         .where(F.col("n_keys") >= min_keys)
     )

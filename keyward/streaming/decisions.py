@@ -12,6 +12,7 @@ from keyward.functions.measures import total
 from keyward.operators.access import DECISION_COLUMNS, authorize_requests, flag_authenticated, flag_granted
 from keyward.policy import Policy
 from keyward.sources.upserts import UpsertTable
+from keyward.streaming.journal import Journal
 from keyward.streaming.live import LiveTable, TimelyTable
 
 _FIGURES = ("n_allowed", "n_denied", "n_guests", "bytes_written")
@@ -37,30 +38,23 @@ class DecisionTrail(LiveTable):
 class HourlyDecisions(TimelyTable):
     """Allowed, denied and guest requests and uploaded bytes per clock hour and rule.
 
-    Spark's state store drops repeated rows. Each batch then stores its own counts and `read` adds them up, so
-    an hour shows while it is still filling. The watermark that bounds the state follows `received_at`, the
-    collector's clock, which a caller whose own clock runs ahead cannot push past other people's requests.
+    Each batch stores the counts of the requests that it is the first to deliver, and `read` adds them up, so an
+    hour shows while it is still filling. There is no watermark, and files may come in any order.
     """
 
-    def start(self, requests: DataFrame, identities: DataFrame, policy: Policy, disorder: str = "1 hour") -> Self:
-        """Follow a stream of requests that is in `received_at` order to within `disorder`."""
+    def start(self, requests: DataFrame, identities: DataFrame, policy: Policy) -> Self:
+        """Follow a stream of requests."""
         table = self._table()
+        # Copies of a row share its `received_at`, which says where in the journal to look for them.
+        journal = Journal(self.spark, f"{self.folder}/journal", "received_at")
 
         def count(batch: DataFrame, batch_no: int) -> None:
-            if batch_no in table.batches:
-                # The counts are stored already, but Spark saves its state only by running through the rows.
-                batch.write.format("noop").mode("append").save()
-            counts = _hourly_counts(batch, identities)
-            table.upsert(batch_no, counts.withColumn("counted_in", F.lit(batch_no).cast("bigint")))
-
-        first_deliveries = (
-            flag_granted(self._divert_late(requests), policy)
-            .withColumn("arrival", times.instant(F.col("received_at")))
-            .drop("object_key", "owner_id", "received_at")
-            .withWatermark("arrival", disorder)
-            .dropDuplicates(["request_id", "arrival"])
-        )
-        self._each_batch(first_deliveries, count)
+            with journal.recording(batch_no, flag_granted(batch, policy).drop("object_key", "owner_id")) as recorded:
+                if recorded:
+                    counts = _hourly_counts(recorded.first_deliveries(), identities)
+                    table.upsert(batch_no, counts.withColumn("counted_in", F.lit(batch_no).cast("bigint")))
+
+        self._each_batch(self._divert_late(requests), count)
         return self
 
     def read(self) -> DataFrame:
@@ -76,8 +70,7 @@ class HourlyDecisions(TimelyTable):
 def _hourly_counts(flagged: DataFrame, identities: DataFrame) -> DataFrame:
     """The counts for distinct requests that have been through `flag_granted`.
 
-    They are totalled per caller before the directory is consulted. Stateful queries run without adaptive
-    execution, which would otherwise split that join for a busy account.
+    They are totalled per caller before the directory is consulted, which leaves that join few rows.
     """
     granted, n_requests = F.col("granted"), F.col("n_requests")
     hour_start = times.clock_floor(F.col("ts"), 60).alias("hour_start")

@@ -34,11 +34,10 @@ class UploadFirstReads(TimelyTable):
         def update(batch: DataFrame, batch_no: int) -> None:
             transfers = allowed_requests(batch, identities, policy)
             columns = ["request_id", "ts", "identity_id", "action", "object_key"]
-            _, span = journal.record(batch_no, transfers.select(columns))
-            if span is None:
-                return
-            nearby = journal.during(span.widened(horizon, horizon), through=batch_no)
-            table.upsert(batch_no, _first_reads(nearby, horizon).where(F.col("batch_no") == batch_no))
+            with journal.recording(batch_no, transfers.select(columns)) as recorded:
+                if recorded:
+                    matches = _first_reads(recorded.with_neighbours("object_key", horizon), horizon)
+                    table.upsert(batch_no, matches.where(F.col("batch_no") == batch_no))
 
         is_transfer = F.col("action").isin("read", "write") & keys.is_file()
         self._each_batch(self._divert_late(requests).where(is_transfer), update)

@@ -2,61 +2,122 @@
 
 Keyed streaming state would put all events of a hot file or account into one task, and would need a
 watermark that drops stragglers. A journal keeps them as Parquet, so each batch can use the batch operators
-on the stretch of time it touches, in whatever order the batches come.
+on the stretches of time it touches, in whatever order the batches come.
+
+Times are counted in microseconds since 1970 here. Spark skips Parquet data by such a number but not by a
+TIMESTAMP_NTZ, and no clock is too wrong for it.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.functions import times
-from keyward.sources.outputs import PartedTable
+from keyward.operators.keyed import lookup
+from keyward.sources.paths import hadoop_path
+
+_MICROSECOND = timedelta(microseconds=1)
+_HOUR = timedelta(hours=1) // _MICROSECOND
+_DAY = 24 * _HOUR
+_MAX_RANGES_IN_FILTER = 32
+
 
+class Stretches:
+    """Stretches of time, each from a first to a last microsecond, both included."""
 
-class Span(NamedTuple):
-    """A stretch of time, both ends included."""
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.spans: list[tuple[int, int]] = []
+        for first, last in sorted(spans):
+            if self.spans and first <= self.spans[-1][1]:
+                first, last = self.spans[-1][0], max(last, self.spans.pop()[1])
+            self.spans.append((first, last))
 
-    first: datetime
-    last: datetime
+    @classmethod
+    def of(cls, rows: DataFrame, time_column: str) -> Stretches:
+        """In each clock hour that the rows touch, the stretch from their first time to their last."""
+        micros = rows.select(times.epoch_micros(F.col(time_column)).alias("micros")).dropna()
+        hours = micros.groupBy(F.expr(f"micros DIV {_HOUR}")).agg(F.min("micros"), F.max("micros"))
+        return cls((first, last) for _, first, last in hours.collect())
 
-    def widened(self, before: timedelta, after: timedelta) -> Span:
-        """The span with a margin on each side."""
-        return Span(self.first - before, self.last + after)
+    def widened(self, margin: timedelta) -> Stretches:
+        """The stretches with a margin on each side."""
+        return Stretches((first - margin // _MICROSECOND, last + margin // _MICROSECOND) for first, last in self.spans)
 
-    def overlaps(self, other: Span) -> bool:
-        """Whether the two share a moment."""
-        return self.first <= other.last and other.first <= self.last
+    def days(self) -> list[int]:
+        """The days since 1970 that the stretches touch."""
+        return sorted({day for first, last in self.spans for day in range(first // _DAY, last // _DAY + 1)})
 
-    def holds(self, time_column: str) -> Column:
-        """Whether the row's time lies in the span."""
-        return F.col(time_column).between(times.moment(self.first), times.moment(self.last))
+    def may_overlap(self, start_column: str, end_column: str) -> Column:
+        """A filter for the scan that passes every row whose own span overlaps a stretch.
+
+        It skips only the longest gaps between the stretches, which keeps it short however many there are.
+        """
+        gaps = [(earlier[1], later[0]) for earlier, later in pairwise(self.spans)]
+        longest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES_IN_FILTER - 1])
+        ends = [self.spans[0][0], *(end for gap in longest for end in gap), self.spans[-1][1]]
+        ranges = zip(ends[::2], ends[1::2])
+        return F.expr(" OR ".join(f"{end_column} >= {first}L AND {start_column} <= {last}L" for first, last in ranges))
 
 
 class Journal:
-    """Events with their `batch_no`. It knows each batch's span, and opens only those that a lookup can concern."""
+    """A Parquet table of events with their `batch_no`, in a folder per day and sorted by time.
+
+    A lookup lists only the days that it concerns, so its cost does not grow with the history, also after a
+    restart. A batch that is done again is appended again; readers count repeated rows once anyway.
+    """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str):
-        self._batches = PartedTable(spark, path)
+        self._spark = spark
+        self._path = path
         self._time_column = time_column
-        self._spans: dict[int, Span | None] = {}
-
-    def record(self, batch_no: int, events: DataFrame) -> tuple[DataFrame, Span | None]:
-        """Store a batch, once, and return its events and their span, which is None if there are none."""
-        stored = self._batches.add(batch_no, events.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-        self._measure([number for number in self._batches.numbers if number not in self._spans])
-        return stored, self._spans[batch_no]
-
-    def during(self, span: Span, through: int) -> DataFrame:
-        """The events in the span, from the batches up to number `through`."""
-        numbers = [no for no, held in self._spans.items() if no <= through and held and held.overlaps(span)]
-        return self._batches.read(numbers).where(span.holds(self._time_column))
-
-    def _measure(self, numbers: list[int]) -> None:
-        """Find the spans of the given batches: the newest or, after a restart, all."""
-        time = self._time_column
-        spans = self._batches.read(numbers).groupBy("batch_no").agg(F.min(time), F.max(time)).collect()
-        self._spans |= dict.fromkeys(numbers) | {number: Span(first, last) for number, first, last in spans}
+
+    @contextmanager
+    def recording(self, batch_no: int, events: DataFrame) -> Iterator[JournalledBatch | None]:
+        """Append a batch's events and give them, cached for the block; None if there are none."""
+        events = events.withColumn("batch_no", F.lit(batch_no).cast("bigint")).persist()
+        try:
+            touched = Stretches.of(events, self._time_column)
+            if touched.spans:
+                self._append(events)
+            yield JournalledBatch(self, batch_no, events, touched) if touched.spans else None
+        finally:
+            events.unpersist()
+
+    def earlier_events(self, batch: JournalledBatch, during: Stretches) -> DataFrame:
+        """The events of the batches before this one: all in the given stretches, and maybe some between them."""
+        file_system, _ = hadoop_path(self._spark, self._path)
+        folders = (f"{self._path}/day={day}" for day in during.days())
+        present = [folder for folder in folders if file_system.exists(hadoop_path(self._spark, folder)[1])]
+        stored = self._spark.read.schema(f"{batch.events.schema.toNullable().toDDL()}, micros BIGINT").parquet(*present)
+        return stored.where(during.may_overlap("micros", "micros") & (F.col("batch_no") < batch.number)).drop("micros")
+
+    def _append(self, events: DataFrame) -> None:
+        timed = events.withColumn("micros", times.epoch_micros(F.col(self._time_column)))
+        dated = timed.withColumn("day", F.expr(f"(micros - pmod(micros, {_DAY})) DIV {_DAY}"))
+        dated.sortWithinPartitions("day", "micros").write.mode("append").partitionBy("day").parquet(self._path)
+
+
+class JournalledBatch:
+    """A batch's `number`, its `events`, and the stretches of time that they have `touched`."""
+
+    def __init__(self, journal: Journal, number: int, events: DataFrame, touched: Stretches):
+        self._journal = journal
+        self.number = number
+        self.events = events
+        self.touched = touched
+
+    def first_deliveries(self) -> DataFrame:
+        """The events, once each, whose `request_id` came in no earlier batch. Copies of a row share its time."""
+        earlier = self._journal.earlier_events(self, self.touched)
+        return self.events.distinct().join(earlier.select("request_id").distinct(), "request_id", "left_anti")
+
+    def with_neighbours(self, key: str, reach: timedelta) -> DataFrame:
+        """The events, and at least those of earlier batches that share a `key` with one and lie within its reach."""
+        earlier = self._journal.earlier_events(self, self.touched.widened(reach))
+        return self.events.unionByName(lookup(earlier, self.events.select(key).distinct(), key, "left_semi"))

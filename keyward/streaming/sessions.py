@@ -14,10 +14,12 @@ from keyward.operators.access import authorize_requests
 from keyward.operators.keyed import lookup
 from keyward.policy import Policy
 from keyward.sources.upserts import UpsertTable
-from keyward.streaming.journal import Journal
+from keyward.streaming.journal import Journal, JournalledBatch, Stretches
 from keyward.streaming.live import LiveTable
 
 _FIGURES = ("n_requests", "n_denied", "bytes_written")
+# A session's ends are also stored as numbers, by which scans can skip data.
+_IN_MICROS = {"started_micros": "started_at", "ended_micros": "ended_at"}
 
 
 class ActivitySessions(LiveTable):
@@ -38,27 +40,33 @@ class ActivitySessions(LiveTable):
         def merge(batch: DataFrame, batch_no: int) -> None:
             decided = authorize_requests(batch, identities, policy).where("is_authenticated")
             columns = ["request_id", "ts", "received_at", "identity_id", "action", "allowed", "size_bytes"]
-            events, arrivals = journal.record(batch_no, decided.select(columns).distinct())
-            if arrivals is None:
-                return
-            unseen = events.join(journal.during(arrivals, through=batch_no - 1), "request_id", "left_anti")
-            in_reach = F.col("ended_at") >= events.agg(F.min("ts") - times.duration(gap)).scalar()
-            stored = table.read(through=batch_no - 1, where=in_reach).where("is_current").drop("is_current")
-            concerned = lookup(stored, events.select("identity_id").distinct(), "identity_id", "left_semi")
-            table.upsert(batch_no, merge_sessions(concerned, session_fragments(unseen, gap), gap))
+            with journal.recording(batch_no, decided.select(columns)) as recorded:
+                if recorded:
+                    stored = _sessions_in_reach(table, recorded, gap)
+                    merged = merge_sessions(stored, session_fragments(recorded.first_deliveries(), gap), gap)
+                    micros = {name: times.epoch_micros(F.col(time)) for name, time in _IN_MICROS.items()}
+                    table.upsert(batch_no, merged.withColumns(micros))
 
         self._each_batch(requests, merge)
         return self
 
     def read(self) -> DataFrame:
-        return self._table().read().where("is_current").drop("is_current")
+        return self._table().read().where("is_current").drop("is_current", *_IN_MICROS)
 
     def _table(self) -> UpsertTable:
         schema = (
-            "identity_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
-            "n_requests BIGINT, n_denied BIGINT, bytes_written BIGINT, is_current BOOLEAN"
+            "identity_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_requests BIGINT, "
+            "n_denied BIGINT, bytes_written BIGINT, is_current BOOLEAN, started_micros BIGINT, ended_micros BIGINT"
         )
-        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, ["identity_id", "started_at"])
+        keys = ["identity_id", "started_at"]
+        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, keys, stored_by="ended_micros")
+
+
+def _sessions_in_reach(table: UpsertTable, batch: JournalledBatch, gap: timedelta) -> DataFrame:
+    """The stored sessions that the batch may extend. A late row adds only its own moment to what is scanned."""
+    in_reach = Stretches.of(batch.events, "ts").widened(gap).may_overlap(*_IN_MICROS)
+    stored = table.read(through=batch.number - 1, where=in_reach).where("is_current").drop("is_current", *_IN_MICROS)
+    return lookup(stored, batch.events.select("identity_id").distinct(), "identity_id", "left_semi")
 
 
 def session_fragments(decided: DataFrame, gap: timedelta) -> DataFrame:

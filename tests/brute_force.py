@@ -145,7 +145,7 @@ def first_reads(tables):
                 (row.request_id, row.identity_id, (row.ts - write.ts) // timedelta(microseconds=1))
                 for row in rows
                 if row.action == "read" and row.identity_id != write.identity_id
-                if write.ts <= row.ts <= write.ts + HOUR
+                if timedelta(0) <= row.ts - write.ts <= HOUR
             )
             yield write.request_id, key, *next(matches, (None, None, None))
 

@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from keyward.plans import streams
 from keyward.plans.inputs import Inputs
 from keyward.sources.tables import stream_table
+from keyward.sources.upserts import UpsertTable
 from keyward.streaming.alerts import MassDeleteAlerts
 from keyward.streaming.decisions import HourlyDecisions
 from keyward.streaming.first_reads import UploadFirstReads
 from keyward.streaming.replicas import LiveRecords
 from tests import brute_force
-from tests.helpers import arrow_table, at, bag, logged, stopping_after_writes
+from tests.helpers import Stopped, arrow_table, at, bag, logged, rows_unreadable, stopping_after_writes
 
 
 class Inbox:
@@ -108,17 +110,65 @@ def test_sessions_in_any_order(run_with_a_stop, awkward_tables, n_writes):
     assert bag(table) == bag(brute_force.sessions(awkward_tables))
 
 
-def test_hourly_counts(spark, run_with_a_stop, awkward_tables, output_dir):
-    table = run_with_a_stop(streams.stream_hourly_decisions, in_arrival_order(awkward_tables), n_writes=1)
+@pytest.mark.parametrize("deliveries", [in_arrival_order, in_random_order])
+def test_hourly_counts(spark, run_with_a_stop, awkward_tables, output_dir, deliveries):
+    table = run_with_a_stop(streams.stream_hourly_decisions, deliveries(awkward_tables), n_writes=1)
     assert bag(table) == bag(brute_force.hourly_decisions(awkward_tables))
     assert bag(HourlyDecisions(spark, output_dir).late_requests()) == late_rows(awkward_tables)
 
 
 def test_hourly_counts_do_not_pass_over_files_that_come_out_of_order(run, inbox):
-    for minutes in (600, 610, 0):
+    for minutes in (600, 610, 0, 600):
         inbox.deliver([logged(minutes, minutes, "id-1", "read", "open/a")])
-    with pytest.raises(RuntimeError, match="1 rows came too far out of order"):
-        run(streams.stream_hourly_decisions)
+    assert bag(run(streams.stream_hourly_decisions)) == bag([(at(0), 1, 1, 0, 0, 0), (at(600), 1, 2, 0, 0, 0)])
+
+
+each_journalled_job = pytest.mark.parametrize(
+    ("job", "replay"),
+    [
+        (streams.stream_hourly_decisions, brute_force.hourly_decisions),
+        (streams.stream_activity_sessions, brute_force.sessions),
+        (streams.stream_mass_delete_alerts, brute_force.mass_deletes),
+        (streams.stream_upload_first_read, brute_force.first_reads),
+    ],
+)
+
+
+def burst(minutes):
+    """An upload, a read of it by someone else and twenty deletes, all at one moment."""
+    deletes = [("id-1", "delete", f"open/{number}") for number in range(20)]
+    made = [("id-1", "write", "open/a"), ("id-2", "read", "open/a"), *deletes]
+    return [logged(100 * minutes + number, minutes, *each) for number, each in enumerate(made)]
+
+
+@each_journalled_job
+def test_wrong_clocks_and_a_stop_right_after_journalling(run, inbox, awkward_tables, monkeypatch, job, replay):
+    first_minute, last_minute = ((moment - at(0)) // timedelta(minutes=1) for moment in (datetime.min, datetime.max))
+    rows = [*burst(last_minute), *burst(first_minute + 5), *burst(0)]
+    inbox.deliver(rows[::2])
+    inbox.deliver(rows[1::2])
+
+    def stop(*arguments):
+        raise Stopped
+
+    with pytest.raises(StreamingQueryException, match="Stopped"), monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "upsert", stop)
+        run(job)
+    found = run(job).toArrow().to_pylist()
+    assert bag(row.values() for row in found) == bag(replay(awkward_tables | {"requests": rows}))
+
+
+@each_journalled_job
+def test_a_restart_reads_no_rows_from_times_that_its_batch_does_not_touch(
+    run, inbox, awkward_tables, output_dir, job, replay
+):
+    untouched, late, current = burst(5 * 1440) + burst(10 * 1440), burst(0), burst(10 * 1440 + 600)
+    inbox.deliver(untouched)
+    run(job)
+    inbox.deliver(late + current)
+    with rows_unreadable(Path(output_dir).rglob("*.parquet")):
+        table = run(job)
+    assert bag(table) == bag(replay(awkward_tables | {"requests": untouched + late + current}))
 
 
 def test_mass_delete_alerts_in_any_order(spark, run_with_a_stop, awkward_tables, output_dir):
