@@ -8,8 +8,9 @@ anything, so chains of any length are followed to their end.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from keyward.sources.workspace import materialize
 
 # Up to this many newly exposed identities are broadcast, so that a pass does not shuffle the contacts.
 _MAX_BROADCAST_CARRIERS = 500_000
+# Dropping the contacts that are settled means rewriting the rest, which pays only every few passes.
+_PASSES_PER_PRUNING = 4
+_BATCHES_PER_SWEEP = 50
 
 
 def trace_exposure(allowed: DataFrame, sources: DataFrame, single_hop_passes: int = 12) -> DataFrame:
@@ -35,13 +39,16 @@ def trace_exposure(allowed: DataFrame, sources: DataFrame, single_hop_passes: in
     contacts = materialize(_contacts(allowed), "contacts")
     from_the_start = sources.withColumn("hops", F.lit(0)).unionByName(contacts.limit(0), allowMissingColumns=True)
     exposed = from_the_start.select("identity_id", _exposure().alias("exposure"), F.lit(True).alias("is_news"))
-    passes = itertools.count()
+    n_passes = 0
     while n_news := exposed.where("is_news").count():
-        if next(passes) < single_hop_passes:
+        if n_passes >= single_hop_passes or (n_passes and n_passes % _PASSES_PER_PRUNING == 0):
+            contacts = materialize(_open_contacts(contacts, exposed), "contacts")
+        if n_passes < single_hop_passes:
             offers = _offers_one_hop_on(contacts, exposed.where("is_news"), n_news)
         else:
             offers = _offers_along_chains(contacts, exposed)
         exposed = materialize(_keep_earliest(exposed, offers), "exposed")
+        n_passes += 1
     return exposed.select(
         "identity_id",
         "exposure.hops",
@@ -86,27 +93,60 @@ def _offers_one_hop_on(contacts: DataFrame, news: DataFrame, n_news: int) -> Dat
     return _with_hops(contacts, carriers, "inner").where(F.col("hops").isNotNull())
 
 
+def _open_contacts(contacts: DataFrame, exposed: DataFrame) -> DataFrame:
+    """The contacts that can still change anything.
+
+    A read after its reader's exposure cannot. Nor can that of an upload from before the earliest exposure that
+    has just changed, since whatever changes from now on follows from those.
+    """
+    settled_until = exposed.where("is_news").agg(F.min("exposure.read.ts")).scalar()
+    recent = contacts.where(F.coalesce(F.col("written.ts") >= settled_until, F.lit(True)))
+    readers = exposed.select("identity_id", F.col("exposure.read").alias("since"), "exposure.hops")
+    can_expose = F.col("hops").isNull() | (F.col("read") <= F.col("since"))
+    return lookup(recent, readers, "identity_id").where(can_expose).select(contacts.columns)
+
+
 def _offers_along_chains(contacts: DataFrame, exposed: DataFrame) -> DataFrame:
-    """Each task replays one stretch of time in order, which takes a chain through all of that stretch."""
-    can_expose = F.col("exposure").isNull() | (F.col("read") <= F.col("exposure.read"))
-    open_contacts = lookup(contacts, exposed, "identity_id").where(can_expose).select(contacts.columns)
-    annotated = _with_hops(open_contacts, _as_carriers(exposed), "left")
+    """Each task follows the open contacts through one stretch of time, however many hops they take in it."""
+    annotated = _with_hops(contacts, _as_carriers(exposed), "left")
     return annotated.repartitionByRange("read").sortWithinPartitions("read").mapInArrow(_sweep, annotated.schema)
 
 
-def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each reader's first exposing contact, counting writers who were exposed earlier in these same batches."""
-    reached: dict[str, tuple[tuple, int]] = {}
-    for batch in batches:
-        offers = []
-        for contact in batch.to_pylist():
-            since, source_hops = reached.get(contact["source_id"], (None, None))
-            if since and since < tuple(contact["written"].values()):
-                contact["hops"] = source_hops + 1
-            if contact["hops"] and contact["identity_id"] not in reached:
-                reached[contact["identity_id"]] = tuple(contact["read"].values()), contact["hops"]
-                offers.append(contact)
-        yield pa.RecordBatch.from_pylist(offers, schema=batch.schema)
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The offers in a stretch of contacts, taken a bounded number at a time after the offers found so far."""
+    offers: list[pa.RecordBatch] = []
+    while more := list(itertools.islice(batches, _BATCHES_PER_SWEEP)):
+        offers = _first_exposures(pa.Table.from_batches(offers + more).combine_chunks()).to_batches()
+    yield from offers
+
+
+def _first_exposures(contacts: pa.Table) -> pa.Table:
+    """Each reader's first exposing contact among rows in order of reading, counting writers exposed by these rows."""
+    n_rows, flat = len(contacts), contacts.flatten()
+    people = pa.concat_arrays([*flat["identity_id"].chunks, *flat["source_id"].chunks]).dictionary_encode()
+    reader, writer = people.indices.to_numpy().reshape(2, n_rows)
+    moments = [np.concatenate([flat[f"read.{part}"], flat[f"written.{part}"]]) for part in ("request_id", "ts")]
+    read_at, written_at = np.argsort(np.lexsort(moments)).reshape(2, n_rows)
+    n_reads_before_write = np.searchsorted(read_at, written_at)
+    by_writer = np.argsort(writer)
+    bounds = np.searchsorted(writer[by_writer], np.arange(len(people.dictionary) + 1))
+    rows_of_writer = pa.LargeListArray.from_arrays(bounds, by_writer)
+
+    hops = contacts["hops"].fill_null(0).to_numpy()
+    first_row, exposing = np.full(len(people.dictionary), n_rows), np.flatnonzero(hops)
+    while len(exposing := exposing[exposing < first_row[reader[exposing]]]):
+        np.minimum.at(first_row, reader[exposing], exposing)
+        onward = rows_of_writer.take(np.unique(reader[exposing])).flatten().to_numpy()
+        exposing = onward[first_row[writer[onward]] < n_reads_before_write[onward]]
+
+    # A row whose writer was exposed here is one hop beyond that row. Jumping along these links adds the hops up.
+    source_row = np.where(first_row[writer] < n_reads_before_write, first_row[writer], -1)
+    hops = np.where(source_row < 0, hops, 1)
+    while len(linked := np.flatnonzero(source_row >= 0)):
+        hops[linked] += hops[source_row[linked]]
+        source_row[linked] = source_row[source_row[linked]]
+    counted = contacts.set_column(contacts.column_names.index("hops"), contacts.field("hops"), pa.array(hops))
+    return counted.take(np.sort(first_row[first_row < n_rows]))
 
 
 def _keep_earliest(exposed: DataFrame, offers: DataFrame) -> DataFrame:
