@@ -36,6 +36,8 @@ def as_at_scale(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables under the usual five-rule policy."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
