@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from keyward.plans.catalog import JOBS
 from keyward.session import build_session
 from keyward.sources.outputs import Outputs
@@ -15,20 +17,20 @@ from keyward.sources.outputs import Outputs
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job, publish what it returns as `result` in its output folder, and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
     spark = build_session(f"keyward {name}")
-    Outputs(spark, output_dir).publish("result", JOBS[name](spark, **options)).show(truncate=60)
+    Outputs(spark, output_dir).publish("result", jobs[name](spark, **options)).show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyward", description="Access analytics for object stores.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--output-dir", required=True)
