@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from keyward.llm.words import AT_WHITE_SPACE, WordCache, blocks, offsets_of, split_words
 
 _WORD_BLOCK_BYTES = 32 << 10
-_PROBE = "It's one  line,\nand\tthen (another) 12 34.\r\n\nThe end "
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[[:punct:]]*$"
+_PROBE = "It's ONE  line,\nand\tthen (another) 12 34.\r\n\nThe Été!! end' "
 
 
 class BlockTokenizer:
     """Gives the ids that the tokenizer gives, without special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes a text word by word. Each distinct word then needs encoding only
-    once, which is several times faster. Any other tokenizer is given whole texts.
+    Many tokenizers drop white space, ignore case and part words from their punctuation. Each distinct word then
+    needs encoding only once, which is several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = self._encode(_PROBE) == list(chain.from_iterable(map(self._encode, _PROBE.split())))
-        self._cache = WordCache(self._encode_words) if word_by_word else None
+        self._cache = WordCache(self._encode_words)
+        self._works_by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self._cache is None:
-            by_text = [np.array(self._encode(text), np.uint32) for text in texts.to_pylist()]
-            return np.concatenate(by_text), np.array([len(ids) for ids in by_text])
+        if self._works_by_word:
+            return self._encode_by_word(texts)
+        by_text = [np.array(self._encode(text), np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(by_text), np.array([len(ids) for ids in by_text])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, AT_WHITE_SPACE)
-        by_word = self._cache.values_of(words.distinct).take(words.ids)
+        halves = pa.concat_arrays(_stems_and_tails(words.distinct)).dictionary_encode()
+        by_half = self._cache.values_of(halves.dictionary).take(halves.indices.to_numpy().reshape(2, -1).T.ravel())
+        by_word = pa.ListArray.from_arrays(by_half.offsets[::2], by_half.values).take(words.ids)
         return by_word.values.to_numpy(), np.diff(by_word.offsets.to_numpy()[offsets_of(words.lengths)])
 
     def _encode(self, text: str) -> list[int]:
@@ -48,3 +56,10 @@ class BlockTokenizer:
             offsets = offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
             encoded.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(encoding.ids, pa.uint32())))
         return pa.concat_arrays(encoded)
+
+
+def _stems_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Each plain word as its lower-cased letters and its punctuation, and any other as itself and nothing."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems, tails = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    return [pc.if_else(is_plain, stems, words), pc.if_else(is_plain, tails, "")]

@@ -93,17 +93,16 @@ def split_words(texts: pa.Array, byte_classes: bytes, lower_ascii: bool = False)
     """Split the texts in one of the ways defined above, having lower-cased A to Z if asked."""
     data, offsets = text_bytes(texts)
     classes = np.frombuffer(data.translate(byte_classes), np.uint8)
-    inside = classes != 0
-    opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = classes[1:] != classes[:-1]
-    opens[offsets] = True
-    opens = opens[:-1] & inside
-
-    letters = np.frombuffer(data.lower() if lower_ascii else data, np.uint8)[inside]
-    bounds = np.append(np.flatnonzero(opens[inside]), len(letters))
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-    encoded = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
-    lengths = np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
+    is_bound = np.ones(len(data) + 1, bool)
+    np.not_equal(classes[1:], classes[:-1], out=is_bound[1:-1])
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.lower() if lower_ascii else data)]
+    runs = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+    word_runs = np.flatnonzero(classes.take(bounds[:-1]) != 0)
+    encoded = runs.take(word_runs).dictionary_encode()
+    lengths = np.diff(np.searchsorted(word_runs, np.searchsorted(bounds, offsets)))
     return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
 
 
