@@ -91,7 +91,8 @@ def _totals(corpus: CountedCorpus, roles: list[Role]) -> Mixture:
 
 def _learn_weights(corpus: CountedCorpus, order: int) -> Sequence[np.ndarray]:
     """The weights of each order in turn, from all deleted tokens and the counts of the retained documents."""
-    events = materialize(corpus.map_blocks(_deleted_tokens, "lengths BINARY, counts BINARY"), "deleted")
+    deleted = corpus.map_blocks(_retained_counts, "lengths BINARY, counts BINARY", only_deleted=True)
+    events = materialize(deleted, "deleted")
     mixture = _totals(corpus, [Role.RETAINED])
     for _ in range(order):
         histogram = sum_arrays(events, partial(_ratio_counts, mixture=mixture), (N_BUCKETS, len(_RATIOS)))
@@ -99,22 +100,18 @@ def _learn_weights(corpus: CountedCorpus, order: int) -> Sequence[np.ndarray]:
     return mixture.weights
 
 
-def _deleted_tokens(block: CountedBlock) -> pa.Table:
-    is_deleted = block.roles == Role.DELETED
-    tokens = np.flatnonzero(np.repeat(is_deleted, block.lengths))
-    retained = block.counts[:, tokens] - block.deleted[:, tokens]
-    return pa.table({"lengths": [pack(block.lengths[is_deleted])], "counts": [pack(retained.ravel())]})
+def _retained_counts(block: CountedBlock) -> pa.Table:
+    return pa.table({"lengths": [pack(block.lengths)], "counts": [pack((block.counts - block.deleted).ravel())]})
 
 
 def _ratio_counts(events: pa.RecordBatch, mixture: Mixture) -> Iterator[np.ndarray]:
     """The deleted tokens counted by bucket and ratio, for the lowest order that has no weights yet."""
     for lengths, counts in zip(map(unpack, as_bytes(events["lengths"])), map(unpack, as_bytes(events["counts"]))):
-        if len(lengths):
-            counts = counts.reshape(-1, lengths.sum())
-            estimates, buckets = mixture.estimates(counts, lengths, len(mixture.weights))
-            ratios = (estimates / mixture.probabilities(counts, lengths)).clip(_RATIOS[1], _RATIOS[-1])
-            steps = np.rint((np.log2(ratios) + _DOUBLINGS) * _STEPS_PER_DOUBLING).astype(np.int64) + 1
-            yield np.bincount(buckets * len(_RATIOS) + steps * (estimates > 0), minlength=N_BUCKETS * len(_RATIOS))
+        counts = counts.reshape(-1, lengths.sum())
+        estimates, buckets = mixture.estimates(counts, lengths, len(mixture.weights))
+        ratios = (estimates / mixture.probabilities(counts, lengths)).clip(_RATIOS[1], _RATIOS[-1])
+        steps = np.rint((np.log2(ratios) + _DOUBLINGS) * _STEPS_PER_DOUBLING).astype(np.int64) + 1
+        yield np.bincount(buckets * len(_RATIOS) + steps * (estimates > 0), minlength=N_BUCKETS * len(_RATIOS))
 
 
 def _expectation_maximisation(histogram: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:

@@ -98,10 +98,12 @@ class CountedCorpus:
         self.n_types = replies[0].agg(F.sum("n_types")).first()[0] or 0
         self._replies = reduce(DataFrame.union, replies).drop("n_types")
 
-    def map_blocks(self, function: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
-        """The rows that `function` makes of each block."""
-        order = self._order
-        paired = self._blocks.groupBy("block").cogroup(self._replies.groupBy("block"))
+    def map_blocks(
+        self, function: Callable[[CountedBlock], pa.Table], schema: str, only_deleted: bool = False
+    ) -> DataFrame:
+        """The rows that `function` makes of each block, or only of those that hold the deleted documents."""
+        order, is_wanted = self._order, F.col("block") < 0 if only_deleted else F.lit(True)
+        paired = self._blocks.where(is_wanted).groupBy("block").cogroup(self._replies.where(is_wanted).groupBy("block"))
         return paired.applyInArrow(lambda block, replies: function(_counted(block, replies, order)), schema)
 
     def _exchange(self, order: int, n_ranges: int) -> DataFrame:
@@ -121,24 +123,30 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    """The rows as blocks. Deleted documents get blocks of their own, with negative numbers."""
+    numbers = count((TaskContext.get().partitionId() << 32) + 1)
     for batch in batches:
-        for block in blocks(batch["text"], block_bytes):
-            rows = batch[block]
-            words = split_words(rows["text"], AT_WHITE_SPACE, lower_ascii=True)
-            roles, lengths = rows["role"].to_numpy(), words.lengths + 1
-            yield pa.record_batch(
-                {
-                    "block": [next(numbers)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
-                    "roles": [pack(roles)],
-                    "lengths": [pack(lengths)],
-                    "hashes": [pack(np.insert(words.distinct_hashes(), 0, _END))],
-                    "words": [pack(np.insert(words.ids + 1, np.cumsum(words.lengths), 0))],
-                    "docs_by_role": [np.bincount(roles, minlength=len(Role))],
-                    "tokens_by_role": [np.bincount(roles, lengths, len(Role)).astype(np.int64)],
-                }
-            )
+        is_deleted = batch["role"].to_numpy() == Role.DELETED
+        for sign, rows in ((1, batch.filter(~is_deleted)), (-1, batch.filter(is_deleted))):
+            for block in blocks(rows["text"], block_bytes):
+                yield _as_block(sign * next(numbers), rows[block])
+
+
+def _as_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(rows["text"], AT_WHITE_SPACE, lower_ascii=True)
+    roles, lengths = rows["role"].to_numpy(), words.lengths + 1
+    return pa.record_batch(
+        {
+            "block": [number],
+            "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
+            "roles": [pack(roles)],
+            "lengths": [pack(lengths)],
+            "hashes": [pack(np.insert(words.distinct_hashes(), 0, _END))],
+            "words": [pack(np.insert(words.ids + 1, np.cumsum(words.lengths), 0))],
+            "docs_by_role": [np.bincount(roles, minlength=len(Role))],
+            "tokens_by_role": [np.bincount(roles, lengths, len(Role)).astype(np.int64)],
+        }
+    )
 
 
 def _unpacked(block: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
