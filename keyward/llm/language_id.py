@@ -4,7 +4,8 @@ A text's likelihood is the sum over all the ways to cut it into pieces, not that
 not cross words, so the sum is a product over words and each distinct word is worked out once. The piece
 probabilities are learned by expectation-maximisation over the same cuts (Kudo, 2018).
 
-Only letters are evidence: texts are lower-cased, and ASCII digits and punctuation merely separate words.
+Only letters are evidence: texts are lower-cased, and ASCII digits and punctuation merely separate words. A run
+of more than 256 letters counts as several words, which keeps every lattice small.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ MAX_LANGUAGES = 500
 
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _UNIFORM_SHARE = 0.01
-_ASCII_NON_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# A stand-in for all other languages spreads this much evenly. It wins where nearly all pieces are unseen.
+_OTHER_LANGUAGE_SHARE = 0.03
+_MAX_WORD_CHARS = 256
+_WORD = rf"[^\x00-\x40\x5B-\x60\x7B-\x7F]{{1,{_MAX_WORD_CHARS}}}+"
 _LATTICE_BYTES = 512 << 10
 _SCORING_BYTES = 8 << 20
 
@@ -78,6 +82,7 @@ def train_language_models(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add `lang_pred`, the likeliest language, and `score`, its posterior probability under equal priors.
 
+    The score is also low for a text that is unlike every learned language, such as one in another script.
     A tie goes to the first language in sorted order. A text that is null or has no letter is `und` with score 0,
     and so is every text if no language was learned. Only `text` is read, so repeated rows get the same result.
     """
@@ -111,7 +116,7 @@ def _training_words(docs: DataFrame, docs_per_language: int) -> tuple[list[str],
         raise ValueError(f"lang may have at most {MAX_LANGUAGES} distinct values")
     n_docs = F.create_map(*(F.lit(each) for size in sizes for each in size)).cast("MAP<STRING, BIGINT>")[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), n_docs) < docs_per_language)
-    words = sample.select("lang", F.explode(F.split("text", _ASCII_NON_LETTERS)).alias("word")).where("word != ''")
+    words = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
     counts = materialize(words.groupBy("lang", "word").count().repartition(n_tasks), "words")
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
@@ -140,23 +145,29 @@ class _Scorer:
     """Identifies blocks of texts, and remembers the likelihoods of the words it has met."""
 
     def __init__(self, models: LanguageModels):
-        self._models = models
+        other_language = np.full(len(models.pieces), np.log(_OTHER_LANGUAGE_SHARE / len(models.pieces)))
+        self._languages = models.languages
+        self._log_probabilities = np.vstack([models.log_probabilities, other_language])
         self._trie = PieceTrie(models.pieces)
         self._cache = WordCache(self._word_likelihoods)
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        languages = self._models.languages
+        languages = self._languages
         words = split_words(texts, LETTER_RUNS, lower_ascii=True)
-        by_word = self._cache.values_of(words.distinct).flatten().to_numpy().reshape(-1, len(languages)).T.copy()
+        by_word = self._cache.values_of(words.distinct).flatten().to_numpy().reshape(-1, len(languages) + 1).T.copy()
         text_numbers = words.text_numbers()
         totals = np.array([np.bincount(text_numbers, row[words.ids], len(texts)) for row in by_word], float)
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        posterior = np.exp(totals[:-1].max(axis=0) - np.logaddexp.reduce(totals))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, totals.argmax(axis=0), len(languages))
+        best = np.where(has_letter, totals[:-1].argmax(axis=0), len(languages))
         return struct_array(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), score=posterior * has_letter)
 
     def _word_likelihoods(self, words: pa.Array) -> pa.Array:
-        likelihoods = np.empty((len(words), len(self._models.languages)), np.float32)
-        for block in blocks(words, _LATTICE_BYTES):
-            likelihoods[block] = _lattice(self._trie, words[block]).log_likelihoods(self._models.log_probabilities).T
+        spaced = pc.replace_substring_regex(words, f".{{{_MAX_WORD_CHARS}}}", r"\0 ")
+        by_word = pc.split_pattern(pc.ascii_rtrim(spaced, " "), " ")
+        parts = by_word.flatten()
+        by_part = np.empty((len(parts), len(self._log_probabilities)), np.float32)
+        for block in blocks(parts, _LATTICE_BYTES):
+            by_part[block] = _lattice(self._trie, parts[block]).log_likelihoods(self._log_probabilities).T
+        likelihoods = np.add.reduceat(by_part, by_word.offsets.to_numpy()[:-1])
         return pa.FixedSizeListArray.from_arrays(pa.array(likelihoods.ravel()), likelihoods.shape[1])
