@@ -4,6 +4,7 @@ Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers
 for finding more: every string that looks like an identifier is recorded with the words around it, contexts that
 mostly hold seeds of one kind become trusted patterns, and the other identifiers in those contexts are taken to
 be of that kind too, wherever they occur. So "call me on" teaches the local numbers that have no country code.
+Credentials have no rule. Their seeds are the keys of well-known formats and the codes assigned to a telling name.
 """
 
 from __future__ import annotations
@@ -71,6 +72,9 @@ _IDENTIFIER = "|".join(
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])\w[\w-]{7,}+",
     )
 )
+# The published formats of AWS access keys and of GitHub, Slack and Stripe tokens.
+_WELL_KNOWN_KEY = r"\A(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}|[rs]k_live_\w{16,})\z"
+_ASSIGNS_CREDENTIAL = r"""(?i)(?:password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
 _MAY_HOLD_IDENTIFIER = r"[0-9@\[(]"
 _CONTEXT_CHARS = 64
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -147,7 +151,7 @@ def _in_order(spans: Column) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """`(digest, value, start, end, rule_kind, patterns)` for each possible identifier in each text."""
+    """`(digest, value, start, end, rule_kind, is_credential, patterns)` for each possible identifier in each text."""
     texts = docs.select(whole_text().alias("text")).where(F.col("text").rlike(_MAY_HOLD_IDENTIFIER))
     # The digest gets a projection of its own, or it would be computed anew for each mention.
     located = texts.select(F.sha1("text").alias("digest"), "text").select(
@@ -155,8 +159,12 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
     value = F.col("value")
     kinds = (F.when(F.exists(F.regexp_extract_all(value, F.lit(r.pattern), 0), r.accepts), r.kind) for r in _RULES)
-    patterns = _patterns(value, F.col("before"), F.col("after"))
-    return located.select("digest", value, "start", "end", F.coalesce(*kinds).alias("rule_kind"), patterns)
+    described = {
+        "rule_kind": F.coalesce(*kinds),
+        "is_credential": value.rlike(_WELL_KNOWN_KEY) | F.col("before").rlike(_ASSIGNS_CREDENTIAL),
+        "patterns": _patterns(value, F.col("before"), F.col("after")),
+    }
+    return located.withColumns(described).drop("before", "after")
 
 
 def _patterns(value: Column, before: Column, after: Column) -> Column:
@@ -169,12 +177,12 @@ def _patterns(value: Column, before: Column, after: Column) -> Column:
         F.concat(*(F.concat(word, F.lit(" ")) for word in window[first:stop]))
         for first, stop in ((1, 3), (0, 3), (2, 5), (1, 4))
     )
-    return F.array_compact(F.array(*spelled)).alias("patterns")
+    return F.array_compact(F.array(*spelled))
 
 
 def _seeds(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
-    """`(value, kind)` with unique values: the identifiers that a rule accepts, and the given ones."""
-    seeds = mentions.select("value", F.col("rule_kind").alias("kind"))
+    """`(value, kind)` with unique values: what a rule accepts, the evident credentials, and the given seeds."""
+    seeds = mentions.select("value", F.coalesce("rule_kind", F.when(F.col("is_credential"), "secret")).alias("kind"))
     if given is not None:
         seeds = seeds.union(given.select("value", "kind"))
     return seeds.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
