@@ -31,7 +31,7 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucke
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    records = _storable(docs)
+    records, names = _storable(docs)
     scattered = scatter(records, bucket_bytes, seed)
     draw, bucket = scattered.draw, scattered.bucket
     counts = materialize(scattered.counts, "buckets")
@@ -47,7 +47,7 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucke
 
     buckets = scattered.rows.groupBy(bucket).cogroup(starts.groupBy("bucket"))
     shuffled = buckets.applyInArrow(shuffle_bucket, StructType(records.schema.fields[:]).add("slot", "long"))
-    placed = _cut_into_shards(shuffled, scattered.n_rows, n_shards)
+    placed = _cut_into_shards(shuffled, scattered.n_rows, n_shards).toDF(*names, "slot", "shard")
     placed.sortWithinPartitions(*_PLACE_COLUMNS).write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
@@ -66,12 +66,13 @@ def _cut_into_shards(shuffled: DataFrame, n_rows: int, n_shards: int) -> DataFra
     return sharded.withColumn("slot", F.expr(f"slot - (shard * {n_rows}L + {n_shards - 1}) DIV {n_shards}"))
 
 
-def _storable(docs: DataFrame) -> DataFrame:
-    """The rows with columns that Parquet accepts, and with the names of the place columns free."""
+def _storable(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The columns to store, in types that Parquet accepts, and their names. Until then they go by plain ones."""
     numbered = docs.toDF(*(f"c{number}" for number in range(len(docs.columns))))
-    columns = {}
+    columns, names = [], []
     for name, field in zip(docs.columns, numbered.schema):
-        if name.lower() not in (*columns, *_PLACE_COLUMNS):
+        if name.lower() not in (*map(str.lower, names), *_PLACE_COLUMNS):
             values = F.col(field.name).cast("string") if field.dataType == NullType() else F.col(field.name)
-            columns[name.lower()] = values.alias(name)
-    return numbered.select(*columns.values())
+            columns.append(values.alias(name if name.lower() in ("doc_id", "text") else field.name))
+            names.append(name)
+    return numbered.select(columns), names
