@@ -1,11 +1,16 @@
 """A narrower policy learned from use.
 
-Owners keep their rights in their own folders. A team gets the folders it works in, with the actions it uses
-in that area. Of what is left, the folders with the most users per object are opened to everyone, until the
-wanted share of past requests would still succeed. Nothing is granted that the live policy does not grant.
+Owners keep their rights in their own folders. Beyond that, in this order:
 
-A grant on a folder at the working level is `recursive`. One on a folder above it covers only that folder's
-listing and the files directly in it.
+1. Everyone gets the folders that are used widely and by several teams.
+2. Teammates get each other's personal folders, in areas where that is customary.
+3. A team, or a user without one, gets each action in each place where it has shown that action to be its work.
+4. Until the wanted share of past requests would succeed, the parents of the folders that are still missing are
+   opened for reading, those with the most users per object first. The remaining changes come last of all.
+
+Nothing is granted that the live policy does not grant. A `recursive` grant covers all below its folder, and any
+other only the folder's listing and the files directly in it. A grant with a `name` covers only the folders of
+that name at the working level, so one row serves `shared/photos/apollo/` and `shared/reports/apollo/`.
 """
 
 from __future__ import annotations
@@ -17,151 +22,267 @@ from pyspark.sql import functions as F
 
 from keyward.functions import keys
 from keyward.functions.measures import total
-from keyward.learning.teams import find_teams, involvement, is_own_key, working_folder, working_level
+from keyward.learning import teams
 from keyward.operators.access import with_rule
-from keyward.operators.identities import known_identities
 from keyward.operators.keyed import flag_members, lookup
 from keyward.policy import ACTIONS, Policy
 from keyward.sources.workspace import materialize
 
-# Evidence that a team works in a folder: a point per member, day and action, and one if it changed anything.
-_MIN_EVIDENCE = 2
-# Folders are opened in tiers of users per object; this many tiers make a factor of two.
+# A folder is widely used if this share of the active users, and this many teams, take an action in it.
+_WIDE_USE_SHARE = 0.01
+_WIDE_USE_TEAMS = 3
+# The member-days with an action that earn it outside a team's home. In its home, one is enough.
+_DAYS_TO_READ, _DAYS_TO_CHANGE = 4, 2
+# Parents are opened in tiers of users per object; this many tiers make a factor of two.
 _TIERS_PER_DOUBLING = 8
+_LAST_TIER = -(2**31)
 
-_PLACE = ("rule_id", "folder", "recursive")
+_FOLDER = ("rule_id", "folder", "name", "recursive")
+# `holder` is the team, or a number for a user without one. It is null for the other audiences.
+_RIGHT = ("audience", "holder", *_FOLDER, "action")
 
 
 class Proposal(NamedTuple):
-    """Each identity's `team`, and one grant of `actions` per audience and `folder`.
-
-    The `audience` is a `team` or `everyone`. `n_members` and `n_objects` say how much a grant concerns.
-    """
+    """`members` as `(identity_id, team)`, and `rights`: one row per audience, folder and action."""
 
     members: DataFrame
-    grants: DataFrame
+    rights: DataFrame
 
 
-def summarize_use(allowed: DataFrame, *by: str) -> DataFrame:
+def summarize_use(allowed: DataFrame, levels: int, *by: str) -> DataFrame:
     """The allowed requests, each once, counted per caller, working folder, action and the columns `by`."""
-    places = allowed.select(
-        "request_id",
-        "identity_id",
-        "action",
-        "rule_id",
-        working_folder().alias("folder"),
-        (keys.depth() >= working_level()).alias("recursive"),
-        is_own_key().alias("is_own"),
-        F.col("ts").cast("date").alias("day"),
-        *by,
-    )
+    day, is_own = F.col("ts").cast("date").alias("day"), teams.is_own_key().alias("is_own")
+    places = allowed.select("request_id", "identity_id", "action", *_working_folder(levels), is_own, day, *by)
     return (
         places.distinct()
-        .groupBy("identity_id", *_PLACE, "action", "is_own", *by)
-        .agg(F.count("*").alias("n_requests"), F.count_distinct("day").alias("n_days"), involvement())
+        .groupBy("identity_id", *_FOLDER, "owner_id", "parent", "action", "is_own", *by)
+        .agg(F.count("*").alias("n_requests"), F.count_distinct("day").alias("n_days"))
     )
 
 
-def summarize_folders(objects: DataFrame, policy: Policy) -> DataFrame:
-    """Each working folder under a rule, with its `rule_id`, `owner_id` and `n_objects`."""
-    governed = with_rule(objects, policy).where(F.col("rule_id").isNotNull())
-    return governed.groupBy(working_folder().alias("folder"), "rule_id", "owner_id").agg(
-        F.count("*").alias("n_objects")
-    )
+def pool_use(use: DataFrame, *by: str) -> DataFrame:
+    """Summarized use that is no longer split by the given columns."""
+    counts = ("n_requests", "n_days")
+    return use.groupBy(*use.drop(*by, *counts).columns).agg(*(F.sum(count).alias(count) for count in counts))
 
 
-def propose(use: DataFrame, folders: DataFrame, identities: DataFrame, coverage: float) -> Proposal:
-    """Teams and grants under which at least the share `coverage` of the summarized requests succeeds.
+def summarize_folders(objects: DataFrame, policy: Policy, levels: int) -> DataFrame:
+    """Each working folder under a rule, with its `n_objects`."""
+    governed = with_rule(objects, policy).where(F.col("rule_id").isNotNull())
+    return governed.groupBy(*_working_folder(levels)).agg(F.count("*").alias("n_objects"))
 
-    A team grant that hangs on a single day says little about coming weeks. Its requests therefore count as
-    demand for open folders too, just as if they had been new when the grants were made.
-    """
+
+def propose(use: DataFrame, folders: DataFrame, coverage: float) -> Proposal:
+    """Teams and rights under which at least the share `coverage` of the summarized requests succeeds."""
     if not 0 <= coverage <= 1:
         raise ValueError(f"the coverage must lie between 0 and 1: {coverage}")
+    n_requests, n_users = use.agg(total("n_requests"), F.count_distinct("identity_id")).first()
     shared = use.where(~F.col("is_own"))
-    members = find_teams(shared)
-    by_team = lookup(shared, members, "identity_id")
-    evidence = F.sum("n_days") + F.bool_or(F.col("action") != "read").cast("int")
-    workplaces = materialize(
-        by_team.groupBy("team", *_PLACE).agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE),
-        "workplaces",
-    )
-    actions = by_team.select("team", "rule_id", "action").distinct()
-    to_teams = lookup(workplaces.drop("evidence"), actions, ["team", "rule_id"])
-
-    established = workplaces.where(F.col("evidence") > _MIN_EVIDENCE)
-    n_expendable = (1 - coverage) * use.agg(total("n_requests")).first()[0]
-    to_everyone = _open_grants(lookup(by_team, established, ["team", "folder"], "left_anti"), folders, n_expendable)
-    still_needed = lookup(to_teams, to_everyone, ["folder", "action"], "left_anti")
-    rights = still_needed.unionByName(to_everyone, allowMissingColumns=True)
-    return Proposal(members, _as_grants(rights, members, folders, identities))
-
-
-def _open_grants(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
-    """Grants to everyone that serve all but `n_expendable` of the requests, and expose few objects for it."""
-    # Whoever changed a folder has it through their team, so one such user is no reason to let everyone do so.
-    demand = (
-        unserved.groupBy(*_PLACE, "action")
-        .agg(F.count("*").alias("n_users"), F.sum("n_requests").alias("n_requests"))
-        .where((F.col("action") == "read") | (F.col("n_users") > 1))
-    )
-    users_per_object = F.col("n_users") / (F.coalesce("n_objects", F.lit(0)) + 1)
-    sized = lookup(demand, folders.select("folder", "n_objects"), "folder")
-    candidates = materialize(sized.withColumn("tier", F.floor(F.log2(users_per_object) * _TIERS_PER_DOUBLING)), "tiers")
-    # Tiers are logarithmic, so there are a few hundred at most.
-    for tier, n_requests in sorted(candidates.groupBy("tier").agg(F.sum("n_requests")).collect()):
-        n_expendable -= n_requests
-        if n_expendable < 0:
-            return candidates.where(F.col("tier") >= tier).select(*_PLACE, "action")
-    return candidates.limit(0).select(*_PLACE, "action")
+    weight = F.col("n_days") * F.when(F.col("action") == "write", teams.WRITE_WEIGHT).otherwise(1)
+    found = teams.find_teams(shared.withColumn("weight", weight))
+    shared = materialize(_with_teams(shared, found.members), "shared-use")
 
+    earned = _widely_used(shared, n_users).union(_among_teammates(shared)).union(_own_work(shared, found))
+    earned = materialize(earned, "earned-rights")
+    unserved = _flag_served(shared, earned).where(~F.col("is_served"))
+    rights = earned.union(_fill_up(unserved, folders, (1 - coverage) * n_requests)).distinct()
+    return Proposal(found.members, materialize(_without_redundant(rights, shared), "rights"))
 
-def _as_grants(rights: DataFrame, members: DataFrame, folders: DataFrame, identities: DataFrame) -> DataFrame:
-    """Single actions on folders, for a team or, if that is null, for everyone, gathered into grants."""
-    team = F.col("team")
-    sizes = members.groupBy("team").agg(F.count("*").alias("n_members"))
-    grants = rights.groupBy("team", *_PLACE).agg(
-        F.array_intersect(F.lit(list(ACTIONS)), F.collect_set("action")).alias("actions")
-    )
-    return lookup(lookup(grants, sizes, "team"), folders.select("folder", "n_objects"), "folder").select(
-        F.when(team.isNull(), "everyone").otherwise("team").alias("audience"),
-        "team",
-        *_PLACE,
-        "actions",
-        F.when(team.isNull(), _n_known(identities)).otherwise(F.col("n_members")).alias("n_members"),
-        F.coalesce("n_objects", F.lit(0)).alias("n_objects"),
+
+def list_grants(proposal: Proposal, use: DataFrame, folders: DataFrame, n_identities: int) -> DataFrame:
+    """One grant of `actions` per audience and folder, with the `n_members` and `n_objects` that it concerns.
+
+    The `audience` is `everyone`, the `teammates` of a folder's owner, a `team`, or a `user` with an `identity_id`.
+    """
+    actions = F.array_intersect(F.lit(list(ACTIONS)), F.collect_set("action")).alias("actions")
+    grants = _measured(proposal.rights.groupBy(*_RIGHT[:-1]).agg(actions), proposal.members, folders, n_identities)
+    users = use.select(_sole_holder().alias("holder"), "identity_id").distinct()
+    team = F.when(F.col("audience") == "team", F.col("holder")).alias("team")
+    return lookup(grants, users, "holder").select(
+        "audience", team, "identity_id", *_FOLDER, "actions", "n_members", "n_objects"
     )
 
 
-def evaluate(
-    proposal: Proposal, use: DataFrame, folders: DataFrame, identities: DataFrame, policy: Policy
-) -> DataFrame:
+def evaluate(proposal: Proposal, use: DataFrame, folders: DataFrame, n_identities: int, policy: Policy) -> DataFrame:
     """Per action: how many of the summarized requests still succeed, and how much is granted before and after.
 
-    What is granted is measured in pairs of an identity and an object, apart from owners' own rights.
+    What is granted is measured in pairs of an identity and an object, apart from owners' own rights. `n_teams`
+    and `n_grants` are those of the whole proposal.
     """
-    grants = proposal.grants.withColumn("action", F.explode("actions"))
-    flagged = lookup(use, proposal.members, "identity_id")
-    flagged = flag_members(flagged, grants.select("team", "folder", "action"), "to_team")
-    flagged = flag_members(flagged, grants.where(F.col("team").isNull()).select("folder", "action"), "to_everyone")
-    is_kept = F.col("is_own") | F.col("to_team") | F.col("to_everyone")
-    requests = flagged.select("action", "n_requests", F.when(is_kept, F.col("n_requests")).alias("n_kept"))
-
-    n_objects = F.col("n_objects").cast("double")
+    flagged = _flag_served(_with_teams(use, proposal.members), proposal.rights)
+    n_kept = F.when(F.col("is_own") | F.col("is_served"), F.col("n_requests"))
     before = (
         folders.withColumn("action", F.explode(F.lit(list(ACTIONS))))
         .where(policy.grants_everyone(F.col("action")))
-        .select("action", (n_objects * _n_known(identities)).alias("pairs_before"))
+        .select("action", (F.col("n_objects") * float(n_identities)).alias("pairs_before"))
     )
-    after = grants.select("action", (n_objects * F.col("n_members")).alias("pairs_after"))
+    after = _measured(proposal.rights, proposal.members, folders, n_identities).select("action", "pairs_after")
     figures = ("n_requests", "n_kept", "pairs_before", "pairs_after")
+    sizes = {"n_teams": proposal.members.select("team"), "n_grants": proposal.rights.drop("action")}
     return (
-        requests.unionByName(before, allowMissingColumns=True)
+        flagged.select("action", "n_requests", n_kept.alias("n_kept"))
+        .unionByName(before, allowMissingColumns=True)
         .unionByName(after, allowMissingColumns=True)
         .groupBy("action")
         .agg(*(total(figure).alias(figure) for figure in figures))
+        .withColumns({name: rows.distinct().agg(F.count("*")).scalar() for name, rows in sizes.items()})
     )
 
 
-def _n_known(identities: DataFrame) -> Column:
-    return known_identities(identities).agg(F.count("*")).scalar()
+def _working_folder(levels: int) -> list[Column]:
+    """The `_FOLDER` columns of a key, its `owner_id`, and the `parent` that its folder can be rolled up into."""
+    level = teams.working_level(levels)
+    columns = {
+        "folder": teams.working_folder(levels),
+        "name": teams.working_name(levels),
+        "recursive": keys.depth() >= level,
+        "parent": F.when(keys.depth() >= level - 1, keys.folder_at(level - 1)),
+    }
+    return [F.col("rule_id"), F.col("owner_id"), *(column.alias(name) for name, column in columns.items())]
+
+
+def _scope(folder: Column, name: Column | None = None, recursive: Column | bool = True) -> Column:
+    parts = F.col("rule_id"), folder, F.lit(name).cast("string"), F.lit(recursive)
+    return F.struct(*(part.alias(field) for part, field in zip(parts, _FOLDER)))
+
+
+def _scopes() -> dict[str, Column]:
+    """The ways in which a right can take in a working folder. Those that do not apply to it are null."""
+    area, name, parent = keys.folder_at(1, "folder"), F.col("name"), F.col("parent")
+    return {
+        "folder": _scope(F.col("folder"), recursive=F.col("recursive")),
+        "namesakes": F.when(name.isNotNull(), _scope(area, name)),
+        "parent": F.when(parent.isNotNull(), _scope(parent)),
+    }
+
+
+def _right(audience: Column | str, scope: Column) -> Column:
+    """The right to the row's `action`, for `everyone`, for `teammates` or, given a column, for the row's `holder`."""
+    holder = F.lit(None).cast("bigint") if isinstance(audience, str) else F.col("holder")
+    parts = F.lit(audience), holder, *(scope[field] for field in _FOLDER), F.col("action")
+    return F.struct(*(part.alias(field) for part, field in zip(parts, _RIGHT))).alias("right")
+
+
+def _sole_holder() -> Column:
+    """The `holder` of a user's own grants. It differs from the team of a folder that is named after them."""
+    return F.xxhash64(F.lit("user"), "identity_id")
+
+
+def _with_teams(use: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the `audience` and `holder` of the caller's own grants, and whether the folder is a teammate's."""
+    joined = lookup(lookup(use, members, "identity_id"), members.toDF("owner_id", "owners_team"), "owner_id")
+    team = F.col("team")
+    return joined.select(
+        *use.columns,
+        F.when(team.isNull(), "user").otherwise("team").alias("audience"),
+        F.coalesce(team, _sole_holder()).alias("holder"),
+        (team == F.col("owners_team")).eqNullSafe(True).alias("is_teammates"),
+    )
+
+
+def _widely_used(shared: DataFrame, n_users: int) -> DataFrame:
+    demand = shared.groupBy(_right("everyone", _scopes()["folder"])).agg(
+        F.count("*").alias("n_users"), F.count_distinct("holder").alias("n_teams")
+    )
+    is_wide = (F.col("n_users") >= _WIDE_USE_SHARE * n_users) & (F.col("n_teams") >= _WIDE_USE_TEAMS)
+    return demand.where(is_wide).select("right.*")
+
+
+def _among_teammates(shared: DataFrame) -> DataFrame:
+    custom = shared.where("is_teammates").groupBy(_right("teammates", _scopes()["parent"]))
+    n_teams = F.count_distinct("holder").alias("n_teams")
+    return custom.agg(n_teams).where(F.col("n_teams") >= _WIDE_USE_TEAMS).select("right.*")
+
+
+def _own_work(shared: DataFrame, found: teams.Teams) -> DataFrame:
+    """The rights that teams and single users have earned. Who may upload to a place may read there too."""
+    placed = flag_members(teams.with_place(shared, found.generic_names), found.homes.toDF("place", "holder"), "is_home")
+    right = _right(F.col("audience"), F.coalesce(_scopes()["namesakes"], _scopes()["folder"]))
+    evidence = placed.groupBy(right, "is_home").agg(F.sum("n_days").alias("n_days"))
+    needed = F.when(F.col("is_home"), 1).when(F.col("right.action") == "read", _DAYS_TO_READ).otherwise(_DAYS_TO_CHANGE)
+    earned = evidence.where(F.col("n_days") >= needed).select("right.*")
+    readable_areas = shared.where(F.col("action") == "read").select("rule_id").distinct()
+    uploads = lookup(earned.where(F.col("action") == "write"), readable_areas, "rule_id", "left_semi")
+    return earned.union(uploads.withColumn("action", F.lit("read"))).distinct()
+
+
+def _with_sufficient_rights(use: DataFrame) -> DataFrame:
+    """Repeat each row for every `right` that would let its requests succeed."""
+    scopes, own = _scopes(), F.col("audience")
+    sufficient = F.array(
+        _right("everyone", scopes["folder"]),
+        _right("everyone", scopes["parent"]),
+        F.when(F.col("is_teammates"), _right("teammates", scopes["parent"])),
+        _right(own, scopes["folder"]),
+        _right(own, scopes["namesakes"]),
+    )
+    return use.withColumn("right", F.explode(sufficient)).where(F.col("right.folder").isNotNull())
+
+
+def _flag_served(use: DataFrame, rights: DataFrame) -> DataFrame:
+    """Add `is_served`: whether one of the rights lets the row's requests succeed."""
+    keyed = _with_sufficient_rights(use).withColumn("key", _key("right"))
+    flagged = flag_members(keyed, rights.select(_key(*_RIGHT)), "has")
+    return flagged.groupBy(*use.columns).agg(F.bool_or("has").alias("is_served"))
+
+
+def _fill_up(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
+    """Rights that serve all but `n_expendable` of the requests, and expose few objects for it."""
+    scopes, is_read = _scopes(), F.col("action") == "read"
+    to_everyone = _right("everyone", F.coalesce(scopes["parent"], scopes["folder"]))
+    right = F.when(is_read, to_everyone).otherwise(_right(F.col("audience"), scopes["folder"])).alias("right")
+    demand = unserved.groupBy(right).agg(F.count("*").alias("n_uses"), F.sum("n_requests").alias("n_requests"))
+    sized = _with_objects(demand.select("right.*", "n_uses", "n_requests"), folders)
+    tier = F.floor(F.log2(F.col("n_uses") / (F.col("n_objects") + 1)) * _TIERS_PER_DOUBLING)
+    candidates = materialize(sized.withColumn("tier", F.when(is_read, tier).otherwise(_LAST_TIER)), "tiers")
+    # Tiers are logarithmic, so there are a few hundred at most.
+    for tier, n_requests in sorted(candidates.groupBy("tier").agg(F.sum("n_requests")).collect()):
+        n_expendable -= n_requests
+        if n_expendable < 0:
+            return candidates.where(F.col("tier") >= tier).select(*_RIGHT)
+    return candidates.limit(0).select(*_RIGHT)
+
+
+def _without_redundant(rights: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rights less those that serve nothing beyond what everyone has through a parent or the folder itself."""
+    scopes = _scopes()
+    to_everyone = rights.where(F.col("audience") == "everyone").select(_key(*_RIGHT))
+    flagged = shared
+    for scope in ("parent", "folder"):
+        keyed = flagged.withColumn("key", _key(_right("everyone", scopes[scope])))
+        flagged = flag_members(keyed, to_everyone, f"by_{scope}").drop("key")
+    is_open = F.col("right.audience") == "everyone"
+    is_open_parent = is_open & F.col("right.folder").eqNullSafe(F.col("parent")) & F.col("right.recursive")
+    is_needless = (F.col("by_parent") & ~is_open_parent) | (F.col("by_folder") & ~is_open)
+    verdicts = _with_sufficient_rights(flagged).groupBy(_key("right")).agg(F.bool_and(is_needless).alias("is_needless"))
+    keyed_rights = rights.withColumn("key", _key(*_RIGHT))
+    return lookup(keyed_rights, verdicts.where("is_needless"), "key", "left_anti").drop("key")
+
+
+def _key(*parts: Column | str) -> Column:
+    """A `key` to join by that, unlike the columns or the one struct it is made from, is never null."""
+    return F.to_json(parts[0] if len(parts) == 1 else F.struct(*parts)).alias("key")
+
+
+def _with_objects(rights: DataFrame, folders: DataFrame) -> DataFrame:
+    """Add `n_objects`, the number that each right takes in."""
+    scoped = folders.withColumn("scope", F.explode(F.array_compact(F.array(*_scopes().values()))))
+    sizes = scoped.groupBy(_key("scope")).agg(F.sum("n_objects").alias("n_objects"))
+    return lookup(rights.withColumn("key", _key(*_FOLDER)), sizes, "key").drop("key").fillna(0, "n_objects")
+
+
+def _measured(rights: DataFrame, members: DataFrame, folders: DataFrame, n_identities: int) -> DataFrame:
+    """Add `n_objects`, `n_members` and `pairs_after`, the pairs of an identity and an object that a right joins."""
+    sizes = members.groupBy(F.col("team").alias("holder")).agg(F.count("*").alias("team_size"))
+    owners = lookup(members.toDF("owner_id", "holder"), sizes, "holder")
+    among_teammates = (
+        lookup(folders, owners, "owner_id", "inner")
+        .groupBy("rule_id")
+        .agg(F.sum(F.col("n_objects") * (F.col("team_size") - 1.0)).alias("mate_pairs"), F.count("*").alias("n_mates"))
+    )
+    is_mates, is_everyone = F.col("audience") == "teammates", F.col("audience") == "everyone"
+    n_members = F.when(is_everyone, n_identities).when(is_mates, F.col("n_mates")).otherwise(F.col("team_size"))
+    pairs = F.when(is_mates, F.col("mate_pairs")).otherwise(F.col("n_members") * F.col("n_objects").cast("double"))
+    joined = lookup(lookup(_with_objects(rights, folders), sizes, "holder"), among_teammates, "rule_id")
+    filled = joined.fillna({"team_size": 1, "n_mates": 0})
+    return filled.withColumn("n_members", n_members).withColumn("pairs_after", pairs)

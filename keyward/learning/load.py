@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from keyward.functions import times
 from keyward.functions.measures import reproducible, total
+from keyward.learning.history import days_of_history, hours_from
 from keyward.operators.access import with_rule
 from keyward.policy import Policy
+from keyward.sources.workspace import materialize
 
 _HOURS_PER_WEEK = 168
 _TREND_DAMPING = 0.5
@@ -25,18 +27,19 @@ _TREND_DAMPING = 0.5
 def forecast_request_load(requests: DataFrame, policy: Policy, cutoff: datetime) -> DataFrame:
     """For each rule and hour of the week from `cutoff`: the `actual` load, that a `week_before`, a `forecast`.
 
-    The forecast uses only the whole weeks before the cutoff.
+    The forecast uses all of the log before the cutoff, also a part of a week, and nothing after it.
     """
     if cutoff != cutoff.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"the cutoff must be on the hour: {cutoff}")
-    n_weeks = _whole_weeks_before(requests, cutoff)
+    hourly = materialize(_hourly_loads(requests, policy, cutoff), "hourly-loads")
     hour_start = times.moment(cutoff) + F.make_dt_interval(F.lit(0), "hour_no")
     return (
-        _loads_by_hour_of_week(requests, policy, cutoff, n_weeks)
+        _loads_by_hour_of_week(hourly, policy, days_of_history(hourly))
         .withColumn("hour_start", hour_start)
         .repartition("rule_id")
+        .withColumn("mean", F.coalesce("mean", F.avg("mean").over(Window.partitionBy("rule_id", F.hour("hour_start")))))
         .withColumn("smooth", _smooth_load())
-        .withColumn("forecast", reproducible(_blended_load(n_weeks) * _trend_factor(n_weeks)))
+        .withColumn("forecast", reproducible(_blended_load() * _trend_factor()))
         .select("rule_id", "hour_start", "actual", "week_before", "forecast")
     )
 
@@ -50,36 +53,38 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _whole_weeks_before(requests: DataFrame, cutoff: datetime) -> int:
-    """How many weeks the log covers, at least one. A few stray early times do not count as its start."""
-    days_before = F.datediff(times.moment(cutoff).cast("date"), F.col("ts").cast("date"))
-    past = requests.where(F.col("ts") < times.moment(cutoff))
-    return max(1, (past.agg(F.percentile_approx(days_before, 0.99)).first()[0] or 0) // 7)
-
-
-def _loads_by_hour_of_week(requests: DataFrame, policy: Policy, cutoff: datetime, n_weeks: int) -> DataFrame:
-    """One row per rule and `hour_no` from 0 to 167, with its load around the cutoff and its past moments."""
-    hour, load = F.col("hour"), F.col("load")
-    hourly = (
+def _hourly_loads(requests: DataFrame, policy: Policy, cutoff: datetime) -> DataFrame:
+    """The `load` of each rule in each `hour`, numbered from the cutoff. Repeated rows count once."""
+    return (
         with_rule(requests, policy)
         .where(F.col("rule_id").isNotNull())
         .groupBy("rule_id", times.clock_floor(F.col("ts"), 60).alias("hour_start"))
         .agg(F.count_distinct("request_id").alias("load"))
-        .withColumn("hour", F.floor((F.col("hour_start") - times.moment(cutoff)).cast("bigint") / 3600))
+        .select("rule_id", hours_from(cutoff, F.col("hour_start")).alias("hour"), "load")
     )
-    every_hour = requests.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).select(
+
+
+def _loads_by_hour_of_week(hourly: DataFrame, policy: Policy, n_days: int) -> DataFrame:
+    """One row per rule and `hour_no` from 0 to 167, with its load around the cutoff and its past moments.
+
+    `n_weeks` is how often the history holds that hour of the week. If it never does, the `mean` is null.
+    """
+    hour, load, n_weeks = F.col("hour"), F.col("load"), F.col("n_weeks")
+    every_hour = hourly.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).select(
         F.explode(policy.rule_ids()).alias("rule_id"), F.col("id").alias("hour")
     )
     week = F.floor(hour / _HOURS_PER_WEEK)
     past_load = F.when(week.between(-n_weeks, -1), load.cast("double"))
     return (
         hourly.unionByName(every_hour, allowMissingColumns=True)
-        .groupBy("rule_id", F.pmod(hour, _HOURS_PER_WEEK).cast("int").alias("hour_no"))
+        .withColumn("hour_no", F.pmod(hour, _HOURS_PER_WEEK).cast("int"))
+        .withColumn("n_weeks", F.floor((24 * n_days + F.col("hour_no")) / _HOURS_PER_WEEK))
+        .groupBy("rule_id", "hour_no", "n_weeks")
         .agg(
             total(F.when(week == 0, load)).alias("actual"),
             total(F.when(week == -1, load)).alias("week_before"),
-            (total(past_load) / n_weeks).alias("mean"),
-            (total(past_load**2) / n_weeks).alias("mean_square"),
+            F.try_divide(total(past_load), n_weeks).alias("mean"),
+            F.try_divide(total(past_load**2), n_weeks).alias("mean_square"),
             total(past_load * (week + (n_weeks + 1) / 2)).alias("tilt"),
         )
     )
@@ -100,19 +105,16 @@ def _smooth_load() -> Column:
     return _summed("mean", weekday) * _ratio(_summed("mean", is_weekend, hour), _summed("mean", is_weekend))
 
 
-def _blended_load(n_weeks: int) -> Column:
-    smooth, mean = F.col("smooth"), F.col("mean")
-    if n_weeks == 1:
-        return smooth
-    noise = _summed(F.col("mean_square") - mean**2) / (n_weeks - 1)
-    own_weight = F.greatest(1 - _ratio(noise, _summed((mean - smooth) ** 2)), F.lit(0.0))
+def _blended_load() -> Column:
+    smooth, mean, n_weeks = F.col("smooth"), F.col("mean"), F.col("n_weeks")
+    noise = _summed(F.when(n_weeks > 1, (F.col("mean_square") - mean**2) / (n_weeks - 1)))
+    difference = _summed(F.when(n_weeks > 1, (mean - smooth) ** 2))
+    own_weight = F.greatest(_ratio(difference - noise, difference), F.lit(0.0))
     return F.greatest(smooth + own_weight * (mean - smooth), F.lit(0.0))
 
 
-def _trend_factor(n_weeks: int) -> Column:
-    """Next week's volume relative to the mean week's, by a least-squares line through the weekly volumes."""
-    if n_weeks == 1:
-        return F.lit(1.0)
-    slope = _summed("tilt") / (n_weeks * (n_weeks**2 - 1) / 12)
-    weeks_ahead = (n_weeks - 1) / 2 + _TREND_DAMPING
-    return F.greatest(1 + _ratio(slope * weeks_ahead, _summed("mean")), F.lit(0.0))
+def _trend_factor() -> Column:
+    """Next week's load relative to the hour's mean, by the growth that least squares finds across all hours."""
+    n_weeks = F.col("n_weeks")
+    weekly_growth = _ratio(_summed("tilt"), _summed(F.col("mean") * n_weeks * (n_weeks**2 - 1) / 12))
+    return F.greatest(1 + weekly_growth * ((n_weeks - 1) / 2 + _TREND_DAMPING), F.lit(0.0))

@@ -14,38 +14,49 @@ from pyspark.sql import functions as F
 
 from keyward.functions import keys, times
 from keyward.learning.classifier import fit_classifier, with_probability
+from keyward.learning.history import days_of_history, hours_from
 from keyward.operators.access import with_rule
 from keyward.policy import Policy
+from keyward.sources.workspace import materialize
 
 # Weeks relative to the cutoff, and the column that counts a file's reads in each.
 _WEEKS = {-3: "reads_3_weeks_before", -2: "reads_2_weeks_before", -1: "reads_week_before", 0: "reads_held_out"}
 
 
 def weekly_reads(objects: DataFrame, allowed: DataFrame, policy: Policy, cutoff: datetime) -> DataFrame:
-    """Each listed file under a rule, with `n_past_reads` and its reads in the weeks around the cutoff."""
+    """Each listed file under a rule, with `n_past_reads`, its reads in the weeks around the cutoff, and `n_weeks`.
+
+    `n_weeks` is the length of the log before the cutoff.
+    """
 
     def is_before(week: int) -> Column:
         return F.col("ts") < times.moment(cutoff + timedelta(weeks=week))
 
-    reads = (
-        allowed.where((F.col("action") == "read") & keys.is_file())
-        .select("object_key", "request_id", "ts")
-        .distinct()
-        .groupBy("object_key")
-        .agg(
-            F.count_if(is_before(0)).alias("n_past_reads"),
-            *(F.count_if(is_before(week + 1) & ~is_before(week)).alias(name) for week, name in _WEEKS.items()),
-        )
+    downloads = allowed.where((F.col("action") == "read") & keys.is_file()).select("object_key", "request_id", "ts")
+    downloads = materialize(downloads.distinct().drop("request_id"), "downloads")
+    reads = downloads.groupBy("object_key").agg(
+        F.count_if(is_before(0)).alias("n_past_reads"),
+        *(F.count_if(is_before(week + 1) & ~is_before(week)).alias(name) for week, name in _WEEKS.items()),
     )
+    n_days = days_of_history(downloads.select(hours_from(cutoff, F.col("ts")).alias("hour"), F.lit(1).alias("load")))
     files = with_rule(objects.where(keys.is_file()), policy).where(F.col("rule_id").isNotNull())
-    return files.select("object_key", "rule_id").join(reads, "object_key", "left").fillna(0)
+    counted = files.select("object_key", "rule_id").join(reads, "object_key", "left").fillna(0)
+    return counted.withColumn("n_weeks", F.lit(n_days / 7))
 
 
 def _features(policy: Policy, week: int) -> list[Column]:
-    """What is known of a file at the start of the given week: two weeks of reads, and its area."""
+    """What is known of a file at the start of the given week.
+
+    That is its area, its reads in each of the last two weeks, and its reads per week in all the time before the
+    last. As a rate, the latter means the same for the longer history that the model is later applied to.
+    """
     last, one_before = F.col(_WEEKS[week - 1]), F.col(_WEEKS[week - 2])
+    n_earlier = F.col("n_past_reads") - sum(F.col(_WEEKS[since]) for since in range(week - 1, 0))
+    # Rounding keeps the number of distinct feature rows small.
+    earlier_rate = F.round(n_earlier / F.greatest(F.col("n_weeks") + week - 1, F.lit(1)), 3)
     areas = [(F.col("rule_id") == rule.rule_id).cast("double") for rule in policy.rules]
-    return [F.log1p(last), F.log1p(one_before), *areas, *(area * F.log1p(last + one_before) for area in areas)]
+    by_area = (area * F.log1p(last + earlier_rate) for area in areas)
+    return [F.log1p(last), F.log1p(one_before), F.log1p(earlier_rate), *areas, *by_area]
 
 
 def fit_read_model(files: DataFrame, policy: Policy) -> LogisticRegressionModel:

@@ -1,36 +1,61 @@
-"""Teams: users who work in the same folders, found by label propagation between users and folders.
+"""Teams: users who work in the same places, found by label propagation between users and places.
 
-Every folder starts as a team of its own. Users and folders then take turns joining the team they have most
-to do with. Votes for a large team are discounted, or the folders that everybody opens would draw all users
-into one. Each turn is a join and an aggregation over user-folder pairs; users are never compared pairwise.
+A place is a shared folder at the working level, together with the folders of the same name elsewhere unless their
+users show them to be unrelated. Every place starts as a team of its own. Users and places then take turns joining
+the team they have most to do with, until hardly anyone moves. Votes for a large team are discounted, or the
+folders that everybody opens would draw all users into one. Each turn is a join and an aggregation over
+user-place pairs; users are never compared pairwise.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
-from keyward.operators.keyed import lookup
+from keyward.operators.keyed import flag_members, lookup
 from keyward.sources.workspace import materialize
 
-# Outside personal folders, work is told apart down to this many levels, the root included.
+# By default, work outside personal folders is told apart down to this many levels, the root included.
 FOLDER_LEVELS = 3
 
-# An upload says more about where someone works than a download does.
-_WRITE_WEIGHT = 4
+# A day with an upload says more about where someone works than a day with only downloads.
+WRITE_WEIGHT = 4
+# It takes an upload, or visits on three days, to belong to a team.
+_MIN_TIE = 3
 _SIZE_DISCOUNT = 0.25
-_REFINEMENTS = 2
+# Folders of one name are unrelated if a regular user of one has less than this chance of using another.
+_MIN_CROSSOVER = 0.05
+# The teams are settled once a turn moves no more than this share of their members.
+_SETTLED_SHARE = 0.01
+
+
+class Teams(NamedTuple):
+    """`members` as `(identity_id, team)`, `homes` as `(place, team)`, and each `name` that unrelated folders share."""
 
+    members: DataFrame
+    homes: DataFrame
+    generic_names: DataFrame
 
-def working_level() -> Column:
+
+def working_level(levels: int) -> Column:
     """The level at which a key with an `owner_id` column is told apart: a personal folder counts as one."""
-    return F.when(F.col("owner_id").isNull(), FOLDER_LEVELS).otherwise(2)
+    if levels < 2:
+        raise ValueError(f"there must be at least one level of folders below the root: {levels}")
+    return F.when(F.col("owner_id").isNull(), levels).otherwise(2)
 
 
-def working_folder() -> Column:
+def working_folder(levels: int) -> Column:
     """The folder that a key lies in, cut off at its working level."""
-    return keys.folder_at(F.least(keys.depth(), working_level()))
+    return keys.folder_at(F.least(keys.depth(), working_level(levels)))
+
+
+def working_name(levels: int) -> Column:
+    """The last segment of a working folder that teams can have: one at the full depth that nobody owns."""
+    is_shared = F.col("owner_id").isNull() & (keys.depth() >= levels)
+    return F.when(is_shared, F.split_part("object_key", F.lit("/"), F.lit(levels)))
 
 
 def is_own_key() -> Column:
@@ -38,24 +63,53 @@ def is_own_key() -> Column:
     return F.col("owner_id").eqNullSafe(F.col("identity_id"))
 
 
-def involvement() -> Column:
-    """`weight`: how strongly a group of requests ties their caller to their folder."""
-    return F.sum(F.when(F.col("action") == "write", _WRITE_WEIGHT).otherwise(1)).alias("weight")
+def with_place(rows: DataFrame, generic_names: DataFrame) -> DataFrame:
+    """Add the `place` of each `folder`, a number, and null its `name` unless that stands for the whole place."""
+    flagged = flag_members(rows, generic_names, "is_generic")
+    named = flagged.withColumn("name", F.when(~F.col("is_generic"), F.col("name")))
+    return named.withColumn("place", F.xxhash64(F.coalesce("name", "folder"))).drop("is_generic")
+
+
+def find_teams(work: DataFrame) -> Teams:
+    """The teams in rows of `identity_id`, `folder`, `name` and `weight`. A team is an arbitrary number.
+
+    Every team has at least two members. Someone who would be alone joins the next best team, or else has none.
+    """
+    by_folder = work.dropna(subset="name").groupBy("identity_id", "folder", "name").agg(F.sum("weight").alias("weight"))
+    generic_names = materialize(_generic_names(by_folder), "generic-names")
+    by_place = with_place(by_folder, generic_names).groupBy("identity_id", "place").agg(F.sum("weight").alias("weight"))
+    ties = materialize(by_place, "ties")
+
+    users = materialize(_join_best_team(ties.withColumn("team", F.col("place")), "identity_id"), "teams")
+    n_moved_before = None
+    while True:
+        homes = materialize(_join_best_team(lookup(ties, users, "identity_id", "inner"), "place"), "homes")
+        chosen = _join_best_team(lookup(ties, homes, "place", "inner"), "identity_id")
+        compared = materialize(flag_members(chosen, users, "stays"), "teams")
+        users = compared.drop("stays")
+        n_users, n_moved = compared.agg(F.count("*"), F.count_if(~F.col("stays"))).first()
+        # If no fewer move than in the turn before, those left are swinging back and forth.
+        if n_moved <= _SETTLED_SHARE * n_users or n_moved >= (n_moved_before or n_users + 1):
+            break
+        n_moved_before = n_moved
+
+    viable = users.groupBy("team").count().where("count > 1")
+    homes = lookup(homes, viable, "team", "left_semi")
+    members = _join_best_team(lookup(ties, homes, "place", "inner"), "identity_id")
+    return Teams(materialize(members, "members"), homes, generic_names)
 
 
-def find_teams(work: DataFrame) -> DataFrame:
-    """`(identity_id, team)` from rows of `identity_id`, `folder` and `weight`. A team is an arbitrary number."""
-    # Hashes stand in for the folders, as they are far cheaper to shuffle and compare than paths.
-    ties = work.select("identity_id", F.xxhash64("folder").alias("place"), "weight")
-    users = _join_best_team(ties.withColumn("team", F.col("place")), "identity_id")
-    for _ in range(_REFINEMENTS):
-        places = _join_best_team(lookup(ties, users, "identity_id"), "place")
-        users = _join_best_team(lookup(ties, places, "place"), "identity_id")
-    return materialize(users, "teams")
+def _generic_names(by_folder: DataFrame) -> DataFrame:
+    """The names, such as `docs`, whose folders have different users."""
+    regular = by_folder.where(F.col("weight") >= _MIN_TIE)
+    n_ties, n_users, n_folders = F.count("*"), F.count_distinct("identity_id"), F.count_distinct("folder")
+    crossover = (n_ties - n_users + 1) / (n_users * (n_folders - 1.0) + 1)
+    return regular.groupBy("name").agg(crossover.alias("share")).where(F.col("share") < _MIN_CROSSOVER).select("name")
 
 
 def _join_best_team(ballots: DataFrame, voter: str) -> DataFrame:
-    votes = materialize(ballots.groupBy(voter, "team").agg(F.sum("weight").alias("votes")), "votes")
-    sizes = votes.groupBy("team").agg(F.sum("votes").alias("size"))
+    votes = ballots.groupBy(voter, "team").agg(F.sum("weight").alias("votes"))
+    sizes = ballots.groupBy("team").agg(F.sum("weight").alias("size"))
     score = F.col("votes") / F.col("size") ** _SIZE_DISCOUNT
-    return lookup(votes, sizes, "team").groupBy(voter).agg(F.max_by("team", F.struct(score, "team")).alias("team"))
+    candidates = lookup(votes.where(F.col("votes") >= _MIN_TIE), sizes, "team")
+    return candidates.groupBy(voter).agg(F.max_by("team", F.struct(score, "team")).alias("team"))

@@ -3,46 +3,65 @@
 A visit is one user working in one folder on one day. The chance of a visit is estimated from the user's own
 visits on other days, falling back on the visits of the user's team, and then on everybody's. The fallback
 weighs more for those who often open new folders (Witten-Bell smoothing), so roaming is not held against an
-account that always roams. Leaving out the day itself keeps a spree from making itself look normal.
+account that always roams.
+
+A request's surprise adds two more terms to that of its visit: how unlikely its action is for that user in that
+folder, and how unlikely it is to be taken so many times in a day. Everything is estimated without the day itself,
+which keeps a spree from making itself look normal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
-from keyward.learning.teams import find_teams, involvement, is_own_key, working_folder
+from keyward.functions.measures import total
+from keyward.learning.teams import FOLDER_LEVELS, WRITE_WEIGHT, find_teams, is_own_key, working_folder, working_name
 from keyward.operators.keyed import lookup
 from keyward.operators.ordered import ordered_groups, sum_before
+from keyward.policy import ACTIONS
 from keyward.sources.workspace import materialize
 
 _VISIT = ("identity_id", "day", "folder")
+# For each action, the visits that include it and their requests of it. They are totalled at several levels.
+_TALLIES = [f"{action}_{counted}" for action in ACTIONS for counted in ("visits", "requests")]
+# The number of requests in a visit is taken to have a Pareto tail with this exponent.
+_VOLUME_EXPONENT = 3
 
 
-def score_unusual_access(allowed: DataFrame) -> DataFrame:
+def score_unusual_access(allowed: DataFrame, levels: int = FOLDER_LEVELS) -> DataFrame:
     """Each allowed request once, with its `surprise` in bits and its `rank`, 1 being the most unusual.
 
-    Requests with equal surprise, such as those of one visit, share a rank. `own_visits` and `team_visits` are
-    the evidence: the caller's visits to that folder on other days, and those of the rest of their team.
+    Requests with equal surprise, such as those of one action in one visit, share a rank. The surprise is the sum
+    of `folder_bits`, `action_bits` and `volume_bits`. `own_visits` and `team_visits` are the caller's visits to
+    that folder on other days, and those of the rest of their team. Folders are told apart down to `levels`.
     """
     # All users' own folders under a root count as one, so that using one's own is common from the first day.
-    folder = F.when(is_own_key(), keys.root()).otherwise(working_folder())
+    folder = F.when(is_own_key(), keys.root()).otherwise(working_folder(levels))
     columns = ["request_id", "ts", "identity_id", "action", "object_key"]
-    requests = (
-        allowed.select(*columns, "owner_id")
-        .distinct()
-        .withColumns({"day": F.col("ts").cast("date"), "folder": F.xxhash64(folder), "is_own": is_own_key()})
-    )
-    visits = materialize(
-        requests.groupBy(*_VISIT, "is_own").agg(involvement(), F.count("*").alias("n_requests")), "visits"
-    )
-    scores = materialize(_score_visits(visits, find_teams(visits.where(~F.col("is_own")))), "scores")
-    return lookup(requests, lookup(scores, _ranks(scores), "surprise"), _VISIT).select(
-        *columns, "own_visits", "team_visits", "surprise", "rank"
+    described = {"day": F.col("ts").cast("date"), "folder": F.xxhash64(folder), "name": working_name(levels)}
+    requests = materialize(allowed.select(*columns, "owner_id").distinct().withColumns(described), "requests")
+    visits = materialize(_visits(requests), "visits")
+    weight = F.when(F.col("write_visits") > 0, WRITE_WEIGHT).otherwise(1)
+    teams = find_teams(visits.withColumns({"weight": weight, "folder": F.col("folder").cast("string")})).members
+    scores = materialize(_score_visits(visits, teams), "scores")
+    return lookup(requests, lookup(scores, _ranks(scores), "surprise"), [*_VISIT, "action"]).select(
+        *columns, "own_visits", "team_visits", "folder_bits", "action_bits", "volume_bits", "surprise", "rank"
     )
 
 
+def _visits(requests: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("action") == action).alias(f"{action}_requests") for action in ACTIONS)
+    flags = {f"{action}_visits": F.least(f"{action}_requests", F.lit(1)) for action in ACTIONS}
+    return requests.groupBy(*_VISIT, "name").agg(*counts).withColumns(flags)
+
+
+def _tallies(level: str, of: str = "") -> list[Column]:
+    """The `_TALLIES`, or those of the level `of`, added up to those of `level`."""
+    return [total(f"{of}_{tally}" if of else tally).alias(f"{level}_{tally}") for tally in _TALLIES]
+
+
 def _ranks(scores: DataFrame) -> DataFrame:
     """The `rank` of each `surprise`: one more than the number of requests with a higher one."""
     levels = scores.groupBy((-F.col("surprise")).alias("falling")).agg(F.sum("n_requests").alias("n_requests"))
@@ -51,49 +70,78 @@ def _ranks(scores: DataFrame) -> DataFrame:
 
 
 def _score_visits(visits: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each visit with `own_visits`, `team_visits` and `surprise`."""
-    habits = materialize(_with_fallback(_count_habits(visits, teams)), "habits")
+    """One row per visit and `action` in it, with its `n_requests`, the evidence and the `surprise`."""
+    overall = visits.agg(F.count("*").alias("all_visits"), *_tallies("all")).first()
+    habits = materialize(_with_fallback(_count_habits(visits, teams), overall.all_visits), "habits")
     informed = lookup(visits, habits, ["identity_id", "folder"])
     days = informed.groupBy("identity_id", "day").agg(
-        F.count("*").alias("day_visits"), F.count_if(F.col("visits") == 1).alias("day_folders")
+        F.count("*").alias("day_visits"), F.count_if(F.col("visits") == 1).alias("day_folders"), *_tallies("day")
     )
     own_visits = F.col("visits") - 1
     chance = _smoothed(own_visits, _less("user_visits", "day_visits"), _less("user_folders", "day_folders"), "fallback")
-    return lookup(informed, days, ["identity_id", "day"]).select(
-        *_VISIT, "n_requests", own_visits.alias("own_visits"), "team_visits", (-F.log2(chance)).alias("surprise")
+    scored = lookup(informed, days, ["identity_id", "day"]).select(
+        *_VISIT,
+        own_visits.alias("own_visits"),
+        "team_visits",
+        (-F.log2(chance)).alias("folder_bits"),
+        F.inline(F.array(*(_score_action(action, overall) for action in ACTIONS))),
+    )
+    surprise = F.col("folder_bits") + F.col("action_bits") + F.col("volume_bits")
+    return scored.where(F.col("n_requests") > 0).withColumn("surprise", surprise)
+
+
+def _score_action(action: str, overall: Row) -> Column:
+    """The action's `n_requests` in a visit, with the surprise that it occurs and that it occurs so often."""
+    visits, requests = f"{action}_visits", f"{action}_requests"
+    anyones_share = (overall[f"all_{visits}"] + 1) / (overall.all_visits + 2)
+    anyones_volume = (overall[f"all_{requests}"] - F.col(requests) + 1) / (overall[f"all_{visits}"] - F.col(visits) + 1)
+
+    # Each estimate counts the wider one as a single further visit.
+    user_visits, visits_here = _less(f"user_{visits}", f"day_{visits}"), _less(f"here_{visits}", visits)
+    users_share = (user_visits + anyones_share) / (_less("user_visits", "day_visits") + 1)
+    share_here = (visits_here + users_share) / F.col("visits")
+    users_volume = (_less(f"user_{requests}", f"day_{requests}") + anyones_volume) / (user_visits + 1)
+    volume_here = (_less(f"here_{requests}", requests) + users_volume) / (visits_here + 1)
+    excess = (F.col(requests) - 1) / ((_VOLUME_EXPONENT - 1) * volume_here)
+    return F.struct(
+        F.lit(action).alias("action"),
+        F.col(requests).alias("n_requests"),
+        (-F.log2(share_here)).alias("action_bits"),
+        (_VOLUME_EXPONENT * F.log2(1 + excess)).alias("volume_bits"),
     )
 
 
 def _count_habits(visits: DataFrame, teams: DataFrame) -> DataFrame:
     """Per user and folder: the user's `visits` and `team`, and the visits of that team and of everybody."""
-    per_user = visits.groupBy("identity_id", "folder").agg(F.count("*").alias("visits"))
+    per_user = visits.groupBy("identity_id", "folder").agg(F.count("*").alias("visits"), *_tallies("here"))
     habits = lookup(per_user, teams, "identity_id")
     per_team = habits.groupBy("team", "folder").agg(F.sum("visits").alias("visits_of_team"))
     per_folder = visits.groupBy("folder").agg(F.count("*").alias("visits_of_all"))
     return materialize(lookup(lookup(habits, per_team, ["team", "folder"]), per_folder, "folder"), "counts")
 
 
-def _with_fallback(habits: DataFrame) -> DataFrame:
+def _with_fallback(habits: DataFrame, all_visits: int) -> DataFrame:
     """Add each user's totals, and the `fallback` chance of the folder going by everyone but that user."""
     only_member = F.col("visits") == F.col("visits_of_team")
     users = habits.groupBy("identity_id").agg(
         F.sum("visits").alias("user_visits"),
         F.count("*").alias("user_folders"),
         F.count_if(only_member).alias("folders_of_user_alone"),
+        *_tallies("user", of="here"),
     )
     teams = habits.groupBy("team").agg(
         F.sum("visits").alias("all_team_visits"), F.count_distinct("folder").alias("team_folders")
     )
     team_visits = _less("visits_of_team", "visits")
-    by_anyone = (_less("visits_of_all", "visits") + 1) / (_less("all_visits", "user_visits") + 2)
+    by_anyone = (_less("visits_of_all", "visits") + 1) / (all_visits - F.col("user_visits") + 2)
     team_folders = _less("team_folders", "folders_of_user_alone")
     by_team = _smoothed(team_visits, _less("all_team_visits", "user_visits"), team_folders, "by_anyone")
+    tallies = [f"{level}_{tally}" for level in ("here", "user") for tally in _TALLIES]
     return (
         lookup(lookup(habits, users, "identity_id"), teams, "team")
-        .withColumn("all_visits", habits.agg(F.sum("visits")).scalar())
         .withColumn("by_anyone", by_anyone)
         .withColumns({"team_visits": team_visits, "fallback": by_team})
-        .select("identity_id", "folder", "visits", "user_visits", "user_folders", "team_visits", "fallback")
+        .select("identity_id", "folder", "visits", "user_visits", "user_folders", "team_visits", "fallback", *tallies)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from keyward.functions import times
 from keyward.functions.times import Moment
 from keyward.learning import abuse, least_privilege, load, reads, roles, unusual
 from keyward.learning.classifier import with_probability
+from keyward.learning.teams import FOLDER_LEVELS
+from keyward.operators.identities import known_identities
 from keyward.operators.usage import log_end
 from keyward.plans.inputs import Inputs
 from keyward.sources.outputs import Outputs
@@ -44,8 +47,8 @@ def predict_object_reads(
     Saves `model` and predicts with it as saved. Publishes `predictions` and `quality`, their error on that week.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    files = reads.weekly_reads(inputs.objects, inputs.allowed, inputs.policy, times.as_datetime(cutoff))
     with intermediates(spark):
+        files = reads.weekly_reads(inputs.objects, inputs.allowed, inputs.policy, times.as_datetime(cutoff))
         files = materialize(files, "weekly-reads")
         model = outputs.save_model("model", reads.fit_read_model(files, inputs.policy))
         predicted = outputs.publish("predictions", reads.predict_reads(files, model, inputs.policy))
@@ -75,39 +78,57 @@ def forecast_request_load(
     Publishes `forecast` and `quality`, its error on that week.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    forecast = outputs.publish(
-        "forecast", load.forecast_request_load(inputs.requests, inputs.policy, times.as_datetime(cutoff))
-    )
+    with intermediates(spark):
+        forecast = load.forecast_request_load(inputs.requests, inputs.policy, times.as_datetime(cutoff))
+        forecast = outputs.publish("forecast", forecast)
     outputs.publish("quality", load.forecast_error(forecast))
     return forecast
 
 
-def score_unusual_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_unusual_access(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder_levels: int = FOLDER_LEVELS
+) -> DataFrame:
     """Learn who normally works in which folders, and rank the allowed requests by how unusual they are.
 
-    Publishes `scores`.
+    Publishes `scores`. Shared folders are told apart down to `folder_levels`, the root included.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     with intermediates(spark):
-        return outputs.publish("scores", unusual.score_unusual_access(inputs.allowed))
+        return outputs.publish("scores", unusual.score_unusual_access(inputs.allowed, folder_levels))
 
 
 def propose_least_privilege_policy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, coverage: float = 0.95, held_out_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    coverage: float = 0.95,
+    held_out_days: int = 7,
+    folder_levels: int = FOLDER_LEVELS,
 ) -> DataFrame:
     """Learn teams and folder grants that keep real use working while granting far less, and list the grants.
 
-    Publishes `members` and `grants`, learned without the log's last `held_out_days`, and `quality`: how many
-    of those days' requests would still succeed, and how much less is granted.
+    Publishes `members` and `grants`, learned from the whole log. To tell how well they will hold, the same is
+    learned without the last `held_out_days` and published as `trial_members` and `trial_grants`. `quality` says
+    how many of those days' requests the trial would let succeed, and how much less it grants. Shared folders are
+    told apart down to `folder_levels`, the root included.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     is_held_out = F.col("ts") > log_end(inputs.requests) - times.duration(timedelta(days=held_out_days))
-    allowed, identities = inputs.allowed.withColumn("held_out", is_held_out), inputs.identities
-    with intermediates(spark):
-        use = materialize(least_privilege.summarize_use(allowed, "held_out"), "use")
-        folders = materialize(least_privilege.summarize_folders(inputs.objects, inputs.policy), "folders")
-        members, grants = least_privilege.propose(use.where(~F.col("held_out")), folders, identities, coverage)
-        proposal = least_privilege.Proposal(outputs.publish("members", members), outputs.publish("grants", grants))
-        quality = least_privilege.evaluate(proposal, use.where("held_out"), folders, identities, inputs.policy)
-        outputs.publish("quality", quality)
-    return proposal.grants
+    allowed, policy = inputs.allowed.withColumn("held_out", is_held_out), inputs.policy
+    n_users = known_identities(inputs.identities).count()
+
+    def learn(prefix: str, past: DataFrame, future: DataFrame | None) -> DataFrame:
+        with intermediates(spark):
+            proposal = least_privilege.propose(past, folders, coverage)
+            if future is not None:
+                outputs.publish("quality", least_privilege.evaluate(proposal, future, folders, n_users, policy))
+            outputs.publish(f"{prefix}members", proposal.members)
+            return outputs.publish(f"{prefix}grants", least_privilege.list_grants(proposal, past, folders, n_users))
+
+    with intermediates(spark), ThreadPoolExecutor(1) as beside:
+        use = materialize(least_privilege.summarize_use(allowed, folder_levels, "held_out"), "use")
+        folders = materialize(least_privilege.summarize_folders(inputs.objects, policy, folder_levels), "folders")
+        trial = beside.submit(learn, "trial_", use.where("NOT held_out"), use.where("held_out"))
+        grants = learn("", least_privilege.pool_use(use, "held_out"), None)
+        trial.result()
+    return grants

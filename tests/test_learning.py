@@ -104,6 +104,29 @@ def test_the_forecast_keeps_a_peak_that_comes_every_week(spark, tmp_path):
     assert all(row.forecast == pytest.approx(row.week_before) for row in forecast.collect())
 
 
+def test_every_day_of_a_short_history_counts_and_copies_and_stray_times_do_not(spark, tmp_path):
+    def forecast(name, more):
+        steady = [logged(hour, 60 * hour, None, "read", "open/a") for hour in range(24, 21 * 24)]
+        data_dir = write_tables(tmp_path / name, access_rules=awkward.RULES, requests=steady + more)
+        rows = learning.forecast_request_load(spark, data_dir).where("rule_id = 1").collect()
+        return {row.hour_start: row.forecast for row in rows}
+
+    copies = [logged(500, 60 * 500, None, "read", "open/a")] * 60_000
+    stray = logged(-1, -9_000_000, None, "read", "open/a")
+    assert set(forecast("copies", [*copies, stray]).values()) == {1}
+    busy_first_day = forecast("busy", [logged(-n, DAY_MINUTES + 30 * n, None, "read", "open/a") for n in range(48)])
+    assert busy_first_day[CUTOFF + timedelta(days=1)] > 1.5 * busy_first_day[CUTOFF + timedelta(days=2)]
+
+
+def test_reads_from_weeks_ago_raise_a_files_probability(spark, sample, tmp_path):
+    once_read, never_read = (f"{sample['access_rules'][0].root}/{name}" for name in ("once read", "never read"))
+    old_reads = [logged(-day - 1, day * DAY_MINUTES, "id-1", "read", once_read) for day in range(6)]
+    more = {"objects": [*sample["objects"], (once_read,), (never_read,)], "requests": sample["requests"] + old_reads}
+    predicted = learning.predict_object_reads(spark, write_tables(tmp_path, **sample | more)).collect()
+    chances = {row.object_key: row.probability for row in predicted}
+    assert chances[once_read] > chances[never_read] + 0.05
+
+
 def assert_roles_are_settled(spark, data_dir, output_dir):
     allowed, profiles, n_requests = brute_force.allowed(read_tables(data_dir)), {}, {}
     for user, rows in brute_force.grouped(allowed, lambda row: row.identity_id).items():
@@ -167,6 +190,18 @@ def test_stray_requests_rank_as_the_most_unusual(spark, office_dir):
     assert ranked[2].surprise > ranked[3].surprise + 3
 
 
+def test_planted_sprees_of_readers_rank_near_the_top_of_a_realistic_log(spark, sample, tmp_path):
+    folder, readers = f"{sample['access_rules'][0].root}/projects/planted", [f"reader-{number}" for number in range(3)]
+    made = [(day, user, "read", f"{folder}/0") for user in readers for day in range(20)]
+    made += [(20, readers[0], "delete", f"{folder}/{number}") for number in range(200)]
+    planted = [logged(-1 - number, day * DAY_MINUTES, *rest) for number, (day, *rest) in enumerate(made)]
+    more = {"identities": sample["identities"] + directory(*readers), "requests": sample["requests"] + planted}
+    ranked = learning.score_unusual_access(spark, write_tables(tmp_path, **sample | more))
+    by_action = brute_force.grouped(ranked.where("request_id < 0").collect(), lambda row: row.action)
+    assert max(row.rank for row in by_action["delete"]) <= 20
+    assert min(row.surprise for row in by_action["delete"]) > max(row.surprise for row in by_action["read"]) + 20
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_every_allowed_request_gets_one_score_and_rank(spark, awkward_dir, awkward_tables):
     ranked = sorted(learning.score_unusual_access(spark, awkward_dir).collect(), key=lambda row: row.rank)
@@ -186,28 +221,53 @@ def test_a_proposal_finds_the_teams_and_keeps_their_work_going(spark, office_dir
         assert row.pairs_after < 0.25 * row.pairs_before
 
 
+def test_a_proposal_for_thousands_of_users_is_compact_and_holds_for_each_action(spark, sample_dir, output_dir):
+    grants = learning.propose_least_privilege_policy(spark, str(Path(sample_dir).with_name("sf0.1")), output_dir)
+    sizes = Counter(row.team for row in published(spark, output_dir, "members").collect())
+    assert grants.count() < 1_000
+    assert len(sizes) < 400 and min(sizes.values()) > 1
+    quality = {row.action: row for row in published(spark, output_dir, "quality").collect()}
+    for action, least_kept, most_granted in (("read", 0.93, 0.8), ("write", 0.9, 0.12), ("delete", 0.55, 0.12)):
+        assert quality[action].n_kept > least_kept * quality[action].n_requests
+        assert quality[action].pairs_after < most_granted * quality[action].pairs_before
+        assert quality[action].n_teams < 400 and quality[action].n_grants < 1_000
+
+
+def covers(grant, request):
+    if request.action not in grant.actions or not request.object_key.startswith(grant.folder):
+        return False
+    if grant.name is not None:
+        return request.object_key.split("/")[2:-1][:1] == [grant.name]
+    return grant.recursive or "/" not in request.object_key[len(grant.folder) :]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_a_proposal_grants_nothing_new_and_reports_its_true_coverage(spark, request, tables, output_dir):
     data_dir = request.getfixturevalue(tables)
     tables = read_tables(data_dir)
     grants = learning.propose_least_privilege_policy(spark, data_dir, output_dir).collect()
     for grant in grants:
-        assert set(grant.actions) <= set(brute_force.rule_and_owner(tables, grant.folder)[0].authenticated_actions)
-    team_of = dict(published(spark, output_dir, "members").collect())
-    by_team = brute_force.grouped(grants, lambda grant: grant.team)
-
-    def succeeds(row):
-        return row.owner_id == row.identity_id or any(
-            row.action in grant.actions and (grant.recursive or "/" not in row.object_key[len(grant.folder) :])
-            for grant in by_team[None] + by_team[team_of.get(row.identity_id)]
-            if row.object_key.startswith(grant.folder)
-        )
+        rule, _ = brute_force.rule_and_owner(tables, f"{grant.folder}anyone/")
+        assert set(grant.actions) <= set(rule.authenticated_actions)
+
+    def outcomes(prefix, rows):
+        """Whether each request succeeds under the published members and grants of that name."""
+        team_of = dict(published(spark, output_dir, f"{prefix}members").collect())
+        listed = published(spark, output_dir, f"{prefix}grants").collect()
+        held = brute_force.grouped(listed, lambda grant: (grant.audience, grant.team, grant.identity_id))
+        for row in rows:
+            team = team_of.get(row.identity_id)
+            audiences = [("everyone", None, None), ("team", team, None), ("user", None, row.identity_id)]
+            audiences += [("teammates", None, None)] * (team is not None and team == team_of.get(row.owner_id))
+            own_grants = (grant for audience in audiences for grant in held[audience])
+            yield row.owner_id == row.identity_id or any(covers(grant, row) for grant in own_grants)
 
     last_week = max(row.ts for row in tables["requests"]) - WEEK
     periods = brute_force.grouped(brute_force.allowed(tables), lambda row: row.ts > last_week)
     quality = published(spark, output_dir, "quality").collect()
-    assert fmean(map(succeeds, periods[False])) >= 0.95
-    assert sum(row.n_kept for row in quality) == sum(map(succeeds, periods[True])) > 0.85 * len(periods[True])
+    assert fmean(outcomes("", periods[False] + periods[True])) >= 0.95
+    assert fmean(outcomes("trial_", periods[False])) >= 0.95
+    assert sum(row.n_kept for row in quality) == sum(outcomes("trial_", periods[True])) > 0.85 * len(periods[True])
     assert sum(row.pairs_after for row in quality) < 0.7 * sum(row.pairs_before for row in quality)
 
 
