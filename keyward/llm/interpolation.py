@@ -64,7 +64,12 @@ class Mixture:
 
 
 def score_texts(
-    docs: DataFrame, trains: Column, order: int = 3, deleted_one_in: int = 10, block_bytes: int = 8 << 20
+    docs: DataFrame,
+    trains: Column,
+    order: int = 3,
+    deleted_one_in: int = 10,
+    block_bytes: int = 4 << 20,
+    fan_out: int = 512,
 ) -> tuple[DataFrame, Mixture]:
     """Learn from the rows where `trains` is true, and score all rows. Gives the scores and the learned mixture.
 
@@ -80,7 +85,7 @@ def score_texts(
     role = F.when(trains, F.when(is_deleted, int(Role.DELETED)).otherwise(int(Role.RETAINED)))
     role = role.otherwise(int(Role.UNCOUNTED))
     rows = docs.select(document_id().alias("doc_id"), whole_text().alias("text"), role.alias("role"))
-    corpus = CountedCorpus(rows, order, block_bytes)
+    corpus = CountedCorpus(rows, order, block_bytes, fan_out)
     mixture = replace(_totals(corpus, [Role.RETAINED, Role.DELETED]), weights=_learn_weights(corpus, order))
     return corpus.map_blocks(partial(_score_block, mixture=mixture), _SCORE_SCHEMA), mixture
 

@@ -5,10 +5,15 @@ blocks of word numbers. For each order, every block counts its own n-grams and s
 hashes, packed into one row, to the task in charge of that range. The task adds up what all blocks sent and
 replies with the totals alone, in the order in which it was asked. Nothing is pruned, and a frequent n-gram costs
 one entry per block. Two n-grams are confused only if their hashes collide.
+
+Cut into millions of ranges, a block would send rows of one n-gram each. So a task never writes to more than a
+fixed number of ranges. A larger corpus gets relays in between, each of which merges one range of many blocks, cuts
+it finer, and later hands the totals back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -77,24 +82,48 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
+def sorted_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and where each of the given ones stands among them.
+
+    Sorting values is several times faster than sorting positions. So the positions ride in the hashes' low bits,
+    and the few hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint32)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        repair = np.argsort(ascending, kind="stable")
+        order, ascending = order[repair], ascending[repair]
+    is_new = np.append(True, ascending[1:] != ascending[:-1])
+    ranks, places = is_new.astype(np.int32), np.empty(len(hashes), np.int32)
+    ranks[0] = 0
+    places[order] = np.cumsum(ranks, dtype=np.int32, out=ranks)
+    return ascending[is_new], places
+
+
 class CountedCorpus:
     """The counts of orders 1 to `order` for `(doc_id, text, role)` rows, computed and stored on construction.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
     `n_docs` and `n_tokens` are totals by role, and `n_types` is the number of distinct training tokens.
-    `block_bytes` bounds what a task holds at once and changes no result.
+    `block_bytes` bounds what a task holds at once and `fan_out` the ranges it writes to. Neither changes a result.
     """
 
-    def __init__(self, rows: DataFrame, order: int, block_bytes: int):
+    def __init__(self, rows: DataFrame, order: int, block_bytes: int, fan_out: int):
         spark = rows.sparkSession
         self._order = order
         self._blocks = materialize(rows.mapInArrow(partial(_encode, block_bytes=block_bytes), _BLOCK_SCHEMA), "blocks")
         totals = [F.sum(F.col(name)[int(role)]) for name in ("docs_by_role", "tokens_by_role") for role in Role]
         self.n_docs, self.n_tokens = np.reshape([total or 0 for total in self._blocks.agg(*totals).first()], (2, -1))
 
-        n_ranges = max(spark.sparkContext.defaultParallelism, int(self.n_tokens.sum()) * 8 // block_bytes)
+        n_ranges = max(spark.sparkContext.defaultParallelism, int(self.n_tokens.sum()) * 4 // block_bytes)
+        n_hops = max(1, math.ceil(math.log(n_ranges, fan_out)))
+        ranges_by_hop = [math.ceil(n_ranges ** (hop / n_hops)) for hop in range(1, n_hops + 1)]
         with _dropping_shuffle_files(spark):
-            replies = [materialize(self._exchange(n, n_ranges), "counts") for n in range(1, order + 1)]
+            replies = [materialize(self._exchange(n, ranges_by_hop), "counts") for n in range(1, order + 1)]
         self.n_types = replies[0].agg(F.sum("n_types")).first()[0] or 0
         self._replies = reduce(DataFrame.union, replies).drop("n_types")
 
@@ -106,20 +135,34 @@ class CountedCorpus:
         paired = self._blocks.where(is_wanted).groupBy("block").cogroup(self._replies.where(is_wanted).groupBy("block"))
         return paired.applyInArrow(lambda block, replies: function(_counted(block, replies, order)), schema)
 
-    def _exchange(self, order: int, n_ranges: int) -> DataFrame:
-        requests = self._blocks.mapInArrow(partial(_ask, order=order, n_ranges=n_ranges), _REQUEST_SCHEMA)
-        return requests.groupBy("range").applyInArrow(_answer, _REPLY_SCHEMA).withColumn("order", F.lit(order))
+    def _exchange(self, order: int, ranges_by_hop: list[int]) -> DataFrame:
+        requests = self._blocks.mapInArrow(partial(_ask, order=order, n_ranges=ranges_by_hop[0]), _REQUEST_SCHEMA)
+        return _replies_to(requests, ranges_by_hop).withColumn("order", F.lit(order))
+
+
+def _replies_to(requests: DataFrame, ranges_by_hop: list[int]) -> DataFrame:
+    """The totals for requests that are cut into the first of the given numbers of ranges."""
+    n_ranges, *onward = ranges_by_hop
+    if not onward:
+        return requests.groupBy("range").applyInArrow(lambda group: _Merged(group).answer(), _REPLY_SCHEMA)
+    relays_per_range = math.ceil(onward[-1] / n_ranges)
+    relay = F.col("range") * relays_per_range + F.pmod(F.xxhash64("block"), relays_per_range)
+    relays = requests.withColumn("relay", relay).groupBy("relay")
+    forwarded = relays.applyInArrow(lambda group: _Merged(group).forward(onward[0]), _REQUEST_SCHEMA)
+    answered = relays.cogroup(_replies_to(forwarded, onward).groupBy("block"))
+    return answered.applyInArrow(lambda group, replies: _Merged(group).hand_back(replies), _REPLY_SCHEMA)
 
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as it ends, so that one order's are gone before the next starts."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    was_set = spark.conf.get(_DROP_SHUFFLE_FILES) == "true"
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        if not was_set:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -165,48 +208,78 @@ def _ngram_hashes(block: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, n_ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each block and range of hashes, the gaps between its sorted hashes and its own counts of them."""
+    """Each block's requests for the n-grams of one order."""
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        hashes, places = np.unique(next(islice(_ngram_hashes(block), order - 1, None)), return_inverse=True)
+        hashes, places = sorted_distinct(next(islice(_ngram_hashes(block), order - 1, None)))
         roles = np.repeat(_unpacked(block, "roles").astype(np.int8), _unpacked(block, "lengths"))
         counts = np.bincount(places[roles != Role.UNCOUNTED], minlength=len(hashes))
         deleted = np.bincount(places[roles == Role.DELETED], minlength=len(hashes))
-        range_of = ((hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
-        bounds = np.flatnonzero(np.diff(range_of, prepend=-1, append=-1))
-        parts = [slice(*ends) for ends in pairwise(bounds)]
-        yield pa.record_batch(
-            {
-                "range": range_of[bounds[:-1]],
-                "block": pa.repeat(block["block"][0], len(parts)),
-                "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-                "deleted": [pack(deleted[part]) for part in parts],
-            }
-        )
+        yield _requests(block["block"][0], hashes, counts, deleted, n_ranges)
+
+
+def _requests(
+    sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, deleted: np.ndarray, n_ranges: int
+) -> pa.RecordBatch:
+    """For each range, the gaps between the sender's sorted hashes in it and its own counts of them."""
+    range_of = ((hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
+    bounds = np.flatnonzero(np.diff(range_of, prepend=-1, append=-1) != 0)
+    parts = [slice(*ends) for ends in pairwise(bounds)]
+    return pa.record_batch(
+        {
+            "range": range_of[bounds[:-1]],
+            "block": pa.repeat(sender, len(parts)),
+            "gaps": [pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
+            "counts": [pack(counts[part]) for part in parts],
+            "deleted": [pack(deleted[part]) for part in parts],
+        }
+    )
 
 
 def _joined(rows: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([unpack(packed) for packed in as_bytes(rows[name])])
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Reply to all requests of one range. The first reply also says how many of its n-grams occur in training."""
-    asked = [np.cumsum(unpack(gaps).view(np.uint64)) for gaps in as_bytes(requests["gaps"])]
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    own_deleted = _joined(requests, "deleted")
-    counts = np.bincount(places, _joined(requests, "counts")).astype(np.int64)
-    deleted = np.bincount(places, own_deleted).astype(np.int64)
-    cuts = np.cumsum([len(hashes) for hashes in asked[:-1]], dtype=np.int64)
-    return pa.table(
-        {
-            "range": requests["range"],
-            "block": requests["block"],
-            "counts": [pack(part) for part in np.split(counts[places], cuts)],
-            # Zeros take no space, and a block has no use for this where none of its deleted documents has the n-gram.
-            "deleted": [pack(part) for part in np.split(deleted[places] * (own_deleted > 0), cuts)],
-            "n_types": [np.count_nonzero(counts)] + [0] * len(cuts),
-        }
-    )
+class _Merged:
+    """Requests for one range from several senders, with their counts added up per n-gram."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [np.cumsum(unpack(gaps).view(np.uint64)) for gaps in as_bytes(requests["gaps"])]
+        own_deleted = _joined(requests, "deleted")
+        self._requests = requests
+        self._hashes, self._places = sorted_distinct(np.concatenate(asked))
+        self._counts = np.bincount(self._places, _joined(requests, "counts")).astype(np.int64)
+        self._deleted = np.bincount(self._places, own_deleted).astype(np.int64)
+        self._needs_deleted = own_deleted > 0
+        self._cuts = np.cumsum([len(hashes) for hashes in asked[:-1]], dtype=np.int64)
+
+    def answer(self) -> pa.Table:
+        """The replies, if these are all the requests that there are for the range."""
+        return self._replies(self._counts, self._deleted, np.count_nonzero(self._counts))
+
+    def forward(self, n_ranges: int) -> pa.Table:
+        """The relay's own requests."""
+        relay = self._requests["relay"][0]
+        return pa.table(_requests(relay, self._hashes, self._counts, self._deleted, n_ranges))
+
+    def hand_back(self, replies: pa.Table) -> pa.Table:
+        """The replies, given those to the relay's own requests."""
+        replies = replies.sort_by("range")
+        n_types = replies["n_types"].to_numpy().sum()
+        return self._replies(_joined(replies, "counts"), _joined(replies, "deleted"), n_types)
+
+    def _replies(self, counts: np.ndarray, deleted: np.ndarray, n_types: int) -> pa.Table:
+        """A row for each sender. The first also says how many distinct training n-grams were counted for it."""
+        # Zeros take no space, and a sender needs no deleted count where none of its deleted documents has the n-gram.
+        needed = deleted[self._places] * self._needs_deleted
+        return pa.table(
+            {
+                "range": self._requests["range"],
+                "block": self._requests["block"],
+                "counts": [pack(part) for part in np.split(counts[self._places], self._cuts)],
+                "deleted": [pack(part) for part in np.split(needed, self._cuts)],
+                "n_types": [n_types] + [0] * len(self._cuts),
+            }
+        )
 
 
 def _counted(block: pa.Table, replies: pa.Table, order: int) -> CountedBlock:
@@ -214,6 +287,6 @@ def _counted(block: pa.Table, replies: pa.Table, order: int) -> CountedBlock:
     counts, deleted = np.empty((2, order, lengths.sum()), np.int64)
     for row, hashes in enumerate(islice(_ngram_hashes(block), order)):
         own = replies.filter(replies["order"].to_numpy() == row + 1).sort_by("range")
-        _, places = np.unique(hashes, return_inverse=True)
+        _, places = sorted_distinct(hashes)
         counts[row], deleted[row] = _joined(own, "counts")[places], _joined(own, "deleted")[places]
     return CountedBlock(block["doc_ids"][0].values, _unpacked(block, "roles"), lengths, counts, deleted)

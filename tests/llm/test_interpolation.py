@@ -57,10 +57,19 @@ def training(texts):
 
 @pytest.fixture(scope="module")
 def scored(spark, texts):
-    scores, mixture = interpolation.score_texts(documents(spark, texts), F.col("doc_id") % 5 > 0, 3, 4, block_bytes=3_000)
+    return score(spark, texts)
+
+
+def score(spark, texts, **settings):
+    docs, trains = documents(spark, texts), F.col("doc_id") % 5 > 0
+    scores, mixture = interpolation.score_texts(docs, trains, deleted_one_in=4, block_bytes=1_500, **settings)
     return in_order(scores), mixture
 
 
+def test_relays_between_blocks_and_ranges_change_no_score(spark, texts, scored):
+    assert score(spark, texts, fan_out=3)[0] == scored[0]
+
+
 def test_scores_equal_those_of_a_plain_model(texts, training, scored):
     rows, mixture = scored
     unigrams = Counter(token for text in training for token in tokens(text))
@@ -68,8 +77,9 @@ def test_scores_equal_those_of_a_plain_model(texts, training, scored):
     assert (mixture.n_docs, mixture.n_tokens, mixture.n_types) == (len(training), unigrams.total(), len(unigrams))
     for row, text in zip(rows, texts, strict=True):
         base = sum(math.log10((unigrams[each] + 1) / (unigrams.total() + len(unigrams) + 1)) for each in tokens(text))
-        score = sum(math.log10(model.probability(gram, mixture.weights)) for gram in trigrams(text))
-        assert row[2:] == pytest.approx((len(tokens(text)), sum(each in unigrams for each in tokens(text)), base, score))
+        mixed = sum(math.log10(model.probability(gram, mixture.weights)) for gram in trigrams(text))
+        n_known = sum(each in unigrams for each in tokens(text))
+        assert row[2:] == pytest.approx((len(tokens(text)), n_known, base, mixed))
 
 
 def test_each_context_gives_a_distribution(training, scored):
