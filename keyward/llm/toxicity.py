@@ -5,8 +5,8 @@ with both, and its gain is how many bytes fewer the toxic one needs. A document'
 windows reach each threshold of gain, weighted by a calibration on documents that the dictionaries had not seen.
 
 Zstandard's own trainer keeps the commonest strings, which the two kinds of text share, and their noise drowns the
-few words that matter. So the toxic dictionary gets the words that set toxic documents apart, and the ordinary one
-the strings of ordinary text that would also match there. An innocent look-alike then gains nothing.
+few words that matter. So the toxic dictionary gets the words and stems that set toxic documents apart, and the
+ordinary one the strings of ordinary text that would also match there. An innocent look-alike then gains nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from keyward.llm.rows import labelled_sample
 from keyward.llm.tasks import struct_array, text_function
 from keyward.llm.words import LETTER_RUNS, as_bytes, offsets_of, ranges, split_words
 
-WINDOW_WORDS = 8
+WINDOW_WORDS = 5
 GAIN_THRESHOLDS = (1, 2, 3, 4, 5)
 
 _N_FOLDS = 5
@@ -35,11 +35,17 @@ _CALIBRATION_PENALTY = 0.1
 _VOTES_PER_DOCUMENT = 4
 _MAX_WORD_BYTES = 48
 _MIN_MATCH = 6
+_STEM_CHARS = range(4, 9)
+# A word counts for its stem in at most this many documents, so that a stem takes several different words.
+_MAX_DOCS_PER_STEM_WORD = 3
 
+# Two spaces, so that a whole word matches clearly further than a part of a longer one.
+_GAP = b"  "
 # Zstandard stores a block as it is unless it shrinks, and looks for no match in its last bytes. Between a run that
 # always shrinks and bytes that match nothing, every byte saved in the window shows in the length.
-_OPENING = b"\0" * 24 + b" "
-_CLOSING = b" " + bytes(range(2, 18))
+_OPENING = b"\0" * 24 + _GAP
+_CLOSING = _GAP + bytes(range(2, 18))
+_MATCHES_NOTHING = _OPENING + bytes(range(ord("A"), ord("Z"))) + _CLOSING
 _SEPARATOR = b"\1"
 
 
@@ -50,9 +56,13 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def gains(self, windows: Sequence[bytes]) -> np.ndarray:
-        """Each window's compressed length under the ordinary dictionary, less that under the toxic one."""
-        return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
+    def gains(self, windows: np.ndarray) -> np.ndarray:
+        """How many bytes shorter each window is under the toxic dictionary than under the ordinary one, or 0."""
+        savings, gains = _savings(windows, self.toxic), np.zeros(len(windows), np.int64)
+        # Most windows match nothing under the toxic dictionary. They cannot gain, and are spared the comparison.
+        matched = np.flatnonzero(savings > _savings([_MATCHES_NOTHING], self.toxic))
+        gains[matched] = savings[matched] - _savings(windows[matched], self.ordinary)
+        return gains.clip(0)
 
 
 @dataclass(frozen=True)
@@ -64,19 +74,19 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_bytes: int = 32 << 20, max_words: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_bytes: int = 32 << 20, max_entries: int = 2_000
 ) -> ToxicityModel:
     """Learn from `labels.toxic`, on a sample of at most `max_docs` documents and `max_bytes` of text.
 
-    The toxic dictionary has at most `max_words` words. Null labels are ignored, and a document that was labelled
-    both ways is toxic. Without a toxic example, the model scores every text 0.
+    The toxic dictionary has at most `max_entries` words and stems. Null labels are ignored, and a document that
+    was labelled both ways is toxic. Without a toxic example, the model scores every text 0.
     """
     sample = labelled_sample(docs, labels, "toxic", max_docs, max_bytes)
     described = sample.select("doc_id", "label", text_function(_describe, "fold INT, words ARRAY<STRING>").alias("own"))
     examples = _Examples(described.select("doc_id", "label", "own.*").toArrow().sort_by("doc_id"))
     if not examples.is_toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), np.array([-np.inf] + [0] * (_N_FEATURES - 1)))
-    by_fold = [examples.train(examples.folds != fold, max_words) for fold in range(_N_FOLDS)]
+    by_fold = [examples.train(examples.folds != fold, max_entries) for fold in range(_N_FOLDS)]
 
     def unseen_features(texts: pa.Array) -> pa.Array:
         folds, features = _folds(texts), np.empty((len(texts), _N_FEATURES))
@@ -86,7 +96,7 @@ def train_toxicity_model(
 
     measured = sample.select("doc_id", text_function(unseen_features, "ARRAY<DOUBLE>").alias("features")).toArrow()
     features = np.stack(measured.sort_by("doc_id")["features"].to_numpy())
-    return ToxicityModel(examples.train(examples.folds >= 0, max_words), _calibrate(features, examples.is_toxic))
+    return ToxicityModel(examples.train(examples.folds >= 0, max_entries), _calibrate(features, examples.is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,10 +120,11 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = text_starts + ranges(np.zeros_like(n_windows), n_windows) * WINDOW_WORDS
     spelled = pc.utf8_lower(words.distinct).cast(pa.binary()).take(words.ids)
     grouped = pa.ListArray.from_arrays(np.append(starts, len(spelled)).astype(np.int32), spelled)
-    return as_bytes(pc.binary_join_element_wise(_OPENING, pc.binary_join(grouped, b" "), _CLOSING, b"")), n_windows
+    return as_bytes(pc.binary_join_element_wise(_OPENING, pc.binary_join(grouped, _GAP), _CLOSING, b"")), n_windows
 
 
-def _compressed_lengths(windows: Sequence[bytes], content: bytes) -> np.ndarray:
+def _savings(windows: Sequence[bytes], content: bytes) -> np.ndarray:
+    """Each window's length less its length when compressed with a dictionary of this content."""
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, min_match=_MIN_MATCH, window_log=17, hash_log=16, chain_log=16, search_log=4
     )
@@ -121,7 +132,7 @@ def _compressed_lengths(windows: Sequence[bytes], content: bytes) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+    return np.fromiter(map(len, windows), np.int64) - np.fromiter(map(len, map(compressor.compress, windows)), np.int64)
 
 
 def _features(texts: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
@@ -168,42 +179,63 @@ class _Examples:
         encoded = by_doc.flatten().dictionary_encode()
         self._spellings, self._words = encoded.dictionary, encoded.indices.to_numpy()
         self._docs = pc.list_parent_indices(by_doc).to_numpy()
+        self._stems = [pc.utf8_slice_codeunits(self._spellings, 0, n).dictionary_encode() for n in _STEM_CHARS]
 
-    def train(self, used: np.ndarray, max_words: int) -> Dictionaries:
+    def train(self, used: np.ndarray, max_entries: int) -> Dictionaries:
         """The dictionaries for the documents where `used` is true."""
         in_toxic, in_ordinary = (used & self.is_toxic)[self._docs], (used & ~self.is_toxic)[self._docs]
+        n_toxic = np.bincount(self._words[in_toxic], minlength=len(self._spellings))
         n_ordinary = np.bincount(self._words[in_ordinary], minlength=len(self._spellings))
-        telling = self._telling_words(in_toxic, n_ordinary)[-max_words:]
-        entries = [b" %s " % word for word in as_bytes(self._spellings.take(telling))]
-
-        n_ordinary[telling] = 0
-        ordinary_text = b" %s " % b"  ".join(as_bytes(self._spellings.filter(n_ordinary > 1)))
-        look_alikes = sorted({stretch for entry in entries for stretch in _shared_stretches(entry, ordinary_text)})
+        toxic_share = (n_toxic.sum() + 1) / (n_toxic.sum() + n_ordinary.sum() + 2)
+        telling = self._telling_words(in_toxic, n_toxic, n_ordinary, toxic_share)
+        n_toxic[telling] = n_ordinary[telling] = 0
+        stems = tuple(_GAP + stem for stem in self._telling_stems(n_toxic, n_ordinary, toxic_share))
+        entries = [*stems, *(_GAP + word + _GAP for word in as_bytes(self._spellings.take(telling)))][-max_entries:]
+
+        ordinary_text = _GAP + (2 * _GAP).join(as_bytes(self._spellings.filter(n_ordinary > 1))) + _GAP
+        shared = {stretch for entry in entries for stretch in _shared_stretches(entry, ordinary_text)}
+        look_alikes = sorted(stretch for stretch in shared if not stretch.startswith(stems))
         return Dictionaries(_SEPARATOR.join(entries), _SEPARATOR.join(look_alikes))
 
-    def _telling_words(self, in_toxic: np.ndarray, n_ordinary: np.ndarray) -> np.ndarray:
+    def _telling_words(
+        self, in_toxic: np.ndarray, n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float
+    ) -> np.ndarray:
         """The words that set the toxic documents apart, the most telling last, where a match is cheapest.
 
-        Words are ranked by the log-likelihood ratio of their document counts. Each toxic document then votes for
-        its few best, so that the innocent words of a much-copied one stay out. A word needs two votes, and either
-        the votes of most of its documents or more evidence than the best of so many words has by chance.
+        Each toxic document votes for its word with the most evidence and for a few that have a third as much, so
+        that the innocent words of a much-copied one stay out. A word needs two votes, and either the votes of most
+        of its documents or more evidence than the best of so many words has by chance.
         """
         docs, words = self._docs[in_toxic], self._words[in_toxic]
-        n_toxic = np.bincount(words, minlength=len(n_ordinary))
-        n_both = np.maximum(n_toxic + n_ordinary, 1)
-        toxic_share = (n_toxic.sum() + 1) / (n_toxic.sum() + n_ordinary.sum() + 2)
-        sides = (n_toxic, toxic_share), (n_ordinary, 1 - toxic_share)
-        evidence = sum(n * np.log(np.maximum(n, 1) / (n_both * share)) for n, share in sides)
-
+        evidence = _evidence(n_toxic, n_ordinary, toxic_share)
         is_short = pc.binary_length(self._spellings).to_numpy() <= _MAX_WORD_BYTES
         ballot = np.flatnonzero(((n_toxic >= np.maximum(2, 2 * n_ordinary)) & is_short)[words])
         ballot = ballot[np.lexsort([words[ballot], -evidence[words[ballot]], docs[ballot]])]
-        places = np.arange(len(ballot)) - np.searchsorted(docs[ballot], docs[ballot])
-        votes = np.bincount(words[ballot[places < _VOTES_PER_DOCUMENT]], minlength=len(n_toxic))
+        best, strength = np.searchsorted(docs[ballot], docs[ballot]), evidence[words[ballot]]
+        is_vote = (np.arange(len(ballot)) < best + _VOTES_PER_DOCUMENT) & (3 * strength >= strength[best])
+        votes = np.bincount(words[ballot[is_vote]], minlength=len(n_toxic))
         beyond_chance = evidence > np.log1p(np.count_nonzero(n_toxic))
         chosen = np.flatnonzero((votes >= 2) & ((4 * votes >= 3 * n_toxic) | beyond_chance))
         return chosen[np.argsort(evidence[chosen], kind="stable")]
 
+    def _telling_stems(self, n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float) -> Iterator[bytes]:
+        """The shortest beginnings that are shared by toxic words of which each is too rare to tell by itself."""
+        n_toxic = np.minimum(n_toxic, _MAX_DOCS_PER_STEM_WORD)
+        for stems in self._stems:
+            stem_of = stems.indices.to_numpy()
+            in_toxic, in_ordinary = np.bincount(stem_of, n_toxic), np.bincount(stem_of, n_ordinary)
+            beyond_chance = _evidence(in_toxic, in_ordinary, toxic_share) > np.log1p(len(in_toxic) * len(_STEM_CHARS))
+            is_telling = (in_toxic >= 2 * in_ordinary) & beyond_chance
+            n_toxic[is_telling[stem_of]] = 0
+            yield from as_bytes(stems.dictionary.filter(is_telling))
+
+
+def _evidence(n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The log-likelihood ratio of the counts, against their being split like all words."""
+    n_both = np.maximum(n_toxic + n_ordinary, 1)
+    sides = (n_toxic, toxic_share), (n_ordinary, 1 - toxic_share)
+    return sum(n * np.log(np.maximum(n, 1) / (n_both * share)) for n, share in sides)
+
 
 def _shared_stretches(entry: bytes, text: bytes) -> Iterator[bytes]:
     """The longest stretches of the entry that occur in the text, if they are long enough for zstandard to match."""

@@ -28,7 +28,7 @@ def model(spark):
 def test_windows_hold_every_word_once():
     windows, counts = toxicity.cut_windows(pa.array(["A b, c d e f g h É j", "", "k"]))
     assert counts.tolist() == [2, 0, 1]
-    assert [b" ".join(window.split(b" ")[1:-1]).decode() for window in windows] == ["a b c d e f g h", "é j", "k"]
+    assert [b" ".join(window.split(b"  ")[1:-1]).decode() for window in windows] == ["a b c d e f g h", "é j", "k"]
 
 
 def test_only_an_insult_compresses_better_under_the_toxic_dictionary(model):
@@ -44,6 +44,13 @@ def test_insults_count_anywhere_in_a_text_and_in_any_case(spark, model):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_stem_is_learned_from_words_that_each_occur_once(spark):
+    draw = random.Random(20)
+    docs = documents(spark, [f"{prose(draw, 30)} {f'zarg{chr(97 + n)}x' * (n < 20)}" for n in range(200)])
+    learned = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic"))
+    assert toxicity.score_toxicity(documents(spark, [f"{prose(draw, 30)} zargling"]), learned).first().score > 0.3
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, ["fine", "grummox"])
     untrained = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "0 AS toxic"))
@@ -61,6 +68,7 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     docs, labels = ([tuple(row.values()) for row in read_rows(sample_dir, name)] for name in ("documents", "labels"))
     flipped = [(n, good, 1 - toxic if zlib.crc32(b"%d" % n) % 4 == 2 else toxic) for n, good, toxic in labels]
-    before, after = (in_order(jobs.toxicity_scores(spark, d)) for d in (sample_dir, write_corpus(tmp_path, docs, flipped)))
+    folders = sample_dir, write_corpus(tmp_path, docs, flipped)
+    before, after = (in_order(jobs.toxicity_scores(spark, folder)) for folder in folders)
     assert before == after
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in after)
