@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.llm import decontamination, jobs, language_id, packing, personal_data, simhash
+from keyward.llm.rows import unused_name
 from keyward.llm.tables import read_corpus_table, tokenizer_file
 from keyward.sources.workspace import fresh_folder, intermediates
 
@@ -34,9 +35,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring `n_chars` up to date. All rows stay, and so do null texts."""
-    redacted = personal_data.redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Replace personal data by placeholders, and correct those rows' `n_chars`. Other rows, null texts too, stay."""
+    length_before = unused_name(docs, "length_before")
+    redacted = personal_data.redact_personal_data(docs.withColumn(length_before, F.length("text")))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.length("text") != F.col(length_before), F.length("text")).otherwise(F.col("n_chars"))
+        redacted = redacted.withColumn("n_chars", n_chars)
+    return redacted.drop(length_before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
