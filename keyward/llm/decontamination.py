@@ -64,8 +64,8 @@ def _item_blocks(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
     items = materialize(distinct.withColumn("digest", F.sha1("text")), "items")
     placed = ordered_groups(items, [], ["digest", "item_id"]).scan(before=sum_before(size)).rows()
     for start in range(0, items.agg(F.sum(size)).first()[0] or 0, index_bytes):
-        block = placed.where(F.col("before").between(start, start + index_bytes - 1)).select("item_id", "text").toArrow()
-        if len(block):
+        starts_here = F.col("before").between(start, start + index_bytes - 1)
+        if len(block := placed.where(starts_here).select("item_id", "text").toArrow()):
             yield block
 
 

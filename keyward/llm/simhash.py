@@ -33,7 +33,7 @@ HASH_SEED = 42
 # Shards are sized for short searches. One whose fingerprints share a block can be far larger than this.
 _SHARD_NODES = 2_048
 _PROBES_AT_ONCE = 512
-_TREE_SCHEMA = "shard BIGINT, part BIGINT, nodes ARRAY<BIGINT>, parents ARRAY<BIGINT>, distances ARRAY<BIGINT>"
+_TREE_SCHEMA = "shard BIGINT, part BIGINT, nodes ARRAY<BIGINT>, parents ARRAY<INT>, distances ARRAY<TINYINT>"
 
 
 def near_duplicate_groups(
@@ -132,7 +132,7 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataF
 def _grow_tree(part: pa.Table) -> pa.Table:
     nodes = np.sort(part["fingerprint"].to_numpy())
     parents, distances = grow(nodes)
-    arrays = {"nodes": [nodes], "parents": [parents], "distances": [distances]}
+    arrays = {"nodes": [nodes], "parents": [parents.astype(np.int32)], "distances": [distances.astype(np.int8)]}
     return pa.table({"shard": part["shard"][:1], "part": part["part"][:1], **arrays})
 
 

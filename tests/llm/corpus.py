@@ -17,7 +17,7 @@ ODD_TEXTS = [
     *BLANK_TEXTS,
     "one",
     "Two  WORDS",
-    "\nÉté ΣΟΦΌΣ İ 灯森図 🙂 é J̌ no break here \x00 \x1c\x85end\n",
+    "\nÉté ΣΟΦΌΣ İ 灯森図 🙂 e\u0301 J\u030c no\u00a0break\u2028here \x00 \x1c\x85end\n",
     "It's 12.5%, isn't it?! <|endoftext|> 'Quoted' «so», x'",
     "1234 -- 5678",
 ]

@@ -58,7 +58,8 @@ def test_leaks_are_found_in_disguise_and_located(spark, index_bytes):
     first, second, filler = prose(draw, 40), prose(draw, 40, "ru"), f"🙂 {prose(draw, 300, 'de')} "
     items = [(1, first), (1, first), (2, second), (None, second), (3, None), (4, "the")]
     benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
-    leaky = [filler + first + filler, "!! ".join(second.upper().split()), first[60:170], edited(draw, first, 8) + filler]
+    shouted = "!! ".join(second.upper().split())
+    leaky = [filler + first + filler, shouted, first[60:170], edited(draw, first, 8) + filler]
     docs = documents(spark, [*leaky, filler, filler + first[:45], first[45:90] + filler, *BLANK_TEXTS])
     found = in_order(decontamination.find_leaks(docs, benchmark, index_bytes=index_bytes))
     assert [[leak.item_id for leak in row.leaks] for row in found] == [[1], [None, 2], [1], [1]] + [[]] * 6

@@ -28,7 +28,8 @@ def cuts(word):
 def models(spark):
     draw = random.Random(2)
     rows = [(n, prose(draw, 80, lang), lang, None, None) for n in range(20) for lang in SYLLABLES]
-    docs = spark.createDataFrame([*rows, (1, "unlabelled", None, None, None), (2, "42", "digits", None, None)], DOCUMENTS)
+    rows += [(1, "unlabelled", None, None, None), (2, "42", "digits", None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
     return language_id.train_language_models(docs, language_id.read_pieces(tokenizer_file(jobs.PIECE_VOCABULARY)))
 
 

@@ -57,7 +57,7 @@ def test_the_segment_tree_chooses_as_a_search_of_all_windows_does(case):
 
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_block_encoding_gives_the_tokenizers_own_ids(name):
-    draw, parts = random.Random(6), [*"aAsStTéÉßÿİΣ灯1.,'!<|> \n ̸́", "'re", "<|endoftext|>", "ENDOFTEXT"]
+    draw, parts = random.Random(6), [*"aAsStTéÉßÿİΣ灯1.,'!<|> \n\u00a0\u0301\u0338", "'re", "<|endoftext|>", "ENDOFTEXT"]
     texts = [text or "" for text in ODD_TEXTS] + ["".join(draw.choices(parts, k=9)) for _ in range(3_000)]
     ids, lengths = BlockTokenizer(Tokenizer.from_file(tokenizer_file(name)).to_str()).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == encode(tokenizer_file(name), texts)

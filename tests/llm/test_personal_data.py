@@ -53,7 +53,7 @@ def test_rules_match_plain_regular_expressions(spark):
 
 
 def test_long_runs_and_long_lists_are_handled_whole(spark):
-    runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "1." * 2 + "1" * 100_000, "a@" * 100_000, "+1" + "(" * 100_000]
+    runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "1.1." + "1" * 100_000, "a@" * 100_000, "+1" + "(" * 100_000]
     docs = documents(spark, [*runs, "é a@b.cd," * 30_000, "x@y" + ".z" * 100_000])
     redacted = in_order(personal_data.redact_personal_data(docs))
     assert [row.text for row in redacted] == [*runs, "é [EMAIL]," * 30_000, "[EMAIL]"]

@@ -15,7 +15,7 @@ from keyward.llm import jobs
 from keyward.llm.tables import read_corpus_table, tokenizer_file
 from keyward.plans.catalog import jobs_in
 from tests.helpers import bag, published
-from tests.llm.corpus import ODD_TEXTS, as_rows, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, as_rows, documents, prose, write_corpus
 
 JOBS = jobs_in(jobs)
 # Names of result columns and of working columns, and names that need quoting.
@@ -68,7 +68,7 @@ def results(spark, odd_dir, no_documents_dir):
 def test_every_odd_row_gets_a_result_and_no_rows_give_none(results, name):
     (odd_schema, rows), (empty_schema, no_rows) = (future.result() for future in results[name])
     assert bag([row.doc_id] for row in rows if not row.asDict().get("start")) == bag(row[:1] for row in ODD_ROWS)
-    figures = [value for row in rows for column, value in row.asDict().items() if not column.endswith(("_id", "_shard"))]
+    figures = [value for row in rows for key, value in row.asDict().items() if not key.endswith(("_id", "_shard"))]
     assert None not in figures
     assert all(np.isfinite(value) for value in figures if isinstance(value, float))
     assert (empty_schema, no_rows) == (odd_schema, [])
@@ -79,7 +79,7 @@ def test_a_stage_passes_all_columns_of_odd_rows_through(spark, odd_dir, number,
     docs = read_corpus_table(spark, odd_dir, "documents")
     kept = corpus_pipeline.STAGES[number][1](spark, docs, odd_dir)
     assert kept.dtypes == docs.dtypes
-    before, after = bag(docs.drop("n_chars")), bag(kept.drop("n_chars"))
+    before, after = bag(docs), bag(kept)
     assert after <= before
     assert bag(row[:1] for row in (before - after).elements()) == bag([doc_id] for doc_id in dropped)
 
@@ -92,7 +92,8 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark,
     draw = random.Random(19)
     clean, other, quoted, private = (prose(draw, 600) for _ in range(4))
     # The address is made up for the test.
-    texts = [clean, "12345", None, f"{clean.upper()} the", f"{other} {quoted[:300]}", f"{private} jo@example.com", clean]
+    near_copy, leaky, personal = f"{clean.upper()} the", f"{other} {quoted[:300]}", f"{private} jo@example.com"
+    texts = [clean, "12345", None, near_copy, leaky, personal, clean]
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, as_rows(texts), benchmark=[(1, quoted[:300])])).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
     assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == {
@@ -100,6 +101,12 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark,
     }
 
 
+def test_redaction_corrects_the_length_of_a_changed_text(spark, no_documents_dir):
+    # The address is made up for the test.
+    redacted = corpus_pipeline.redact_personal_data(spark, documents(spark, ["to jo@example.com"]), no_documents_dir)
+    assert redacted.select("text", "n_chars").first() == ("to [EMAIL]", 10)
+
+
 def test_a_job_runs_from_the_command_line(spark, odd_dir, output_dir):
     main(["benchmark_leaks", "--data-dir", odd_dir, "--output-dir", output_dir], JOBS)
     assert published(spark, output_dir, "result").count() == len(ODD_ROWS)

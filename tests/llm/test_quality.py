@@ -18,7 +18,7 @@ from tests.llm.corpus import BLANK_TEXTS, ODD_TEXTS, documents, in_order, prose,
 def counts(text):
     words, lines = re.findall(r"[^ \t-\r]+", text), text.split("\n")
     windows = Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
-    repeated = {at + step for at in range(len(words) - 4) if windows[tuple(words[at : at + 5])] > 1 for step in range(5)}
+    repeated = {at + n for at in range(len(words) - 4) if windows[tuple(words[at : at + 5])] > 1 for n in range(5)}
     n_dup_lines = sum(bool(re.search(r"[^ \t-\r]", line)) and line in lines[:at] for at, line in enumerate(lines))
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), n_dup_lines, len(repeated)
 
@@ -63,7 +63,8 @@ def test_verdicts_on_realistic_documents(spark, sample_dir):
 
 def test_grades_select_good_documents_whose_ratings_were_held_out(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    model = ordinal_quality.train_ordinal_model(docs, ordinal_quality.ratings_from_labels(labels.where("doc_id % 3 > 0")))
+    ratings = ordinal_quality.ratings_from_labels(labels.where("doc_id % 3 > 0"))
+    model = ordinal_quality.train_ordinal_model(docs, ratings)
     judged = ordinal_quality.grade_documents(docs, model, min_grade=1).join(labels.where("doc_id % 3 = 0"), "doc_id")
     verdicts = judged.select("quality", "kept").collect()
     assert fmean(kept for good, kept in verdicts if good) > 0.97

@@ -45,7 +45,8 @@ def test_places_depend_on_the_seed_and_not_on_the_input_order(spark, tmp_path):
 
 
 def test_copies_null_ids_and_a_repeated_row_crowd_no_bucket(spark, tmp_path):
-    rows = [*as_rows(["copy"] * 300), *[(None, f"text {n}", None, None, None) for n in range(300)], *as_rows(["x"]) * 300]
+    without_ids = [(None, f"text {number}", None, None, None) for number in range(300)]
+    rows = as_rows(["copy"] * 300) + without_ids + as_rows(["repeated"]) * 300
     docs = spark.createDataFrame(rows, DOCUMENTS)
     assert max(row.n_rows for row in scatter(docs, 5_000, seed=0).counts.collect()) < 120
     stored = sharding.write_shards(docs, str(tmp_path / "shards"), 8, bucket_bytes=5_000).collect()

@@ -81,7 +81,7 @@ def test_short_blank_and_unusual_texts(spark):
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark, broadcast_bytes):
     a, b, c, d = (prose(random.Random(seed), 40) for seed in range(4))
-    pairs = [(5, a), (5, a), (5, a), (None, a), (9, a.upper()), (5, b), (None, c), (None, c), (9, d), (2, None), (1, "")]
+    pairs = [*[(5, a)] * 3, (None, a), (9, a.upper()), (5, b), (None, c), (None, c), (9, d), (2, None), (1, "")]
     docs = spark.createDataFrame([(*pair, None, None, None) for pair in pairs], DOCUMENTS)
     with session_settings(spark, {"spark.keyward.broadcastBytes": broadcast_bytes}):
         kept = simhash.drop_near_duplicates(docs)
