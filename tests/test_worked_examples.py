@@ -291,10 +291,10 @@ def test_diff_listings(check):
             ("sized", "changed", None, 0, None),
             ("one", "removed", 7, None, None),
             ("two", "added", None, 7, None),
-            ("three", "added", None, 7, None),
+            ("too", "added", None, 7, None),
         ],
         objects=[("same",), ("sized",), ("old", 5, None, "t"), ("one", 7, None, "t")],
-        objects_relisted=[("same",), ("sized", 0), ("new", 5, None, "t"), ("two", 7, None, "t"), ("three", 7, None, "t")],
+        objects_relisted=[("same",), ("sized", 0), ("new", 5, None, "t"), ("two", 7, None, "t"), ("too", 7, None, "t")],
     )
 
 
