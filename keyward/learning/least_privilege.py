@@ -260,8 +260,8 @@ def _without_redundant(rights: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _key(*parts: Column | str) -> Column:
-    """A `key` to join by that, unlike the columns or the one struct it is made from, is never null."""
-    return F.to_json(parts[0] if len(parts) == 1 else F.struct(*parts)).alias("key")
+    """A `key` to join by that is never null, and is the same for a struct as for its fields."""
+    return F.xxhash64(*parts).alias("key")
 
 
 def _with_objects(rights: DataFrame, folders: DataFrame) -> DataFrame:
