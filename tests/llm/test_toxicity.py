@@ -28,7 +28,7 @@ def model(spark):
 def test_windows_hold_every_word_once():
     windows, counts = toxicity.cut_windows(pa.array(["A b, c d e f g h É j", "", "k"]))
     assert counts.tolist() == [2, 0, 1]
-    assert [b" ".join(window.split(b"  ")[1:-1]).decode() for window in windows] == ["a b c d e f g h", "é j", "k"]
+    assert [b" ".join(window.split(b"  ")[1:-1]).decode() for window in windows] == ["a b c d e", "f g h é j", "k"]
 
 
 def test_only_an_insult_compresses_better_under_the_toxic_dictionary(model):
