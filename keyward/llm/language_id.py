@@ -41,7 +41,7 @@ _OTHER_LANGUAGE_SHARE = 0.03
 _MAX_WORD_CHARS = 256
 _WORD = rf"[^\x00-\x40\x5B-\x60\x7B-\x7F]{{1,{_MAX_WORD_CHARS}}}+"
 _LATTICE_BYTES = 512 << 10
-_SCORING_BYTES = 8 << 20
+_SCORING_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -149,12 +149,13 @@ class _Scorer:
         self._languages = models.languages
         self._log_probabilities = np.vstack([models.log_probabilities, other_language])
         self._trie = PieceTrie(models.pieces)
-        self._cache = WordCache(self._word_likelihoods)
+        self._cache = WordCache(pa.list_(pa.float32(), len(self._log_probabilities)))
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         languages = self._languages
         words = split_words(texts, LETTER_RUNS, lower_ascii=True)
-        by_word = self._cache.values_of(words.distinct).flatten().to_numpy().reshape(-1, len(languages) + 1).T.copy()
+        likelihoods = self._cache.values_of(words.distinct, self._word_likelihoods)
+        by_word = likelihoods.flatten().to_numpy().reshape(-1, len(languages) + 1).T.copy()
         text_numbers = words.text_numbers()
         totals = np.array([np.bincount(text_numbers, row[words.ids], len(texts)) for row in by_word], float)
         posterior = np.exp(totals[:-1].max(axis=0) - np.logaddexp.reduce(totals))

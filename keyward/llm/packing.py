@@ -9,8 +9,7 @@ are mixed, and each group wastes about half a window more than one global packin
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keyward.llm.scatter import scatter
 from keyward.llm.tables import document_id, whole_text
-from keyward.llm.tasks import per_worker
+from keyward.llm.tasks import per_worker, releasing_memory
 from keyward.llm.tokens import BlockTokenizer
 from keyward.llm.words import offsets_of, ranges
 
@@ -44,8 +43,12 @@ def pack_documents(
     tokenizer = per_worker(docs.sparkSession, BlockTokenizer, Path(tokenizer_path).read_text(encoding="utf-8"))
     groups = scatter(docs.select(document_id().alias("doc_id"), whole_text().alias("text")), group_bytes, seed)
     rows = groups.rows.withColumnsRenamed({groups.draw: "draw", groups.bucket: "group"})
-    pack = partial(_pack_group, tokenizer=tokenizer, end_id=end_id, window=window)
-    return rows.groupBy("group").applyInArrow(lambda group: pack(group.sort_by("draw")), _PIECE_SCHEMA)
+
+    def pack(group: pa.Table) -> pa.Table:
+        with releasing_memory():
+            return _pack_group(group.sort_by("draw"), tokenizer(), end_id, window)
+
+    return rows.groupBy("group").applyInArrow(pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -108,8 +111,8 @@ class _OpenWindows:
             self._greatest[node] = max(self._greatest[2 * node], self._greatest[2 * node + 1])
 
 
-def _pack_group(group: pa.Table, tokenizer: Callable[[], BlockTokenizer], end_id: int, window: int) -> pa.Table:
-    text_ids, text_tokens = tokenizer().encode(group["text"].combine_chunks())
+def _pack_group(group: pa.Table, tokenizer: BlockTokenizer, end_id: int, window: int) -> pa.Table:
+    text_ids, text_tokens = tokenizer.encode(group["text"].combine_chunks())
     ids = np.insert(text_ids, np.cumsum(text_tokens), end_id).astype(ID_TYPE, copy=False)
     doc_tokens = text_tokens.astype(np.int64) + 1
 

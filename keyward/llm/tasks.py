@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import numpy as np
@@ -17,11 +18,20 @@ from keyward.llm.words import BLOCK_BYTES, blocks
 Built = TypeVar("Built")
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back to the system afterwards. Arrow's pool and glibc would keep it while the worker lives."""
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], schema: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A column that `compute` derives from blocks of whole texts, one value per text."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, block_bytes)])
+        with releasing_memory():
+            return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, block_bytes)])
 
     # Unless it is marked like this, Spark evaluates the function a second time for a filter on its result.
     return F.arrow_udf(over_batch, schema).asNondeterministic()(whole_text())

@@ -28,7 +28,7 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(pa.list_(pa.uint32()))
         self._works_by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +41,8 @@ class BlockTokenizer:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, AT_WHITE_SPACE)
         halves = pa.concat_arrays(_stems_and_tails(words.distinct)).dictionary_encode()
-        by_half = self._cache.values_of(halves.dictionary).take(halves.indices.to_numpy().reshape(2, -1).T.ravel())
+        in_word_order = halves.indices.to_numpy().reshape(2, -1).T.ravel()
+        by_half = self._cache.values_of(halves.dictionary, self._encode_words).take(in_word_order)
         by_word = pa.ListArray.from_arrays(by_half.offsets[::2], by_half.values).take(words.ids)
         return by_word.values.to_numpy(), np.diff(by_word.offsets.to_numpy()[offsets_of(words.lengths)])
 

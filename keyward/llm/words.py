@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 BLOCK_BYTES = 1 << 20
+_SPLIT_BYTES = 256 << 10
 
 # What a row costs besides its text, so that a limit on bytes also limits the number of empty texts.
 ROW_BYTES = 64
@@ -69,7 +70,8 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = first * _MIXER
     mixed ^= mixed >> np.uint64(29)
     mixed *= _MIXER
-    return mixed + second
+    mixed += second
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,13 @@ class Words:
 
 def split_words(texts: pa.Array, byte_classes: bytes, lower_ascii: bool = False) -> Words:
     """Split the texts in one of the ways defined above, having lower-cased A to Z if asked."""
+    parts = [_split_block(texts[block], byte_classes, lower_ascii) for block in blocks(texts, _SPLIT_BYTES)]
+    encoded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate([lengths for _, lengths in parts]))
+
+
+def _split_block(texts: pa.Array, byte_classes: bytes, lower_ascii: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, and their number per text. This takes many times the texts' size in memory."""
     data, offsets = text_bytes(texts)
     classes = np.frombuffer(data.translate(byte_classes), np.uint8)
     is_bound = np.ones(len(data) + 1, bool)
@@ -98,25 +107,22 @@ def split_words(texts: pa.Array, byte_classes: bytes, lower_ascii: bool = False)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
 
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.lower() if lower_ascii else data)]
-    runs = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.lower() if lower_ascii else data)]
+    runs = pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
     word_runs = np.flatnonzero(classes.take(bounds[:-1]) != 0)
-    encoded = runs.take(word_runs).dictionary_encode()
-    lengths = np.diff(np.searchsorted(word_runs, np.searchsorted(bounds, offsets)))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
+    return runs.take(word_runs), np.diff(np.searchsorted(word_runs, np.searchsorted(bounds, offsets)))
 
 
 class WordCache:
     """Remembers what a costly function gave for each word, in about `max_bytes` of memory at most."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
-        self._compute = compute
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 32 << 20):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.large_string())
-        self._values = compute(self._words)
+        self._words = pa.array([], pa.string())
+        self._values = pa.array([], value_type)
 
-    def values_of(self, distinct: pa.Array) -> pa.Array:
-        """The function's value for each of the distinct words."""
+    def values_of(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value for each of the distinct words. `compute` is given only those that are not remembered."""
         asked_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(asked_at >= 0)
         places = np.full(len(distinct), -1)
@@ -125,9 +131,11 @@ class WordCache:
         places[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = distinct.take(missing)
-        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        self._values = pa.concat_arrays([self._values, compute(new_words)])
         self._words = pa.concat_arrays([self._words, new_words])
         values = self._values.take(places)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._words, self._values = distinct, values
+            # Frequent words are met first, so the older ones are those worth keeping.
+            n_kept = len(self._words) * 3 // 4
+            self._words, self._values = self._words[:n_kept], self._values[:n_kept]
         return values

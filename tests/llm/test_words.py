@@ -8,14 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyward.llm import words
-from keyward.llm.ngram_counts import pack, unpack
+from keyward.llm.ngram_counts import pack, sorted_distinct, unpack
 from keyward.llm.optimize import minimize
 
-TEXTS = st.lists(st.text("aB é1,.\n\t\v 灯", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aB é1,.\n\t\v\u00a0灯", max_size=12), min_size=1, max_size=6)
 WAYS_TO_SPLIT = [
     (words.AT_WHITE_SPACE, r"[^ \t-\r]+"),
-    (words.LETTER_RUNS, r"[A-Za-z\x80-￿]+"),
-    (words.WORDS_AND_PUNCTUATION, r"[A-Za-z0-9\x80-￿]+|[,.]+"),
+    (words.LETTER_RUNS, r"[A-Za-z\x80-\uffff]+"),
+    (words.WORDS_AND_PUNCTUATION, r"[A-Za-z0-9\x80-\uffff]+|[,.]+"),
 ]
 
 
@@ -40,10 +40,10 @@ def test_a_cache_computes_each_word_once_until_it_is_full():
         asked.extend(new_words.to_pylist())
         return pa.array([len(word) for word in new_words.to_pylist()], pa.int64())
 
-    cache = words.WordCache(measure, max_bytes=100)
-    for batch in (["a", "bb"], ["bb", "ccc", "a"], ["d" * 99], ["a"]):
-        assert cache.values_of(pa.array(batch, pa.large_string())).to_pylist() == list(map(len, batch))
-    assert asked == ["a", "bb", "ccc", "d" * 99, "a"]
+    cache, long_word = words.WordCache(pa.int64(), max_bytes=100), "d" * 99
+    for batch in (["a", "bb"], ["bb", "ccc", "a"], [long_word], ["a", long_word]):
+        assert cache.values_of(pa.array(batch), measure).to_pylist() == list(map(len, batch))
+    assert asked == ["a", "bb", "ccc", long_word, long_word]
 
 
 @settings(deadline=None)
@@ -52,6 +52,13 @@ def test_packed_integers_come_back(values):
     assert unpack(pack(np.array(values, np.uint64))).view(np.uint64).tolist() == values
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1), min_size=1))
+def test_hashes_are_ranked_also_where_only_their_low_bits_differ(values):
+    distinct, places = sorted_distinct(np.array(values, np.uint64))
+    assert (distinct.tolist(), distinct[places].tolist()) == (sorted(set(values)), values)
+
+
 def test_the_minimiser_finds_the_bottom_of_a_narrow_valley():
     scales = np.array([1.0, 100.0, 10_000.0])
     found = minimize(lambda x: ((scales * (x - 3) ** 2).sum(), 2 * scales * (x - 3)), np.zeros(3))
