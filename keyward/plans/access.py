@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyward.operators import access
+from keyward.operators import access, pseudonyms
 from keyward.plans.inputs import DEFAULT_CALLER, Inputs
 from keyward.policy import ACTIONS
 from keyward.sources.outputs import Outputs
 
+# For trial runs only: it is public, so anyone could confirm a guessed name against the tokens made with it.
+TRIAL_SECRET = "review-2025"
+
 
 def access_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the requests that were allowed or denied in each area, by action and reason.
@@ -57,3 +61,22 @@ def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_decisions_for_review(spark: SparkSession, data_dir: str, per_stratum: int = 25) -> DataFrame:
     """Draw a reproducible, weighted sample for auditors in which rare outcomes show as well as common ones."""
     return access.sample_decisions(Inputs(spark, data_dir).decided, per_stratum)
+
+
+def pseudonymize_access_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str = TRIAL_SECRET
+) -> DataFrame:
+    """Prepare the log for outside auditors, with tokens for user ids and file names and every decision still checkable.
+
+    Pass a `secret` of your own for a real export. Publishes `masked_requests` and `known_tokens`, and decides
+    every request again from those two. If no decision differs it publishes their counts as `verified`, and
+    otherwise it raises an error.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    masked = pseudonyms.mask_requests(inputs.requests, inputs.identities, inputs.policy, secret)
+    masked = outputs.publish("masked_requests", masked)
+    tokens = outputs.publish("known_tokens", pseudonyms.known_tokens(inputs.identities, secret))
+    if differing := pseudonyms.unreproducible_decisions(masked, tokens, inputs.policy).first():
+        raise RuntimeError(f"the masked log does not reproduce the decision on request {differing.request_id}")
+    outputs.publish("verified", masked.agg(F.count("*").alias("n_requests"), F.count_if("allowed").alias("n_allowed")))
+    return masked

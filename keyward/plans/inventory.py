@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyward.functions.times import Moment
-from keyward.operators import access, bulk, history, inventory
+from keyward.operators import access, account_merge, bulk, history, inventory
 from keyward.plans.inputs import DEFAULT_CALLER, Inputs
 from keyward.sources.outputs import Outputs
 from keyward.sources.workspace import intermediates
@@ -121,6 +121,21 @@ def purge_unknown_owners(spark: SparkSession, data_dir: str, output_dir: str | N
     return receipts
 
 
+def merge_superseded_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give users who registered their address again the files of their earlier identities, overwriting nothing.
+
+    Publishes `transfers`, the outcome for each such key, and `objects` and `object_bodies` with the new keys.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    stored_keys = inputs.objects.select("object_key").union(inputs.bodies.select("object_key"))
+    with intermediates(spark):
+        planned = account_merge.plan_transfers(stored_keys, inputs.identities, inputs.policy)
+        transfers = outputs.publish("transfers", planned)
+        for name in ("objects", "object_bodies"):
+            outputs.publish(name, account_merge.apply_transfers(inputs.table(name), transfers, inputs.policy))
+    return transfers
+
+
 def inventory_as_of(spark: SparkSession, data_dir: str, moment: Moment = "2025-03-12 12:00") -> DataFrame:
     """Restore the inventory as it stood at a past moment, and mark what was changed afterwards."""
     inputs = Inputs(spark, data_dir)

@@ -13,15 +13,16 @@ every_stated_job = pytest.mark.parametrize("job", sql.stated_jobs())
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def results(request, spark):
-    """A folder of tables, and each job's columns and rows. Small jobs mostly wait, so they run side by side."""
+    """A folder of tables, and each selected job's columns and rows. Small jobs mostly wait, so they run side by side."""
     data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["job"] for test in request.session.items if test.module is request.module}
 
     def run(job):
         result = JOBS[job](spark, data_dir)
         return result.columns, bag(result)
 
     with session_settings(spark, AS_AT_SCALE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(5) as pool:
-        return data_dir, {job: pool.submit(run, job) for job in sql.stated_jobs()}
+        return data_dir, {job: pool.submit(run, job) for job in sorted(selected)}
 
 
 @every_stated_job
