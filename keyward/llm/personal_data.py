@@ -5,6 +5,9 @@ for finding more: every string that looks like an identifier is recorded with th
 mostly hold seeds of one kind become trusted patterns, and the other identifiers in those contexts are taken to
 be of that kind too, wherever they occur. So "call me on" teaches the local numbers that have no country code.
 Credentials have no rule. Their seeds are the keys of well-known formats and the codes assigned to a telling name.
+
+The rules read numbers that stand side by side, such as a card and its expiry date, as one and reject it. The
+identifiers are cut more finely, so each of those numbers is judged on its own as well.
 """
 
 from __future__ import annotations
@@ -62,13 +65,19 @@ _RULES = (
 )
 KINDS = [rule.kind for rule in _RULES]
 
+# Four groups of four digits that start as the card issuers' numbers do, and unlike a list of years.
+_GROUPED_CARD = r"(?=2[2-7]|[3-6])[0-9]{4}(?:[ -][0-9]{4}){3}(?! [0-9]{4}\b)"
+# A number that a space parts from its neighbours: a long unbroken one, a grouped card number, or a dotted quad.
+_COMPLETE_NUMBER = rf"(?:[0-9]{{12,}}+|{_GROUPED_CARD}|[0-9]{{1,3}}+(?:\.[0-9]{{1,3}}+){{3}})(?![./-]?\w)"
+# One more digit of a number, unless a complete one starts there that does not just follow a country code.
+_NEXT_DIGIT = rf"(?!(?<!\+[0-9]{{1,3}})[()./-]? {_COMPLETE_NUMBER})[ ()./-]{{0,2}}+[0-9](?![A-Za-z_])"
 # What may be an identifier: an address with an at sign, plain or spelled out; a number of seven or more digits;
 # or a code of eight or more characters with a digit among them.
 _AT_SIGN = r"(?:@| ?[\[(]at[\])] ?)"
 _IDENTIFIER = "|".join(
     (
         rf"(?<![\w.%+-])[\w.%+-]++{_AT_SIGN}[\w-]++(?:\.[\w-]++)*+",
-        r"(?<![\w+])\+?\(?[0-9](?:[ ()./-]{0,2}+[0-9](?![A-Za-z_])){6,}+(?!\w)",
+        rf"(?<![\w+])(?:{_COMPLETE_NUMBER}|\+?\(?[0-9](?:{_NEXT_DIGIT}){{6,}}+(?!\w))",
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])\w[\w-]{7,}+",
     )
 )
@@ -117,7 +126,7 @@ def _with_findings(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap
     mentions = materialize(_mentions(docs), "mentions")
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct(), "edges")
     known = bootstrap(edges, _seeds(mentions, seeds), settings)
-    added = lookup(mentions.where(F.col("rule_kind").isNull()), known, "value", "inner")
+    added = lookup(mentions.where(~F.col("is_settled")), known, "value", "inner")
     by_text = added.groupBy("digest").agg(F.collect_set(F.struct("kind", "start", "end")).alias("spans"))
 
     def findings(by_rule: Column) -> Column:
@@ -151,20 +160,25 @@ def _in_order(spans: Column) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """`(digest, value, start, end, rule_kind, is_credential, patterns)` for each possible identifier in each text."""
+    """`(digest, value, start, end, seed_kind, is_settled, patterns)` for each possible identifier in each text.
+
+    A mention is settled if the rules alone find it where it stands.
+    """
     texts = docs.select(whole_text().alias("text")).where(F.col("text").rlike(_MAY_HOLD_IDENTIFIER))
     # The digest gets a projection of its own, or it would be computed anew for each mention.
     located = texts.select(F.sha1("text").alias("digest"), "text").select(
         "digest", F.inline(locate(F.col("text"), _IDENTIFIER, _CONTEXT_CHARS))
     )
-    value = F.col("value")
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    credential = F.when(value.rlike(_WELL_KNOWN_KEY) | before.rlike(_ASSIGNS_CREDENTIAL), "secret")
     kinds = (F.when(F.exists(F.regexp_extract_all(value, F.lit(r.pattern), 0), r.accepts), r.kind) for r in _RULES)
+    may_touch_number = before.rlike(r"(?:\A|[0-9])[ ().-]++\z") | after.rlike(r"\A[ ().-]++(?:[0-9]|\z)")
     described = {
-        "rule_kind": F.coalesce(*kinds),
-        "is_credential": value.rlike(_WELL_KNOWN_KEY) | F.col("before").rlike(_ASSIGNS_CREDENTIAL),
-        "patterns": _patterns(value, F.col("before"), F.col("after")),
+        "is_settled": F.coalesce(F.col("seed_kind").isin(KINDS) & ~may_touch_number, F.lit(False)),
+        "patterns": _patterns(value, before, after),
     }
-    return located.withColumns(described).drop("before", "after")
+    seeded = located.withColumn("seed_kind", F.coalesce(credential, *kinds))
+    return seeded.withColumns(described).drop("before", "after")
 
 
 def _patterns(value: Column, before: Column, after: Column) -> Column:
@@ -182,7 +196,7 @@ def _patterns(value: Column, before: Column, after: Column) -> Column:
 
 def _seeds(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
     """`(value, kind)` with unique values: what a rule accepts, the evident credentials, and the given seeds."""
-    seeds = mentions.select("value", F.coalesce("rule_kind", F.when(F.col("is_credential"), "secret")).alias("kind"))
+    seeds = mentions.select("value", F.col("seed_kind").alias("kind"))
     if given is not None:
         seeds = seeds.union(given.select("value", "kind"))
     return seeds.dropna().groupBy("value").agg(F.min("kind").alias("kind"))

@@ -93,6 +93,24 @@ def test_evident_credentials_teach_the_context_of_others(spark):
     assert [row.text for row in redacted] == ["sign with [SECRET]"] * 8 + ['Token = "[SECRET]"', "[SECRET]!", texts[-1]]
 
 
+def test_identifiers_that_run_into_each_other_are_redacted_whole(spark):
+    phone, card, spaced_card = "+1 (202) 555-0100", "4111111111111111", "4111 1111 1111 1111"
+    changed = {
+        f"{phone} {card}": "[PHONE] [CARD]",
+        f"{phone}. 192.0.2.100": "[PHONE]. [IP]",
+        f"{card} 192.0.2.1": "[CARD] [IP]",
+        f"{card} {card} {card}": "[CARD] [CARD] [CARD]",
+        f"{spaced_card} {spaced_card}": "[CARD] [CARD]",
+        f"+1 202 555 0100 {spaced_card}": "[PHONE] [CARD]",
+        f"paid {spaced_card} 12/29": "paid [CARD] 12/29",
+        f"since 2024 {card}": "since 2024 [CARD]",
+        f'token = "ab{card}cd"': 'token = "[SECRET]"',
+    }
+    innocent = ["1000 2000 3000 4001 5000", "4111111111111112 4111111111111113"]
+    redacted = in_order(personal_data.redact_personal_data(documents(spark, [*changed, *innocent])))
+    assert [row.text for row in redacted] == [*changed.values(), *innocent]
+
+
 def test_redaction_joins_overlaps_and_leaves_the_rest(spark):
     padding = "🙂é" * 700
     changed = {
@@ -113,7 +131,10 @@ def test_the_job_digests_the_rule_spans(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
         row = found[doc["doc_id"]]
         assert row[1:-1] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
-        assert ",".join(span for span in row.spans.split(",") if not span.startswith("secret")) == listed
+        on_their_own = re.finditer(r"\b[0-9]{16}\b|\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}", doc["text"])
+        spans += [(kind, *number.span()) for number in on_their_own for kind, _, _ in rule_spans(number[0])]
+        expected = [":".join(map(str, span)) for span in sorted(set(spans), key=lambda span: span[1:])]
+        assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == expected
         for token in re.finditer(r'token = "(\w{40})"', doc["text"]):
             assert f"secret:{token.start(1)}:{token.end(1)}" in row.spans
 
