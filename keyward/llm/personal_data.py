@@ -133,8 +133,11 @@ def _with_findings(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap
         merged = F.when(F.col(name).isNotNull(), _in_order(F.concat(by_rule, F.col(name)))).otherwise(by_rule)
         return F.struct(by_rule.alias("rule_spans"), merged.alias("spans"))
 
-    marked = attach(docs, F.sha1(whole_text()), materialize(by_text, "discoveries"), name)
-    return marked.withColumn(name, let(let(whole_text(), _rule_spans), findings))
+    # All that needs the text comes before the join, so that it is shuffled only for a caller who selects it.
+    digest, ruled = unused_name(docs, "digest"), unused_name(docs, "ruled")
+    read = docs.withColumns({digest: F.sha1(whole_text()), ruled: let(whole_text(), _rule_spans)})
+    marked = attach(read, F.col(digest), materialize(by_text, "discoveries"), name)
+    return marked.withColumn(name, let(F.col(ruled), findings)).drop(digest, ruled)
 
 
 def _rule_spans(text: Column) -> Column:

@@ -7,7 +7,7 @@ import re
 from keyward.llm import jobs, personal_data
 from keyward.llm.bootstrapping import Bootstrapping
 from keyward.llm.tables import read_corpus_table
-from tests.helpers import final_plan
+from tests.helpers import AS_AT_SCALE, final_plan, session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, read_rows
 
 
@@ -139,6 +139,17 @@ def test_the_job_digests_the_rule_spans(spark, sample_dir):
             assert f"secret:{token.start(1)}:{token.end(1)}" in row.spans
 
 
+def test_listing_spans_shuffles_no_text_when_nothing_can_be_broadcast(spark, capsys):
+    # The password and the address are made up for the test.
+    docs = documents(spark, ["password=abc123xyz a@b.cd", None])
+    with session_settings(spark, AS_AT_SCALE | {"spark.keyward.broadcastBytes": "0"}):
+        listed = personal_data.find_personal_data(docs).select("doc_id", "spans")
+        listed.explain("formatted")
+        assert [row.spans for row in in_order(listed)] == [[("secret", 9, 18), ("email", 19, 25)], []]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_no_python_runs_on_the_executors(spark, sample_dir):
     plan = final_plan(personal_data.redact_personal_data(read_corpus_table(spark, sample_dir, "documents")))
     assert not re.search("Python|Pandas|Arrow", plan)
