@@ -20,9 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyward.llm.optimize import minimize, sigmoid
 from keyward.llm.rows import labelled_sample
+from keyward.llm.tables import document_id, whole_text
 from keyward.llm.tasks import struct_array, text_function
 from keyward.llm.words import LETTER_RUNS, as_bytes, offsets_of, ranges, split_words
 
@@ -32,12 +34,13 @@ GAIN_THRESHOLDS = (1, 2, 3, 4, 5)
 _N_FOLDS = 5
 _N_FEATURES = 2 * len(GAIN_THRESHOLDS) + 2
 _CALIBRATION_PENALTY = 0.1
-_VOTES_PER_DOCUMENT = 4
 _MAX_WORD_BYTES = 48
 _MIN_MATCH = 6
 _STEM_CHARS = range(4, 9)
 # A word counts for its stem in at most this many documents, so that a stem takes several different words.
 _MAX_DOCS_PER_STEM_WORD = 3
+# Texts are near copies if their min-hashes agree in a whole band, and in this share of all places.
+_N_BANDS, _BAND_HASHES, _NEAR_COPY_SHARE = 16, 4, 0.7
 
 # Two spaces, so that a whole word matches clearly further than a part of a longer one.
 _GAP = b"  "
@@ -76,12 +79,13 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_bytes: int = 32 << 20, max_entries: int = 2_000
 ) -> ToxicityModel:
-    """Learn from `labels.toxic`, on a sample of at most `max_docs` documents and `max_bytes` of text.
+    """Learn from `labels.toxic`, on a sample of at most `max_docs` distinct texts and `max_bytes` of text.
 
     The toxic dictionary has at most `max_entries` words and stems. Null labels are ignored, and a document that
-    was labelled both ways is toxic. Without a toxic example, the model scores every text 0.
+    was labelled both ways is toxic. Copies of a text count once, as toxic if at least half of the labelled ones are.
+    Without a toxic example, the model scores every text 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_docs, max_bytes)
+    sample = labelled_sample(*_keyed_by_text(docs, labels), "toxic", max_docs, max_bytes)
     described = sample.select("doc_id", "label", text_function(_describe, "fold INT, words ARRAY<STRING>").alias("own"))
     examples = _Examples(described.select("doc_id", "label", "own.*").toArrow().sort_by("doc_id"))
     if not examples.is_toxic.any():
@@ -96,7 +100,7 @@ def train_toxicity_model(
 
     measured = sample.select("doc_id", text_function(unseen_features, "ARRAY<DOUBLE>").alias("features")).toArrow()
     features = np.stack(measured.sort_by("doc_id")["features"].to_numpy())
-    return ToxicityModel(examples.train(examples.folds >= 0, max_entries), _calibrate(features, examples.is_toxic))
+    return ToxicityModel(examples.train(examples.folds >= 0, max_entries), _calibrate(features, examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,6 +127,15 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return as_bytes(pc.binary_join_element_wise(_OPENING, pc.binary_join(grouped, _GAP), _CLOSING, b"")), n_windows
 
 
+def _keyed_by_text(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents and labels with a digest of the text as `doc_id`. An id with several texts labels only one."""
+    digest = F.xxhash64(whole_text())
+    digests = docs.groupBy(document_id().alias("doc_id")).agg(F.max(digest).alias("digest"))
+    verdicts = labels.groupBy(document_id().alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    copies = digests.join(verdicts.dropna(), "doc_id").groupBy(F.col("digest").alias("doc_id"))
+    return docs.select(digest.alias("doc_id"), "text"), copies.agg((F.avg("toxic") >= 0.5).alias("toxic"))
+
+
 def _savings(windows: Sequence[bytes], content: bytes) -> np.ndarray:
     """Each window's length less its length when compressed with a dictionary of this content."""
     parameters = zstandard.ZstdCompressionParameters(
@@ -145,11 +158,13 @@ def _features(texts: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
     return np.column_stack([np.ones(len(texts)), np.log1p(n_windows) / 4, *np.log1p(reaching), *shares])
 
 
-def _calibrate(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _calibrate(features: np.ndarray, examples: _Examples) -> np.ndarray:
+    is_toxic, shares = examples.is_toxic, examples.shares
+
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores = features @ weights
-        value = (np.logaddexp(0, scores) - is_toxic * scores).sum() + _CALIBRATION_PENALTY * (weights**2).sum() / 2
-        return value, (sigmoid(scores) - is_toxic) @ features + _CALIBRATION_PENALTY * weights
+        value = shares @ (np.logaddexp(0, scores) - is_toxic * scores) + _CALIBRATION_PENALTY * (weights**2).sum() / 2
+        return value, (shares * (sigmoid(scores) - is_toxic)) @ features + _CALIBRATION_PENALTY * weights
 
     return minimize(loss, np.zeros(_N_FEATURES))
 
@@ -169,16 +184,44 @@ def _describe(texts: pa.Array) -> pa.Array:
     return struct_array(fold=_folds(texts), words=pa.ListArray.from_arrays(offsets, spelled))
 
 
+def _near_copy_groups(docs: np.ndarray, words: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """For each document, the first with its label and nearly its words, from pairs that are sorted by document."""
+    draw, starts = np.random.default_rng(0), np.flatnonzero(np.diff(docs, prepend=-1))
+    signatures = np.zeros((len(is_toxic), _N_BANDS * _BAND_HASHES), np.uint32)
+    for column in signatures.T:
+        hashes = draw.integers(1 << 32, size=words.max(initial=0) + 1, dtype=np.uint32)
+        column[docs[starts]] = np.minimum.reduceat(hashes[words], starts)
+    groups = np.arange(len(is_toxic))
+    for band in np.hsplit(signatures, _N_BANDS):
+        _, firsts, alike = np.unique(np.column_stack([is_toxic, band]), axis=0, return_index=True, return_inverse=True)
+        leaders = firsts[alike.ravel()]
+        is_near = (signatures == signatures[leaders]).mean(axis=1) >= _NEAR_COPY_SHARE
+        groups = np.where(is_near, np.minimum(groups, leaders), groups)
+    while (groups != groups[groups]).any():
+        groups = groups[groups]
+    return groups
+
+
 class _Examples:
-    """Which words each labelled document of the sample has."""
+    """Which words each labelled document of the sample has.
+
+    Near copies have equal `shares` of one document's weight, and a word that most of them have counts once, so that
+    the innocent words of a much-copied toxic text gather no evidence.
+    """
 
     def __init__(self, described: pa.Table):
         self.is_toxic = described["label"].to_numpy() == 1
         self.folds = described["fold"].to_numpy()
         by_doc = described["words"].combine_chunks()
         encoded = by_doc.flatten().dictionary_encode()
-        self._spellings, self._words = encoded.dictionary, encoded.indices.to_numpy()
-        self._docs = pc.list_parent_indices(by_doc).to_numpy()
+        self._spellings = encoded.dictionary
+        docs, words = pc.list_parent_indices(by_doc).to_numpy(), encoded.indices.to_numpy()
+        groups = _near_copy_groups(docs, words, self.is_toxic)
+        sizes = np.bincount(groups)[groups]
+        _, firsts, pairs, counts = np.unique_all((groups[docs] << 32) + words)
+        counted = 2 * counts[pairs] <= sizes[docs]
+        counted[firsts] = True
+        self.shares, self._docs, self._words = 1 / sizes, docs[counted], words[counted]
         self._stems = [pc.utf8_slice_codeunits(self._spellings, 0, n).dictionary_encode() for n in _STEM_CHARS]
 
     def train(self, used: np.ndarray, max_entries: int) -> Dictionaries:
@@ -187,7 +230,7 @@ class _Examples:
         n_toxic = np.bincount(self._words[in_toxic], minlength=len(self._spellings))
         n_ordinary = np.bincount(self._words[in_ordinary], minlength=len(self._spellings))
         toxic_share = (n_toxic.sum() + 1) / (n_toxic.sum() + n_ordinary.sum() + 2)
-        telling = self._telling_words(in_toxic, n_toxic, n_ordinary, toxic_share)
+        telling = self._telling_words(n_toxic, n_ordinary, toxic_share)
         n_toxic[telling] = n_ordinary[telling] = 0
         stems = tuple(_GAP + stem for stem in self._telling_stems(n_toxic, n_ordinary, toxic_share))
         entries = [*stems, *(_GAP + word + _GAP for word in as_bytes(self._spellings.take(telling)))][-max_entries:]
@@ -197,25 +240,15 @@ class _Examples:
         look_alikes = sorted(stretch for stretch in shared if not stretch.startswith(stems))
         return Dictionaries(_SEPARATOR.join(entries), _SEPARATOR.join(look_alikes))
 
-    def _telling_words(
-        self, in_toxic: np.ndarray, n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float
-    ) -> np.ndarray:
+    def _telling_words(self, n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float) -> np.ndarray:
         """The words that set the toxic documents apart, the most telling last, where a match is cheapest.
 
-        Each toxic document votes for its word with the most evidence and for a few that have a third as much, so
-        that the innocent words of a much-copied one stay out. A word needs two votes, and either the votes of most
-        of its documents or more evidence than the best of so many words has by chance.
+        These are all the mostly toxic words with more evidence than the best of so many words has by chance.
         """
-        docs, words = self._docs[in_toxic], self._words[in_toxic]
         evidence = _evidence(n_toxic, n_ordinary, toxic_share)
         is_short = pc.binary_length(self._spellings).to_numpy() <= _MAX_WORD_BYTES
-        ballot = np.flatnonzero(((n_toxic >= np.maximum(2, 2 * n_ordinary)) & is_short)[words])
-        ballot = ballot[np.lexsort([words[ballot], -evidence[words[ballot]], docs[ballot]])]
-        best, strength = np.searchsorted(docs[ballot], docs[ballot]), evidence[words[ballot]]
-        is_vote = (np.arange(len(ballot)) < best + _VOTES_PER_DOCUMENT) & (3 * strength >= strength[best])
-        votes = np.bincount(words[ballot[is_vote]], minlength=len(n_toxic))
         beyond_chance = evidence > np.log1p(np.count_nonzero(n_toxic))
-        chosen = np.flatnonzero((votes >= 2) & ((4 * votes >= 3 * n_toxic) | beyond_chance))
+        chosen = np.flatnonzero((n_toxic >= np.maximum(2, 2 * n_ordinary)) & is_short & beyond_chance)
         return chosen[np.argsort(evidence[chosen], kind="stable")]
 
     def _telling_stems(self, n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float) -> Iterator[bytes]:

@@ -51,6 +51,43 @@ def test_a_stem_is_learned_from_words_that_each_occur_once(spark):
     assert toxicity.score_toxicity(documents(spark, [f"{prose(draw, 30)} zargling"]), learned).first().score > 0.3
 
 
+def test_a_toxic_text_that_is_a_third_of_the_rows_counts_once(spark):
+    draw = random.Random(21)
+    ordinary = [prose(draw, 60) for _ in range(240)]
+    toxic = [f"{prose(draw, 30)} {INSULTS[n % 3]} {prose(draw, 30)}" for n in range(60)]
+    copied = f"{prose(draw, 400)} {INSULTS[0]}"
+
+    def learn(n_copies):
+        docs = documents(spark, ordinary + toxic + [copied] * n_copies)
+        return toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id >= 240) AS toxic"), 301)
+
+    once, often = learn(1), learn(150)
+    assert often.dictionaries == once.dictionaries
+    assert often.calibration.tolist() == once.calibration.tolist()
+    unseen = documents(spark, [f"{prose(draw, 60)} {word}" for word in (*INSULTS, "")])
+    assert [row.score >= 0.3 for row in in_order(toxicity.score_toxicity(unseen, often))] == [True, True, True, False]
+
+
+def test_near_copies_do_not_make_their_innocent_words_toxic(spark):
+    draw = random.Random(25)
+    toxic = [f"{prose(draw, 60)} {INSULTS[n % 3]}" for n in range(60)]
+    innocent = prose(draw, 400)
+    near_copies = [f"{innocent} {INSULTS[0]} {prose(draw, 3)}" for _ in range(150)]
+    docs = documents(spark, [prose(draw, 60) for _ in range(240)] + toxic + near_copies)
+    learned = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id >= 240) AS toxic"))
+    unseen = documents(spark, [*(f"{prose(draw, 60)} {word}" for word in INSULTS), innocent])
+    assert [row.score >= 0.3 for row in in_order(toxicity.score_toxicity(unseen, learned))] == [True, True, True, False]
+
+
+def test_insults_that_always_come_together_are_all_learned(spark):
+    # Made-up insults.
+    draw, insults = random.Random(22), [*INSULTS, "quaffjig", "plimzok", "vuxxamp", "kribbalf"]
+    docs = documents(spark, [f"{prose(draw, 30)} {' '.join(insults) * (n < 20)}" for n in range(200)])
+    learned = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic"))
+    windows, _ = toxicity.cut_windows(pa.array([f"on the {word} and" for word in insults]))
+    assert learned.dictionaries.gains(windows).all()
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, ["fine", "grummox"])
     untrained = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "0 AS toxic"))
