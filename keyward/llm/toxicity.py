@@ -77,11 +77,11 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_bytes: int = 32 << 20, max_entries: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_bytes: int = 32 << 20
 ) -> ToxicityModel:
     """Learn from `labels.toxic`, on a sample of at most `max_docs` distinct texts and `max_bytes` of text.
 
-    The toxic dictionary has at most `max_entries` words and stems. Null labels are ignored, and a document that
+    The toxic dictionary has every telling word and stem of the sample. Null labels are ignored, and a document that
     was labelled both ways is toxic. Copies of a text count once, as toxic if at least half of the labelled ones are.
     Without a toxic example, the model scores every text 0.
     """
@@ -90,7 +90,7 @@ def train_toxicity_model(
     examples = _Examples(described.select("doc_id", "label", "own.*").toArrow().sort_by("doc_id"))
     if not examples.is_toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), np.array([-np.inf] + [0] * (_N_FEATURES - 1)))
-    by_fold = [examples.train(examples.folds != fold, max_entries) for fold in range(_N_FOLDS)]
+    by_fold = [examples.train(examples.folds != fold) for fold in range(_N_FOLDS)]
 
     def unseen_features(texts: pa.Array) -> pa.Array:
         folds, features = _folds(texts), np.empty((len(texts), _N_FEATURES))
@@ -100,7 +100,7 @@ def train_toxicity_model(
 
     measured = sample.select("doc_id", text_function(unseen_features, "ARRAY<DOUBLE>").alias("features")).toArrow()
     features = np.stack(measured.sort_by("doc_id")["features"].to_numpy())
-    return ToxicityModel(examples.train(examples.folds >= 0, max_entries), _calibrate(features, examples))
+    return ToxicityModel(examples.train(examples.folds >= 0), _calibrate(features, examples))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,10 +138,11 @@ def _keyed_by_text(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataF
 
 def _savings(windows: Sequence[bytes], content: bytes) -> np.ndarray:
     """Each window's length less its length when compressed with a dictionary of this content."""
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=_MIN_MATCH, window_log=17, hash_log=16, chain_log=16, search_log=4
-    )
     padded = _SEPARATOR * 8 + content + _SEPARATOR * 8
+    # The tables grow with the dictionary, or zstandard would lose sight of its first entries.
+    bits = max(16, len(padded).bit_length())
+    sizes = {"window_log": bits + 1, "hash_log": bits, "chain_log": bits, "search_log": 4}
+    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY2, min_match=_MIN_MATCH, **sizes)
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -224,7 +225,7 @@ class _Examples:
         self.shares, self._docs, self._words = 1 / sizes, docs[counted], words[counted]
         self._stems = [pc.utf8_slice_codeunits(self._spellings, 0, n).dictionary_encode() for n in _STEM_CHARS]
 
-    def train(self, used: np.ndarray, max_entries: int) -> Dictionaries:
+    def train(self, used: np.ndarray) -> Dictionaries:
         """The dictionaries for the documents where `used` is true."""
         in_toxic, in_ordinary = (used & self.is_toxic)[self._docs], (used & ~self.is_toxic)[self._docs]
         n_toxic = np.bincount(self._words[in_toxic], minlength=len(self._spellings))
@@ -233,10 +234,10 @@ class _Examples:
         telling = self._telling_words(n_toxic, n_ordinary, toxic_share)
         n_toxic[telling] = n_ordinary[telling] = 0
         stems = tuple(_GAP + stem for stem in self._telling_stems(n_toxic, n_ordinary, toxic_share))
-        entries = [*stems, *(_GAP + word + _GAP for word in as_bytes(self._spellings.take(telling)))][-max_entries:]
+        entries = [*stems, *(_GAP + word + _GAP for word in as_bytes(self._spellings.take(telling)))]
 
         ordinary_text = _GAP + (2 * _GAP).join(as_bytes(self._spellings.filter(n_ordinary > 1))) + _GAP
-        shared = {stretch for entry in entries for stretch in _shared_stretches(entry, ordinary_text)}
+        shared = set(_shared_stretches(entries, ordinary_text))
         look_alikes = sorted(stretch for stretch in shared if not stretch.startswith(stems))
         return Dictionaries(_SEPARATOR.join(entries), _SEPARATOR.join(look_alikes))
 
@@ -270,13 +271,20 @@ def _evidence(n_toxic: np.ndarray, n_ordinary: np.ndarray, toxic_share: float) -
     return sum(n * np.log(np.maximum(n, 1) / (n_both * share)) for n, share in sides)
 
 
-def _shared_stretches(entry: bytes, text: bytes) -> Iterator[bytes]:
-    """The longest stretches of the entry that occur in the text, if they are long enough for zstandard to match."""
-    reached = 0
-    for start in range(len(entry) - _MIN_MATCH + 1):
-        end = shortest = max(reached, start + _MIN_MATCH - 1)
-        while end < len(entry) and entry[start : end + 1] in text:
-            end += 1
-        if end > shortest:
-            reached = end
-            yield entry[start:end]
+def _shared_stretches(entries: Sequence[bytes], text: bytes) -> Iterator[bytes]:
+    """The longest stretches of each entry that occur in the text, if they are long enough for zstandard to match."""
+    letters = np.frombuffer(text + bytes(_MIN_MATCH), np.uint8)
+    keys = sum(letters[at : at + len(text)].astype(np.int64) << 8 * at for at in range(_MIN_MATCH))
+    order = np.argsort(keys)
+    keys = keys[order]
+    for entry in entries:
+        reached = 0
+        for start, end in enumerate(range(_MIN_MATCH, len(entry) + 1)):
+            key = int.from_bytes(entry[start:end], "little")
+            first, stop = np.searchsorted(keys, [key, key + 1])
+            places = order[first:stop] - start
+            while end < len(entry) and len(places := places[letters[places + end] == entry[end]]):
+                end += 1
+            if first < stop and end > reached:
+                reached = end
+                yield entry[start:end]

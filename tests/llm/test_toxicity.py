@@ -1,6 +1,7 @@
 """Toxic texts are caught and ordinary ones left alone, also when the model has not seen them."""
 
 import random
+import string
 import zlib
 from pathlib import Path
 from statistics import fmean
@@ -88,6 +89,27 @@ def test_insults_that_always_come_together_are_all_learned(spark):
     assert learned.dictionaries.gains(windows).all()
 
 
+def made_up_words(draw, n_words):
+    return ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
+def test_thousands_of_telling_words_displace_no_word_and_no_stem(spark):
+    draw = random.Random(23)
+    insults = made_up_words(draw, 2_100)
+    toxic = [f"{' '.join(draw.sample(insults, 700))} zarg{ending}" for ending in made_up_words(draw, 100)]
+    docs = documents(spark, toxic + [prose(draw, 1_000) for _ in range(400)])
+    learned = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 100) AS toxic"))
+    windows, _ = toxicity.cut_windows(pa.array([f"on the {word} and" for word in ("zargling", *insults)]))
+    assert learned.dictionaries.gains(windows).all()
+
+
+def test_the_first_entries_of_a_large_dictionary_still_match():
+    insults = made_up_words(random.Random(24), 50_000)
+    dictionaries = toxicity.Dictionaries("\1".join(f"  {word}  " for word in insults).encode(), b"")
+    windows, _ = toxicity.cut_windows(pa.array([f"on the {word} and" for word in insults[:200]]))
+    assert dictionaries.gains(windows).all()
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, ["fine", "grummox"])
     untrained = toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "0 AS toxic"))
