@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyward.llm.phrase_search import PhraseIndex
 from keyward.llm.qgram_search import MatchRule, PassageIndex
 from keyward.llm.rows import unused_name
 from keyward.llm.tables import whole_text
@@ -70,11 +71,12 @@ def _item_blocks(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
 
 
 def _leaks_of(spark: SparkSession, items: pa.Table, rule: MatchRule) -> Column:
-    index = per_worker(spark, PassageIndex, items["text"].combine_chunks(), rule)
+    indexes = [per_worker(spark, kind, items["text"].combine_chunks(), rule) for kind in (PassageIndex, PhraseIndex)]
     item_ids = items["item_id"].combine_chunks()
 
     def search(texts: pa.Array) -> pa.Array:
-        found = [np.zeros((0, 5), np.int64), *map(_join_overlaps, index().matches(texts))]
+        matches = (batch for index in indexes for batch in index().matches(texts))
+        found = [np.zeros((0, 5), np.int64), *map(_join_overlaps, matches)]
         text, item, start, end, edits = _join_overlaps(np.concatenate(found)).T
         leaks = struct_array(item_id=item_ids.take(item), start=start, end=end, edits=edits)
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), leaks)

@@ -30,8 +30,11 @@ class MatchRule:
     """What counts as a match. All lengths are in letters and digits.
 
     An item is cut into passages of `passage_chars` that start every `stride` characters and at its end. A shorter
-    item is one passage, and one under `min_chars` is too common to be evidence and never matches. A passage of n
-    characters may differ by `n * edit_rate` edits, but by fewer than `n // q`, so that one q-gram must survive.
+    item is one passage. A passage of n characters may differ by `n * edit_rate` edits, but by fewer than `n // q`,
+    so that one q-gram must survive.
+
+    What is too short to allow edits matches word for word: an item under `min_chars`, and an excerpt of any item
+    that starts at a word and has `excerpt_words` words or `excerpt_chars` characters.
     """
 
     passage_chars: int = 64
@@ -39,21 +42,25 @@ class MatchRule:
     edit_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    excerpt_words: int = 13
+    excerpt_chars: int = 50
 
     def __post_init__(self) -> None:
         if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.stride >= 1 and 0 <= self.edit_rate < 0.5):
             raise ValueError("a rule needs 1 <= q <= min_chars <= passage_chars, a stride, and an edit rate below 0.5")
+        if min(self.excerpt_words, self.excerpt_chars) < 1:
+            raise ValueError("an excerpt needs at least one word and one character")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The number of edits that a passage of this length may have."""
         return np.minimum(np.floor(length * self.edit_rate).astype(np.int64), length // self.q - 1)
 
 
-class _Letters:
+class Letters:
     """The folded letters and digits of some texts as one array of `codes`, with `gap` zeros around each text."""
 
     def __init__(self, texts: pa.Array, gap: int):
-        points = np.frombuffer(text_bytes(texts)[0].decode().encode("utf-32-le"), "<u4")
+        self._points = points = np.frombuffer(text_bytes(texts)[0].decode().encode("utf-32-le"), "<u4")
         folded = _ASCII_FOLDED.take(points, mode="clip")
         others = np.flatnonzero(points > 127)
         distinct, places = np.unique(points[others], return_inverse=True)
@@ -82,7 +89,7 @@ class PassageIndex:
         self._overlap = int(rule.budget(rule.passage_chars))
         self._band_bits = max(3, self._overlap.bit_length() + 1)
         self._width = (1 << self._band_bits) + self._overlap
-        letters = _Letters(items, gap=0)
+        letters = Letters(items, gap=0)
         self._codes = letters.codes
 
         usable = np.flatnonzero(letters.lengths >= rule.min_chars)
@@ -110,7 +117,7 @@ class PassageIndex:
 
         A passage that occurs gives at least one row for each place, and rows may overlap.
         """
-        letters = _Letters(texts, gap=self._overlap + 1)
+        letters = Letters(texts, gap=self._overlap + 1)
         for bands, passages in self._filter(letters.codes):
             for first in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
                 some = slice(first, first + _ALIGNMENTS_AT_ONCE)

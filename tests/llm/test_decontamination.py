@@ -68,6 +68,36 @@ def test_leaks_are_found_in_disguise_and_located(spark, index_bytes):
     assert in_order(decontamination.drop_contaminated(docs, benchmark, index_bytes=index_bytes)) == docs.collect()[4:]
 
 
+def leaked_texts(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
+    found = in_order(decontamination.find_leaks(documents(spark, texts).coalesce(1), benchmark))
+    return [[(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks] for row in found]
+
+
+def test_short_items_match_word_for_word(spark):
+    # Questions and documents made up for this test.
+    items = ["Who wrote Hamlet?", "中国的首都是哪里？", "Xylem", "?!", "who wrote hamlet"]
+    expected = {
+        "🙂 Quiz: WHO wrote\n'Hamlet'? Guess.": [(0, "WHO wrote\n'Hamlet"), (4, "WHO wrote\n'Hamlet")],
+        "请问中国的首都是哪里呢": [(1, "中国的首都是哪里")],
+        "Define:\n xylem.\nThanks": [(2, "xylem")],
+        "Xylem": [(2, "Xylem")],
+    }
+    clean = ["who wrote hamlets", "anywho wrote hamlet", "who wrote ham let", "who wrote", "hamlet", "a xylem cell"]
+    clean += ["?!", *BLANK_TEXTS]
+    assert leaked_texts(spark, items, [*expected, *clean]) == [*expected.values()] + [[]] * len(clean)
+
+
+def test_every_excerpt_of_thirteen_words_or_fifty_letters_is_found(spark):
+    draw = random.Random(14)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 3))) for _ in range(60)]
+    unspaced = "".join(chr(0x4E00 + draw.randrange(2_000)) for _ in range(90))
+    excerpts = [(0, " ".join(words[at : at + 13])) for at in range(48)]
+    excerpts += [(1, unspaced[at : at + 50]) for at in range(41)]
+    texts = [f"zzz {excerpt} zzz" for _, excerpt in excerpts] + [" ".join(words[-12:]), unspaced[-49:]]
+    assert leaked_texts(spark, [" ".join(words), unspaced], texts) == [[each] for each in excerpts] + [[], []]
+
+
 def test_the_corpus_is_searched_once_and_never_shuffled(spark):
     benchmark = spark.createDataFrame([(1, prose(random.Random(1), 30))], "item_id BIGINT, text STRING")
     plan = final_plan(decontamination.drop_contaminated(documents(spark, ["a"]), benchmark))
