@@ -8,6 +8,7 @@ joins and partial aggregations, so neither a pattern nor an instance that is eve
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,15 @@ class Bootstrapping:
     """When a pattern is trusted.
 
     Its confidence is the support for its commonest kind, over that for all kinds, plus `unknown_weight` for each
-    unknown instance, plus `prior`. With the defaults it takes at least five distinct seeds. `max_rounds` limits
-    how many steps from a seed a discovery may be, which guards against drifting to another kind of thing.
+    unknown instance, plus `prior`. With the defaults it takes at least five distinct seeds. A discovery is
+    no surer than its pattern and gives that much support, so `min_confidence` guards against drifting to another
+    kind of thing. The search goes on until nothing new is found, unless the caller sets `max_rounds`.
     """
 
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     prior: float = 2.0
-    max_rounds: int = 4
+    max_rounds: int | None = None
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -38,7 +40,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> Da
     An instance takes the kind of its most trusted pattern; a tie goes to the last kind in sorted order.
     """
     known = materialize(seeds.select("value", "kind", F.lit(1.0).alias("confidence"), F.lit(0).alias("round")), "seeds")
-    for number in range(1, settings.max_rounds + 1):
+    for number in islice(count(1), settings.max_rounds):
         labelled = lookup(edges, known, "value")
         unknown = labelled.where(F.col("kind").isNull()).select("pattern", "value")
         offers = lookup(unknown, _trusted_patterns(labelled, settings), "pattern", "inner")

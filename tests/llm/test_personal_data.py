@@ -77,6 +77,16 @@ def test_patterns_and_instances_find_each_other_round_by_round(spark):
     assert all_rounds[-1].spans == [("phone", 12, 12 + len(local[0]))]
 
 
+def test_identifiers_many_steps_from_a_seed_are_redacted(spark):
+    # Made-up badges. Each context has all the badges of the one before it, and thirty more.
+    contexts = ["alpha", "bravo", "carol", "delta", "echo", "golf"]
+    badges = [[f"QX{step}-77ZK{n:02d}" for n in range(30)] for step in range(len(contexts) + 1)]
+    texts = [f"{word} {badge}" for step, word in enumerate(contexts) for group in badges[: step + 2] for badge in group]
+    seeds = spark.createDataFrame([(badge, "badge") for badge in badges[0]], "value STRING, kind STRING")
+    redacted = personal_data.redact_personal_data(documents(spark, [*texts, "release V12-FINAL3"]), seeds)
+    assert {row.text for row in redacted.collect()} == {f"{word} [BADGE]" for word in contexts} | {"release V12-FINAL3"}
+
+
 def test_given_seeds_teach_a_kind_that_has_no_rule(spark):
     badges = [f"QX{n}-77ZK{n}" for n in range(9)]
     docs = documents(spark, [f"staff badge = {badge}" for badge in badges] + ["release V12-FINAL3"])
