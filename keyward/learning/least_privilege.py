@@ -24,7 +24,7 @@ from keyward.functions import keys
 from keyward.functions.measures import total
 from keyward.learning import teams
 from keyward.operators.access import with_rule
-from keyward.operators.keyed import flag_members, lookup
+from keyward.operators.keyed import flag_members, lookup, shuffled_lookup
 from keyward.policy import ACTIONS, Policy
 from keyward.sources.workspace import materialize
 
@@ -51,12 +51,16 @@ class Proposal(NamedTuple):
 
 def summarize_use(allowed: DataFrame, levels: int, *by: str) -> DataFrame:
     """The allowed requests, each once, counted per caller, working folder, action and the columns `by`."""
-    day, is_own = F.col("ts").cast("date").alias("day"), teams.is_own_key().alias("is_own")
-    places = allowed.select("request_id", "identity_id", "action", *_working_folder(levels), is_own, day, *by)
+    # The folder's own key stands for the keys in it. What follows from it is added once the rows are counted.
+    in_folders = allowed.withColumn("object_key", teams.working_folder(levels))
+    use = ("identity_id", "rule_id", "owner_id", "object_key", "action", *by)
     return (
-        places.distinct()
-        .groupBy("identity_id", *_FOLDER, "owner_id", "parent", "action", "is_own", *by)
+        in_folders.select("request_id", F.col("ts").cast("date").alias("day"), *use)
+        .distinct()
+        .groupBy(*use)
         .agg(F.count("*").alias("n_requests"), F.count_distinct("day").alias("n_days"))
+        .withColumn("is_own", teams.is_own_key())
+        .select("identity_id", *_working_folder(levels), "action", "is_own", *by, "n_requests", "n_days")
     )
 
 
@@ -84,8 +88,7 @@ def propose(use: DataFrame, folders: DataFrame, coverage: float) -> Proposal:
 
     earned = _widely_used(shared, n_users).union(_among_teammates(shared)).union(_own_work(shared, found))
     earned = materialize(earned, "earned-rights")
-    unserved = _flag_served(shared, earned).where(~F.col("is_served"))
-    rights = earned.union(_fill_up(unserved, folders, (1 - coverage) * n_requests)).distinct()
+    rights = earned.union(_fill_up(_unserved(shared, earned), folders, (1 - coverage) * n_requests)).distinct()
     return Proposal(found.members, materialize(_without_redundant(rights, shared), "rights"))
 
 
@@ -98,7 +101,7 @@ def list_grants(proposal: Proposal, use: DataFrame, folders: DataFrame, n_identi
     grants = _measured(proposal.rights.groupBy(*_RIGHT[:-1]).agg(actions), proposal.members, folders, n_identities)
     users = use.select(_sole_holder().alias("holder"), "identity_id").distinct()
     team = F.when(F.col("audience") == "team", F.col("holder")).alias("team")
-    return lookup(grants, users, "holder").select(
+    return shuffled_lookup(grants, users, "holder").select(
         "audience", team, "identity_id", *_FOLDER, "actions", "n_members", "n_objects"
     )
 
@@ -109,8 +112,7 @@ def evaluate(proposal: Proposal, use: DataFrame, folders: DataFrame, n_identitie
     What is granted is measured in pairs of an identity and an object, apart from owners' own rights. `n_teams`
     and `n_grants` are those of the whole proposal.
     """
-    flagged = _flag_served(_with_teams(use, proposal.members), proposal.rights)
-    n_kept = F.when(F.col("is_own") | F.col("is_served"), F.col("n_requests"))
+    lost = _unserved(_with_teams(use.where(~F.col("is_own")), proposal.members), proposal.rights)
     before = (
         folders.withColumn("action", F.explode(F.lit(list(ACTIONS))))
         .where(policy.grants_everyone(F.col("action")))
@@ -120,7 +122,8 @@ def evaluate(proposal: Proposal, use: DataFrame, folders: DataFrame, n_identitie
     figures = ("n_requests", "n_kept", "pairs_before", "pairs_after")
     sizes = {"n_teams": proposal.members.select("team"), "n_grants": proposal.rights.drop("action")}
     return (
-        flagged.select("action", "n_requests", n_kept.alias("n_kept"))
+        use.select("action", "n_requests", F.col("n_requests").alias("n_kept"))
+        .unionByName(lost.select("action", (-F.col("n_requests")).alias("n_kept")), allowMissingColumns=True)
         .unionByName(before, allowMissingColumns=True)
         .unionByName(after, allowMissingColumns=True)
         .groupBy("action")
@@ -170,7 +173,9 @@ def _sole_holder() -> Column:
 
 def _with_teams(use: DataFrame, members: DataFrame) -> DataFrame:
     """Add the `audience` and `holder` of the caller's own grants, and whether the folder is a teammate's."""
-    joined = lookup(lookup(use, members, "identity_id"), members.toDF("owner_id", "owners_team"), "owner_id")
+    has_owner = F.col("owner_id").isNotNull()
+    owned = shuffled_lookup(use.where(has_owner), members.toDF("owner_id", "owners_team"), "owner_id")
+    joined = shuffled_lookup(owned.unionByName(use.where(~has_owner), allowMissingColumns=True), members, "identity_id")
     team = F.col("team")
     return joined.select(
         *use.columns,
@@ -206,24 +211,39 @@ def _own_work(shared: DataFrame, found: teams.Teams) -> DataFrame:
     return earned.union(uploads.withColumn("action", F.lit("read"))).distinct()
 
 
-def _with_sufficient_rights(use: DataFrame) -> DataFrame:
-    """Repeat each row for every `right` that would let its requests succeed."""
-    scopes, own = _scopes(), F.col("audience")
-    sufficient = F.array(
+def _common_rights() -> list[Column]:
+    """The rights without a holder that would let a row's requests succeed. Those that do not apply have no folder."""
+    scopes = _scopes()
+    return [
         _right("everyone", scopes["folder"]),
         _right("everyone", scopes["parent"]),
         F.when(F.col("is_teammates"), _right("teammates", scopes["parent"])),
-        _right(own, scopes["folder"]),
-        _right(own, scopes["namesakes"]),
-    )
+    ]
+
+
+def _held_rights() -> list[Column]:
+    """Likewise, the rights of the row's `holder`."""
+    return [_right(F.col("audience"), _scopes()[scope]) for scope in ("namesakes", "folder")]
+
+
+def _with_sufficient_rights(use: DataFrame) -> DataFrame:
+    """Repeat each row for every `right` that would let its requests succeed."""
+    sufficient = F.array(*_common_rights(), *_held_rights())
     return use.withColumn("right", F.explode(sufficient)).where(F.col("right.folder").isNotNull())
 
 
-def _flag_served(use: DataFrame, rights: DataFrame) -> DataFrame:
-    """Add `is_served`: whether one of the rights lets the row's requests succeed."""
-    keyed = _with_sufficient_rights(use).withColumn("key", _key("right"))
-    flagged = flag_members(keyed, rights.select(_key(*_RIGHT)), "has")
-    return flagged.groupBy(*use.columns).agg(F.bool_or("has").alias("is_served"))
+def _unserved(use: DataFrame, rights: DataFrame) -> DataFrame:
+    """The rows whose requests none of the rights lets succeed.
+
+    The few rights without a holder are tried first, so that only the rows they leave have to be shuffled.
+    """
+    is_common = F.col("holder").isNull()
+    common, held = (rights.where(kind).select(_key(*_RIGHT)) for kind in (is_common, ~is_common))
+    for right in _common_rights():
+        use = lookup(use.withColumn("key", _key(right)), common, "key", "left_anti")
+    for right in _held_rights():
+        use = shuffled_lookup(use.withColumn("key", _key(right)), held, "key", "left_anti")
+    return use.drop("key")
 
 
 def _fill_up(unserved: DataFrame, folders: DataFrame, n_expendable: float) -> DataFrame:
@@ -256,7 +276,7 @@ def _without_redundant(rights: DataFrame, shared: DataFrame) -> DataFrame:
     is_needless = (F.col("by_parent") & ~is_open_parent) | (F.col("by_folder") & ~is_open)
     verdicts = _with_sufficient_rights(flagged).groupBy(_key("right")).agg(F.bool_and(is_needless).alias("is_needless"))
     keyed_rights = rights.withColumn("key", _key(*_RIGHT))
-    return lookup(keyed_rights, verdicts.where("is_needless"), "key", "left_anti").drop("key")
+    return shuffled_lookup(keyed_rights, verdicts.where("is_needless"), "key", "left_anti").drop("key")
 
 
 def _key(*parts: Column | str) -> Column:
@@ -268,21 +288,21 @@ def _with_objects(rights: DataFrame, folders: DataFrame) -> DataFrame:
     """Add `n_objects`, the number that each right takes in."""
     scoped = folders.withColumn("scope", F.explode(F.array_compact(F.array(*_scopes().values()))))
     sizes = scoped.groupBy(_key("scope")).agg(F.sum("n_objects").alias("n_objects"))
-    return lookup(rights.withColumn("key", _key(*_FOLDER)), sizes, "key").drop("key").fillna(0, "n_objects")
+    return shuffled_lookup(rights.withColumn("key", _key(*_FOLDER)), sizes, "key").drop("key").fillna(0, "n_objects")
 
 
 def _measured(rights: DataFrame, members: DataFrame, folders: DataFrame, n_identities: int) -> DataFrame:
     """Add `n_objects`, `n_members` and `pairs_after`, the pairs of an identity and an object that a right joins."""
     sizes = members.groupBy(F.col("team").alias("holder")).agg(F.count("*").alias("team_size"))
-    owners = lookup(members.toDF("owner_id", "holder"), sizes, "holder")
+    owners = shuffled_lookup(members.toDF("owner_id", "holder"), sizes, "holder")
     among_teammates = (
-        lookup(folders, owners, "owner_id", "inner")
+        shuffled_lookup(folders, owners, "owner_id", "inner")
         .groupBy("rule_id")
         .agg(F.sum(F.col("n_objects") * (F.col("team_size") - 1.0)).alias("mate_pairs"), F.count("*").alias("n_mates"))
     )
     is_mates, is_everyone = F.col("audience") == "teammates", F.col("audience") == "everyone"
     n_members = F.when(is_everyone, n_identities).when(is_mates, F.col("n_mates")).otherwise(F.col("team_size"))
     pairs = F.when(is_mates, F.col("mate_pairs")).otherwise(F.col("n_members") * F.col("n_objects").cast("double"))
-    joined = lookup(lookup(_with_objects(rights, folders), sizes, "holder"), among_teammates, "rule_id")
+    joined = lookup(shuffled_lookup(_with_objects(rights, folders), sizes, "holder"), among_teammates, "rule_id")
     filled = joined.fillna({"team_size": 1, "n_mates": 0})
     return filled.withColumn("n_members", n_members).withColumn("pairs_after", pairs)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
-from keyward.operators.keyed import flag_members, lookup
+from keyward.operators.keyed import flag_members, shuffled_lookup
 from keyward.sources.workspace import materialize
 
 # By default, work outside personal folders is told apart down to this many levels, the root included.
@@ -75,41 +75,44 @@ def find_teams(work: DataFrame) -> Teams:
 
     Every team has at least two members. Someone who would be alone joins the next best team, or else has none.
     """
-    by_folder = work.dropna(subset="name").groupBy("identity_id", "folder", "name").agg(F.sum("weight").alias("weight"))
-    generic_names = materialize(_generic_names(by_folder), "generic-names")
-    by_place = with_place(by_folder, generic_names).groupBy("identity_id", "place").agg(F.sum("weight").alias("weight"))
+    named = work.dropna(subset="name")
+    generic_names = materialize(_generic_names(named), "generic-names")
+    by_place = with_place(named, generic_names).groupBy("identity_id", "place").agg(F.sum("weight").alias("weight"))
     ties = materialize(by_place, "ties")
 
     users = materialize(_join_best_team(ties.withColumn("team", F.col("place")), "identity_id"), "teams")
     n_moved_before = None
     while True:
-        homes = materialize(_join_best_team(lookup(ties, users, "identity_id", "inner"), "place"), "homes")
-        chosen = _join_best_team(lookup(ties, homes, "place", "inner"), "identity_id")
-        compared = materialize(flag_members(chosen, users, "stays"), "teams")
-        users = compared.drop("stays")
-        n_users, n_moved = compared.agg(F.count("*"), F.count_if(~F.col("stays"))).first()
+        homes = materialize(_join_best_team(shuffled_lookup(ties, users, "identity_id", "inner"), "place"), "homes")
+        chosen = _join_best_team(shuffled_lookup(ties, homes, "place", "inner"), "identity_id")
+        compared = materialize(shuffled_lookup(chosen, users.toDF("identity_id", "before"), "identity_id"), "teams")
+        users = compared.drop("before")
+        n_users, n_moved = compared.agg(F.count("*"), F.count_if(~F.equal_null("team", "before"))).first()
         # If no fewer move than in the turn before, those left are swinging back and forth.
         if n_moved <= _SETTLED_SHARE * n_users or n_moved >= (n_moved_before or n_users + 1):
             break
         n_moved_before = n_moved
 
     viable = users.groupBy("team").count().where("count > 1")
-    homes = lookup(homes, viable, "team", "left_semi")
-    members = _join_best_team(lookup(ties, homes, "place", "inner"), "identity_id")
+    homes = shuffled_lookup(homes, viable, "team", "left_semi")
+    members = _join_best_team(shuffled_lookup(ties, homes, "place", "inner"), "identity_id")
     return Teams(materialize(members, "members"), homes, generic_names)
 
 
-def _generic_names(by_folder: DataFrame) -> DataFrame:
+def _generic_names(work: DataFrame) -> DataFrame:
     """The names, such as `docs`, whose folders have different users."""
-    regular = by_folder.where(F.col("weight") >= _MIN_TIE)
+    by_folder = work.groupBy("identity_id", F.xxhash64("folder").alias("folder"), "name")
+    regular = by_folder.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= _MIN_TIE)
     n_ties, n_users, n_folders = F.count("*"), F.count_distinct("identity_id"), F.count_distinct("folder")
     crossover = (n_ties - n_users + 1) / (n_users * (n_folders - 1.0) + 1)
     return regular.groupBy("name").agg(crossover.alias("share")).where(F.col("share") < _MIN_CROSSOVER).select("name")
 
 
 def _join_best_team(ballots: DataFrame, voter: str) -> DataFrame:
-    votes = ballots.groupBy(voter, "team").agg(F.sum("weight").alias("votes"))
-    sizes = ballots.groupBy("team").agg(F.sum("weight").alias("size"))
+    # The join below would add this filter to one side only, and the two sides could then not share a shuffle.
+    cast = ballots.where(F.col("team").isNotNull())
+    votes = cast.groupBy(voter, "team").agg(F.sum("weight").alias("votes"))
+    sizes = votes.groupBy("team").agg(F.sum("votes").alias("size"))
     score = F.col("votes") / F.col("size") ** _SIZE_DISCOUNT
-    candidates = lookup(votes.where(F.col("votes") >= _MIN_TIE), sizes, "team")
+    candidates = shuffled_lookup(votes.where(F.col("votes") >= _MIN_TIE), sizes, "team")
     return candidates.groupBy(voter).agg(F.max_by("team", F.struct(score, "team")).alias("team"))

@@ -14,6 +14,14 @@ def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _join_keys(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[str]:
+    keys = _names(on)
+    for key in keys:
+        if rows.schema[key].dataType != table.schema[key].dataType:
+            raise TypeError(f"{key} must have the same type on both sides to hash alike")
+    return keys
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 
@@ -21,15 +29,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     time. It can split a join only if that join has its own shuffles on both sides and no later step relies
     on them. Joining on the key's hash as well as on the key guarantees both.
     """
-    keys = _names(on)
-    for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
-            raise TypeError(f"{key} must have the same type on both sides to hash alike")
+    keys = _join_keys(rows, table, on)
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_HASH, key_hash).join(table.withColumn(_HASH, key_hash), [_HASH, *keys], how)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) + 1 :])
 
 
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """Like `lookup`, but the table is never broadcast. With `match_nulls`, null is a key like any other.
+
+    A broadcast first gathers the whole table in one process, which adds up in a job that joins many tables
+    that grow with its input. The key's hash is only part of the condition here, so it is not shuffled.
+    """
+    renamed = {key: f"_table_{key}" for key in _join_keys(rows, table, on)}
+    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in renamed.items()]
+    same_key = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
+    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
+    joined = rows.join(table.withColumnsRenamed(renamed).hint("merge"), [same_hash, *same_key], how)
+    return joined.drop(*renamed.values())
+
+
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a non-null `flag`: whether the row's key is among `members`, a table of distinct keys."""
     flagged = lookup(rows, members.withColumn(flag, F.lit(True)), members.columns)

@@ -129,6 +129,6 @@ def propose_least_privilege_policy(
         use = materialize(least_privilege.summarize_use(allowed, folder_levels, "held_out"), "use")
         folders = materialize(least_privilege.summarize_folders(inputs.objects, policy, folder_levels), "folders")
         trial = beside.submit(learn, "trial_", use.where("NOT held_out"), use.where("held_out"))
-        grants = learn("", least_privilege.pool_use(use, "held_out"), None)
+        grants = learn("", materialize(least_privilege.pool_use(use, "held_out"), "pooled-use"), None)
         trial.result()
     return grants

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from keyward.operators.keyed import flag_members, latest_per_key, lookup
+from keyward.operators.keyed import flag_members, latest_per_key, lookup, shuffled_lookup
 from keyward.operators.ordered import first_after, last_before, numbered, ordered_groups, sum_before
 from tests.brute_force import grouped
 from tests.helpers import LOG_START, bag, final_plan, session_settings
@@ -100,6 +100,22 @@ def test_a_lookup_is_split_even_between_aggregations_on_its_key(spark):
     assert "skew=true" in plan
 
 
+def test_a_shuffled_lookup_is_split_and_never_broadcast(spark):
+    rows = with_hot_key(spark, 90_000).withColumn("payload", F.md5(F.col("id").cast("string")))
+    with session_settings(spark, EAGER_SKEW_HANDLING | {"spark.sql.autoBroadcastJoinThreshold": "100m"}):
+        joined = shuffled_lookup(rows, rows.groupBy("key").count(), "key")
+        plan = final_plan(joined.groupBy("key").agg(F.max("payload"), F.sum("count")))
+    assert "skew=true" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(("match_nulls", "of_null"), [(False, None), (True, 20)])
+def test_a_shuffled_lookup_matches_null_keys_only_if_asked(spark, match_nulls, of_null):
+    rows = spark.createDataFrame([(1, "a"), (2, ""), (3, None)], "number int, key string")
+    table = spark.createDataFrame([("a", 10), (None, 20)], "key string, value int")
+    joined = shuffled_lookup(rows, table, "key", match_nulls=match_nulls)
+    assert bag(joined) == bag([(1, "a", 10), (2, "", None), (3, None, of_null)])
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
