@@ -12,13 +12,13 @@ which keeps a spree from making itself look normal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyward.functions import keys
 from keyward.functions.measures import total
 from keyward.learning.teams import FOLDER_LEVELS, WRITE_WEIGHT, find_teams, is_own_key, working_folder, working_name
-from keyward.operators.keyed import lookup
+from keyward.operators.keyed import lookup, shuffled_lookup
 from keyward.operators.ordered import ordered_groups, sum_before
 from keyward.policy import ACTIONS
 from keyward.sources.workspace import materialize
@@ -41,20 +41,34 @@ def score_unusual_access(allowed: DataFrame, levels: int = FOLDER_LEVELS) -> Dat
     folder = F.when(is_own_key(), keys.root()).otherwise(working_folder(levels))
     columns = ["request_id", "ts", "identity_id", "action", "object_key"]
     described = {"day": F.col("ts").cast("date"), "folder": F.xxhash64(folder), "name": working_name(levels)}
-    requests = materialize(allowed.select(*columns, "owner_id").distinct().withColumns(described), "requests")
-    visits = materialize(_visits(requests), "visits")
-    weight = F.when(F.col("write_visits") > 0, WRITE_WEIGHT).otherwise(1)
+    requests = _stored(allowed.select(*columns, "owner_id").distinct(), "requests").withColumns(described)
+    visits = _stored(_visits(requests), "visits")
+    weight = F.when(F.col("write_requests") > 0, WRITE_WEIGHT).otherwise(1)
     teams = find_teams(visits.withColumns({"weight": weight, "folder": F.col("folder").cast("string")})).members
-    scores = materialize(_score_visits(visits, teams), "scores")
-    return lookup(requests, lookup(scores, _ranks(scores), "surprise"), [*_VISIT, "action"]).select(
-        *columns, "own_visits", "team_visits", "folder_bits", "action_bits", "volume_bits", "surprise", "rank"
+    scores = _stored(_score_visits(visits, teams), "scores").withColumn("surprise", _surprise())
+    ranked = shuffled_lookup(scores, _ranks(scores), "surprise").drop("surprise")
+    return shuffled_lookup(requests, ranked, [*_VISIT, "action"]).select(
+        *columns, "own_visits", "team_visits", "folder_bits", "action_bits", "volume_bits", _surprise(), "rank"
     )
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """These tables are nearly as long as the log, so they are worth compressing well."""
+    return materialize(rows, purpose, compression="zstd")
+
+
+def _surprise() -> Column:
+    return (F.col("folder_bits") + F.col("action_bits") + F.col("volume_bits")).alias("surprise")
+
+
 def _visits(requests: DataFrame) -> DataFrame:
     counts = (F.count_if(F.col("action") == action).alias(f"{action}_requests") for action in ACTIONS)
-    flags = {f"{action}_visits": F.least(f"{action}_requests", F.lit(1)) for action in ACTIONS}
-    return requests.groupBy(*_VISIT, "name").agg(*counts).withColumns(flags)
+    return requests.groupBy(*_VISIT, "name").agg(*counts)
+
+
+def _with_action_visits(visits: DataFrame) -> DataFrame:
+    """Complete the `_TALLIES` of single visits. That is cheaper to repeat than to carry through a shuffle."""
+    return visits.withColumns({f"{action}_visits": F.least(f"{action}_requests", F.lit(1)) for action in ACTIONS})
 
 
 def _tallies(level: str, of: str = "") -> list[Column]:
@@ -71,23 +85,21 @@ def _ranks(scores: DataFrame) -> DataFrame:
 
 def _score_visits(visits: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per visit and `action` in it, with its `n_requests`, the evidence and the `surprise`."""
-    overall = visits.agg(F.count("*").alias("all_visits"), *_tallies("all")).first()
-    habits = materialize(_with_fallback(_count_habits(visits, teams), overall.all_visits), "habits")
-    informed = lookup(visits, habits, ["identity_id", "folder"])
-    days = informed.groupBy("identity_id", "day").agg(
-        F.count("*").alias("day_visits"), F.count_if(F.col("visits") == 1).alias("day_folders"), *_tallies("day")
-    )
+    overall = _with_action_visits(visits).agg(F.count("*").alias("all_visits"), *_tallies("all")).first()
+    habits = _stored(lookup(_with_habits(visits), teams, "identity_id"), "habits")
+    per_team = _stored(habits.groupBy("team", "folder").agg(F.count("*").alias("visits_of_team")), "team-visits")
+    counted = _stored(_with_others_visits(habits, per_team), "counts")
+    informed = shuffled_lookup(counted, _daily_totals(counted, per_team), ["identity_id", "day"], match_nulls=True)
     own_visits = F.col("visits") - 1
     chance = _smoothed(own_visits, _less("user_visits", "day_visits"), _less("user_folders", "day_folders"), "fallback")
-    scored = lookup(informed, days, ["identity_id", "day"]).select(
+    scored = _with_fallback(_with_action_visits(informed), overall.all_visits).select(
         *_VISIT,
         own_visits.alias("own_visits"),
         "team_visits",
         (-F.log2(chance)).alias("folder_bits"),
         F.inline(F.array(*(_score_action(action, overall) for action in ACTIONS))),
     )
-    surprise = F.col("folder_bits") + F.col("action_bits") + F.col("volume_bits")
-    return scored.where(F.col("n_requests") > 0).withColumn("surprise", surprise)
+    return scored.where(F.col("n_requests") > 0)
 
 
 def _score_action(action: str, overall: Row) -> Column:
@@ -111,38 +123,63 @@ def _score_action(action: str, overall: Row) -> Column:
     )
 
 
-def _count_habits(visits: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per user and folder: the user's `visits` and `team`, and the visits of that team and of everybody."""
-    per_user = visits.groupBy("identity_id", "folder").agg(F.count("*").alias("visits"), *_tallies("here"))
-    habits = lookup(per_user, teams, "identity_id")
-    per_team = habits.groupBy("team", "folder").agg(F.sum("visits").alias("visits_of_team"))
-    per_folder = visits.groupBy("folder").agg(F.count("*").alias("visits_of_all"))
-    return materialize(lookup(lookup(habits, per_team, ["team", "folder"]), per_folder, "folder"), "counts")
+def _with_habits(visits: DataFrame) -> DataFrame:
+    """Add the number of `visits` by that user to that folder, their tallies, and whether this one `is_first`."""
+    # A user visits a folder at most once a day, so these groups are small however busy either is.
+    here = Window.partitionBy("identity_id", "folder").orderBy("day")
+    all_days = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _with_action_visits(visits).select(
+        *_VISIT,
+        *(f"{action}_requests" for action in ACTIONS),
+        (F.row_number().over(here) == 1).alias("is_first"),
+        F.count("*").over(all_days).alias("visits"),
+        *(F.sum(tally).over(all_days).alias(f"here_{tally}") for tally in _TALLIES),
+    )
 
 
-def _with_fallback(habits: DataFrame, all_visits: int) -> DataFrame:
-    """Add each user's totals, and the `fallback` chance of the folder going by everyone but that user."""
-    only_member = F.col("visits") == F.col("visits_of_team")
-    users = habits.groupBy("identity_id").agg(
-        F.sum("visits").alias("user_visits"),
-        F.count("*").alias("user_folders"),
-        F.count_if(only_member).alias("folders_of_user_alone"),
-        *_tallies("user", of="here"),
+def _with_others_visits(habits: DataFrame, per_team: DataFrame) -> DataFrame:
+    """Add the visits to each folder of the user's whole team, null without one, and of everybody."""
+    per_folder = per_team.groupBy("folder").agg(F.sum("visits_of_team").alias("visits_of_all"))
+    of_team = F.when(F.col("team").isNotNull(), F.col("visits_of_team"))
+    others = lookup(per_team, per_folder, "folder").withColumn("visits_of_team", of_team)
+    return shuffled_lookup(habits, others, ["team", "folder"], match_nulls=True)
+
+
+def _daily_totals(counted: DataFrame, per_team: DataFrame) -> DataFrame:
+    """Per user and day: the totals of that day, of the user and of the team, so that visits get all in one join."""
+    is_first, only_member = F.col("is_first"), F.col("visits") == F.col("visits_of_team")
+    by_day = _with_action_visits(counted).groupBy("identity_id", "team", "day")
+    days = by_day.agg(
+        F.count("*").alias("day_visits"),
+        F.count_if(F.col("visits") == 1).alias("day_folders"),
+        F.count_if(is_first).alias("new_folders"),
+        F.count_if(is_first & only_member).alias("new_folders_alone"),
+        *_tallies("day"),
+    )
+    days = _stored(days, "days")
+    users = days.groupBy("identity_id", "team").agg(
+        F.sum("day_visits").alias("user_visits"),
+        F.sum("new_folders").alias("user_folders"),
+        F.sum("new_folders_alone").alias("folders_of_user_alone"),
+        *_tallies("user", of="day"),
     )
-    teams = habits.groupBy("team").agg(
-        F.sum("visits").alias("all_team_visits"), F.count_distinct("folder").alias("team_folders")
+    teams = per_team.groupBy("team").agg(
+        F.sum("visits_of_team").alias("all_team_visits"), F.count("*").alias("team_folders")
     )
+    # Visits of unknown date do not make up a day.
+    of_day = [f"day_{name}" for name in ("visits", "folders", *_TALLIES)]
+    dated = (F.when(F.col("day").isNotNull(), F.col(name)).alias(name) for name in of_day)
+    with_team = lookup(users, teams, "team").drop("team")
+    return shuffled_lookup(days.select("identity_id", "day", *dated), with_team, "identity_id")
+
+
+def _with_fallback(informed: DataFrame, all_visits: int) -> DataFrame:
+    """Add `team_visits` and the `fallback` chance of the folder, going by everyone but that user."""
     team_visits = _less("visits_of_team", "visits")
     by_anyone = (_less("visits_of_all", "visits") + 1) / (all_visits - F.col("user_visits") + 2)
     team_folders = _less("team_folders", "folders_of_user_alone")
     by_team = _smoothed(team_visits, _less("all_team_visits", "user_visits"), team_folders, "by_anyone")
-    tallies = [f"{level}_{tally}" for level in ("here", "user") for tally in _TALLIES]
-    return (
-        lookup(lookup(habits, users, "identity_id"), teams, "team")
-        .withColumn("by_anyone", by_anyone)
-        .withColumns({"team_visits": team_visits, "fallback": by_team})
-        .select("identity_id", "folder", "visits", "user_visits", "user_folders", "team_visits", "fallback", *tallies)
-    )
+    return informed.withColumn("by_anyone", by_anyone).withColumns({"team_visits": team_visits, "fallback": by_team})
 
 
 def _less(whole: str, part: str) -> Column:

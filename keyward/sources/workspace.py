@@ -57,13 +57,13 @@ def intermediate_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write the rows to an intermediate folder and read them back.
 
     This cuts lineage like `checkpoint()`, but computes the rows once, lets later steps prune columns and
-    tells the optimizer their true size.
+    tells the optimizer their true size. `compression` names a Parquet codec to use instead of the session's.
     """
     spark = rows.sparkSession
     path = intermediate_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

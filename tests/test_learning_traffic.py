@@ -8,10 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from keyward.learning import least_privilege
 from keyward.operators.access import with_rule
+from keyward.plans import learning
 from keyward.plans.inputs import Inputs
 from keyward.sources.workspace import materialize
 from tests import awkward
-from tests.helpers import directory, logged, write_tables
+from tests.helpers import directory, logged, session_settings, write_tables
 
 N_REQUESTS = 3_000
 
@@ -54,3 +55,12 @@ def test_a_proposal_broadcasts_no_table_of_users(spark, roaming_dir, written_pla
     assert not materialize(grants, "grants").isEmpty()
     plans = "\n".join(plan.executedPlan().toString() for plan in written_plans)
     assert set(re.findall(r"(\w+Join) \[[^]]*(?:identity_id|owner_id)", plans)) == {"SortMergeJoin"}
+
+
+def test_scoring_shuffles_few_bytes_per_request(spark, roaming_dir, written_plans):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert learning.score_unusual_access(spark, roaming_dir).count() == N_REQUESTS
+    plans = "\n".join(spark._jvm.PythonSQLUtils.explainString(plan, "formatted") for plan in written_plans)
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plans)
+    n_bytes = sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+    assert 0 < n_bytes / N_REQUESTS < 2_400
